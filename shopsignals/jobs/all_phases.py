@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame
 
 from shopsignals.jobs import affinity_profiles, cart_campaign, market_basket, serving
 from shopsignals.operators.exports import LOADED
-from shopsignals.reporting import Report
+from shopsignals.reporting import JobError, Report
 from shopsignals.sources.store import Store
 
 
-class RefusedExportError(RuntimeError):
-    """The store refused the files that the first two phases wrote."""
-
-
 def run(log: DataFrame, output: str, run_id: str) -> dict[str, Report | None]:
     """Run the four phases into ``baskets``, ``affinity``, ``store`` and ``campaign`` in ``output``.
 
@@ -48,7 +44,7 @@ def _refresh(baskets: Store, affinity: Store, store: Store, run_id: str) -> Repo
     (pairs_path,) = baskets.locations()[market_basket.TOP_PAIRS_CSV.name]
     figures = serving.refresh(store, profiles_path, pairs_path, dt.date.today())
     if figures["status"] != LOADED:
-        raise RefusedExportError(figures["status"])
+        raise JobError(f"the store refused this run's files: {figures['status']}")
     # A stop just before this note only repeats the refresh, with the same result.
     store.note(run_id=run_id)
     return figures

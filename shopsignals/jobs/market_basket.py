@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shopsignals.operators import baskets
 from shopsignals.plans.ranking import top_n
 from shopsignals.plans.scratch import materialize
-from shopsignals.reporting import Report, report
+from shopsignals.reporting import JobError, Report, report
 from shopsignals.sources.store import Store, Table
 
 _PRODUCT = "product_id string, count bigint"
@@ -19,10 +19,6 @@ TOP_PAIRS_CSV = Table("top_pairs_csv", _PAIR, "csv")
 TOP_PAIRS_JSON = Table("top_pairs_json", _PAIR, "json")
 
 
-class NoBasketsError(ValueError):
-    """No session bought two products, which usually means that the input is wrong."""
-
-
 def run(
     log: DataFrame,
     output: Store,
@@ -31,13 +27,17 @@ def run(
     require_baskets: bool = True,
     run_id: str | None = None,
 ) -> Report:
-    """Publish the most frequent basket ``products`` and ``pairs`` as CSV and JSON, best first."""
+    """Publish the most frequent basket ``products`` and ``pairs`` as CSV and JSON, best first.
+
+    A log in which no session bought two products is usually the wrong input, so it is refused
+    unless ``require_baskets`` is off.
+    """
     with output.commit(run_id=run_id) as draft:
         items = materialize(baskets.purchased_items(log))
         counts = baskets.basket_counts(items).first()
         figures = report("market_basket", rows_loaded=log.count(), **counts.asDict())
         if require_baskets and not counts["multi_product_sessions"]:
-            raise NoBasketsError("no session bought two different products")
+            raise JobError("no session bought two different products")
 
         support = materialize(baskets.product_support(items))
         best_products = top_n(support, "count", ["product_id"], products)

@@ -12,14 +12,11 @@ from shopsignals.functions.events import not_empty
 from shopsignals.functions.json_text import parse_profile_file
 from shopsignals.functions.numbers import total
 from shopsignals.plans.joins import stack
+from shopsignals.reporting import JobError
 
 LOADED = "loaded"
 
 
-class DuplicateKeyError(ValueError):
-    """A table that must have one row per key has several."""
-
-
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per profile with its ``doc_no``, and one with ``readable`` false per broken file.
 
@@ -71,10 +68,10 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise ``DuplicateKeyError``, naming one offender, unless each key occurs once."""
+    """Raise ``JobError``, naming one offender, unless each key occurs once."""
     offender = repeated_keys(rows, key).first()
     if offender is not None:
-        raise DuplicateKeyError(f"repeated key: {offender.asDict()}")
+        raise JobError(f"repeated key: {offender.asDict()}")
 
 
 def key_violations(profiles: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Figures that a run reports beside its result."""
+"""What a run reports beside its result: its figures, or why it refused its input."""
 
 from __future__ import annotations
 
@@ -13,6 +13,10 @@ Report = dict[str, Any]
 logger = logging.getLogger("shopsignals")
 
 
+class JobError(ValueError):
+    """A job refused its input, and published nothing."""
+
+
 class Reported(NamedTuple):
     """A result together with the figures that say how it came about."""
 

@@ -21,6 +21,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Loops and micro-batches repeat more plans than the default of 100 compiled classes holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every expression makes plan building much slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shopsignals.functions.times import parse_log_time
 from shopsignals.plans.joins import lookup
 from shopsignals.plans.scratch import materialize
+from shopsignals.reporting import JobError
 from shopsignals.schemas import EVENT_COLUMNS, INPUT_TABLES
-from shopsignals.sources.formats import READ_OPTIONS
+from shopsignals.sources.formats import CSV_DIALECT, READ_OPTIONS
 
 # Header names that some senders use, and the log columns that they stand for.
 HEADER_ALIASES = {"item_id": "product_id", "timestamp": "event_time"}
@@ -32,16 +33,15 @@ def read_log(spark: SparkSession, path: str, file_format: str | None = None) ->
     if file_format != "csv":
         raise ValueError(f"a log is 'csv' or 'parquet', not {file_format!r}")
 
-    options = {"header": "true", "escape": '"'}
-    header = spark.read.options(**options).csv(path).columns
+    header = spark.read.options(**CSV_DIALECT).csv(path).columns
     aliases = {old: new for old, new in HEADER_ALIASES.items() if new not in header}
     names = [aliases.get(name, name) for name in header]
     missing = [name for name in _REQUIRED_COLUMNS if name not in names]
     if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        raise JobError(f"{path} lacks the columns {', '.join(missing)}")
 
     schema = ", ".join(f"`{name}` string" for name in names)
-    rows = spark.read.schema(schema).options(**options).csv(path)
+    rows = spark.read.schema(schema).options(**CSV_DIALECT).csv(path)
     absent = {name: F.lit(None).cast("string") for name in EVENT_COLUMNS if name not in names}
     events = rows.withColumns(absent).select(*EVENT_COLUMNS)
     return events.withColumn("event_time", parse_log_time(F.col("event_time")))

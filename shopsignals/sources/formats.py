@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+# Headed CSV in which quotes are doubled and no other character is an escape.
+CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _CSV = {
-    "header": "true",
-    "escape": '"',
+    **CSV_DIALECT,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
