@@ -87,7 +87,8 @@ def _moves(graph: _Graph) -> DataFrame:
 
 
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    renamed = lookup(rows, names.toDF(column, "new_name"), [column], "left")
+    new_names = names.select(F.col("node").alias(column), F.col("name").alias("new_name"))
+    renamed = lookup(rows, new_names, [column], "left")
     return renamed.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 

@@ -55,17 +55,18 @@ def assert_pagerank(spark, shop: str) -> None:
     assert found == pytest.approx(dict(zip(edges, exact)), rel=0.001)
 
 
-def checked_communities(spark, shop: str) -> dict[str, str]:
+def checked_communities(spark, shop: str, min_gain: float = 0.0) -> dict[str, str]:
     edges = edges_of(shop, 2)
     simple = components((p, min(near, key=lambda q: (-near[q], q))) for p, near in edges.items())
     connected = components((p, q) for p, near in edges.items() for q in near)
 
-    found = dict(rows_of(networks.product_communities(spark, shop)))
+    rows = rows_of(networks.product_communities(spark, shop))
 
-    assert found.keys() == edges.keys()
+    found = dict(rows)
+    assert len(rows) == len(found) and found.keys() == edges.keys()
     assert found == components(found.items())
     assert all(connected[product] == connected[name] for product, name in found.items())
-    assert modularity(edges, found) >= modularity(edges, simple) - 1e-12
+    assert modularity(edges, found) >= modularity(edges, simple) + min_gain - 1e-12
     return found
 
 
@@ -93,3 +94,13 @@ def test_a_best_seller_does_not_fuse_communities_and_reruns_agree(spark, tmp_pat
 
     assert [{found[product] for product in shelf} for shelf in shelves] == [{"a0"}, {"b0"}, {"c0"}]
     assert dict(rows_of(networks.product_communities(spark, shop))) == found
+
+
+def test_many_products_can_join_one_hub_in_the_same_step(spark, tmp_path):
+    """Each hub's heaviest edge leads to the other, so following those fuses everything."""
+    spokes = [[hub, f"{hub}{number}"] for hub in "AB" for number in range(30)]
+    shop = shop_of(tmp_path, spokes * 2 + [["A", "B"]] * 3)
+
+    found = checked_communities(spark, shop, min_gain=0.4)
+
+    assert Counter(found.values()) == {"A": 31, "B": 31}
