@@ -33,8 +33,8 @@ def micros_of(name: str) -> Column:
 
 def slot_of(name: str, seconds: int) -> Column:
     """The number of the slot that holds a time, when all time is cut into slots this long."""
-    micros, width = micros_of(name), seconds * MICROS_PER_SECOND
-    return F.call_function("div", micros - F.pmod(micros, F.lit(width)), F.lit(width))
+    elapsed = F.col(name) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return F.call_function("div", elapsed.cast("bigint"), F.lit(seconds))
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -12,7 +12,7 @@ from shopsignals.operators import affinity
 from shopsignals.plans.scratch import materialize
 from shopsignals.reporting import Report, report
 from shopsignals.schemas import PROFILE, TOP_PRODUCTS
-from shopsignals.sources.store import Draft, Snapshot, Store, Table
+from shopsignals.sources.store import Snapshot, Store, Table
 
 PROFILE_EXPORTS = {
     "parquet": Table("profiles", PROFILE),
@@ -41,21 +41,21 @@ def run(
 ) -> Report:
     """Publish the run summary and, unless ``summary_only``, all profiles in every format."""
     with output.commit(run_id=run_id) as draft:
-        scores = materialize(affinity.product_scores(log, weights))
-        profiles = affinity.build_profiles(scores, k)
+        tallies = materialize(affinity.score_tallies(log, weights))
+        profiles = affinity.build_profiles(tallies, k)
         if summary_only:
-            profiles = materialize(profiles)
+            profiles, exports = materialize(profiles), {}
         else:
-            profiles = _write_exports(profiles, draft)
-            draft.replace(FLAT_PROFILES_CSV, affinity.profile_entries(profiles))
-        summary = draft.replace(SUMMARY_JSON, affinity.run_summary(log, scores, profiles, weights))
-    return report("affinity_profiles", **summary.first().asDict(recursive=True))
+            profiles = draft.replace(PROFILE_EXPORTS["parquet"], profiles)
+            exports = {**_as_text(profiles), FLAT_PROFILES_CSV: affinity.profile_entries(profiles)}
+        draft.replace_all({**exports, SUMMARY_JSON: affinity.run_summary(log, tallies, profiles)})
+    return report("affinity_profiles", **output.read(SUMMARY_JSON).first().asDict(recursive=True))
 
 
 def export_profiles(profiles: DataFrame, output: Store) -> None:
     """Publish profiles as Parquet, as nested JSON, and as CSV with the list as JSON text."""
     with output.commit() as draft:
-        _write_exports(profiles, draft)
+        draft.replace_all({PROFILE_EXPORTS["parquet"]: profiles, **_as_text(profiles)})
 
 
 def read_export(output: Snapshot, file_format: str) -> DataFrame:
@@ -66,9 +66,8 @@ def read_export(output: Snapshot, file_format: str) -> DataFrame:
     return profiles
 
 
-def _write_exports(profiles: DataFrame, draft: Draft) -> DataFrame:
-    written = draft.replace(PROFILE_EXPORTS["parquet"], profiles)
-    draft.replace(PROFILE_EXPORTS["json"], written)
-    as_text = written.withColumn("top_products", F.to_json("top_products"))
-    draft.replace(PROFILE_EXPORTS["csv"], as_text)
-    return written
+def _as_text(profiles: DataFrame) -> dict[Table, DataFrame]:
+    return {
+        PROFILE_EXPORTS["json"]: profiles,
+        PROFILE_EXPORTS["csv"]: profiles.withColumn("top_products", F.to_json("top_products")),
+    }

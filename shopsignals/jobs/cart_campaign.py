@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.operators import abandonment, campaign
+from shopsignals.plans.actions import run_together
 from shopsignals.plans.scratch import materialize
 from shopsignals.reporting import Report, report
-from shopsignals.sources.store import Draft, Store, Table
+from shopsignals.sources.store import Store, Table
 
 TARGET = "user_id string, product_id string, campaign_flag string"
 _MESSAGE = f"{TARGET}, abandoned_at timestamp_ntz"
@@ -26,16 +27,22 @@ MESSAGE_LISTS = {
 def run(log: DataFrame, profiles: DataFrame, output: Store, run_id: str | None = None) -> Report:
     """Publish the whole campaign and one CSV list per flag, and report the size of each stage."""
     with output.commit(run_id=run_id) as draft:
-        pairs = materialize(abandonment.abandoned_pairs(log))
-        flagged = draft.replace(CAMPAIGN, campaign.flag_targets(pairs, profiles))
-        draft.replace(CAMPAIGN_CSV, flagged)
-        _write_by_flag(flagged, FLAG_LISTS, draft)
-
-        segments = campaign.segment_sizes(flagged).collect()
+        paid = materialize(abandonment.purchase_sessions(log))
+        tallies = materialize(abandonment.cart_tallies(log, paid))
+        targets = tallies.where(F.col("abandoned") > 0)
+        flagged = draft.replace(CAMPAIGN, campaign.flag_targets(targets, profiles))
+        draft.replace_all({CAMPAIGN_CSV: flagged, **_by_flag(flagged, FLAG_LISTS)})
+
+        stages, profiles_read, segments = run_together(
+            output.spark,
+            abandonment.abandonment_counts(paid, tallies).first,
+            profiles.count,
+            campaign.segment_sizes(flagged).collect,
+        )
         draft.notes["report"] = report(
             "cart_campaign",
-            **abandonment.abandonment_counts(log, pairs).first().asDict(),
-            profiles_read=profiles.count(),
+            **stages.asDict(),
+            profiles_read=profiles_read,
             segments=[segment.asDict() for segment in segments],
         )
     return output.notes["report"]
@@ -45,9 +52,8 @@ def publish_send_list(log: DataFrame, profiles: DataFrame, sends: DataFrame, out
     """Publish the one message that each user should get next, with one CSV list per flag."""
     messages = campaign.one_message_per("user_id", campaign.open_targets(log, profiles, sends))
     with output.commit() as draft:
-        _write_by_flag(draft.replace(MESSAGES, messages), MESSAGE_LISTS, draft)
+        draft.replace_all(_by_flag(draft.replace(MESSAGES, messages), MESSAGE_LISTS))
 
 
-def _write_by_flag(rows: DataFrame, lists: dict[str, Table], draft: Draft) -> None:
-    for flag, table in lists.items():
-        draft.replace(table, rows.where(F.col("campaign_flag") == flag))
+def _by_flag(rows: DataFrame, lists: dict[str, Table]) -> dict[Table, DataFrame]:
+    return {table: rows.where(F.col("campaign_flag") == flag) for flag, table in lists.items()}

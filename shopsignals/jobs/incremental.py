@@ -38,7 +38,11 @@ SCORES = Table(
     key=("user_id", "product_id"),
 )
 BASKET_LINES = Table("basket_lines", "session_id string, product_id string")
-USER_DAYS = Table("user_days", f"event_date date, category string, user_id string, {_COUNTS}")
+USER_DAYS = Table(
+    "user_days",
+    f"event_date date, category string, user_id string, {_COUNTS}",
+    sort_by=("event_date",),
+)
 DAILY_FUNNEL = Table(
     "daily_funnel",
     f"event_date date, category string, {_COUNTS}, users bigint",
@@ -79,15 +83,23 @@ def distinct_dates(rows: DataFrame, column: str) -> list[dt.date]:
 
 def add_scores(batch: DataFrame, draft: Draft) -> None:
     """Add a batch's weights to the users' product scores."""
-    totals = [
-        F.sum("score").alias("score"),
-        F.min("first_load_date").alias("first_load_date"),
-        F.max("last_load_date").alias("last_load_date"),
-    ]
-    events = scored_events(batch).select(*USER_PRODUCT, "weight", "load_date", "load_date")
-    gains = materialize(events.toDF(*SCORES.columns).groupBy(*USER_PRODUCT).agg(*totals))
-    before = draft.read(SCORES, only=gains.select(*USER_PRODUCT))
-    draft.upsert(SCORES, stack(before, gains).groupBy(*USER_PRODUCT).agg(*totals))
+    gains = (
+        scored_events(batch)
+        .groupBy(*USER_PRODUCT)
+        .agg(
+            F.sum("weight").alias("gain"),
+            F.min("load_date").alias("first_gained"),
+            F.max("load_date").alias("last_gained"),
+        )
+    )
+    merged = gains.join(draft.read(SCORES), USER_PRODUCT, "left").withColumns(
+        {
+            "score": F.zeroifnull("score") + F.col("gain"),
+            "first_load_date": F.least("first_load_date", "first_gained"),
+            "last_load_date": F.greatest("last_load_date", "last_gained"),
+        }
+    )
+    draft.upsert(SCORES, merged)
 
 
 def add_co_purchases(batch: DataFrame, draft: Draft) -> None:
@@ -125,7 +137,7 @@ def add_funnel_days(batch: DataFrame, draft: Draft) -> None:
     day = ["event_date", "category"]
     events = batch.where(is_shopping() & not_null("event_time"))
     user_days = events.groupBy(day_of("event_time").alias("event_date"), "category", "user_id")
-    added = draft.append(USER_DAYS, user_days.agg(*counts_by_type()).sortWithinPartitions(*day))
+    added = draft.append(USER_DAYS, user_days.agg(*counts_by_type()))
 
     recounted = (
         draft.read(USER_DAYS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shopsignals.operators import baskets
+from shopsignals.plans.actions import run_together
 from shopsignals.plans.ranking import top_n
 from shopsignals.plans.scratch import materialize
 from shopsignals.reporting import JobError, Report, report
@@ -34,17 +35,25 @@ def run(
     """
     with output.commit(run_id=run_id) as draft:
         items = materialize(baskets.purchased_items(log))
-        counts = baskets.basket_counts(items).first()
-        figures = report("market_basket", rows_loaded=log.count(), **counts.asDict())
+        rows_loaded, counts, support = run_together(
+            output.spark,
+            log.count,
+            baskets.basket_counts(items).first,
+            lambda: materialize(baskets.product_support(items)),
+        )
+        figures = report("market_basket", rows_loaded=rows_loaded, **counts.asDict())
         if require_baskets and not counts["multi_product_sessions"]:
             raise JobError("no session bought two different products")
 
-        support = materialize(baskets.product_support(items))
         best_products = top_n(support, "count", ["product_id"], products)
         best_pairs = baskets.top_pairs(baskets.pairable_lines(items), support, pairs)
-        draft.replace(TOP_PRODUCTS_CSV, best_products)
-        draft.replace(TOP_PRODUCTS_JSON, best_products)
-        draft.replace(TOP_PAIRS_CSV, best_pairs)
-        draft.replace(TOP_PAIRS_JSON, best_pairs)
+        draft.replace_all(
+            {
+                TOP_PRODUCTS_CSV: best_products,
+                TOP_PRODUCTS_JSON: best_products,
+                TOP_PAIRS_CSV: best_pairs,
+                TOP_PAIRS_JSON: best_pairs,
+            }
+        )
         draft.notes["report"] = figures
     return figures

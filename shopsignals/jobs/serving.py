@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.operators import baskets, exports
+from shopsignals.plans.actions import run_together
 from shopsignals.plans.scratch import materialize, scratch_scope
 from shopsignals.reporting import Report, report
 from shopsignals.schemas import PROFILE, STORED_PAIR
 from shopsignals.sources.files import read_pair_rows, read_profile_files
-from shopsignals.sources.store import Draft, Store, Table
+from shopsignals.sources.store import Store, Table
 
-PROFILES = Table("profiles", PROFILE, key=("user_id",))
+PROFILES = Table("profiles", PROFILE, key=("user_id",), sort_by=("user_id",))
 
 # ``added_count`` is the part of ``pair_count`` that was merged in since the last full load.
 PAIRS = Table("pairs", f"{STORED_PAIR}, added_count bigint", key=("item_a", "item_b"))
@@ -57,9 +58,9 @@ def load_exports(
             if status == exports.LOADED:
                 in_export = F.col("export_date") == export_date
                 pairs = exports.typed_pairs(pair_rows.where(in_export))
+                pairs = _as_loaded(pairs.withColumnRenamed("count", "pair_count"))
                 with store.commit(export_date=export_date.isoformat()) as draft:
-                    draft.replace(PROFILES, parsed.where(in_export))
-                    _replace_pairs(draft, pairs.withColumnRenamed("count", "pair_count"))
+                    draft.replace_all({PROFILES: parsed.where(in_export), PAIRS: pairs})
                 sizes = _table_sizes(store)
             figures = {"export_date": export_date, "status": status, "pair_rows_read": rows_read}
             attempts.append(report("store_refresh", **figures, **sizes))
@@ -74,7 +75,7 @@ def load_tables(
         if profiles is not None:
             exports.require_unique(draft.replace(PROFILES, profiles), PROFILES.key)
         if pairs is not None:
-            exports.require_unique(_replace_pairs(draft, pairs), PAIRS.key)
+            exports.require_unique(draft.replace(PAIRS, _as_loaded(pairs)), PAIRS.key)
 
 
 def upsert_profiles(store: Store, fresh: DataFrame) -> DataFrame:
@@ -98,12 +99,10 @@ def publish_partners(store: Store, log: DataFrame) -> None:
         draft.replace(PARTNERS, baskets.product_partners(log))
 
 
-def _replace_pairs(draft: Draft, pairs: DataFrame) -> DataFrame:
-    return draft.replace(PAIRS, pairs.withColumn("added_count", F.lit(0)))
+def _as_loaded(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("added_count", F.lit(0))
 
 
 def _table_sizes(store: Store) -> Report:
-    return {
-        "profiles_in_store": store.read(PROFILES).count(),
-        "pairs_in_store": store.read(PAIRS).count(),
-    }
+    profiles, pairs = run_together(store.spark, store.read(PROFILES).count, store.read(PAIRS).count)
+    return {"profiles_in_store": profiles, "pairs_in_store": pairs}

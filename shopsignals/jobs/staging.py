@@ -24,9 +24,13 @@ def stage_profiles(profile_files: DataFrame, output: Store) -> Report:
     """Publish the profiles of the readable files, and a table of the files that aren't."""
     with output.commit() as draft:
         parsed = materialize(exports.parse_files(profile_files))
-        draft.replace(EXPORTED_PROFILES, exports.readable_profiles(parsed))
-        unreadable = draft.replace(UNREADABLE_FILES, exports.unreadable_files(parsed))
-    return report("stage_profiles", unreadable_files=unreadable.count())
+        draft.replace_all(
+            {
+                EXPORTED_PROFILES: exports.readable_profiles(parsed),
+                UNREADABLE_FILES: exports.unreadable_files(parsed),
+            }
+        )
+    return report("stage_profiles", unreadable_files=output.read(UNREADABLE_FILES).count())
 
 
 def stage_pairs(pair_rows: DataFrame, output: Store) -> Report:

@@ -8,11 +8,10 @@ a list, and no table of all products sits on one machine, as it would with Word2
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.events import is_shopping, not_empty, not_null
-from shopsignals.operators.baskets import lines_of
 from shopsignals.plans.joins import lookup
 from shopsignals.plans.scratch import materialize
 
@@ -26,31 +25,32 @@ def learn_embeddings(
 ) -> DataFrame:
     """A unit-length ``embedding`` for each product that occurs in ``min_sessions`` sessions."""
     events = log.where(is_shopping() & not_null("session_id") & not_empty("product_id"))
-    members = materialize(events.select("session_id", "product_id").distinct())
+    # With a session's rows stored together, its vectors are added up before they are shuffled.
+    members = events.select("session_id", "product_id").distinct().hint("rebalance", "session_id")
+    members = materialize(members)
     products = members.groupBy("product_id").count().where(F.col("count") >= min_sessions)
 
     axes = [f"axis_{index}" for index in range(dimensions)]
-    start = [(F.xxhash64(F.lit(axis), "product_id") / 2.0**63).alias(axis) for axis in axes]
-    vectors = materialize(products.select("product_id", *start))
-    members = lines_of(members, vectors)
-    means = [F.avg(axis).cast("float").alias(axis) for axis in axes]
+    start = [f"xxhash64('{axis}', product_id) / pow(2, 63) AS {axis}" for axis in axes]
+    vectors = materialize(products.selectExpr("product_id", *start))
     for _ in range(steps):
-        sessions = lookup(members, vectors, ["product_id"]).groupBy("session_id").agg(*means)
-        moved = lookup(members, sessions, ["session_id"]).groupBy("product_id").agg(*means)
-        vectors = _center_and_scale(materialize(moved), axes)
+        sessions = _mean_per("session_id", lookup(members, vectors, ["product_id"]), axes)
+        moved = _mean_per("product_id", lookup(members, sessions, ["session_id"]), axes)
+        vectors = _center_and_scale(materialize(moved.where(F.col("rows") >= min_sessions)), axes)
     return vectors.select("product_id", F.array(*axes).cast("array<float>").alias("embedding"))
 
 
-def cosine(first: Column, second: Column) -> Column:
-    """The cosine similarity of two embeddings."""
-    products = F.zip_with(first, second, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+def _mean_per(key: str, vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """The mean vector of each key, and the number of ``rows`` that it is taken over."""
+    means = [F.expr(f"float(sum({axis}) / count(*)) AS {axis}") for axis in axes]
+    return vectors.groupBy(key).agg(F.count("*").alias("rows"), *means)
 
 
 def _center_and_scale(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    center = vectors.agg(*(F.coalesce(F.avg(axis), F.lit(0.0)) for axis in axes)).first()
+    center = vectors.selectExpr(*(f"coalesce(avg({axis}), 0)" for axis in axes)).first()
     centered = vectors.withColumns(
         {axis: F.col(axis) - CENTERING * mean for axis, mean in zip(axes, center)}
     )
-    measured = centered.withColumn("length", F.sqrt(sum(F.col(a) * F.col(a) for a in axes)))
-    return measured.select("product_id", *((F.col(a) / F.col("length")).alias(a) for a in axes))
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    measured = centered.withColumn("length", F.sqrt(F.expr(squares)))
+    return measured.selectExpr("product_id", *(f"float({a} / length) AS {a}" for a in axes))

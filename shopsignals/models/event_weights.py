@@ -35,7 +35,14 @@ def learn_event_weights(log: DataFrame, penalty: float = 0.0001) -> DataFrame:
         .withColumns({name: F.log1p(name) for name in event_types})
     )
     model = fit_logistic(
-        examples, event_types, F.col("bought"), F.col("count"), penalty, standardize=False
+        examples,
+        event_types,
+        label=F.col("bought"),
+        weight=F.col("count"),
+        penalty=penalty,
+        standardize=False,
+        # The coefficients are the result here, and they settle later than the predictions do.
+        tolerance=1e-8,
     )
     terms = {"intercept": model.intercept, **model.coefficients} if model.coefficients else {}
     return log.sparkSession.createDataFrame(

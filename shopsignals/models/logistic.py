@@ -34,6 +34,7 @@ def fit_logistic(
     weight: Column | None = None,
     penalty: float = 0.001,
     standardize: bool = True,
+    tolerance: float = 1e-6,
 ) -> LogisticModel:
     """Minimise the mean log loss plus ``penalty / 2`` times the squared coefficients.
 
@@ -51,7 +52,7 @@ def fit_logistic(
         return LogisticModel(base_log_odds, {})
 
     estimator = LogisticRegression(
-        weightCol="weight", regParam=penalty, standardization=standardize, tol=1e-8, maxIter=200
+        weightCol="weight", regParam=penalty, standardization=standardize, tol=tolerance
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     fitted = estimator.fit(assembler.transform(rows))

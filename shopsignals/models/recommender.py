@@ -7,7 +7,7 @@ for an account that has touched everything, and scoring never pairs all users wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.operators.affinity import (
@@ -66,7 +66,7 @@ def recommend(
     predictions = (
         lookup(seeds, _neighbours(seeds, interest, neighbours), ["seed"])
         .groupBy(*USER_PRODUCT)
-        .agg(F.round(F.sum(F.col("seed_interest") * F.col("pull")), 12).alias("predicted"))
+        .agg(_repeatable_sum(F.col("seed_interest") * F.col("pull")).alias("predicted"))
         .join(scores, USER_PRODUCT, "left_anti")
     )
     shortlist = top_k(predictions, ["user_id"], [F.desc("predicted"), "product_id"], k).drop("rank")
@@ -108,18 +108,23 @@ def _neighbours(seeds: DataFrame, interest: DataFrame, count: int) -> DataFrame:
     votes = lookup(seeds, per_user, ["user_id"]).select(
         "user_id", "seed", (F.col("seed_interest") / F.col("user_interest")).alias("vote")
     )
+    audiences = interest.groupBy("product_id").agg(F.count("*").alias("users"))
+    damped = lookup(interest, audiences, ["product_id"]).withColumn(
+        "interest", F.col("interest") / F.pow("users", F.lit(POPULARITY_DAMPING))
+    )
     affinities = (
-        lookup(interest, votes, ["user_id"])
+        lookup(damped, votes, ["user_id"])
         .where(F.col("seed") != F.col("product_id"))
         .groupBy("seed", "product_id")
-        .agg(F.sum(F.col("vote") * F.col("interest")).alias("affinity"))
-    )
-    audiences = interest.groupBy("product_id").agg(F.count("*").alias("users"))
-    damped = lookup(affinities, audiences, ["product_id"]).withColumn(
-        "affinity", F.round(F.col("affinity") / F.pow("users", F.lit(POPULARITY_DAMPING)), 12)
+        .agg(_repeatable_sum(F.col("vote") * F.col("interest")).alias("affinity"))
     )
-    nearest = top_k(damped, ["seed"], [F.desc("affinity"), "product_id"], count)
+    nearest = top_k(affinities, ["seed"], [F.desc("affinity"), "product_id"], count)
     per_seed = seeds.groupBy("seed").agg(F.sum("seed_interest").alias("all_interest"))
     return lookup(nearest, per_seed, ["seed"]).select(
         "seed", "product_id", (F.col("affinity") / F.col("all_interest")).alias("pull")
     )
+
+
+def _repeatable_sum(value: Column) -> Column:
+    """A sum without its last digits, which depend on row order and would decide ties by chance."""
+    return F.sum(value).cast("float").cast("double")

@@ -8,11 +8,11 @@ is the uplift. This corrects for what the log shows, not for anything marketing
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignals.functions.events import WEIGHTS, is_event, not_null
-from shopsignals.functions.times import day_of
+from shopsignals.functions.events import WEIGHTS, counts_by_type, not_null
+from shopsignals.functions.times import day_of, slot_of
 from shopsignals.models.logistic import LogisticModel, fit_logistic
 from shopsignals.operators.affinity import USER_PRODUCT, latest_delivery, scored_events
 from shopsignals.operators.campaign import (
@@ -24,8 +24,7 @@ from shopsignals.operators.campaign import (
     credited_sends,
 )
 from shopsignals.operators.recommend import HOLDOUT_DAYS
-from shopsignals.plans.joins import stack
-from shopsignals.plans.ordered import fold_earlier
+from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.scratch import materialize
 from shopsignals.reporting import Report, Reported, report
 
@@ -36,6 +35,10 @@ FEATURES = [f"{scope}_{event_type}s" for scope in SCOPES for event_type in WEIGH
 # No message counts for more than 1 / MIN_CHANCE others, however unlikely its flag was.
 MIN_CHANCE = 0.05
 
+# A message's features count the events up to the last full step before it. "Now" follows them all.
+STEP_SECONDS = 15 * 60
+_NOW = 2**62
+
 
 def target_discounts(log: DataFrame, sends: DataFrame, budget: float | None = None) -> Reported:
     """Each abandoned user and product with its chances, ``uplift`` and advised ``campaign_flag``.
@@ -56,7 +59,7 @@ def target_discounts(log: DataFrame, sends: DataFrame, budget: float | None = No
             (age < RESPONSE_WINDOW.days + HOLDOUT_DAYS).alias("recent"),
         )
     )
-    moments = materialize(_with_history(stack(settled, campaign_targets(log)), log))
+    moments = _with_history(materialize(stack(settled, campaign_targets(log))), log)
     messages = _with_weights(moments.where(not_null("discounted")))
     if budget is None:
         budget = messages.agg(F.avg(F.col("discounted").cast("double"))).first()[0] or 0.0
@@ -70,20 +73,25 @@ def target_discounts(log: DataFrame, sends: DataFrame, budget: float | None = No
 
 
 def _with_history(moments: DataFrame, log: DataFrame) -> DataFrame:
-    """Add the features as they stood at each moment's time ``at``; a null time means now."""
-    events = (
-        scored_events(log)
-        .where(not_null("event_time"))
-        .groupBy(*USER_PRODUCT, F.col("event_time").alias("at"))
-        .agg(*(F.count_if(is_event(t)).alias(f"{scope}_{t}s") for scope in SCOPES for t in WEIGHTS))
-    )
-    timeline = stack(moments.withColumn("is_moment", F.lit(True)), events)
-    order = [F.asc_nulls_last("at"), F.asc_nulls_first("is_moment"), "product_id"]
+    """Add the features as they stood at each moment's time ``at``; a null time means now.
+
+    Events are added up per step first, so the calendar bounds each window, not a user's activity.
+    """
+    events = scored_events(log).where(not_null("event_time"))
+    described = moments.withColumn("step", F.coalesce(slot_of("at", STEP_SECONDS), F.lit(_NOW)))
+    timeline = stack(described, events.withColumn("step", slot_of("event_time", STEP_SECONDS)))
     for scope, keys in SCOPES.items():
-        counters = {f"{scope}_{event_type}s": F.sum for event_type in WEIGHTS}
-        timeline = fold_earlier(materialize(timeline), keys, order, **counters)
-    features = {name: F.log1p(F.coalesce(name, F.lit(0))) for name in FEATURES}
-    return timeline.where("is_moment").drop("is_moment").withColumns(features)
+        steps = timeline.groupBy(*keys, "step").agg(
+            F.bool_or(F.col("event_type").isNull()).alias("asked"), *counts_by_type()
+        )
+        in_time = Window.partitionBy(*keys).orderBy("step")
+        earlier = {
+            f"{scope}_{name}s": F.log1p(F.sum(f"{name}s").over(in_time) - F.col(f"{name}s"))
+            for name in WEIGHTS
+        }
+        history = steps.withColumns(earlier).where("asked").select(*keys, "step", *earlier)
+        described = lookup(described, history, [*keys, "step"])
+    return materialize(described.drop("step"))
 
 
 def _with_weights(messages: DataFrame) -> DataFrame:

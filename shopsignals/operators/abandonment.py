@@ -44,20 +44,30 @@ def abandoned_rows(log: DataFrame) -> DataFrame:
 
 
 def abandoned_pairs(log: DataFrame) -> DataFrame:
-    """One row per user and abandoned product: its log ``rows`` and latest ``abandoned_at``."""
-    pairs = abandoned_rows(log).groupBy(*USER_PRODUCT)
-    return pairs.agg(F.count("*").alias("rows"), F.max("event_time").alias("abandoned_at"))
+    """One row per user and abandoned product, with the latest ``abandoned_at``."""
+    return abandoned_rows(log).groupBy(*USER_PRODUCT).agg(F.max("event_time").alias("abandoned_at"))
 
 
-def abandonment_counts(log: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row with the size of each stage on the way from ``log`` to its abandoned ``pairs``."""
+def cart_tallies(log: DataFrame, paid_sessions: DataFrame) -> DataFrame:
+    """Per user and product: all ``carts``, and the ``abandoned`` ones outside ``paid_sessions``."""
+    paid = paid_sessions.withColumn("paid", F.lit(True))
+    return (
+        lookup(cart_rows(log), paid, ["session_id"], "left")
+        .groupBy(*USER_PRODUCT)
+        .agg(F.count("*").alias("carts"), F.count_if(F.col("paid").isNull()).alias("abandoned"))
+    )
+
+
+def abandonment_counts(paid_sessions: DataFrame, tallies: DataFrame) -> DataFrame:
+    """One row with the size of each stage on the way from cart rows to abandoned pairs."""
     return side_by_side(
-        cart_rows(log).agg(F.count("*").alias("cart_events")),
-        purchase_sessions(log).agg(F.count("*").alias("purchase_sessions")),
-        pairs.agg(
-            total("rows").alias("abandonment_events"), F.count("*").alias("abandonment_pairs")
+        paid_sessions.agg(F.count("*").alias("purchase_sessions")),
+        tallies.agg(
+            total("carts").alias("cart_events"),
+            total("abandoned").alias("abandonment_events"),
+            F.count_if(F.col("abandoned") > 0).alias("abandonment_pairs"),
         ),
-    )
+    ).select("cart_events", "purchase_sessions", "abandonment_events", "abandonment_pairs")
 
 
 def cart_recovery(log: DataFrame) -> DataFrame:

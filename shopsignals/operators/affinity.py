@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.events import WEIGHTS, event_weight, is_event, not_empty, not_null
-from shopsignals.functions.numbers import percent
+from shopsignals.functions.numbers import percent, total
 from shopsignals.functions.times import activity_date
 from shopsignals.plans.joins import lookup, side_by_side
 from shopsignals.plans.ordered import rank_within
@@ -35,9 +35,15 @@ def scored_events(log: DataFrame, weights: Mapping[str, int] = WEIGHTS) -> DataF
     return log.where(is_scored(weights)).withColumn("weight", event_weight(weights))
 
 
+def score_tallies(log: DataFrame, weights: Mapping[str, int] = WEIGHTS) -> DataFrame:
+    """The ``score`` of each user and product, and the number of ``events`` behind it."""
+    pairs = scored_events(log, weights).groupBy(*USER_PRODUCT)
+    return pairs.agg(F.sum("weight").alias("score"), F.count("*").alias("events"))
+
+
 def product_scores(log: DataFrame, weights: Mapping[str, int] = WEIGHTS) -> DataFrame:
     """The ``score`` of each user and product."""
-    return scored_events(log, weights).groupBy(*USER_PRODUCT).agg(F.sum("weight").alias("score"))
+    return score_tallies(log, weights).drop("events")
 
 
 def best_first() -> Order:
@@ -85,22 +91,26 @@ def popular_products(profiles: DataFrame, n: int = 10) -> DataFrame:
     return top_n(listed, "user_count", ["product_id"], n)
 
 
-def run_summary(
-    log: DataFrame, scores: DataFrame, profiles: DataFrame, weights: Mapping[str, int] = WEIGHTS
-) -> DataFrame:
-    """One row that describes an affinity run, from its input to its ten most listed products."""
-    events = log.agg(
-        F.count("*").alias("total_rows_processed"),
-        F.count_if(is_scored(weights)).alias("valid_events"),
+def run_summary(log: DataFrame, tallies: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row that describes an affinity run, from its input to its ten most listed products.
+
+    The log is only counted, which takes no column of it.
+    """
+    most_listed = in_rank_order(F.struct("product_id", "user_count"))
+    figures = side_by_side(
+        log.agg(F.count("*").alias("rows")),
+        tallies.agg(total("events").alias("valid"), F.count("*").alias("pairs")),
+        profiles.agg(F.count("*").alias("users"), F.avg(F.size("top_products")).alias("length")),
+        popular_products(profiles, 10).agg(most_listed.alias("top_10_products")),
     )
-    return side_by_side(
-        events.withColumn("valid_pct", percent("valid_events", "total_rows_processed")),
-        profiles.agg(F.count("*").alias("unique_users")),
-        scores.agg(F.count("*").alias("total_user_product_pairs")),
-        profiles.agg(F.avg(F.size("top_products")).alias("avg_top_products_per_user")),
-        popular_products(profiles, 10).agg(
-            in_rank_order(F.struct("product_id", "user_count")).alias("top_10_products")
-        ),
+    return figures.select(
+        F.col("rows").alias("total_rows_processed"),
+        F.col("valid").alias("valid_events"),
+        percent("valid", "rows").alias("valid_pct"),
+        F.col("users").alias("unique_users"),
+        F.col("pairs").alias("total_user_product_pairs"),
+        F.col("length").alias("avg_top_products_per_user"),
+        "top_10_products",
     )
 
 
@@ -142,10 +152,20 @@ def category_affinity(log: DataFrame) -> DataFrame:
 
 def profile_drift(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Per user: how many favourites a refresh would keep, add and drop, and a ``status``."""
-    both = fresh.select("user_id", listed_products().alias("fresh")).join(
-        stored.select("user_id", listed_products().alias("stored")), "user_id", "full"
+    return list_drift(
+        fresh.select("user_id", listed_products().alias("fresh")),
+        stored.select("user_id", listed_products().alias("stored")),
+        "user_id",
     )
 
+
+def list_drift(fresh: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Compare each key's list ``fresh`` with its list ``stored``; neither repeats a product.
+
+    The status is 'new' without a stored list, 'inactive' without a fresh one, and otherwise 'same'
+    or 'changed'.
+    """
+
     def length(products: Column) -> Column:
         return F.coalesce(F.array_size(products), F.lit(0))
 
@@ -158,8 +178,8 @@ def profile_drift(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         .when(added + dropped == 0, "same")
         .otherwise("changed")
     )
-    return both.select(
-        "user_id",
+    return fresh.join(stored, key, "full").select(
+        key,
         status.alias("status"),
         kept.alias("kept"),
         added.alias("added"),

@@ -101,19 +101,20 @@ def top_pairs(lines: DataFrame, support: DataFrame, n: int = 100) -> DataFrame:
     def best(pairs: DataFrame) -> DataFrame:
         return top_n(pairs, "count", ["product_1", "product_2"], n)
 
-    best_sellers = top_n(support, "count", ["product_id"], n + 1)
-    last = best(pair_counts(lines_of(lines, best_sellers))).where(F.col("rank") == n).first()
+    best_sellers = support.orderBy(F.desc("count"), "product_id").limit(n + 1)
+    among_them = best(_short_basket_pairs(lines_of(lines, best_sellers)))
+    last = among_them.where(F.col("rank") == n).first()
     floor = max(2, last["count"] if last else 0)
 
     contenders = lines_of(lines, support.where(F.col("count") >= floor))
     repeated = materialize(best(pair_counts(contenders, min_count=floor)))
-    if repeated.count() == n:
+    if floor > 2 or repeated.count() == n:
         return repeated
 
     # The rest of the list is pairs seen once, in id order. A basket's first n pairs in that order
     # lie among its first n + 1 products.
     leading = top_k(lines, ["session_id"], ["product_id"], n + 1)
-    once = pair_counts(leading).join(repeated, ["product_1", "product_2"], "left_anti")
+    once = _short_basket_pairs(leading).join(repeated, ["product_1", "product_2"], "left_anti")
     return materialize(best(stack(repeated.drop("rank"), once)))
 
 
@@ -189,3 +190,12 @@ def category_pairs(log: DataFrame) -> DataFrame:
         F.col("count").alias("sessions"),
         (F.col("count") * float(sessions) / by_chance).alias("lift"),
     )
+
+
+def _short_basket_pairs(lines: DataFrame) -> DataFrame:
+    """``pair_counts`` for baskets that the caller has cut to a fixed length: no need to measure."""
+    left, right = (
+        lines.select("session_id", F.col("product_id").alias(name)) for name in PAIR_NAMES.values()
+    )
+    pairs = left.join(right, "session_id").where(F.col("product_1") < F.col("product_2"))
+    return pairs.groupBy("product_1", "product_2").count()

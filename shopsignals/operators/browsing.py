@@ -117,9 +117,8 @@ def viewed_then_bought(log: DataFrame, k: int = 5) -> DataFrame:
 
 def page_transitions(log: DataFrame) -> DataFrame:
     """How often a view of one product directly follows a view of another, and how likely it is."""
-    order = ["event_time", "product_id"]
-    views = materialize(timed_events(log, VIEW).select("session_id", *order).distinct())
-    steps = with_previous(views, ["session_id"], order).select(
+    views = with_previous(timed_events(log, VIEW), ["session_id"], ["event_time", "product_id"])
+    steps = views.select(
         F.col("previous.product_id").alias("from_product"), F.col("product_id").alias("to_product")
     )
     moves = (

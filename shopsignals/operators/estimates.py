@@ -15,7 +15,9 @@ from shopsignals.functions.times import day_of
 from shopsignals.operators.baskets import basket_lines, basket_sizes, pair_counts, product_support
 from shopsignals.plans.joins import lookup
 from shopsignals.plans.pairs import join_in_tiles
+from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
+from shopsignals.session import tile_rows
 
 # Sketches hold 2 ** 12 entries, for a standard error of about 1.6%. Small sets are kept exactly.
 SKETCH_BITS = 12
@@ -81,14 +83,14 @@ def heavy_pairs(log: DataFrame, min_share: Fraction = Fraction(1, 2000)) -> Data
 
 
 def similar_audiences(
-    log: DataFrame, min_users: int = 5, min_similarity: float = 0.25, bands: int = 96
+    log: DataFrame, min_users: int = 5, min_similarity: float = 0.25, bands: int = 144
 ) -> DataFrame:
     """Pairs of products whose audiences overlap by about ``min_similarity`` (Jaccard) or more.
 
     Each band hashes all users anew, and two products become candidates if they agree on both the
-    lowest and the highest hash. That takes two common users, so an account that is in every
-    audience makes no candidates. With 96 bands, a pair at 0.3 is missed about once in a thousand.
-    Candidates are then measured on theta sketches, which are exact up to 4,096 users.
+    lowest and the highest hash, which takes two common users. With 144 bands, a pair at 0.3 is
+    missed at worst twice in a hundred, and mostly far less often. Candidates are then measured on
+    theta sketches of their whole audiences, which are exact up to 4,096 users.
     """
     fans = log.where(is_shopping() & not_null("user_id") & not_empty("product_id"))
     fans = materialize(fans.select("product_id", F.xxhash64("user_id").alias("user")).distinct())
@@ -98,8 +100,13 @@ def similar_audiences(
         .where(F.col("users") >= min_users)
     )
 
-    buckets = materialize(_band_buckets(fans, bands).where(F.col("users") >= min_users))
-    left, right = (buckets.toDF(f"product_{side}", f"users_{side}", "bucket") for side in (1, 2))
+    sized = lookup(fans, audiences.drop("sketch"), ["product_id"])
+    telling = sized.join(_busiest_fans(fans, audiences), ["product_id", "user"], "left_anti")
+    buckets = materialize(_band_buckets(telling, bands))
+    left, right = (
+        buckets.withColumnsRenamed({"product_id": f"product_{side}", "users": f"users_{side}"})
+        for side in (1, 2)
+    )
     sizes = ("users_1", "users_2")
     candidates = (
         join_in_tiles(left, right, ["bucket"])
@@ -109,7 +116,9 @@ def similar_audiences(
         .distinct()
     )
     for side in (1, 2):
-        sketches = audiences.drop("users").toDF(f"product_{side}", f"sketch_{side}")
+        sketches = audiences.select(
+            F.col("product_id").alias(f"product_{side}"), F.col("sketch").alias(f"sketch_{side}")
+        )
         candidates = lookup(candidates, sketches, [f"product_{side}"])
 
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_1", "sketch_2"))
@@ -120,21 +129,33 @@ def similar_audiences(
     )
 
 
+def _busiest_fans(fans: DataFrame, audiences: DataFrame) -> DataFrame:
+    """The few members of each audience that are left out when looking for candidates.
+
+    Two accounts that touch everything would make all small products candidates of each other.
+    Leaving out the busiest one, and up to a tenth of a larger audience, still leaves a similar
+    pair most of its common users, because all audiences rank their members in the same way.
+    """
+    busy = fans.groupBy("user").count().where(F.col("count") > tile_rows(fans.sparkSession))
+    busiest = top_k(lookup(fans, busy, ["user"]), ["product_id"], [F.desc("count"), "user"], 100)
+    spared = F.greatest(F.lit(1), F.col("users") / 10)
+    sized = lookup(busiest, audiences.drop("sketch"), ["product_id"])
+    return sized.where(F.col("rank") <= spared).select("product_id", "user")
+
+
 def _band_buckets(fans: DataFrame, bands: int) -> DataFrame:
-    """``product_id``, ``users`` and one ``bucket`` per band."""
+    """``product_id``, its number of ``users``, and one ``bucket`` per band."""
     # Bands are aggregated in batches, which keeps each aggregate within Spark's code generation.
     per_batch = 24
     batches = F.sequence(F.lit(1), F.lit(math.ceil(bands / per_batch)))
-    hashes = [F.xxhash64("batch", F.lit(band), "user") for band in range(per_batch)]
-    signatures = (
+    hashes = [f"xxhash64(user ^ (batch * {per_batch} + {band}))" for band in range(per_batch)]
+    buckets = F.array(*(F.expr(f"xxhash64(min({h}), max({h}))") for h in hashes))
+    return (
         fans.withColumn("batch", F.explode(batches))
-        .groupBy("product_id", "batch")
-        .agg(
-            F.count("*").alias("users"),
-            F.array(*(F.xxhash64(F.min(h), F.max(h)) for h in hashes)).alias("buckets"),
-        )
+        .groupBy("product_id", "users", "batch")
+        .agg(buckets.alias("buckets"))
+        .select("product_id", "users", F.explode("buckets").alias("bucket"))
     )
-    return signatures.select("product_id", "users", F.explode("buckets").alias("bucket"))
 
 
 def _distinct_sketch(name: str) -> Column:

@@ -9,6 +9,7 @@ from shopsignals.functions.events import VIEW, is_event, is_shopping, not_empty,
 from shopsignals.functions.times import MICROS_PER_SECOND, day_of, micros_of, slot_of
 from shopsignals.plans.joins import lookup
 from shopsignals.plans.ordered import as_of
+from shopsignals.plans.scratch import materialize
 from shopsignals.schemas import EVENT_COLUMNS
 
 
@@ -46,40 +47,46 @@ def attribute_anonymous(log: DataFrame) -> DataFrame:
     """The rows without a user, each with the ``filled_user_id`` that its session suggests.
 
     That is the user last seen at or before the row, or else the session's first user. Among users
-    seen at the same moment the smallest id wins.
+    seen at the same moment the smallest id wins. Only sessions with several users are put in time
+    order; in all others there is nothing to choose.
     """
     moment = ["session_id", "event_time"]
-    anonymous = log.where(F.col("user_id").isNull())
-    gaps = anonymous.where(not_null(*moment)).select(*moment).distinct()
     named = log.where(not_null("user_id", *moment))
-    sightings = (
-        lookup(named, gaps.select("session_id").distinct(), ["session_id"], "left_semi")
-        .groupBy("session_id", F.col("event_time").alias("seen_at"))
-        .agg(F.min("user_id").alias("user_id"))
-    )
-    first_seen = sightings.groupBy("session_id").agg(
-        F.min(F.struct("seen_at", "user_id")).alias("first")
+    sessions = (
+        named.select("session_id", "user_id")
+        .distinct()
+        .groupBy("session_id")
+        .agg(F.count("*").alias("users"), F.min("user_id").alias("only_user"))
     )
-    matched = as_of(gaps, sightings, ["session_id"], ("event_time", "seen_at"), inclusive=True)
-    filled = lookup(matched, first_seen, ["session_id"]).select(
-        *moment, F.coalesce("match.user_id", "first.user_id").alias("filled_user_id")
-    )
-    return lookup(anonymous, filled, moment, "left").select(
-        "session_id", "product_id", "event_type", "event_time", "filled_user_id"
+    columns = ["session_id", "product_id", "event_type", "event_time"]
+    anonymous = log.where(F.col("user_id").isNull()).select(*columns)
+    anonymous = materialize(lookup(anonymous, sessions, ["session_id"], "left"))
+
+    in_doubt = anonymous.where((F.col("users") > 1) & not_null("event_time"))
+    nearest = _nearest_users(in_doubt.select(*moment).distinct(), named)
+    is_plain = (F.col("users") == 1) & not_null("event_time")
+    filled = F.when(is_plain, F.col("only_user")).otherwise(F.col("nearest_user"))
+    return lookup(anonymous, nearest, moment, "left").select(
+        *columns, filled.alias("filled_user_id")
     )
 
 
 def crawler_sessions(log: DataFrame, span_seconds: int = 60, min_peak: int = 20) -> DataFrame:
     """Sessions with at least ``min_peak`` distinct views within some ``span_seconds``.
 
-    Time is cut into slots of one span. A span that starts in a slot ends in the next, so each
-    window needs only two slots of a session, however long the session runs.
+    Time is cut into slots of one span, so a span that starts in a slot ends in the next. One of
+    the two holds half its views, which clears most sessions by a mere count. For the others, each
+    window needs only two slots, however long the session runs.
     """
     views = log.where(is_event(VIEW) & not_null("session_id", "product_id", "event_time"))
-    moments = views.groupBy("session_id", "event_time").agg(
-        F.count_distinct("product_id").alias("views")
-    )
     own_slot = slot_of("event_time", span_seconds)
+    busy_slots = views.groupBy("session_id", own_slot).count().where(F.col("count") * 2 >= min_peak)
+    suspects = materialize(busy_slots.select("session_id").distinct())
+    moments = (
+        lookup(views, suspects, ["session_id"], "left_semi")
+        .groupBy("session_id", "event_time")
+        .agg(F.count_distinct("product_id").alias("views"))
+    )
     in_slots = moments.select(
         "*",
         micros_of("event_time").alias("micros"),
@@ -103,3 +110,25 @@ def crawler_sessions(log: DataFrame, span_seconds: int = 60, min_peak: int = 20)
         peak["event_time"].alias("peak_start"),
     )
     return sessions.where(F.col("peak_views") >= min_peak)
+
+
+def human_events(log: DataFrame) -> DataFrame:
+    """The log without its crawler sessions, and with each event once however often it came."""
+    crawlers = materialize(crawler_sessions(log).select("session_id"))
+    return lookup(log, crawlers, ["session_id"], "left_anti").select(*EVENT_COLUMNS).distinct()
+
+
+def _nearest_users(moments: DataFrame, named: DataFrame) -> DataFrame:
+    """Add ``nearest_user`` to each ``session_id`` and ``event_time``, from the ``named`` rows."""
+    sightings = materialize(
+        lookup(named, moments.select("session_id").distinct(), ["session_id"], "left_semi")
+        .groupBy("session_id", F.col("event_time").alias("seen_at"))
+        .agg(F.min("user_id").alias("user_id"))
+    )
+    first_seen = sightings.groupBy("session_id").agg(
+        F.min(F.struct("seen_at", "user_id")).alias("first")
+    )
+    matched = as_of(moments, sightings, ["session_id"], ("event_time", "seen_at"), inclusive=True)
+    return lookup(matched, first_seen, ["session_id"]).select(
+        *moments.columns, F.coalesce("match.user_id", "first.user_id").alias("nearest_user")
+    )

@@ -26,27 +26,14 @@ def fold_earlier(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fo
     """Replace each named column by its fold over the earlier rows of the group.
 
     A fold is ``F.sum``, ``F.min`` or ``F.max``: one that can also be applied to partial results.
-    A group's first row gets null.
+    A group's first row gets null. Rows that tie in ``order`` stay in one task, so it should tell
+    most of a group's rows apart.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).count()
-    hot = materialize(sizes.where(F.col("count") > slice_rows(spark)).drop("count"))
-    if hot.isEmpty():
-        return _scan(rows, keys, order, folds)
-
-    # Range borders come from a sample, so the slices are pinned before they are read twice.
-    sliced = materialize(
-        lookup(rows, hot, keys, "left_semi")
-        .repartitionByRange(shuffle_partitions(spark), *keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    totals = sliced.groupBy(*keys, "_slice").agg(*(f(c).alias(c) for c, f in folds.items()))
-    openers = _scan(totals, keys, ["_slice"], folds).withColumn("_opener", F.lit(True))
-    scanned = _scan(stack(sliced, openers), [*keys, "_slice"], [F.desc("_opener"), *order], folds)
-    return stack(
-        _scan(lookup(rows, hot, keys, "left_anti"), keys, order, folds),
-        scanned.where(F.col("_opener").isNull()),
-    ).select(*rows.columns)
+    small, large = _split_by_size(rows, keys)
+    folded = _scan(small, keys, order, folds)
+    if large is not None:
+        folded = stack(folded, _scan_in_slices(large, keys, order, folds))
+    return folded.select(*rows.columns)
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -56,8 +43,21 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``previous``, a struct of the ``order`` columns of the group's preceding row."""
-    return fold_earlier(rows.withColumn("previous", F.struct(*order)), keys, order, previous=F.max)
+    """The distinct ``keys`` and ``order`` columns, and ``previous``: a struct of the latter.
+
+    ``previous`` is the group's preceding row, or null for its first.
+    """
+    own = F.struct(*order)
+    small, large = _split_by_size(rows.select(*keys, *order), keys)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    # Copies lie next to each other, so a small group needs no shuffle of its own to lose them.
+    steps = small.withColumn("previous", F.lag(own).over(in_order)).where(
+        ~F.col("previous").eqNullSafe(own)
+    )
+    if large is not None:
+        distinct = large.distinct().withColumn("previous", own)
+        steps = stack(steps, _scan_in_slices(distinct, keys, order, {"previous": F.max}))
+    return steps
 
 
 def as_of(
@@ -95,6 +95,27 @@ def as_of(
     )
 
 
+def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of the others if there are any."""
+    sizes = rows.groupBy(*keys).count()
+    hot = materialize(sizes.where(F.col("count") > slice_rows(rows.sparkSession)).drop("count"))
+    if hot.isEmpty():
+        return rows, None
+    return lookup(rows, hot, keys, "left_anti"), lookup(rows, hot, keys, "left_semi")
+
+
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, folds: dict[str, Fold]
+) -> DataFrame:
+    # Range borders come from a sample, so the slices are pinned before they are read twice.
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    totals = sliced.groupBy(*keys, "_slice").agg(*(f(c).alias(c) for c, f in folds.items()))
+    openers = _scan(totals, keys, ["_slice"], folds).withColumn("_opener", F.lit(True))
+    scanned = _scan(stack(sliced, openers), [*keys, "_slice"], [F.desc("_opener"), *order], folds)
+    return scanned.where(F.col("_opener").isNull()).select(*rows.columns)
+
+
 def _scan(rows: DataFrame, keys: Sequence[str], order: Order, folds: dict[str, Fold]) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({name: fold(name).over(earlier) for name, fold in folds.items()})

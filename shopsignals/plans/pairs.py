@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignals.functions.numbers import sums
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
@@ -84,7 +85,10 @@ def count_shared(left: Side, right: Side, group: Sequence[str], condition: Colum
 
     sat_out = materialize(top_k(in_wide, left.item, [F.desc("group_size"), *group], 1).drop("rank"))
     playing = left.rows.join(sat_out, [*group, *left.item], "left_anti")
-    counts = join_in_tiles(playing, right.rows, group).where(condition).groupBy(*items).count()
+    absences = sat_out.select(*group, F.lit(-1).alias("_left_rows"))
+    narrowed = stack(wide, absences).groupBy(*group).agg(*sums("_left_rows", "_right_rows"))
+    pairs = _join_tiles(playing, right.rows, group, materialize(narrowed)).where(condition)
+    counts = pairs.groupBy(*items).count()
 
     members = lookup(right.rows, sizes, group, "left_semi").withColumn("_member", F.lit(True))
     probed = lookup(
@@ -132,7 +136,12 @@ def join_in_tiles(left: DataFrame, right: DataFrame, group: Sequence[str]) -> Da
     wide = _wide_groups(left, right, group)
     if wide.isEmpty():
         return _join_spread(left, right, group)
+    return _join_tiles(left, right, group, wide)
 
+
+def _join_tiles(
+    left: DataFrame, right: DataFrame, group: Sequence[str], wide: DataFrame
+) -> DataFrame:
     tile = tile_rows(left.sparkSession)
 
     def bands(side: str) -> Column:

@@ -52,10 +52,11 @@ FROM targets JOIN (SELECT *, rank <= 5 AS is_listed FROM scores) USING (user_id,
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the number of rows that pass each stage of the basket and campaign jobs."""
     log = read_table(spark, data_dir, "shop_log")
+    paid = abandonment.purchase_sessions(log)
     return side_by_side(
         log.groupBy().count().toDF("rows_loaded"),
         baskets.basket_counts(baskets.purchased_items(log)),
-        abandonment.abandonment_counts(log, abandonment.abandoned_pairs(log)),
+        abandonment.abandonment_counts(paid, abandonment.cart_tallies(log, paid)),
     )
 
 

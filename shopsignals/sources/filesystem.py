@@ -20,6 +20,10 @@ class Folder:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._make_path(self._handle, name))
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries, in order."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._make_path(self._handle, name))

@@ -3,7 +3,8 @@
 Spark's overwrite deletes first and writes second, so a failure leaves nothing to read. Here every
 write goes to a new folder, ``<root>/<table>/version=<id>``, and counts only once a small manifest
 in ``<root>/_commits`` names it. The manifest also carries a job's notes, such as the deliveries it
-has merged, which makes restarts exact. Nothing is ever deleted; one job writes a store at a time.
+has merged, which makes restarts exact. One job writes a store at a time. Nothing is ever deleted,
+since a reader may still be using it; ``Store.superseded`` lists what can go.
 """
 
 from __future__ import annotations
@@ -12,35 +13,41 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopsignals.plans.actions import run_together
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import scratch_path, scratch_scope
 from shopsignals.sources.filesystem import Folder
 from shopsignals.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
-# Upserts that may pile up on a table before it is rewritten as one version.
+# This many versions that hold equally many writes are rewritten as one. After n writes a table
+# then has O(log n) versions, and each row has been rewritten O(log n) times.
 MAX_VERSIONS = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table or export in a store. Only Parquet tables with a ``key`` take upserts."""
+    """A table or export in a store. Only Parquet tables with a ``key`` take upserts.
+
+    Each file is sorted by ``sort_by``, so that a filter on those columns skips most of it.
+    """
 
     name: str
     schema: str
     file_format: str = "parquet"
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @cached_property
     def fields(self) -> StructType:
@@ -69,7 +76,7 @@ class Snapshot:
         return self._manifest["notes"]
 
     def locations(self) -> dict[str, list[str]]:
-        """The folders that make up each table now. Any other version folder is superseded."""
+        """The folders that make up each table now."""
         return {
             name: [self._folder(name, version) for version in versions]
             for name, versions in self._manifest["tables"].items()
@@ -80,23 +87,29 @@ class Snapshot:
 
         ``only`` holds distinct values of some key columns and limits the result to those.
         """
-        return self._read(table, self._versions(table), only)
+        return self._read(table, list(self._versions(table)), only)
+
+    def _versions(self, table: Table) -> dict[str, int]:
+        """The table's versions, oldest first, each with the number of writes that it holds."""
+        return self._manifest["tables"].get(table.name, {})
+
+    def _folder(self, name: str, version: str) -> str:
+        return f"{self.root}/{name}/version={version}"
 
     def _read(self, table: Table, versions: list[str], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(table, versions)
-        if only is not None:
-            rows = lookup(rows, only, only.columns, "left_semi")
+        rows = self._newest(table, versions, only)
         if table.key:
-            if len(versions) > 1:
-                rows = top_k(rows, table.key, [F.desc("version"), F.asc("_deleted")], 1)
             rows = rows.where(F.col("_deleted").isNull())
         return rows.select(*table.columns)
 
-    def _versions(self, table: Table) -> list[str]:
-        return self._manifest["tables"].get(table.name, [])
-
-    def _folder(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/version={version}"
+    def _newest(self, table: Table, versions: list[str], only: DataFrame | None) -> DataFrame:
+        """The last word of these versions on each key, deletions included."""
+        rows = self._scan(table, versions)
+        if only is not None:
+            rows = lookup(rows, only, only.columns, "left_semi")
+        if table.key and len(versions) > 1:
+            rows = top_k(rows, table.key, [F.desc("version"), F.asc("_deleted")], 1).drop("rank")
+        return rows.drop("version")
 
     def _scan(self, table: Table, versions: list[str]) -> DataFrame:
         schema = f"{table.schema}, version string" + (", _deleted boolean" if table.key else "")
@@ -113,13 +126,20 @@ class Draft(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written."""
-        return self._write(table, table.conform(rows))
+        return self._add_version(table, table.conform(rows))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as written."""
         self._manifest["tables"].pop(table.name, None)
         return self.append(table, rows)
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables, writing them at the same time."""
+        version = self._new_version()
+        saves = [partial(self._save, t, version, t.conform(rows)) for t, rows in contents.items()]
+        run_together(self.spark, *saves)
+        self._manifest["tables"].update({table.name: {version: 1} for table in contents})
+
     def upsert(self, table: Table, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Drop the keys in ``delete``, then insert or replace ``rows``; return those as written.
 
@@ -128,20 +148,36 @@ class Draft(Snapshot):
         changes = table.conform(rows)
         if delete is not None:
             changes = stack(changes, delete.select(*table.key, F.lit(True).alias("_deleted")))
-        written = self._write(table, changes)
-        if len(self._versions(table)) > MAX_VERSIONS:
-            self.replace(table, self.read(table))
-        return written
+        return self._add_version(table, changes)
 
-    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _add_version(self, table: Table, rows: DataFrame, writes: int = 1) -> DataFrame:
+        version = self._new_version()
+        self._save(table, version, rows)
+        self._manifest["tables"].setdefault(table.name, {})[version] = writes
+        self._compact(table)
+        return self._read(table, [version])
+
+    def _compact(self, table: Table) -> None:
+        versions = self._versions(table)
+        newest = list(versions)[-MAX_VERSIONS:]
+        if len(newest) < MAX_VERSIONS or versions[newest[0]] != versions[newest[-1]]:
+            return
+        writes = sum(versions.pop(version) for version in newest)
+        # A deletion has to be kept for as long as an older version may hold its key.
+        rows = self._newest(table, newest, None) if versions else self._read(table, newest)
+        self._add_version(table, rows.hint("rebalance", *table.partition_by), writes)
+
+    def _new_version(self) -> str:
         self._manifest["writes"] += 1
-        version = f"{self._manifest['writes']:010d}-{uuid.uuid4().hex[:8]}"
+        return f"{self._manifest['writes']:010d}-{uuid.uuid4().hex[:8]}"
+
+    def _save(self, table: Table, version: str, rows: DataFrame) -> None:
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         writer = rows.write.options(**WRITE_OPTIONS[table.file_format])
         writer.partitionBy(*table.partition_by).save(
             self._folder(table.name, version), table.file_format
         )
-        self._manifest["tables"].setdefault(table.name, []).append(version)
-        return self._read(table, [version])
 
 
 class Store(Snapshot):
@@ -172,6 +208,19 @@ class Store(Snapshot):
         """Publish notes without changing any table."""
         self._publish({**self._manifest, "notes": {**self.notes, **notes}})
 
+    def superseded(self) -> list[str]:
+        """The version folders that are no longer needed once earlier readers have finished.
+
+        Folders numbered beyond this commit are left out: a running job may be writing them.
+        """
+        unfinished = f"version={self._manifest['writes'] + 1:010d}"
+        return [
+            f"{self.root}/{name}/{entry}"
+            for name, versions in self._manifest["tables"].items()
+            for entry in Folder(self.spark, f"{self.root}/{name}").names()
+            if "version=" <= entry < unfinished and entry.removeprefix("version=") not in versions
+        ]
+
     def _publish(self, manifest: dict[str, Any]) -> None:
         name = _manifest_name(self.commit_count + 1)
         self._commits.publish_text(name, json.dumps(manifest, indent=1))

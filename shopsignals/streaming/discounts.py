@@ -23,7 +23,7 @@ def start(
     """Append one decision per request, however late it is retried. The state holds only ids."""
 
     def answer(batch: DataFrame, draft: Draft) -> None:
-        draft.append(DECISIONS, decide_discounts(batch, profiles))
+        draft.append(DECISIONS, decide_discounts(runner.computed_once(batch, draft), profiles))
 
     asked = requests.where(F.col("request_kind") == "discount").dropDuplicates(["request_id"])
     return runner.start(asked, output, answer, every)

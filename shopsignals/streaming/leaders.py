@@ -52,7 +52,7 @@ def start_trending(
 
 def _keep_best(table: Table, k: int) -> Merge:
     def merge(changed: DataFrame, draft: Draft) -> None:
-        challengers = top_k(changed, table.key, best_first(), k)
+        challengers = runner.computed_once(top_k(changed, table.key, best_first(), k), draft)
         touched = challengers.where(F.col("rank") == 1).select(*table.key)
         members = draft.read(table, only=touched).select(*table.key, F.inline("top_products"))
         scores = (

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.jobs.incremental import Merge
 from shopsignals.plans.scratch import materialize
-from shopsignals.sources.store import Store
+from shopsignals.sources.store import Draft, Store
 
 
 def start(
@@ -31,8 +31,7 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with store.commit(batch=number) as draft:
-            # A stateful stream runs without adaptive execution; the caller's session has it.
-            merge(materialize(batch, spark), draft)
+            merge(batch, draft)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -42,3 +41,12 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def computed_once(batch: DataFrame, draft: Draft) -> DataFrame:
+    """A stateful stream's batch as a plain table, for a merge that joins it or reads it twice.
+
+    Each further read would run the stateful step again, and such a stream's own session has no
+    adaptive execution to split a hot key.
+    """
+    return materialize(batch, draft.spark)

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from shopsignals.session import SLICE_ROWS, TILE_ROWS, build_session
+from shopsignals.session import build_session
 from shopsignals.sources.store import Store
-from tests.helpers import settings, write_shop
+from tests.helpers import AS_IF_HUGE, settings, write_shop
 from tests.odd_shop import odd_tables
 
 
@@ -54,16 +54,7 @@ def empty_shop(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make tiny tables take the paths of huge ones, in a time zone with daylight saving."""
-    with settings(
-        spark,
-        {
-            TILE_ROWS: "3",
-            SLICE_ROWS: "4",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    ):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

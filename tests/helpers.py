@@ -16,10 +16,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shopsignals.schemas import INPUT_TABLES
+from shopsignals.session import SLICE_ROWS, TILE_ROWS
 
 MONDAY = dt.date(2025, 3, 3)
 NOON = dt.datetime(2025, 3, 3, 12)
 
+# Settings under which tiny tables take the paths of huge ones, in a zone with daylight saving.
+AS_IF_HUGE = {
+    TILE_ROWS: "3",
+    SLICE_ROWS: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 def at(minutes: float) -> dt.datetime:
     return NOON + dt.timedelta(minutes=minutes)

@@ -52,7 +52,8 @@ def _log(chance: random.Random) -> list[tuple]:
     for session in [*(f"s{number}" for number in range(90)), *ODD_IDS, *["hot"] * 30]:
         user = chance.choice(["guest", *chance.sample(USERS[:9] if session == "hot" else USERS, 3)])
         products = chance.sample(PRODUCTS, 4)
-        types = [t for t in EVENT_TYPES if t != "purchase"] if chance.random() < 0.3 else EVENT_TYPES
+        buys = chance.random() >= 0.3
+        types = [name for name in EVENT_TYPES if buys or name != "purchase"]
         time = BEFORE_CLOCK_CHANGE + dt.timedelta(days=chance.choice([-6, 0, 0, 1, 7, 16, 22, 28]))
         for _ in range(chance.randint(1, 12)):
             time += dt.timedelta(seconds=chance.choice(PAUSES))
@@ -78,8 +79,10 @@ def _delivery_date(chance: random.Random, time: dt.datetime) -> dt.date:
 def _log_lines(chance: random.Random, log: list[tuple]) -> list[tuple]:
     header = "session_id,user_id,product_id,event_type,timestamp,category"
     first_lines = [header, header.replace("product", "item"), header + " ", "", None]
-    times = ["2025-03-09", "2025-03-09 02:30:00", "2025-02-30", "2025-3-9", "2025-03-09 24:00:00", ""]
-    damaged = ["", " ", header, ",,,,,", ",,,,", ",,,,,,", 'a"b,,,,,', '"a" ,,,,,', ',,,,,"', '"",,,,,""""']
+    times = ["2025-03-09", "2025-03-09 02:30:00"]
+    times += ["2025-02-30", "2025-3-9", "2025-03-09 24:00:00", ""]
+    damaged = ["", " ", header, ",,,,,", ",,,,", ",,,,,,"]
+    damaged += ['a"b,,,,,', '"a" ,,,,,', ',,,,,"', '"",,,,,""""']
     rows = []
     for number, first_line in enumerate(first_lines):
         lines = list(damaged)

@@ -57,7 +57,9 @@ def test_product_reach(spark, any_shop):
         FROM weighted WHERE product_id <> '' GROUP BY ALL
     """
 
-    assert_close_counts(estimates.approx_product_reach(spark, any_shop), run_sql(any_shop, exact), 3)
+    reach = estimates.approx_product_reach(spark, any_shop)
+
+    assert_close_counts(reach, run_sql(any_shop, exact), 3)
 
 
 def test_reach_far_beyond_the_size_of_the_sketch(spark):
@@ -130,6 +132,18 @@ def test_similar_audiences_far_beyond_the_size_of_the_sketch(spark):
     assert (first, second, similarity) == ("A", "B", pytest.approx(0.35, abs=0.03))
 
 
+def test_two_accounts_that_touch_everything_make_no_candidates(spark):
+    """Otherwise all 50 million pairs of these products would have to be measured."""
+    own_users = [F.format_string("user%d-%d", F.lit(n), F.col("id") % 9_999) for n in range(4)]
+    log = spark.range(10_000).select(
+        F.format_string("p%d", "id").alias("product_id"),
+        F.explode(F.array(F.lit("guest"), F.lit("crawler"), *own_users)).alias("user_id"),
+        F.lit("view").alias("event_type"),
+    )
+
+    assert_rows(operators.similar_audiences(log), [("p0", "p9999", 1.0)])
+
+
 def test_the_holdout_marks_all_targets_and_a_tenth_of_the_users(spark, medium_shop):
     arms = campaign.campaign_holdout_sample(spark, medium_shop)
 

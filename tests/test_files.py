@@ -114,7 +114,10 @@ def test_both_forms_of_profile_file_give_the_same_rows(spark):
         {"user_id": None},
     ]
     lines = [json.dumps(profile, ensure_ascii=False) for profile in profiles]
-    texts = {"array": json.dumps(profiles, indent=2) + "\n", "lines": "\r\n\t\r\n".join(["", *lines])}
+    texts = {
+        "array": json.dumps(profiles, indent=2) + "\n",
+        "lines": "\r\n\t\r\n".join(["", *lines]),
+    }
     files = frame(spark, "profile_files", [(name, MONDAY, text) for name, text in texts.items()])
 
     rows = [(1, MONDAY, "é\u2028🎁\n", [(None, -3)]), (2, MONDAY, "7", []), (3, MONDAY, None, None)]
@@ -125,7 +128,8 @@ def test_both_forms_of_profile_file_give_the_same_rows(spark):
 
 
 def test_profiles_read_back_from_every_format_exactly(spark, store):
-    pieces = ["", " ", "\t", "\n", "\r", '"', "\\", ",", "#", "\0", "\ufeff", "null", "user_id", "🎁"]
+    pieces = ["", " ", "\t", "\n", "\r", '"', "\\", ",", "#", "\0", "\ufeff"]
+    pieces += ["null", "user_id", "🎁"]
     ids = sorted({"".join(parts) for parts in itertools.product(pieces, repeat=3)})
     profiles = [
         (user, [None, [], [{"product_id": user, "score": None}, None]][number % 3])

@@ -32,7 +32,8 @@ from tests.helpers import assert_rows, basket, day, event, frame, log_of, run_sq
 def csv_lines(store: Store, name: str) -> list[list[str]]:
     """A published CSV table as another program would read it: the header, then all records."""
     (folder,) = store.locations()[name]
-    files = [list(csv.reader(f.read_text().splitlines())) for f in sorted(Path(folder).glob("*.csv"))]
+    paths = sorted(Path(folder).glob("*.csv"))
+    files = [list(csv.reader(path.read_text().splitlines())) for path in paths]
     return [files[0][0], *(record for lines in files for record in lines[1:])]
 
 
@@ -225,7 +226,8 @@ def test_a_late_row_rewrites_only_its_own_day(spark, store):
         sorted(days.name for days in Path(folder).glob("event_date=*"))
         for folder in store.locations()["daily_funnel"]
     ]
-    assert written == [["event_date=2025-03-03", "event_date=2025-03-04"], ["event_date=2025-03-03"]]
+    monday, tuesday = "event_date=2025-03-03", "event_date=2025-03-04"
+    assert written == [[monday, tuesday], [monday]]
     assert_rows(
         store.read(incremental.DAILY_FUNNEL),
         [(day(0), "toys", 2, 0, 0, 1), (day(1), "toys", 0, 1, 0, 1)],

@@ -111,7 +111,8 @@ def test_every_recent_cart_session_gets_a_risk(spark, any_shop):
     sql = """
         SELECT session_id, count(*) FILTER (event_type = 'purchase') = 0 FROM shop_log
         WHERE session_id IS NOT NULL GROUP BY session_id
-        HAVING min(load_date) FILTER (event_type = 'cart') > (SELECT max(load_date) - 14 FROM shop_log)
+        HAVING min(load_date) FILTER (event_type = 'cart')
+            > (SELECT max(load_date) - 14 FROM shop_log)
     """
 
     risks = models.abandonment_risk_model(spark, any_shop)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from shopsignals.operators import affinity, baskets
 from shopsignals.plans import scratch
+from shopsignals.plans.actions import run_together
 from shopsignals.plans.components import connected_components
 from shopsignals.plans.joins import lookup
-from shopsignals.plans.ordered import as_of, rank_within
+from shopsignals.plans.ordered import as_of, rank_within, with_previous
 from shopsignals.plans.pairs import count_pairs, join_in_tiles
 from shopsignals.sources.tables import read_table
 from tests.helpers import assert_rows, executed_plan, frame, settings
@@ -36,7 +37,8 @@ def largest_task_share(rows) -> float:
 
 def with_hot_key(spark, rows: int):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
-    return spark.range(rows, numPartitions=16).select(key.alias("key"), F.xxhash64("id").alias("id"))
+    numbers = spark.range(rows, numPartitions=16)
+    return numbers.select(key.alias("key"), F.xxhash64("id").alias("id"))
 
 
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, as_if_huge):
@@ -63,6 +65,17 @@ def test_ranks_of_a_hot_group_are_exact_and_come_from_many_tasks(spark):
     assert ranked.withColumn("plain", plain).where("plain != rank").isEmpty()
 
 
+def test_previous_rows_skip_copies_in_small_and_in_hot_groups(spark, as_if_huge):
+    rows = [("small", 1), ("small", 1), ("small", 2), *[("hot", 5)] * 50, ("hot", 3), ("hot", 8)]
+
+    steps = with_previous(frame(spark, "key string, time int", rows), ["key"], ["time"])
+
+    assert_rows(
+        steps.select("key", "time", F.col("previous.time").alias("before")),
+        [("small", 1, None), ("small", 2, 1), ("hot", 3, None), ("hot", 5, 3), ("hot", 8, 5)],
+    )
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_as_of_finds_the_nearest_event(spark, as_if_huge, forward, inclusive):
@@ -157,6 +170,16 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     assert not file.exists()
 
 
+def test_actions_run_together_keep_their_order_and_the_scratch_scope(spark):
+    def first_file() -> Path:
+        return Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)
+
+    with scratch.scratch_scope(spark):
+        file, count = run_together(spark, first_file, spark.range(5).count)
+        assert file.exists() and count == 5
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

@@ -88,7 +88,8 @@ def test_any_purchase_in_the_session_cancels_its_carts_and_no_other_does(spark):
 
 
 def test_a_listed_product_earns_the_discount_and_a_missing_profile_a_reminder(spark):
-    log = log_of(spark, [event(user, user, "A", "cart") for user in ("fan", "other", "null", "new")])
+    users = ("fan", "other", "null", "new")
+    log = log_of(spark, [event(user, user, "A", "cart") for user in users])
     profiles = [profile("fan", ("B", 9), ("A", 1), ("A", 0)), profile("other", ("B", 9))]
     stored = frame(spark, "stored_profiles", [*profiles, ("null", None)])
     flagged = campaign.build_campaign(log, stored)
@@ -112,14 +113,16 @@ def test_a_listed_product_earns_the_discount_and_a_missing_profile_a_reminder(sp
     ],
 )
 def test_a_discount_check_has_no_answer_for_an_unknown_user(spark, user, item, decision):
-    stored = frame(spark, "stored_profiles", [profile("ann", ("A", 1), (None, 1)), ("no list", None)])
+    profiles = [profile("ann", ("A", 1), (None, 1)), ("no list", None)]
+    stored = frame(spark, "stored_profiles", profiles)
     request = lookups.single_request(spark, "discount", user, item)
 
     assert_rows(lookups.discount_decisions(request, stored), [(0, user, item, decision)])
 
 
 def test_partners_come_from_either_side_of_a_pair(spark):
-    pairs = frame(spark, "stored_pairs", [("A", "M", 2), ("M", "Z", 3), ("M", "M", 1), ("A", "Z", 9)])
+    rows = [("A", "M", 2), ("M", "Z", 3), ("M", "M", 1), ("A", "Z", 9)]
+    pairs = frame(spark, "stored_pairs", rows)
     request = lookups.single_request(spark, "together", item_id="M")
 
     assert_rows(

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from unittest import mock
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from shopsignals.sources.store import MAX_VERSIONS, Store, Table
 from tests.helpers import assert_rows, frame
@@ -59,6 +63,53 @@ def test_upserts_and_deletes_survive_compaction(spark, store):
         assert len(store.locations()["first"]) <= MAX_VERSIONS
 
 
+@mock.patch("shopsignals.sources.store.MAX_VERSIONS", 2)
+def test_small_writes_are_merged_with_each_other_and_leave_the_bulk_alone(spark, store):
+    def write(key: str, deleted: str) -> None:
+        rows = frame(spark, SCHEMA, [(key, 1)])
+        with store.commit() as draft:
+            draft.upsert(FIRST, rows, delete=frame(spark, "key string", [(deleted,)]))
+            draft.append(SECOND, rows)
+
+    for key in "abcd":
+        write(key, deleted="nothing")
+    bulk = store.locations()
+    write("e", deleted="a")
+    write("f", deleted="b")
+
+    for name, folders in store.locations().items():
+        assert len(folders) == 2 and folders[:1] == bulk[name]
+    assert_rows(reopened(store).read(FIRST), [(key, 1) for key in "cdef"])
+    assert_rows(reopened(store).read(SECOND), [(key, 1) for key in "abcdef"])
+
+
+def test_one_failed_write_keeps_all_tables_as_they_were(spark, store):
+    rows = frame(spark, SCHEMA, [("a", 1)])
+    with store.commit() as draft:
+        draft.replace_all({FIRST: rows, SECOND: rows})
+
+    with pytest.raises(AnalysisException), store.commit() as draft:
+        draft.replace_all({FIRST: rows.limit(0), SECOND: rows.drop("value")})
+
+    assert_rows(reopened(store).read(FIRST), [("a", 1)])
+
+
+def test_only_replaced_versions_are_offered_for_deletion(spark, store):
+    rows = frame(spark, SCHEMA, [("a", 1)])
+    folders = []
+    for _ in range(2):
+        with store.commit() as draft:
+            draft.replace(FIRST, rows)
+        folders += store.locations()["first"]
+
+    with store.commit() as draft:
+        draft.replace(FIRST, rows)
+        assert reopened(store).superseded() == folders[:1]
+
+    assert store.superseded() == folders
+    assert all(Path(folder).exists() for folder in folders)
+
+
 def test_a_second_writer_is_refused_instead_of_undoing_the_first(store):
     rival = reopened(store)
     store.note(writer="first")

@@ -13,8 +13,8 @@ from shopsignals.operators.affinity import profile_entries
 from shopsignals.queries import affinity, baskets, lookups, streams
 from shopsignals.sources.store import Store
 from shopsignals.sources.tables import read_table, stream_table
-from shopsignals.streaming import carts, clean_log, discounts, leaders, pairs, visits
-from tests.helpers import assert_rows, at, deliver, event, frame, run_sql
+from shopsignals.streaming import carts, clean_log, discounts, leaders, pairs, runner, visits
+from tests.helpers import assert_rows, at, deliver, event, executed_plan, frame, run_sql
 from tests.odd_shop import odd_tables
 
 
@@ -132,3 +132,19 @@ def test_an_alert_waits_its_hour_and_is_withdrawn_by_a_late_purchase(spark, tmp_
     assert alerts_after(event("s", "ann", "A", "purchase", at(60.5))) == 1
     assert alerts_after(event("s", None, None, "purchase", at(60))) == 0
     assert alerts_after(event("s", "ann", "A", "cart", at(0))) == 0
+
+
+def test_merges_run_with_adaptive_execution_so_that_hot_keys_are_split(spark, odd_shop, tmp_path):
+    plans = []
+
+    def stateless(batch, draft) -> None:
+        plans.append(executed_plan(batch.groupBy("user_id").count()))
+
+    def stateful(batch, draft) -> None:
+        stateless(runner.computed_once(batch, draft), draft)
+
+    log = stream_table(spark, odd_shop, "shop_log")
+    runner.start(log, str(tmp_path / "plain"), stateless, None).awaitTermination()
+    runner.start(log.distinct(), str(tmp_path / "state"), stateful, None).awaitTermination()
+
+    assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True, True]
