@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopsignals.functions.events import WEIGHTS
 from shopsignals.jobs import (
     affinity_profiles,
     all_phases,
@@ -23,10 +24,12 @@ from shopsignals.jobs import (
 )
 from shopsignals.operators import affinity, lookups
 from shopsignals.operators.exports import LOADED
+from shopsignals.plans.scratch import materialize
 from shopsignals.queries.catalog import all_queries
 from shopsignals.reporting import JobError, logger
+from shopsignals.schemas import INPUT_TABLES
 from shopsignals.session import build_session
-from shopsignals.sources.files import read_lines, read_log
+from shopsignals.sources.files import REQUIRED_COLUMNS, log_format, read_lines, read_log
 from shopsignals.sources.store import Store, Table
 from shopsignals.sources.tables import read_table, stream_table
 from shopsignals.streaming import carts, clean_log, discounts, leaders, pairs, visits
@@ -64,6 +67,7 @@ _PATH_HELP = {
     "store": "the folder of the serving store",
     "data": "the folder that holds the input tables as <name>.parquet",
     "files": "the delivered CSV files",
+    "sends": "the Parquet table of messages sent so far",
     "profiles": "the export's JSON files",
     "pairs": "the export's pair CSV files",
 }
@@ -96,12 +100,26 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("ingest", _ingest, "files", "output")
-    command("baskets", _baskets, "log", "output")
-    command("affinity", _affinity, "log", "output")
     command("campaign", _campaign, "log", "store", "output")
+    command("send-list", _send_list, "log", "store", "sends", "output")
     command("upsert-profiles", _upsert_profiles, "log", "store")
+    command("export-profiles", _export_profiles, "store", "output")
+    command("partners", _partners, "log", "store")
     command("history", _history, "log", "output")
-    command("locate", _locate, "output")
+
+    options = command("baskets", _baskets, "log", "output")
+    options.add_argument("--top-products", type=int, default=20, help="default: %(default)s")
+    options.add_argument("--top-pairs", type=int, default=100, help="default: %(default)s")
+
+    options = command("affinity", _affinity, "log", "output")
+    options.add_argument(
+        "--length", type=int, default=affinity.PROFILE_LENGTH, help="products per profile"
+    )
+    for event_type, weight in WEIGHTS.items():
+        options.add_argument(f"--{event_type}", type=int, default=weight, help="the event's weight")
+
+    options = command("locate", _locate, "output")
+    options.add_argument("--superseded", action="store_true", help="list what may be deleted")
 
     options = command("refresh-store", _refresh_store, "profiles", "pairs", "store")
     options.add_argument("--export-date", type=dt.date.fromisoformat, default=dt.date.today())
@@ -133,13 +151,15 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _baskets(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the top 20 basket products and the top 100 pairs."""
-    market_basket.run(_log(spark, args), Store(spark, args.output))
+    """Publish the most frequent basket products and pairs."""
+    output = Store(spark, args.output)
+    market_basket.run(_log(spark, args), output, args.top_products, args.top_pairs)
 
 
 def _affinity(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish every user's top five and a run summary."""
-    affinity_profiles.run(_log(spark, args), Store(spark, args.output))
+    """Publish every user's top products and a run summary."""
+    weights = {event_type: getattr(args, event_type) for event_type in WEIGHTS}
+    affinity_profiles.run(_log(spark, args), Store(spark, args.output), weights, args.length)
 
 
 def _refresh_store(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,9 +175,31 @@ def _campaign(spark: SparkSession, args: argparse.Namespace) -> None:
     cart_campaign.run(_log(spark, args), profiles, Store(spark, args.output))
 
 
+def _send_list(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the one message that each user should get next."""
+    profiles = _served(spark, args, serving.PROFILES)
+    sends = spark.read.schema(INPUT_TABLES["campaign_sends"]).parquet(args.sends)
+    cart_campaign.publish_send_list(_log(spark, args), profiles, sends, Store(spark, args.output))
+
+
 def _all_phases(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run baskets, affinity, store refresh and campaign in order."""
-    all_phases.run(_log(spark, args), args.output, args.run_id)
+    log = _log(spark, args)
+    if (args.format or log_format(args.log)) == "csv":
+        # Every phase reads the log, so its text is parsed once for all of them.
+        log = materialize(log.select(*REQUIRED_COLUMNS))
+    all_phases.run(log, args.output, args.run_id)
+
+
+def _export_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the stored profiles as CSV, JSON and Parquet."""
+    profiles = _served(spark, args, serving.PROFILES)
+    affinity_profiles.export_profiles(profiles, Store(spark, args.output))
+
+
+def _partners(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace every product's bought-together document."""
+    serving.publish_partners(Store(spark, args.store), _log(spark, args))
 
 
 def _upsert_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -207,7 +249,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that hold the current files of an output or store."""
-    print(json.dumps(Store(spark, args.output).locations(), indent=2))
+    store = Store(spark, args.output)
+    print(json.dumps(store.superseded() if args.superseded else store.locations(), indent=2))
 
 
 def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

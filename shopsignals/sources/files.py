@@ -17,7 +17,13 @@ from shopsignals.sources.formats import CSV_DIALECT, READ_OPTIONS
 # Header names that some senders use, and the log columns that they stand for.
 HEADER_ALIASES = {"item_id": "product_id", "timestamp": "event_time"}
 
-_REQUIRED_COLUMNS = ("session_id", "user_id", "product_id", "event_type")
+# The columns that baskets, affinity and the campaign need.
+REQUIRED_COLUMNS = ("session_id", "user_id", "product_id", "event_type")
+
+
+def log_format(path: str) -> str:
+    """The format that a log's name suggests: 'csv' or 'parquet'."""
+    return "csv" if path.rstrip("/").endswith((".csv", ".csv.gz")) else "parquet"
 
 
 def read_log(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
@@ -26,8 +32,7 @@ def read_log(spark: SparkSession, path: str, file_format: str | None = None) ->
     CSV files must share one column order, which is taken from the header. Further columns are
     ignored, and time and category may be missing. Use ``jobs.ingest`` for files that need checks.
     """
-    if file_format is None:
-        file_format = "csv" if path.rstrip("/").endswith((".csv", ".csv.gz")) else "parquet"
+    file_format = file_format or log_format(path)
     if file_format == "parquet":
         return spark.read.schema(INPUT_TABLES["shop_log"]).parquet(path)
     if file_format != "csv":
@@ -36,7 +41,7 @@ def read_log(spark: SparkSession, path: str, file_format: str | None = None) ->
     header = spark.read.options(**CSV_DIALECT).csv(path).columns
     aliases = {old: new for old, new in HEADER_ALIASES.items() if new not in header}
     names = [aliases.get(name, name) for name in header]
-    missing = [name for name in _REQUIRED_COLUMNS if name not in names]
+    missing = [name for name in REQUIRED_COLUMNS if name not in names]
     if missing:
         raise JobError(f"{path} lacks the columns {', '.join(missing)}")
 

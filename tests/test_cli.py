@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -51,7 +52,9 @@ def test_the_phases_one_by_one_and_all_lookups(run, log, tmp_path):
     run("campaign", "--log", log, "--store", store, "--output", tmp_path / "campaign")
 
     assert located("campaign", "high_discount_csv")
-    refused = run("refresh-store", "--profiles", log, "--pairs", pairs, "--store", store, exit_code=1)
+    refused = run(
+        "refresh-store", "--profiles", log, "--pairs", pairs, "--store", store, exit_code=1
+    )
     assert "bad_json" in refused
     assert answers("recommend", "--user", "ann") == [["ann", 1, "kettle", 5], ["ann", 2, "mug", 5]]
     assert answers("discount", "--user", "bo", "--item", "mug") == [
@@ -64,6 +67,29 @@ def test_the_phases_one_by_one_and_all_lookups(run, log, tmp_path):
     ]
 
 
+def test_all_phases_fill_a_store_that_other_commands_can_use(run, log, small_shop, tmp_path):
+    def published(output: str, table: str) -> str:
+        (folder,) = json.loads(run("locate", "--output", tmp_path / output))[table]
+        return "".join(file.read_text() for file in Path(folder).glob("part-*"))
+
+    store, sends = tmp_path / "store", f"{small_shop}/campaign_sends.parquet"
+    run("all-phases", "--log", log, "--output", tmp_path, "--run-id", "first")
+    run("send-list", "--log", log, "--store", store, "--sends", sends, "--output", tmp_path / "out")
+    for _ in range(2):
+        run("export-profiles", "--store", store, "--output", tmp_path / "export")
+
+    assert "bo,kettle,High_Discount" in published("campaign", "high_discount_csv")
+    assert "bo,kettle,High_Discount,2025-03-03" in published("out", "messages_high_discount_csv")
+    assert '{"product_id":"kettle","score":4}' in published("export", "profiles_json")
+    assert len(json.loads(run("locate", "--output", tmp_path / "export", "--superseded"))) == 3
+
+    run("affinity", "--log", log, "--output", tmp_path / "other", "--length", 1, "--cart", 10)
+    assert sorted(published("other", "top_products_csv").splitlines()[1:]) == [
+        "ann,kettle,5,1",
+        "bo,kettle,11,1",
+    ]
+
+
 def test_refused_input_gives_exit_code_one(run, log, tmp_path):
     log.write_text(LOG.replace("mug", "kettle"))
     output, nowhere = tmp_path / "output", tmp_path / "nowhere"
@@ -81,6 +107,7 @@ def test_refused_input_gives_exit_code_one(run, log, tmp_path):
     [
         ("ingest --files {csv} --output {out}", "events"),
         ("upsert-profiles --log {csv} --store {out}", "profiles"),
+        ("partners --log {csv} --store {out}", "partners"),
         ("merge scores --log {shop}/shop_log.parquet --store {out}", "scores"),
         ("history --log {shop}/shop_log.parquet --output {out}", "campaign_changes"),
         ("stream discounts --data {shop} --output {out}", "decisions"),
