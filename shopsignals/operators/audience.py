@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignals.functions.events import PURCHASE, is_event, is_shopping, not_empty, not_null
 from shopsignals.functions.times import activity_date, week_of
-from shopsignals.operators.affinity import scored_events
+from shopsignals.operators.affinity import latest_delivery, scored_events
 from shopsignals.plans.components import connected_components
 from shopsignals.plans.joins import lookup
 from shopsignals.plans.scratch import materialize
@@ -18,6 +18,11 @@ from shopsignals.plans.scratch import materialize
 SHARED_ACCOUNTS = ("guest",)
 
 
+def is_personal_account(shared_accounts: Sequence[str] = SHARED_ACCOUNTS) -> Column:
+    """Whether the row's user stands for one person."""
+    return not_empty("user_id") & ~F.col("user_id").isin(*shared_accounts)
+
+
 def engagement_bands(log: DataFrame, bands: int = 5) -> DataFrame:
     """Band each user by last activity, sessions and total score. Equal values get equal bands.
 
@@ -64,12 +69,8 @@ def engagement_bands(log: DataFrame, bands: int = 5) -> DataFrame:
 
 def cohort_retention(log: DataFrame) -> DataFrame:
     """Of the users first seen in each week, how many were active and bought in each later week."""
-    weeks = (
-        log.where(is_shopping() & not_null("user_id", "event_time"))
-        .groupBy("user_id", week_of("event_time").alias("week"))
-        .agg(F.bool_or(is_event(PURCHASE)).alias("bought"))
-        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
-    )
+    first_week = F.min("week").over(Window.partitionBy("user_id"))
+    weeks = _active_weeks(log).withColumn("cohort_week", first_week)
     offset = (F.datediff("week", "cohort_week") / 7).cast("int")
     cohorts = weeks.groupBy("cohort_week", offset.alias("week_offset")).agg(
         F.count("*").alias("active_users"), F.count_if("bought").alias("buyers")
@@ -86,13 +87,42 @@ def cohort_retention(log: DataFrame) -> DataFrame:
     )
 
 
+def weekly_user_flow(log: DataFrame) -> DataFrame:
+    """Where each week's users come from, and how many of the week before stayed away.
+
+    An active user is ``new``, ``retained`` from the week before, or ``returned`` after a break.
+    Weeks after the latest delivery are left out, since everyone would seem ``lapsed`` in them.
+    """
+    in_time = Window.partitionBy("user_id").orderBy("week")
+    weeks = _active_weeks(log).select(
+        "week",
+        F.datediff("week", F.lag("week").over(in_time)).alias("days_since"),
+        F.datediff(F.lead("week").over(in_time), "week").alias("days_until"),
+    )
+    arrival = (
+        F.when(F.col("days_since").isNull(), "new")
+        .when(F.col("days_since") == 7, "retained")
+        .otherwise("returned")
+    )
+    departure = F.when(~F.col("days_until").eqNullSafe(7), "lapsed")
+    moves = F.create_map("week", arrival, F.date_add("week", 7), departure)
+    kinds = ("new", "retained", "returned", "lapsed")
+    return (
+        weeks.select(F.explode(moves).alias("week_start", "move"))
+        .where(F.col("week_start") <= F.lit(latest_delivery(log)))
+        .where(not_null("move"))
+        .groupBy("week_start")
+        .agg(*(F.count_if(F.col("move") == kind).alias(f"{kind}_users") for kind in kinds))
+    )
+
+
 def households(log: DataFrame, shared_accounts: Sequence[str] = SHARED_ACCOUNTS) -> DataFrame:
     """Each user's household: everyone connected to them by a chain of shared sessions.
 
     A session's users are each linked to its smallest one, which connects them all with one link
     per user instead of one per pair.
     """
-    personal = not_empty("session_id", "user_id") & ~F.col("user_id").isin(*shared_accounts)
+    personal = not_empty("session_id") & is_personal_account(shared_accounts)
     logins = materialize(log.where(personal).select("session_id", "user_id").distinct())
     hosts = (
         logins.groupBy("session_id")
@@ -112,3 +142,12 @@ def households(log: DataFrame, shared_accounts: Sequence[str] = SHARED_ACCOUNTS)
         F.coalesce("component", "user_id").alias("household_id"),
         F.coalesce("size", F.lit(1)).alias("household_size"),
     )
+
+
+def _active_weeks(log: DataFrame) -> DataFrame:
+    """One row per user and ``week``, so the calendar bounds a window over one user's rows."""
+    return (
+        log.where(is_shopping() & not_null("user_id", "event_time"))
+        .groupBy("user_id", week_of("event_time").alias("week"))
+        .agg(F.bool_or(is_event(PURCHASE)).alias("bought"))
+    )

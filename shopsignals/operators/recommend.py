@@ -1,4 +1,4 @@
-"""Recommendations that combine profiles and pairs, and a backtest of profiles as predictions."""
+"""Recommendations that combine profiles and pairs, and backtests of both as predictions."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from shopsignals.operators.affinity import (
     profile_entries,
     top_products,
 )
+from shopsignals.operators.baskets import basket_lines, basket_sizes, product_partners
 from shopsignals.operators.lookups import top_partners
 from shopsignals.plans.joins import both_ways, lookup, stack
 from shopsignals.plans.pairs import Side, count_shared
@@ -134,6 +135,37 @@ def backtest_profiles(log: DataFrame, max_k: int = PROFILE_LENGTH) -> DataFrame:
     return buyers.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def backtest_partners(log: DataFrame, max_k: int = 5) -> DataFrame:
+    """For k = 1 to ``max_k``: how well products' first k earlier partners foretell late baskets.
+
+    Each product of a held-out basket with two or more is one trial, and a hit if the basket also
+    holds one of those partners.
+    """
+    held_out = is_held_out(log)
+    partners = product_partners(log.where(~held_out), max_k).select(
+        "product_id", F.posexplode("partners.product_id").alias("position", "partner")
+    )
+    lines = materialize(basket_lines(log.where(held_out)))
+    trials = lookup(lines, basket_sizes(lines), ["session_id"], "left_semi")
+    in_basket = lines.withColumnRenamed("product_id", "partner").withColumn("hit", F.lit(True))
+    guesses = lookup(trials, partners, ["product_id"], "left")
+    first_hits = (
+        lookup(guesses, in_basket, ["session_id", "partner"], "left")
+        .groupBy("session_id", "product_id")
+        .agg(F.min(F.when(F.col("hit"), F.col("position") + 1)).alias("rank"))
+    )
+    results = [
+        F.struct(
+            F.lit(k).alias("k"),
+            F.count("*").alias("trials"),
+            F.count_if(F.col("rank") <= k).alias("hits"),
+        )
+        for k in range(1, max_k + 1)
+    ]
+    counts = first_hits.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return counts.withColumn("hit_rate", F.try_divide("hits", "trials"))
+
+
 def _subsets(products: Column) -> Column:
     """All non-empty subsets of a short sorted list; only the single products of a long one."""
 

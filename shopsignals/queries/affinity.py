@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignals.jobs import affinity_profiles
-from shopsignals.operators import affinity
+from shopsignals.operators import affinity, quality
+from shopsignals.queries.loading import CRAWLER_SESSIONS_SQL
 from shopsignals.queries.shared_sql import SCORES, STORED_ENTRIES, WEIGHTED
 from shopsignals.sources.store import scratch_store
 from shopsignals.sources.tables import read_table
@@ -111,3 +112,18 @@ SELECT user_id,
     coalesce(dropped, 0)::INT AS dropped
 FROM compared FULL JOIN stored_profiles USING (user_id)
 """
+
+
+def cleaned_affinity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's top five when crawler sessions and repeated rows add nothing to a score."""
+    events = quality.human_events(read_table(spark, data_dir, "shop_log"))
+    return affinity.build_profiles(affinity.product_scores(events))
+
+
+CLEANED_PROFILES_SQL = f"""
+WITH cleaned AS (
+    SELECT DISTINCT * EXCLUDE (load_date)
+    FROM shop_log ANTI JOIN ({CRAWLER_SESSIONS_SQL}) USING (session_id)
+)
+FROM (WITH shop_log AS (FROM cleaned), {SCORES} FROM fresh_profiles)
+"""

@@ -134,7 +134,9 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FREQUENT_ITEMSETS_SQL = f"""
 WITH {BASKETS},
-totals AS (SELECT count(DISTINCT session_id) AS n, greatest(3, n / 10000) AS least FROM multi_items),
+totals AS (
+    SELECT count(DISTINCT session_id) AS n, greatest(3, n / 10000) AS least FROM multi_items
+),
 twos AS (
     SELECT a.session_id, [a.product_id, b.product_id] AS products
     FROM items a JOIN items b ON a.session_id = b.session_id AND a.product_id < b.product_id

@@ -49,7 +49,8 @@ pairs AS (
     GROUP BY a.product_id, b.product_id, a.own, b.own HAVING count(*) >= 2
 )
 SELECT product_id,
-    row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_product)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY product_id ORDER BY similarity DESC, other_product)::INT AS rank,
     other_product, shared_sessions, similarity
 FROM pairs QUALIFY rank <= 5
 """
@@ -85,7 +86,8 @@ PAGE_TRANSITIONS_SQL = f"""
 WITH {_TIMED},
 steps AS (
     SELECT product_id AS from_product,
-        lead(product_id) OVER (PARTITION BY session_id ORDER BY event_time, product_id) AS to_product
+        lead(product_id) OVER (
+            PARTITION BY session_id ORDER BY event_time, product_id) AS to_product
     FROM views
 )
 SELECT from_product, to_product, count(*) AS transitions,
@@ -185,3 +187,25 @@ SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_offset, cohort_size
     active_users / cohort_size AS retention
 FROM events JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_size
 """
+
+
+def weekly_user_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new, retained, returned and lapsed users."""
+    return audience.weekly_user_flow(read_table(spark, data_dir, "shop_log"))
+
+
+WEEKLY_USER_FLOW_SQL = """
+WITH active AS (
+    SELECT DISTINCT user_id, date_trunc('week', event_time)::DATE AS week_start,
+        week_start = min(week_start) OVER (PARTITION BY user_id) AS is_first
+    FROM shop_log WHERE event_type IN ('view', 'cart', 'purchase')
+        AND user_id IS NOT NULL AND event_time IS NOT NULL
+),
+expected AS (SELECT user_id, week_start + 7 AS week_start, true AS is_expected FROM active)
+SELECT week_start, count(*) FILTER (is_first) AS new_users,
+    count(*) FILTER (NOT is_first AND is_expected) AS retained_users,
+    count(*) FILTER (NOT is_first AND is_expected IS NULL) AS returned_users,
+    count(*) FILTER (is_first IS NULL) AS lapsed_users
+FROM active FULL JOIN expected USING (user_id, week_start)
+WHERE week_start <= (SELECT max(load_date) FROM shop_log) GROUP BY week_start
+"""

@@ -32,7 +32,8 @@ documents AS (
         unnest(list_transform(docs, lambda d: CASE WHEN json_valid(d) THEN d ELSE '0' END)) AS doc
     FROM (
         SELECT *, CASE WHEN NOT starts_with(file_text, '[')
-                THEN list_filter(string_split(file_text, chr(10)), lambda l: regexp_matches(l, '\S'))
+                THEN list_filter(
+                    string_split(file_text, chr(10)), lambda l: regexp_matches(l, '\S'))
             WHEN json_valid(file_text) THEN json_extract(file_text, '$[*]')::VARCHAR[]
             ELSE ['0'] END AS docs
         FROM profile_files
@@ -160,8 +161,10 @@ pairs AS ({EXPORTED_PAIRS_SQL}),
 verdicts AS (
     SELECT export_date,
         CASE WHEN export_date IN (SELECT export_date FROM broken_files) THEN 'bad_json'
-            WHEN export_date IN (SELECT export_date FROM pairs WHERE NOT count_valid) THEN 'bad_count'
-            WHEN export_date IN (SELECT export_date FROM ({KEY_VIOLATIONS_SQL})) THEN 'duplicate_key'
+            WHEN export_date IN (SELECT export_date FROM pairs WHERE NOT count_valid)
+                THEN 'bad_count'
+            WHEN export_date IN (SELECT export_date FROM ({KEY_VIOLATIONS_SQL}))
+                THEN 'duplicate_key'
             ELSE 'loaded' END AS status
     FROM (SELECT export_date FROM profile_files UNION SELECT export_date FROM pair_rows)
 ),

@@ -82,7 +82,9 @@ def recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFra
 
 RECOMMENDATIONS_WITH_FALLBACK_SQL = f"""
 WITH {STORED_ENTRIES},
-asked AS (SELECT DISTINCT request_id, user_id FROM lookup_requests WHERE request_kind = 'recommend'),
+asked AS (
+    SELECT DISTINCT request_id, user_id FROM lookup_requests WHERE request_kind = 'recommend'
+),
 popular AS (
     SELECT product_id, count(*) AS users FROM listed GROUP BY ALL
     ORDER BY users DESC, product_id LIMIT 10
@@ -95,7 +97,8 @@ offers AS (
     FROM (FROM asked, popular) ANTI JOIN listed USING (user_id, product_id)
 )
 SELECT request_id,
-    row_number() OVER (PARTITION BY request_id ORDER BY source DESC, place, product_id)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY request_id ORDER BY source DESC, place, product_id)::INT AS rank,
     product_id, source
 FROM offers QUALIFY rank <= 5
 """
@@ -169,7 +172,8 @@ ranked AS (
     FROM split WHERE NOT later GROUP BY user_id, product_id
 ),
 targets AS (
-    SELECT DISTINCT user_id, product_id, rank FROM split LEFT JOIN ranked USING (user_id, product_id)
+    SELECT DISTINCT user_id, product_id, rank
+    FROM split LEFT JOIN ranked USING (user_id, product_id)
     WHERE later AND event_type = 'purchase' AND user_id IN (SELECT user_id FROM ranked)
 )
 SELECT k::INT AS k, count(DISTINCT user_id) AS users, count(*) FILTER (rank <= k) AS hits,
@@ -177,3 +181,35 @@ SELECT k::INT AS k, count(DISTINCT user_id) AS users, count(*) FILTER (rank <= k
     hits / nullif(count(user_id), 0) AS recall
 FROM range(1, 6) lengths (k) LEFT JOIN targets ON true GROUP BY k
 """
+
+
+def bought_together_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well partner lists from earlier deliveries foretell the baskets of the last two weeks."""
+    return recommend.backtest_partners(read_table(spark, data_dir, "shop_log"))
+
+
+PARTNER_BACKTEST_SQL = """
+WITH lines AS (
+    SELECT DISTINCT session_id, product_id,
+        load_date > (SELECT max(load_date) - 14 FROM shop_log) AS later
+    FROM shop_log WHERE event_type = 'purchase' AND product_id <> ''
+),
+met AS (
+    SELECT session_id, later, a.product_id, b.product_id AS partner
+    FROM lines a JOIN lines b USING (session_id, later) WHERE a.product_id <> b.product_id
+),
+ranked AS (
+    SELECT product_id, partner,
+        row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, partner) AS rank
+    FROM met WHERE NOT later GROUP BY product_id, partner
+),
+first_hits AS (
+    SELECT min(rank) AS rank FROM met LEFT JOIN ranked USING (product_id, partner)
+    WHERE later GROUP BY session_id, product_id
+)
+SELECT *, hits / nullif(trials, 0) AS hit_rate FROM (
+    SELECT k::INT AS k, (SELECT count(*) FROM first_hits) AS trials,
+        (SELECT count(*) FROM first_hits WHERE rank <= k) AS hits
+    FROM range(1, 6) lengths (k)
+)
+"""

@@ -93,7 +93,8 @@ windowed AS (
     FROM weighted WHERE event_time IS NOT NULL AND product_id <> ''
 )
 SELECT window_start,
-    row_number() OVER (PARTITION BY window_start ORDER BY sum(weight) DESC, product_id)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY window_start ORDER BY sum(weight) DESC, product_id)::INT AS rank,
     product_id, sum(weight)::BIGINT AS score
 FROM windowed GROUP BY window_start, product_id QUALIFY rank <= 10
 """

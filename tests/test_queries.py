@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -11,13 +13,16 @@ from shopsignals.queries import (
     behaviour,
     campaign,
     estimates,
+    follow_up,
     loading,
     lookups,
+    monitoring,
     networks,
+    products,
     streams,
     upkeep,
 )
-from tests.helpers import assert_rows, run_sql
+from tests.helpers import AS_IF_HUGE, assert_rows, run_sql, settings
 
 PLAIN_SQL = {
     baskets.market_basket_job: baskets.TOP_PRODUCTS_AND_PAIRS_SQL,
@@ -36,6 +41,7 @@ PLAIN_SQL = {
     affinity.recency_affinity: affinity.RECENCY_AFFINITY_SQL,
     affinity.category_affinity: affinity.CATEGORY_AFFINITY_SQL,
     affinity.profile_drift: affinity.PROFILE_DRIFT_SQL,
+    affinity.cleaned_affinity_profiles: affinity.CLEANED_PROFILES_SQL,
     campaign.abandonment_campaign_job: campaign.STORED_PROFILE_CAMPAIGN_SQL,
     campaign.all_phases_run: campaign.FRESH_PROFILE_CAMPAIGN_SQL,
     campaign.stage_counts: campaign.STAGE_COUNTS_SQL,
@@ -45,6 +51,11 @@ PLAIN_SQL = {
     campaign.campaign_attribution: campaign.CAMPAIGN_ATTRIBUTION_SQL,
     campaign.campaign_addon_offers: campaign.CAMPAIGN_ADDON_OFFERS_SQL,
     campaign.campaign_weight_sensitivity: campaign.CAMPAIGN_WEIGHT_SENSITIVITY_SQL,
+    follow_up.household_send_list: follow_up.HOUSEHOLD_MESSAGES_SQL,
+    follow_up.left_behind_items: follow_up.LEFT_BEHIND_SQL,
+    follow_up.repurchase_reminders: follow_up.REPURCHASE_DATES_SQL,
+    follow_up.cart_recovery_curve: follow_up.RECOVERY_CURVE_SQL,
+    follow_up.campaign_send_audit: follow_up.SEND_VERDICTS_SQL,
     lookups.user_recommendations: lookups.USER_RECOMMENDATIONS_SQL,
     lookups.discount_check: lookups.DISCOUNT_DECISIONS_SQL,
     lookups.bought_together: lookups.BOUGHT_TOGETHER_SQL,
@@ -54,6 +65,7 @@ PLAIN_SQL = {
     lookups.similar_users: lookups.SIMILAR_USERS_SQL,
     lookups.related_products_by_hops: lookups.RELATED_PRODUCTS_BY_HOPS_SQL,
     lookups.recommendation_backtest: lookups.RECOMMENDATION_BACKTEST_SQL,
+    lookups.bought_together_backtest: lookups.PARTNER_BACKTEST_SQL,
     loading.log_csv_ingest: loading.LOADED_EVENTS_SQL,
     loading.log_csv_rejects: loading.REJECTED_LINES_SQL,
     loading.profile_json_read: loading.EXPORTED_PROFILES_SQL,
@@ -65,6 +77,10 @@ PLAIN_SQL = {
     loading.log_quality_report: loading.LOG_QUALITY_REPORT_SQL,
     loading.session_user_backfill: loading.SESSION_USER_BACKFILL_SQL,
     loading.crawler_sessions: loading.CRAWLER_SESSIONS_SQL,
+    monitoring.delivery_delays: monitoring.DELIVERY_DELAYS_SQL,
+    monitoring.delivery_volume_check: monitoring.VOLUME_DEVIATIONS_SQL,
+    monitoring.lookup_coverage: monitoring.LOOKUP_COVERAGE_SQL,
+    monitoring.partner_drift: monitoring.PARTNER_DRIFT_SQL,
     upkeep.affinity_incremental_merge: upkeep.DATED_SCORES_SQL,
     upkeep.profile_store_upsert: upkeep.UPSERTED_PROFILES_SQL,
     upkeep.pair_store_merge: upkeep.MERGED_PAIRS_SQL,
@@ -79,6 +95,10 @@ PLAIN_SQL = {
     behaviour.trending_products: behaviour.WEEKLY_RISERS_SQL,
     behaviour.engagement_segments: behaviour.ENGAGEMENT_BANDS_SQL,
     behaviour.cohort_retention: behaviour.COHORT_RETENTION_SQL,
+    behaviour.weekly_user_flow: behaviour.WEEKLY_USER_FLOW_SQL,
+    products.product_master: products.PRODUCT_MASTER_SQL,
+    products.product_id_variants: products.ID_VARIANTS_SQL,
+    products.product_abandonment_rates: products.ABANDONMENT_RATES_SQL,
     networks.product_groups: networks.PRODUCT_GROUPS_SQL,
     networks.linked_users: networks.HOUSEHOLDS_SQL,
     estimates.approx_frequent_pairs: estimates.HEAVY_PAIRS_SQL,
@@ -93,11 +113,30 @@ PLAIN_SQL = {
 }
 
 
+@pytest.fixture(scope="module", params=["small_shop", "odd_shop", "empty_shop"])
+def answered_shop(request, spark):
+    """A shop, and the outcome on it of each selected query. They run side by side to save time."""
+    shop = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if "answered_shop" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    def answer(query):
+        result = query(spark, shop)
+        return result, result.toArrow()
+
+    with settings(spark, AS_IF_HUGE if request.param == "odd_shop" else {}):
+        with ThreadPoolExecutor(6) as pool:
+            return shop, {query: pool.submit(answer, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", PLAIN_SQL, ids=lambda query: query.__name__)
-def test_query_agrees_with_plain_sql(spark, any_shop, query):
-    result = query(spark, any_shop)
-    expected = run_sql(any_shop, PLAIN_SQL[query])
+def test_query_agrees_with_plain_sql(answered_shop, query):
+    shop, outcomes = answered_shop
+    result, rows = outcomes[query].result()
 
+    expected = run_sql(shop, PLAIN_SQL[query])
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
-    assert_rows(result, expected)
+    assert_rows(rows, expected)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plan]
