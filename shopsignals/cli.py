@@ -140,7 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     options = command("query", _query, "data")
-    options.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    options.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items())
     options.add_argument("--output", help="a new folder for the whole result as Parquet")
     return parser
 

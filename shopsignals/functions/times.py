@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,12 @@ def week_of(name: str) -> Column:
     return F.trunc(day_of(name), "week")
 
 
+def is_on(name: str, dates: Iterable[dt.date]) -> Column:
+    """Whether a date column holds one of these dates. The test reaches the file scan."""
+    # PySpark can't pass on a date before the year 1000, which an unset clock may well give.
+    return F.col(name).isin([F.expr(f"DATE '{day.isoformat()}'") for day in dates])
+
+
 def activity_date() -> Column:
     """The day of a log row: that of its event, or of its delivery if it has no time."""
     return F.coalesce(day_of("event_time"), F.col("load_date"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.functions.events import counts_by_type, is_shopping, not_null
 from shopsignals.functions.numbers import sums
-from shopsignals.functions.times import day_of
+from shopsignals.functions.times import day_of, is_on
 from shopsignals.jobs.serving import PAIRS
 from shopsignals.operators.affinity import USER_PRODUCT, scored_events
 from shopsignals.operators.baskets import basket_lines
@@ -64,7 +64,7 @@ def merge_deliveries(log: DataFrame, store: Store, merge: Merge, batches: int =
     """
     ledger = f"deliveries:{merge.__name__}"
     merged = store.notes.get(ledger, [])
-    is_new = ~F.col("load_date").isin([dt.date.fromisoformat(day) for day in merged])
+    is_new = ~is_on("load_date", map(dt.date.fromisoformat, merged))
     pending = distinct_dates(log.where(is_new), "load_date")
 
     size = max(1, math.ceil(len(pending) / batches))
@@ -72,7 +72,7 @@ def merge_deliveries(log: DataFrame, store: Store, merge: Merge, batches: int =
         dates = pending[start : start + size]
         merged = [*merged, *(day.isoformat() for day in dates)]
         with store.commit(**{ledger: merged}) as draft:
-            merge(log.where(F.col("load_date").isin(dates)), draft)
+            merge(log.where(is_on("load_date", dates)), draft)
     return report(merge.__name__, new_deliveries=len(pending), all_deliveries=len(merged))
 
 
@@ -117,15 +117,18 @@ def add_co_purchases(batch: DataFrame, draft: Draft) -> None:
     ).withColumnRenamed("product_id", "partner")
 
     ends = ("product_id", "partner")
-    gains = materialize(
+    gains = (
         join_in_tiles(new, partners, ["session_id"])
         .where(~F.col("is_new") | (F.col("product_id") < F.col("partner")))
-        .groupBy(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"))
-        .agg(F.count("*").alias("pair_count"), F.count("*").alias("added_count"))
+        .select(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"))
+        .withColumns({"pair_count": F.lit(1), "added_count": F.lit(1), "gained": F.lit(1)})
     )
-    before = draft.read(PAIRS, only=gains.select(*PAIRS.key))
-    after = stack(before, gains).groupBy(*PAIRS.key).agg(*sums("pair_count", "added_count"))
-    require_unique(draft.upsert(PAIRS, after), PAIRS.key)
+    touched = partners.select("partner").distinct()
+    before = draft.read(PAIRS, only=touched.toDF("item_a"))
+    before = lookup(before, touched.toDF("item_b"), ["item_b"], "left_semi")
+    totals = sums("pair_count", "added_count", "gained")
+    changed = stack(before, gains).groupBy(*PAIRS.key).agg(*totals).where(F.col("gained") > 0)
+    require_unique(draft.upsert(PAIRS, changed), PAIRS.key)
 
 
 def add_funnel_days(batch: DataFrame, draft: Draft) -> None:
@@ -141,7 +144,7 @@ def add_funnel_days(batch: DataFrame, draft: Draft) -> None:
 
     recounted = (
         draft.read(USER_DAYS)
-        .where(F.col("event_date").isin(distinct_dates(added, "event_date")))
+        .where(is_on("event_date", distinct_dates(added, "event_date")))
         .groupBy(*day)
         .agg(*sums("views", "carts", "purchases"), F.count_distinct("user_id").alias("users"))
     )

@@ -12,7 +12,7 @@ from shopsignals.plans.actions import run_together
 from shopsignals.plans.scratch import materialize, scratch_scope
 from shopsignals.reporting import Report, report
 from shopsignals.schemas import PROFILE, STORED_PAIR
-from shopsignals.sources.files import read_pair_rows, read_profile_files
+from shopsignals.sources.files import read_pair_rows, read_profile_texts
 from shopsignals.sources.store import Store, Table
 
 PROFILES = Table("profiles", PROFILE, key=("user_id",), sort_by=("user_id",))
@@ -31,7 +31,7 @@ def refresh(store: Store, profiles_path: str, pairs_path: str, export_date: dt.d
     """Replace both tables with one export on disk, or refuse it whole; ``status`` says which."""
     attempts = load_exports(
         store,
-        read_profile_files(store.spark, profiles_path, export_date),
+        read_profile_texts(store.spark, profiles_path, export_date),
         read_pair_rows(store.spark, pairs_path, export_date),
         expected=export_date,
     )

@@ -43,8 +43,9 @@ def cluster_tastes(
         .sortWithinPartitions("user_id")
     )
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(vectors)
-    model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
-    assigned = model.transform(points)
+    # The default block solver fails when there are fewer different vectors than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, solver="row", predictionCol="segment")
+    assigned = k_means.fit(points).transform(points)
 
     # One row per segment, so the broadcast and the collect below are bounded.
     means = materialize(

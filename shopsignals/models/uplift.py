@@ -24,6 +24,7 @@ from shopsignals.operators.campaign import (
     credited_sends,
 )
 from shopsignals.operators.recommend import HOLDOUT_DAYS
+from shopsignals.plans.actions import run_together
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.scratch import materialize
 from shopsignals.reporting import Report, Reported, report
@@ -64,8 +65,11 @@ def target_discounts(log: DataFrame, sends: DataFrame, budget: float | None = No
     if budget is None:
         budget = messages.agg(F.avg(F.col("discounted").cast("double"))).first()[0] or 0.0
 
-    trial = _advise(messages.where("recent"), _fit(messages.where(~F.col("recent"))), budget)
-    advice = _advise(moments.where(F.col("discounted").isNull()), _fit(messages), budget)
+    trial, advice = run_together(
+        log.sparkSession,
+        lambda: _advise(messages.where("recent"), _fit(messages.where(~F.col("recent"))), budget),
+        lambda: _advise(moments.where(F.col("discounted").isNull()), _fit(messages), budget),
+    )
     return Reported(
         advice.select(*USER_PRODUCT, "with_discount", "with_reminder", "uplift", "campaign_flag"),
         report("discount_uplift", budget=budget, **_measured_uplift(trial)),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.functions.numbers import total
 from shopsignals.operators.baskets import basket_lines
+from shopsignals.plans.actions import run_together
 from shopsignals.plans.components import connected_components
 from shopsignals.plans.joins import both_ways, lookup
 from shopsignals.plans.pairs import count_pairs, with_totals
@@ -43,11 +44,11 @@ def product_communities(log: DataFrame, min_baskets: int = 2) -> DataFrame:
     pairs = count_pairs(materialize(basket_lines(log)), "session_id", "product_id", min_baskets)
     products = _measure(both_ways(pairs, "first", "second"))
     alone = products.edges.select(F.col("first").alias("node"), F.col("first").alias("name"))
-    members, graph = _merge(alone.distinct(), products)
-
-    heaviest = top_k(products.edges, ["first"], [F.desc("count"), "second"], 1)
-    simple = connected_components(heaviest).select("node", F.col("component").alias("name"))
-    simple_graph = _contract(products, simple)
+    (members, graph), (simple, simple_graph) = run_together(
+        log.sparkSession,
+        lambda: _merge(alone.distinct(), products),
+        lambda: _follow_heaviest_edges(products),
+    )
     if simple_graph.modularity > graph.modularity:
         members, _ = _merge(simple, simple_graph)
 
@@ -56,6 +57,12 @@ def product_communities(log: DataFrame, min_baskets: int = 2) -> DataFrame:
     return lookup(members, ids, ["name"]).select(F.col("node").alias("product_id"), "community_id")
 
 
+def _follow_heaviest_edges(products: _Graph) -> tuple[DataFrame, _Graph]:
+    heaviest = top_k(products.edges, ["first"], [F.desc("count"), "second"], 1)
+    members = connected_components(heaviest).select("node", F.col("component").alias("name"))
+    return members, _contract(products, members)
+
+
 def _merge(members: DataFrame, graph: _Graph) -> tuple[DataFrame, _Graph]:
     """Merge while it pays. ``members`` gives each product (``node``) its community's ``name``."""
     while not (moves := materialize(_moves(graph))).isEmpty():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsignals.functions.times import parse_log_time
-from shopsignals.plans.joins import lookup
+from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.scratch import materialize
 from shopsignals.reporting import JobError
 from shopsignals.schemas import EVENT_COLUMNS, INPUT_TABLES
@@ -77,13 +77,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_profile_files(spark: SparkSession, path: str, export_date: dt.date) -> DataFrame:
-    """The JSON files of one profile export, one row each, since each passes or fails whole."""
-    return spark.read.text(path, wholetext=True).select(
+def read_profile_texts(spark: SparkSession, path: str, export_date: dt.date) -> DataFrame:
+    """The JSON of one profile export, in pieces that can be parsed on their own.
+
+    A JSON array is one piece. A JSON Lines file gives one piece per line, so it may have any size.
+    """
+    lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.lit(export_date).alias("export_date"),
-        F.col("value").alias("file_text"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        "value",
     )
+    starts_array = F.min_by(F.col("value").startswith("["), "position")
+    forms = lines.groupBy("file_name").agg(starts_array.alias("is_array"))
+    # These are some of the file names that Spark has already listed in order to read the folder.
+    arrays = [row["file_name"] for row in forms.where("is_array").collect()]
+
+    # The leading space keeps a stray array among the lines from passing for an array file.
+    pieces = lines.where(~F.col("file_name").isin(arrays)).select(
+        "file_name", F.concat(F.lit(" "), "value").alias("file_text")
+    )
+    if arrays:
+        whole = spark.read.text(path, wholetext=True).select(
+            F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("file_text")
+        )
+        pieces = stack(pieces, whole.where(F.col("file_name").isin(arrays)))
+    return pieces.withColumn("export_date", F.lit(export_date))
 
 
 def read_pair_rows(spark: SparkSession, path: str, export_date: dt.date) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.events import is_shopping, not_null
-from shopsignals.functions.times import day_of
+from shopsignals.functions.times import day_of, is_on
 from shopsignals.jobs.incremental import distinct_dates
 from shopsignals.schemas import EVENT, EVENT_COLUMNS, INPUT_TABLES
 from shopsignals.sources.store import Draft, Table
@@ -34,7 +34,7 @@ def _add_new_events(batch: DataFrame, draft: Draft) -> None:
     draft.append(UNUSABLE_ROWS, rows.where(not_null("reason")))
 
     usable = rows.where(F.col("reason").isNull())
-    same_days = F.col("event_date").isin(distinct_dates(usable, "event_date"))
+    same_days = is_on("event_date", distinct_dates(usable, "event_date"))
     seen = draft.read(CLEAN_EVENTS).where(same_days).select(*EVENT_COLUMNS)
     new = usable.select(*EVENT_COLUMNS).distinct().subtract(seen)
     by_day = new.withColumn("event_date", day_of("event_time")).hint("rebalance", "event_date")

@@ -27,6 +27,12 @@ RESPONSE_TIMES = [-5, 0, 0.5, 900, 900, 604_800, 604_800.000001]
 # Clocks in New York skip the hour after this moment.
 BEFORE_CLOCK_CHANGE = dt.datetime(2025, 3, 9, 1, 59, 59)
 
+UNSET_CLOCKS = [
+    dt.datetime(1, 1, 8),
+    dt.datetime(1969, 12, 31, 23, 59, 59, 500_000),
+    dt.datetime(9999, 12, 1),
+]
+
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
@@ -65,8 +71,8 @@ def _log(chance: random.Random) -> list[tuple]:
     for number in range(70):
         time = BEFORE_CLOCK_CHANGE + dt.timedelta(seconds=number // 2 * 5)
         rows.append(("crawler", "u1", chance.choice(PRODUCTS), "view", time, "toys", day(6)))
-    long_ago = dt.datetime(1969, 12, 31, 23, 59, 59, 500_000)
-    rows += [("hot", "u2", "p1", kind, long_ago, "toys", day(0)) for kind in ("view", "purchase")]
+    for time in UNSET_CLOCKS:
+        rows += [("hot", "u2", "p1", kind, time, "toys", day(0)) for kind in ("view", "purchase")]
     chance.shuffle(rows)
     return rows
 

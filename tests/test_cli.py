@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -126,3 +127,9 @@ def test_a_query_is_found_by_name_and_written_whole(spark, run, small_shop, tmp_
 
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
     assert all(query.__doc__ for query in all_queries().values())
+
+
+def test_every_query_is_in_the_documentation():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+
+    assert set(re.findall(r"(?m)^\| `(\w+)` \|", text)) == all_queries().keys()

@@ -8,11 +8,11 @@ import json
 
 import pytest
 
-from shopsignals.jobs import affinity_profiles
+from shopsignals.jobs import affinity_profiles, serving
 from shopsignals.operators import deliveries, exports
 from shopsignals.reporting import JobError
 from shopsignals.sources.files import read_lines, read_log
-from tests.helpers import MONDAY, NOON, assert_rows, frame, settings
+from tests.helpers import MONDAY, NOON, assert_rows, day, frame, settings
 
 HEADER = "session_id,user_id,product_id,event_type,timestamp,category"
 
@@ -141,3 +141,20 @@ def test_profiles_read_back_from_every_format_exactly(spark, store):
 
     for file_format in affinity_profiles.PROFILE_EXPORTS:
         assert_rows(affinity_profiles.read_export(store, file_format), profiles)
+
+
+def test_an_export_on_disk_may_mix_arrays_with_json_lines_that_are_split(spark, store, tmp_path):
+    profiles = [{"user_id": f"u{number}", "top_products": []} for number in range(300)]
+    export, pairs = tmp_path / "an export", tmp_path / "pairs.csv"
+    export.mkdir()
+    pairs.write_text("product_1,product_2,count\n")
+    (export / "an array.json").write_text(json.dumps(profiles[:100], indent=2))
+    (export / "lines.json").write_text("\r\n\n".join(map(json.dumps, profiles[100:])))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        loaded = serving.refresh(store, str(export), str(pairs), day(0))
+        (export / "stray.json").write_text('{"user_id": "ann"}\n[{"user_id": "bo"}]')
+        refused = serving.refresh(store, str(export), str(pairs), day(1))
+
+    assert (loaded["status"], refused["status"]) == ("loaded", "bad_json")
+    assert_rows(store.read(serving.PROFILES), [(f"u{number}", []) for number in range(300)])

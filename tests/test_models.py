@@ -149,6 +149,15 @@ def test_distances_are_to_the_mean_of_the_segment(spark, any_shop):
         assert distance == pytest.approx(np.linalg.norm(vectors[user] - mean), abs=1e-9)
 
 
+def test_fewer_tastes_than_segments_get_one_segment_each(spark):
+    rows = [event("s", f"u{n}", "A", "view", category=f"c{n % 3}") for n in range(30)]
+
+    users, figures = tastes.cluster_tastes(log_of(spark, rows))
+
+    assert [segment["size"] for segment in figures["segments"]] == [10, 10, 10]
+    assert_rows(users.select("distance"), [(0.0,)] * 30)
+
+
 def test_taste_segments_are_tight_and_settled(spark, medium_shop):
     vectors = taste_vectors(medium_shop)
 
