@@ -57,10 +57,11 @@ def load_exports(
         for export_date, (status, rows_read) in sorted(verdicts.items()):
             if status == exports.LOADED:
                 in_export = F.col("export_date") == export_date
+                profiles = exports.readable_profiles(parsed.where(in_export))
                 pairs = exports.typed_pairs(pair_rows.where(in_export))
                 pairs = _as_loaded(pairs.withColumnRenamed("count", "pair_count"))
                 with store.commit(export_date=export_date.isoformat()) as draft:
-                    draft.replace_all({PROFILES: parsed.where(in_export), PAIRS: pairs})
+                    draft.replace_all({PROFILES: profiles, PAIRS: pairs})
                 sizes = _table_sizes(store)
             figures = {"export_date": export_date, "status": status, "pair_rows_read": rows_read}
             attempts.append(report("store_refresh", **figures, **sizes))

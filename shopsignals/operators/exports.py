@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.csv_text import parse_count
-from shopsignals.functions.events import not_empty
+from shopsignals.functions.events import not_empty, not_null
 from shopsignals.functions.json_text import parse_profile_file
 from shopsignals.functions.numbers import total
 from shopsignals.plans.joins import stack
@@ -18,9 +18,9 @@ LOADED = "loaded"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per profile with its ``doc_no``, and one with ``readable`` false per broken file.
+    """One row per profile with its ``doc_no``, and one without for a file that gives no profile.
 
-    Each file is parsed once, where it lies, with no shuffle.
+    ``readable`` tells an empty file from a broken one. Each file is parsed once, with no shuffle.
     """
     # Going through a generator keeps the optimizer from copying the parser into every use.
     parsed = F.explode(F.array(F.flatten(parse_profile_file(F.col("file_text")))))
@@ -31,14 +31,14 @@ def parse_files(files: DataFrame) -> DataFrame:
         F.col("profiles").isNotNull().alias("readable"),
         F.posexplode_outer("profiles").alias("position", "profile"),
     )
-    return docs.where(~F.col("readable") | F.col("position").isNotNull()).select(
+    return docs.select(
         "file_name", (F.col("position") + 1).alias("doc_no"), "export_date", "profile.*", "readable"
     )
 
 
 def readable_profiles(parsed: DataFrame) -> DataFrame:
     """The profiles of all files that hold nothing but valid, rightly typed JSON."""
-    return parsed.where("readable").drop("readable")
+    return parsed.where(not_null("doc_no")).drop("readable")
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ def _profile_files(chance: random.Random) -> list[tuple]:
         extras = {0: [lines[:-1], '{"user_id": 7}'], 3: ["{}\n{}", lines]}
         for number, text in enumerate(texts + extras.get(export, [])):
             rows.append((f"export-{export}-{number}", day(export), text))
-    return rows
+    return [*rows, ("export-of-nobody", day(9), "[]")]
 
 
 def _pair_rows(chance: random.Random) -> list[tuple]:
