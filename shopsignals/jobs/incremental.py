@@ -21,6 +21,7 @@ from shopsignals.operators.affinity import USER_PRODUCT, scored_events
 from shopsignals.operators.baskets import basket_lines
 from shopsignals.operators.estimates import daily_user_sketches
 from shopsignals.operators.exports import require_unique
+from shopsignals.operators.periods import distinct_dates
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.pairs import join_in_tiles
 from shopsignals.plans.scratch import materialize
@@ -76,11 +77,6 @@ def merge_deliveries(log: DataFrame, store: Store, merge: Merge, batches: int =
     return report(merge.__name__, new_deliveries=len(pending), all_deliveries=len(merged))
 
 
-def distinct_dates(rows: DataFrame, column: str) -> list[dt.date]:
-    """The dates in a column, in order. The calendar, not the data, bounds their number."""
-    return sorted(row[column] for row in rows.select(column).distinct().collect())
-
-
 def add_scores(batch: DataFrame, draft: Draft) -> None:
     """Add a batch's weights to the users' product scores."""
     gains = (

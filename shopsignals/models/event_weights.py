@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopsignals.functions.events import PURCHASE, WEIGHTS, is_event
 from shopsignals.models.logistic import fit_logistic
 from shopsignals.operators.affinity import USER_PRODUCT, scored_events
-from shopsignals.operators.recommend import is_held_out
+from shopsignals.operators.periods import is_held_out
 from shopsignals.plans.scratch import materialize
 
 

@@ -6,10 +6,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignals.reporting import Report
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -57,3 +60,21 @@ def fit_logistic(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     fitted = estimator.fit(assembler.transform(rows))
     return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+
+
+def measure(scored: DataFrame, label: str, probability: str) -> Report:
+    """The number of ``rows``, the mean label and probability, and the area under the ROC curve.
+
+    The area is None unless both labels occur.
+    """
+    rows = scored.select(F.col(label).cast("double").alias("label"), probability)
+    count, share, mean = rows.agg(F.count("*"), F.avg("label"), F.avg(probability)).first()
+    area = None
+    if share not in (None, 0, 1):
+        area = BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(rows)
+    return {
+        "rows": count,
+        f"{label}_share": share,
+        f"mean_{probability}": mean,
+        "area_under_roc": area,
+    }

@@ -10,13 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.operators.affinity import (
-    USER_PRODUCT,
-    product_scores,
-    scored_events,
-    top_products,
-)
-from shopsignals.operators.recommend import is_held_out
+from shopsignals.operators.affinity import USER_PRODUCT, product_scores, scored_events, top_products
+from shopsignals.operators.periods import is_held_out
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.ordered import rank_within
 from shopsignals.plans.ranking import top_k

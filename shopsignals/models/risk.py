@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.events import CART, counts_by_type, is_event, is_shopping, not_null
-from shopsignals.models.logistic import fit_logistic
+from shopsignals.models.logistic import fit_logistic, measure
 from shopsignals.operators.audience import SHARED_ACCOUNTS
-from shopsignals.operators.recommend import is_held_out
+from shopsignals.operators.periods import is_held_out
 from shopsignals.plans.joins import lookup
 from shopsignals.plans.scratch import materialize
 from shopsignals.reporting import Reported, report
@@ -51,17 +50,7 @@ def predict_abandonment(log: DataFrame) -> Reported:
     risks = examples.where(~F.col("training")).select(
         "session_id", "abandoned", model.probability().alias("risk")
     )
-
-    outcome = risks.agg(
-        F.count("*").alias("sessions"),
-        F.avg(F.col("abandoned").cast("double")).alias("abandoned_share"),
-        F.avg("risk").alias("mean_risk"),
-    ).first()
-    area = None
-    if outcome["abandoned_share"] not in (None, 0, 1):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-        area = evaluator.evaluate(risks.withColumn("label", F.col("abandoned").cast("double")))
-    return Reported(risks, report("abandonment_risk", **outcome.asDict(), area_under_roc=area))
+    return Reported(risks, report("abandonment_risk", **measure(risks, "abandoned", "risk")))
 
 
 def _cart_sessions(log: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopsignals.functions.events import WEIGHTS, counts_by_type, not_null
 from shopsignals.functions.times import day_of, slot_of
 from shopsignals.models.logistic import LogisticModel, fit_logistic
-from shopsignals.operators.affinity import USER_PRODUCT, latest_delivery, scored_events
+from shopsignals.operators.affinity import USER_PRODUCT, scored_events
 from shopsignals.operators.campaign import (
     FLAGS,
     HIGH_DISCOUNT,
@@ -23,7 +23,7 @@ from shopsignals.operators.campaign import (
     campaign_targets,
     credited_sends,
 )
-from shopsignals.operators.recommend import HOLDOUT_DAYS
+from shopsignals.operators.periods import HOLDOUT_DAYS, latest_delivery
 from shopsignals.plans.actions import run_together
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.scratch import materialize
@@ -48,7 +48,7 @@ def target_discounts(log: DataFrame, sends: DataFrame, budget: float | None = No
     that is the share of past messages that had one. The report shows, for recent messages that a
     trial model never saw, the measured uplift among those it would and wouldn't have discounted.
     """
-    age = F.datediff(F.lit(latest_delivery(log)).cast("date"), day_of("sent_at"))
+    age = F.datediff(latest_delivery(log), day_of("sent_at"))
     settled = (
         credited_sends(sends, log)
         .where(F.col("campaign_flag").isin(*FLAGS) & (age >= RESPONSE_WINDOW.days))

@@ -6,7 +6,6 @@ best-scored products; ties go to the smaller product id, so profiles are repeata
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from shopsignals.functions.events import WEIGHTS, event_weight, is_event, not_empty, not_null
 from shopsignals.functions.numbers import percent, total
 from shopsignals.functions.times import activity_date
+from shopsignals.operators.periods import latest_delivery
 from shopsignals.plans.joins import lookup, side_by_side
 from shopsignals.plans.ordered import rank_within
 from shopsignals.plans.ranking import Order, in_rank_order, top_k, top_n
@@ -114,18 +114,12 @@ def run_summary(log: DataFrame, tallies: DataFrame, profiles: DataFrame) -> Data
     )
 
 
-def latest_delivery(log: DataFrame) -> dt.date | None:
-    """The greatest ``load_date``, or None for an empty log."""
-    return log.agg(F.max("load_date")).first()[0]
-
-
 def recency_scores(log: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Plain scores beside ``recent_score``, in which a weight halves with every half-life of age.
 
     Age is counted in whole days up to the latest delivery; a clock that runs ahead gives age 0.
     """
-    today = F.lit(latest_delivery(log)).cast("date")
-    age = F.greatest(F.datediff(today, activity_date()), F.lit(0))
+    age = F.greatest(F.datediff(latest_delivery(log), activity_date()), F.lit(0))
     faded = F.col("weight") * F.pow(F.lit(0.5), age / half_life_days)
     return (
         scored_events(log)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shopsignals.functions.events import PURCHASE, is_event, is_shopping, not_empty, not_null
 from shopsignals.functions.times import activity_date, week_of
-from shopsignals.operators.affinity import latest_delivery, scored_events
+from shopsignals.operators.affinity import scored_events
+from shopsignals.operators.periods import latest_delivery
 from shopsignals.plans.components import connected_components
 from shopsignals.plans.joins import lookup
 from shopsignals.plans.scratch import materialize
@@ -109,7 +110,7 @@ def weekly_user_flow(log: DataFrame) -> DataFrame:
     kinds = ("new", "retained", "returned", "lapsed")
     return (
         weeks.select(F.explode(moves).alias("week_start", "move"))
-        .where(F.col("week_start") <= F.lit(latest_delivery(log)))
+        .where(F.col("week_start") <= latest_delivery(log))
         .where(not_null("move"))
         .groupBy("week_start")
         .agg(*(F.count_if(F.col("move") == kind).alias(f"{kind}_users") for kind in kinds))

@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignals.functions.events import CART, PURCHASE, is_event, not_empty, not_null
 from shopsignals.functions.times import day_of
 from shopsignals.operators.abandonment import (
+    abandoned_rows,
     cart_recovery,
     cart_rows,
     owned_products,
     purchase_sessions,
 )
-from shopsignals.operators.affinity import USER_PRODUCT, latest_delivery
+from shopsignals.operators.affinity import (
+    PROFILE_LENGTH,
+    USER_PRODUCT,
+    product_scores,
+    top_products,
+)
 from shopsignals.operators.audience import households, is_personal_account
-from shopsignals.operators.campaign import flag_targets, one_message_per, open_targets
+from shopsignals.operators.campaign import (
+    RESPONSE_WINDOW,
+    campaign_flag,
+    campaign_targets,
+    flag_targets,
+    one_message_per,
+    open_targets,
+)
+from shopsignals.operators.periods import is_held_out, latest_delivery
 from shopsignals.plans.joins import lookup, stack
-from shopsignals.plans.ordered import fold_earlier
+from shopsignals.plans.ordered import as_of, fold_earlier
+from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
 
 
@@ -88,7 +105,7 @@ def recovery_curve(log: DataFrame, profiles: DataFrame) -> DataFrame:
     Kaplan-Meier estimate: a cart counts as ``waiting`` only for the days that the log covers.
     """
     carts = flag_targets(cart_recovery(log).where(not_null("abandoned_at")), profiles)
-    watched_until = F.coalesce(day_of("recovered_at"), F.lit(latest_delivery(log)))
+    watched_until = F.coalesce(day_of("recovered_at"), latest_delivery(log))
     days = F.greatest(F.datediff(watched_until, day_of("abandoned_at")), F.lit(0))
     endings = carts.groupBy("campaign_flag", days.alias("days")).agg(
         F.count("*").alias("ended"), F.count("recovered_at").alias("recovered")
@@ -100,6 +117,57 @@ def recovery_curve(log: DataFrame, profiles: DataFrame) -> DataFrame:
     return curve.withColumn("recovered_share", 1 - still_lost)
 
 
+def substitutes(log: DataFrame, k: int = 3, window: dt.timedelta = RESPONSE_WINDOW) -> DataFrame:
+    """For each abandoned product, the ``k`` others that most ``users`` bought instead.
+
+    "Instead" means their next purchase in the cart's category, if that came within the ``window``.
+    Of several products bought at that moment, the smallest id counts.
+    """
+    shelf = ["user_id", "category"]
+    usable = is_personal_account() & not_empty("product_id", "category") & not_null("event_time")
+    carts = (
+        abandoned_rows(log)
+        .where(usable)
+        .groupBy(*shelf, "product_id")
+        .agg(F.max("event_time").alias("abandoned_at"))
+    )
+    never_bought = lookup(carts, owned_products(log), USER_PRODUCT, "left_anti")
+    purchases = (
+        log.where(is_event(PURCHASE) & usable)
+        .groupBy(*shelf, F.col("event_time").alias("bought_at"))
+        .agg(F.min("product_id").alias("substitute"))
+    )
+    switches = (
+        as_of(never_bought, purchases, shelf, ("abandoned_at", "bought_at"), forward=True)
+        .where(F.col("match.bought_at") <= F.col("abandoned_at") + F.lit(window))
+        .groupBy("product_id", "match.substitute")
+        .agg(F.count_distinct("user_id").alias("users"))
+    )
+    best = top_k(switches, ["product_id"], [F.desc("users"), "substitute"], k)
+    return best.select("product_id", "rank", "substitute", "users")
+
+
+def backtest_discount_rule(log: DataFrame, k: int = PROFILE_LENGTH) -> DataFrame:
+    """How many targets of an earlier campaign ``bought`` later, by the product's profile ``rank``.
+
+    Campaign and profiles know nothing of the held-out weeks. ``rank`` is null for a product that
+    isn't listed. If the rule finds keen shoppers, the rate falls from rank to rank. Shared
+    accounts buy nearly everything sooner or later, so they are left out.
+    """
+    held_out = is_held_out(log)
+    earlier = log.where(~held_out)
+    bought = owned_products(log.where(held_out)).withColumn("bought", F.lit(True))
+    ranks = (
+        campaign_targets(earlier)
+        .where(is_personal_account())
+        .join(top_products(product_scores(earlier), k), USER_PRODUCT, "left")
+        .join(bought, USER_PRODUCT, "left")
+        .groupBy(campaign_flag(not_null("rank")).alias("campaign_flag"), "rank")
+        .agg(F.count("*").alias("targets"), F.count("bought").alias("bought"))
+    )
+    return ranks.withColumn("purchase_rate", F.col("bought") / F.col("targets"))
+
+
 def audit_sends(sends: DataFrame, log: DataFrame) -> DataFrame:
     """Each message with the cart that it was about, and a ``verdict`` on whether it was needed.
 

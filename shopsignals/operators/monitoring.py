@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shopsignals.functions.events import is_shopping, not_empty, not_null
 from shopsignals.functions.times import day_of
-from shopsignals.operators.affinity import favourites, latest_delivery, list_drift
+from shopsignals.operators.affinity import favourites, list_drift
 from shopsignals.operators.baskets import product_partners
 from shopsignals.operators.lookups import top_partners
+from shopsignals.operators.periods import latest_delivery
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.schemas import EVENT_COLUMNS
 
@@ -42,7 +43,7 @@ def volume_deviations(log: DataFrame, history_days: int = 14) -> DataFrame:
     days = log.where(not_empty("category")).groupBy("category", "load_date").count()
     in_time = Window.partitionBy("category").orderBy("load_date")
     before_next = F.date_sub(F.lead("load_date").over(in_time), 1)
-    spans = days.withColumn("until", F.coalesce(before_next, F.lit(latest_delivery(log))))
+    spans = days.withColumn("until", F.coalesce(before_next, latest_delivery(log)))
     calendar = spans.withColumn("day", F.explode(F.sequence("load_date", "until"))).select(
         "category",
         F.col("day").alias("load_date"),

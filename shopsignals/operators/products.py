@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.functions.events import counts_by_type, not_empty
+from shopsignals.functions.events import (
+    PURCHASE,
+    VIEW,
+    counts_by_type,
+    is_event,
+    is_shopping,
+    not_empty,
+    not_null,
+)
 from shopsignals.functions.numbers import sums
 from shopsignals.functions.times import activity_date
 from shopsignals.operators.abandonment import cart_rows, purchase_sessions
-from shopsignals.plans.joins import lookup
+from shopsignals.operators.audience import is_personal_account
+from shopsignals.operators.browsing import timed_events
+from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
 
@@ -80,6 +90,54 @@ def abandonment_rates(log: DataFrame, z: float = 1.96) -> DataFrame:
     )
 
 
+def exit_rates(log: DataFrame) -> DataFrame:
+    """Per product page: the ``sessions`` that viewed it, began on it, and gave up on it.
+
+    A session gives up on its last viewed page if it has neither a cart addition nor a purchase.
+    """
+    is_page = is_event(VIEW) & not_null("event_time") & not_empty("product_id")
+    page = F.when(is_page, F.struct("event_time", "product_id"))
+    sessions = (
+        log.where(is_shopping() & not_null("session_id"))
+        .groupBy("session_id")
+        .agg(
+            F.min(page)["product_id"].alias("entries"),
+            F.when(F.bool_and(is_event(VIEW)), F.max(page)["product_id"]).alias("exits"),
+        )
+    )
+    viewed = timed_events(log, VIEW).select("session_id", "product_id").distinct()
+    roles = stack(
+        viewed.withColumn("role", F.lit("sessions")),
+        sessions.unpivot("session_id", ["entries", "exits"], "role", "product_id"),
+    )
+    counts = [F.count_if(F.col("role") == r).alias(r) for r in ("sessions", "entries", "exits")]
+    pages = roles.where(not_null("product_id")).groupBy("product_id").agg(*counts)
+    return pages.withColumn("exit_rate", F.col("exits") / F.col("sessions"))
+
+
+def time_to_purchase(log: DataFrame) -> DataFrame:
+    """Per product: its ``buyers``, and how many bought within each span of their first view.
+
+    It tells products that are bought on impulse from those for which a reminder can wait.
+    """
+    usable = is_personal_account() & not_empty("product_id") & not_null("event_time")
+    viewed, bought = (F.min(F.when(is_event(t), F.col("event_time"))) for t in (VIEW, PURCHASE))
+    buyers = (
+        log.where(is_event(VIEW, PURCHASE) & usable)
+        .groupBy("user_id", "product_id")
+        .agg(bought.alias("bought_at"), F.when(viewed <= bought, bought - viewed).alias("wait"))
+        .where(not_null("bought_at"))
+    )
+    return buyers.groupBy("product_id").agg(
+        F.count("*").alias("buyers"),
+        F.count("wait").alias("viewed_first"),
+        *(
+            F.count_if(F.col("wait") <= F.expr(f"INTERVAL 1 {span}")).alias(f"within_{span}")
+            for span in ("hour", "day", "week")
+        ),
+    )
+
+
 def _wilson_lower_bound(hits: Column, trials: Column, z: float) -> Column:
     margin = z * F.sqrt(hits * (1 - hits / trials) + z * z / 4)
     return F.greatest((hits + z * z / 2 - margin) / (trials + z * z), F.lit(0.0))

@@ -12,7 +12,6 @@ from shopsignals.operators.affinity import (
     PROFILE_LENGTH,
     USER_PRODUCT,
     favourites,
-    latest_delivery,
     listed_products,
     product_scores,
     profile_entries,
@@ -20,13 +19,12 @@ from shopsignals.operators.affinity import (
 )
 from shopsignals.operators.baskets import basket_lines, basket_sizes, product_partners
 from shopsignals.operators.lookups import top_partners
+from shopsignals.operators.periods import is_held_out
 from shopsignals.plans.joins import both_ways, lookup, stack
 from shopsignals.plans.pairs import Side, count_shared
 from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
 
-HOLDOUT_DAYS = 14
-
 # Lists up to this long are indexed under all of their subsets.
 MAX_INDEXED_LENGTH = 8
 
@@ -99,11 +97,6 @@ def related_by_hops(pairs: DataFrame, max_hops: int = 3) -> DataFrame:
     )
 
 
-def is_held_out(log: DataFrame, days: int = HOLDOUT_DAYS) -> Column:
-    """Whether a row came with the last ``days`` of the log's deliveries."""
-    return F.col("load_date") > F.date_sub(F.lit(latest_delivery(log)).cast("date"), days)
-
-
 def backtest_profiles(log: DataFrame, max_k: int = PROFILE_LENGTH) -> DataFrame:
     """For k = 1 to ``max_k``: how well users' first k earlier favourites foretell late purchases.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignals.operators import follow_up
 from shopsignals.queries.campaign import CART_RECOVERY_SQL, OPEN_TARGETS_SQL
 from shopsignals.queries.networks import HOUSEHOLDS_SQL
-from shopsignals.queries.shared_sql import ABANDONED, FLAG, STORED_ENTRIES
+from shopsignals.queries.shared_sql import ABANDONED, FLAG, SCORES, STORED_ENTRIES
 from shopsignals.sources.tables import read_table, read_tables
 
 
@@ -117,3 +117,53 @@ SELECT * EXCLUDE (bought_at), CASE
     ELSE 'needed' END AS verdict
 FROM known
 """
+
+
+def cart_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three products that those who abandon each product most often buy instead."""
+    return follow_up.substitutes(read_table(spark, data_dir, "shop_log"))
+
+
+SUBSTITUTES_SQL = f"""
+WITH {ABANDONED},
+given_up AS (
+    SELECT user_id, category, product_id, max(event_time) AS abandoned_at
+    FROM abandoned ANTI JOIN purchases USING (user_id, product_id)
+    WHERE user_id NOT IN ('', 'guest') AND product_id <> '' AND category <> '' GROUP BY ALL
+),
+switches AS (
+    SELECT c.*, first(p.product_id ORDER BY event_time, p.product_id) AS substitute
+    FROM given_up c JOIN purchases p USING (user_id, category)
+    WHERE p.product_id <> '' AND event_time > abandoned_at
+        AND event_time <= abandoned_at + INTERVAL 7 DAY
+    GROUP BY ALL
+),
+totals AS (SELECT product_id, substitute, count(DISTINCT user_id) AS n FROM switches GROUP BY ALL)
+SELECT product_id,
+    row_number() OVER (PARTITION BY product_id ORDER BY n DESC, substitute)::INT AS rank,
+    substitute, n AS users
+FROM totals QUALIFY rank <= 3
+"""
+
+
+def discount_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often earlier targets bought in the last two weeks, by their rank in the profile."""
+    return follow_up.backtest_discount_rule(read_table(spark, data_dir, "shop_log"))
+
+
+PURCHASES_BY_RANK_SQL = f"""
+WITH split AS (
+    SELECT *, load_date > (SELECT max(load_date) - 14 FROM shop_log) AS later FROM shop_log
+),
+ranked AS (
+    WITH shop_log AS (FROM split WHERE NOT later), {SCORES}, {ABANDONED}
+    SELECT user_id, product_id, rank <= 5 AS is_listed, CASE WHEN rank <= 5 THEN rank END AS rank
+    FROM targets JOIN scores USING (user_id, product_id) WHERE user_id NOT IN ('', 'guest')
+),
+buyers AS (
+    SELECT DISTINCT user_id, product_id, later FROM split WHERE later AND event_type = 'purchase'
+)
+SELECT {FLAG} AS campaign_flag, rank, count(*) AS targets, count(later) AS bought,
+    bought / targets AS purchase_rate
+FROM ranked LEFT JOIN buyers USING (user_id, product_id) GROUP BY is_listed, rank
+"""

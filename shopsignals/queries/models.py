@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsignals.models import embeddings, event_weights, recommender, risk, tastes, uplift
+from shopsignals.models import embeddings, event_weights, lapse, recommender, risk, tastes, uplift
 from shopsignals.sources.tables import read_table, read_tables
 
 
@@ -36,3 +36,8 @@ def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each abandoned cart, what a discount would add to its chances, and the advised flag."""
     return uplift.target_discounts(*read_tables(spark, data_dir, "shop_log", "campaign_sends")).rows
+
+
+def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's predicted risk of staying away for the next two weeks."""
+    return lapse.predict_lapses(read_table(spark, data_dir, "shop_log")).rows

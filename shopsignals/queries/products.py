@@ -64,3 +64,47 @@ SELECT product_id, carted, lost AS abandoned, lost / carted AS rate,
     ) / (1 + 1.96 ^ 2 / carted) AS rate_at_least
 FROM rates
 """
+
+
+def product_exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions begin on each product's page, and how many give up on it."""
+    return products.exit_rates(read_table(spark, data_dir, "shop_log"))
+
+
+EXIT_RATES_SQL = """
+WITH pages AS (
+    SELECT session_id, product_id, lag(1) OVER in_time IS NULL AS is_entry,
+        lead(1) OVER in_time IS NULL AND NOT EXISTS (FROM shop_log e
+            WHERE e.session_id = v.session_id AND e.event_type IN ('cart', 'purchase')) AS is_exit
+    FROM shop_log v
+    WHERE event_type = 'view' AND product_id <> ''
+        AND session_id IS NOT NULL AND event_time IS NOT NULL
+    WINDOW in_time AS (PARTITION BY session_id ORDER BY event_time, product_id)
+)
+SELECT product_id, count(DISTINCT session_id) AS sessions, count(*) FILTER (is_entry) AS entries,
+    count(*) FILTER (is_exit) AS exits, exits / sessions AS exit_rate
+FROM pages GROUP BY product_id
+"""
+
+
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each product's buyers decide within an hour, a day and a week of a first view."""
+    return products.time_to_purchase(read_table(spark, data_dir, "shop_log"))
+
+
+TIME_TO_PURCHASE_SQL = """
+WITH firsts AS (
+    SELECT user_id, product_id, event_type, epoch_us(min(event_time)) AS micros FROM shop_log
+    WHERE user_id NOT IN ('', 'guest') AND product_id <> '' AND event_time IS NOT NULL GROUP BY ALL
+),
+waits AS (
+    SELECT p.product_id, (p.micros - v.micros) / 3600e6 AS hours
+    FROM firsts p LEFT JOIN firsts v ON v.user_id = p.user_id AND v.product_id = p.product_id
+        AND v.event_type = 'view' AND v.micros <= p.micros
+    WHERE p.event_type = 'purchase'
+)
+SELECT product_id, count(*) AS buyers, count(hours) AS viewed_first,
+    count(*) FILTER (hours <= 1) AS within_hour, count(*) FILTER (hours <= 24) AS within_day,
+    count(*) FILTER (hours <= 168) AS within_week
+FROM waits GROUP BY product_id
+"""

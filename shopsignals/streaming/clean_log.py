@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.events import is_shopping, not_null
 from shopsignals.functions.times import day_of, is_on
-from shopsignals.jobs.incremental import distinct_dates
+from shopsignals.operators.periods import distinct_dates
 from shopsignals.schemas import EVENT, EVENT_COLUMNS, INPUT_TABLES
 from shopsignals.sources.store import Draft, Table
 from shopsignals.streaming import runner

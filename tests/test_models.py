@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shopsignals.models import recommender, risk, tastes, uplift
+from shopsignals.models import lapse, recommender, risk, tastes, uplift
+from shopsignals.operators.periods import is_held_out
 from shopsignals.queries import models
 from shopsignals.queries.shared_sql import ABANDONED, WEIGHTED
 from shopsignals.sources.tables import read_table
@@ -137,6 +138,32 @@ def test_risk_tells_held_out_sessions_apart_without_seeing_their_purchases(spark
     assert dict(rows_of(blind.drop("abandoned"))) == pytest.approx(expected, abs=1e-4)
 
 
+def test_every_personal_account_gets_a_lapse_risk(spark, any_shop):
+    sql = f"""
+        WITH {WEIGHTED}
+        SELECT user_id, (SELECT max(load_date) FROM shop_log) - max(load_date) FROM weighted
+        WHERE user_id NOT IN ('', 'guest') GROUP BY user_id
+    """
+
+    risks = models.lapse_risk_model(spark, any_shop)
+
+    assert_rows(risks.where("risk BETWEEN 0 AND 1").drop("risk"), run_sql(any_shop, sql))
+
+
+def test_lapse_risks_come_true_in_weeks_that_the_model_never_saw(spark, medium_shop):
+    log = read_table(spark, medium_shop, "shop_log")
+    came_back = touched_products(medium_shop, later=True)
+
+    risks, figures = lapse.predict_lapses(log.where(~is_held_out(log)))
+
+    table = risks.toArrow().to_pandas()
+    stayed = table.user_id.isin(came_back)
+    differences = table.risk[~stayed].to_numpy()[:, None] - table.risk[stayed].to_numpy()
+    area = (np.sign(differences).mean() + 1) / 2
+    assert area >= 0.6 and figures["area_under_roc"] == pytest.approx(area, abs=0.07)
+    assert table.risk.mean() == pytest.approx(1 - stayed.mean(), abs=0.1)
+
+
 def test_distances_are_to_the_mean_of_the_segment(spark, any_shop):
     vectors = taste_vectors(any_shop)
 

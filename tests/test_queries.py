@@ -56,6 +56,8 @@ PLAIN_SQL = {
     follow_up.repurchase_reminders: follow_up.REPURCHASE_DATES_SQL,
     follow_up.cart_recovery_curve: follow_up.RECOVERY_CURVE_SQL,
     follow_up.campaign_send_audit: follow_up.SEND_VERDICTS_SQL,
+    follow_up.cart_substitutes: follow_up.SUBSTITUTES_SQL,
+    follow_up.discount_rule_backtest: follow_up.PURCHASES_BY_RANK_SQL,
     lookups.user_recommendations: lookups.USER_RECOMMENDATIONS_SQL,
     lookups.discount_check: lookups.DISCOUNT_DECISIONS_SQL,
     lookups.bought_together: lookups.BOUGHT_TOGETHER_SQL,
@@ -99,6 +101,8 @@ PLAIN_SQL = {
     products.product_master: products.PRODUCT_MASTER_SQL,
     products.product_id_variants: products.ID_VARIANTS_SQL,
     products.product_abandonment_rates: products.ABANDONMENT_RATES_SQL,
+    products.product_exit_rates: products.EXIT_RATES_SQL,
+    products.time_to_purchase: products.TIME_TO_PURCHASE_SQL,
     networks.product_groups: networks.PRODUCT_GROUPS_SQL,
     networks.linked_users: networks.HOUSEHOLDS_SQL,
     estimates.approx_frequent_pairs: estimates.HEAVY_PAIRS_SQL,
