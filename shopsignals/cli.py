@@ -32,7 +32,7 @@ from shopsignals.session import build_session
 from shopsignals.sources.files import REQUIRED_COLUMNS, log_format, read_lines, read_log
 from shopsignals.sources.store import Store, Table
 from shopsignals.sources.tables import read_table, stream_table
-from shopsignals.streaming import carts, clean_log, discounts, leaders, pairs, visits
+from shopsignals.streaming import carts, clean_log, discounts, leaders, pairs, recoveries, visits
 
 _MERGES = {
     "scores": incremental.add_scores,
@@ -57,7 +57,7 @@ _STREAMS = {
     "pairs": (pairs.start, ["shop_log"], []),
     "visits": (visits.start, ["shop_log"], []),
     "alerts": (carts.start_alerts, ["shop_log"], ["stored_profiles"]),
-    "recoveries": (carts.start_recoveries, ["campaign_sends", "shop_log"], []),
+    "recoveries": (recoveries.start, ["campaign_sends", "shop_log"], []),
     "discounts": (discounts.start, ["lookup_requests"], ["stored_profiles"]),
 }
 

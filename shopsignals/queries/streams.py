@@ -10,7 +10,7 @@ from shopsignals.plans.scratch import scratch_path
 from shopsignals.queries.shared_sql import ABANDONED, FLAG, STORED_ENTRIES, WEIGHTED
 from shopsignals.sources.store import Store
 from shopsignals.sources.tables import read_table, stream_table
-from shopsignals.streaming import carts, clean_log, discounts, leaders, pairs, visits
+from shopsignals.streaming import carts, clean_log, discounts, leaders, pairs, recoveries, visits
 
 
 def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,8 @@ def stream_recovered_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of a campaign message and a purchase in the seven days after it."""
     output = scratch_path(spark, "stream")
     sends, log = (stream_table(spark, data_dir, name) for name in ("campaign_sends", "shop_log"))
-    carts.start_recoveries(sends, log, output).awaitTermination()
-    return Store(spark, output).read(carts.RECOVERED_CARTS)
+    recoveries.start(sends, log, output).awaitTermination()
+    return Store(spark, output).read(recoveries.RECOVERED_CARTS)
 
 
 RECOVERED_CARTS_SQL = """

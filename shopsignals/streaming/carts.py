@@ -1,4 +1,4 @@
-"""Live cart tracking: alerts for carts left standing, and carts won back by a message."""
+"""Live alerts for carts that are left standing."""
 
 from __future__ import annotations
 
@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.events import PURCHASE, is_event, not_null
-from shopsignals.functions.times import day_of, micros_of, slot_of
-from shopsignals.operators.abandonment import cart_rows, timed_purchases
-from shopsignals.operators.affinity import USER_PRODUCT
-from shopsignals.operators.campaign import RESPONSE_WINDOW, flag_targets
+from shopsignals.functions.times import day_of, micros_of
+from shopsignals.operators.abandonment import cart_rows
+from shopsignals.operators.campaign import flag_targets
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.scratch import materialize
 from shopsignals.sources.store import Draft, Store, Table
@@ -27,11 +26,6 @@ ALERTS = Table(
 )
 WAITING_CARTS = Table("waiting_carts", _CART)
 CHECKOUTS = Table("checkouts", "session_id string, event_time timestamp_ntz")
-RECOVERED_CARTS = Table(
-    "recovered_carts",
-    "send_id bigint, purchased_at timestamp_ntz, user_id string, product_id string, "
-    "campaign_flag string, sent_at timestamp_ntz",
-)
 
 
 def start_alerts(
@@ -76,35 +70,6 @@ def settle_alerts(output: Store, profiles: DataFrame) -> None:
         draft.replace(WAITING_CARTS, waiting.limit(0))
 
 
-def start_recoveries(
-    sends: DataFrame,
-    log: DataFrame,
-    output: str,
-    every: str | None = None,
-    window: dt.timedelta = RESPONSE_WINDOW,
-) -> StreamingQuery:
-    """Append each match of a message and a purchase in the ``window`` after it.
-
-    Either side may arrive first. Time is part of the join key, in slots of one window, so a busy
-    account's history spreads over tasks and a row is only compared with those near it in time.
-    """
-    seconds = -(-window // dt.timedelta(seconds=1))
-    first_slot = slot_of("sent_at", seconds)
-    messages = sends.where(not_null("sent_at")).withColumn(
-        "slot", F.explode(F.array(first_slot, first_slot + 1))
-    )
-    purchases = timed_purchases(log).withColumn("slot", slot_of("purchased_at", seconds))
-    bought, sent = F.col("purchased_at"), F.col("sent_at")
-    matches = messages.join(purchases, [*USER_PRODUCT, "slot"]).where(
-        (bought > sent) & (bought <= sent + F.lit(window))
-    )
-    return runner.start(matches, output, _append_recoveries, every)
-
-
-def _append_recoveries(matches: DataFrame, draft: Draft) -> None:
-    draft.append(RECOVERED_CARTS, matches)
-
-
 def _earliest(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("session_id").agg(F.min("event_time").alias("event_time"))
 

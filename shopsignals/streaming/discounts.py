@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.operators.lookups import decide_discounts
+from shopsignals.plans.ranking import top_k
 from shopsignals.sources.store import Draft, Table
 from shopsignals.streaming import runner
 
@@ -14,16 +15,24 @@ DECISIONS = Table(
     "decisions",
     "request_id bigint, requested_at timestamp_ntz, user_id string, item_id string, "
     "decision string",
+    sort_by=("request_id",),
 )
 
 
 def start(
     requests: DataFrame, profiles: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append one decision per request, however late it is retried. The state holds only ids."""
+    """Append one decision per request, however often or late it is retried.
+
+    The decisions are their own memory, and a batch reads only its range of ids. A stream's own
+    ``dropDuplicates`` would keep every id as state, and send a storm of retries to one task.
+    """
 
     def answer(batch: DataFrame, draft: Draft) -> None:
-        draft.append(DECISIONS, decide_discounts(runner.computed_once(batch, draft), profiles))
+        lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
+        answered = draft.read(DECISIONS).where(F.col("request_id").between(lowest, highest))
+        first_tries = top_k(batch, ["request_id"], ["requested_at"], 1)
+        new = first_tries.join(answered, "request_id", "left_anti")
+        draft.append(DECISIONS, decide_discounts(new, profiles))
 
-    asked = requests.where(F.col("request_kind") == "discount").dropDuplicates(["request_id"])
-    return runner.start(asked, output, answer, every)
+    return runner.start(requests.where(F.col("request_kind") == "discount"), output, answer, every)

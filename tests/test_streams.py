@@ -13,7 +13,16 @@ from shopsignals.operators.affinity import profile_entries
 from shopsignals.queries import affinity, baskets, lookups, streams
 from shopsignals.sources.store import Store
 from shopsignals.sources.tables import read_table, stream_table
-from shopsignals.streaming import carts, clean_log, discounts, leaders, pairs, runner, visits
+from shopsignals.streaming import (
+    carts,
+    clean_log,
+    discounts,
+    leaders,
+    pairs,
+    recoveries,
+    runner,
+    visits,
+)
 from tests.helpers import assert_rows, at, deliver, event, executed_plan, frame, run_sql
 from tests.odd_shop import odd_tables
 
@@ -104,9 +113,10 @@ def test_alerts(spark, bumpy_run, odd_shop):
 
 
 def test_recoveries(bumpy_run, odd_shop):
-    store = bumpy_run(carts.start_recoveries, "campaign_sends", "shop_log")
+    store = bumpy_run(recoveries.start, "campaign_sends", "shop_log")
 
-    assert_rows(store.read(carts.RECOVERED_CARTS), run_sql(odd_shop, streams.RECOVERED_CARTS_SQL))
+    expected = run_sql(odd_shop, streams.RECOVERED_CARTS_SQL)
+    assert_rows(store.read(recoveries.RECOVERED_CARTS), expected)
 
 
 def test_discounts(spark, bumpy_run, odd_shop):
