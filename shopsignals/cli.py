@@ -29,7 +29,13 @@ from shopsignals.queries.catalog import all_queries
 from shopsignals.reporting import JobError, logger
 from shopsignals.schemas import INPUT_TABLES
 from shopsignals.session import build_session
-from shopsignals.sources.files import REQUIRED_COLUMNS, log_format, read_lines, read_log
+from shopsignals.sources.files import (
+    LOG_FORMATS,
+    REQUIRED_COLUMNS,
+    log_format,
+    read_lines,
+    read_log,
+)
 from shopsignals.sources.store import Store, Table
 from shopsignals.sources.tables import read_table, stream_table
 from shopsignals.streaming import carts, clean_log, discounts, leaders, pairs, recoveries, visits
@@ -62,7 +68,7 @@ _STREAMS = {
 }
 
 _PATH_HELP = {
-    "log": "the event log: headed CSV or Parquet, one file or a folder",
+    "log": "the event log: Parquet, headed CSV or JSON Lines, one file or a folder",
     "output": "the folder to publish into",
     "store": "the folder of the serving store",
     "data": "the folder that holds the input tables as <name>.parquet",
@@ -96,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             options.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
         if "log" in paths:
-            options.add_argument("--format", choices=["csv", "parquet"], help="format of the log")
+            options.add_argument("--format", choices=LOG_FORMATS, help="format of the log")
         return options
 
     command("ingest", _ingest, "files", "output")
@@ -187,7 +193,7 @@ def _send_list(spark: SparkSession, args: argparse.Namespace) -> None:
 def _all_phases(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run baskets, affinity, store refresh and campaign in order."""
     log = _log(spark, args)
-    if (args.format or log_format(args.log)) == "csv":
+    if (args.format or log_format(args.log)) != "parquet":
         # Every phase reads the log, so its text is parsed once for all of them.
         log = materialize(log.select(*REQUIRED_COLUMNS))
     all_phases.run(log, args.output, args.run_id)
@@ -212,12 +218,13 @@ def _upsert_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the new deliveries of a Parquet log into a table."""
-    incremental.merge_deliveries(_log(spark, args), Store(spark, args.store), _MERGES[args.table])
+    log = _delivered_log(spark, args)
+    incremental.merge_deliveries(log, Store(spark, args.store), _MERGES[args.table])
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the weekly profile versions and campaign changes of a Parquet log."""
-    log, output = _log(spark, args), Store(spark, args.output)
+    log, output = _delivered_log(spark, args), Store(spark, args.output)
     weekly_history.publish_profile_history(log, output)
     weekly_history.publish_campaign_changes(log, output)
 
@@ -259,6 +266,14 @@ def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_log(spark, args.log, args.format)
 
 
+def _delivered_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """A log for the jobs that go by delivery, which would pass over rows without a date."""
+    log = _log(spark, args)
+    if "load_date" not in log.columns or not log.where("load_date IS NULL").isEmpty():
+        raise JobError(f"{args.log} needs a load_date on every row")
+    return log
+
+
 def _served(spark: SparkSession, args: argparse.Namespace, table: Table) -> DataFrame:
     """A serving table. A mistyped path must not pass for a store in which nobody has a profile."""
     store = Store(spark, args.store)

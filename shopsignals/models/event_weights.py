@@ -12,6 +12,7 @@ from shopsignals.models.logistic import fit_logistic
 from shopsignals.operators.affinity import USER_PRODUCT, scored_events
 from shopsignals.operators.periods import is_held_out
 from shopsignals.plans.scratch import materialize
+from shopsignals.reporting import as_table
 
 
 def learn_event_weights(log: DataFrame, penalty: float = 0.0001) -> DataFrame:
@@ -45,6 +46,5 @@ def learn_event_weights(log: DataFrame, penalty: float = 0.0001) -> DataFrame:
         tolerance=1e-8,
     )
     terms = {"intercept": model.intercept, **model.coefficients} if model.coefficients else {}
-    return log.sparkSession.createDataFrame(
-        [(term, math.exp(value)) for term, value in terms.items()], "term string, odds_ratio double"
-    )
+    ratios = [{"term": term, "odds_ratio": math.exp(value)} for term, value in terms.items()]
+    return as_table(log.sparkSession, ratios, "term string, odds_ratio double")

@@ -11,7 +11,7 @@ from shopsignals.functions.numbers import total
 from shopsignals.operators.affinity import category_scores
 from shopsignals.plans.ranking import top_n
 from shopsignals.plans.scratch import materialize
-from shopsignals.reporting import Reported, report
+from shopsignals.reporting import Reported, as_table, report
 
 
 def cluster_tastes(
@@ -27,8 +27,7 @@ def cluster_tastes(
     heaviest = top_n(weights, "score", ["category"], main_categories).collect()
     shares = {f"share_{row['rank']}": row["category"] for row in heaviest}
     if not shares:
-        schema = "user_id string, segment int, distance double"
-        nobody = log.sparkSession.createDataFrame([], schema)
+        nobody = as_table(log.sparkSession, [], "user_id string, segment int, distance double")
         return Reported(nobody, report("taste_segments", segments=[]))
 
     vectors = materialize(

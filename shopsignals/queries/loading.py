@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopsignals.jobs import affinity_profiles, ingest, serving, staging
 from shopsignals.operators import exports, quality
 from shopsignals.plans.joins import stack
+from shopsignals.reporting import as_table
 from shopsignals.sources.store import scratch_store
 from shopsignals.sources.tables import read_table, read_tables
 
@@ -148,7 +149,8 @@ GROUP BY ALL HAVING count(*) > 1
 def store_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each export when all were offered, in date order, to an empty store."""
     tables = read_tables(spark, data_dir, "profile_files", "pair_rows")
-    return spark.createDataFrame(
+    return as_table(
+        spark,
         serving.load_exports(scratch_store(spark), *tables),
         "export_date date, status string, pair_rows_read bigint, profiles_in_store bigint, "
         "pairs_in_store bigint",

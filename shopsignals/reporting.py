@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 Report = dict[str, Any]
 
@@ -28,3 +31,10 @@ def report(run: str, **figures: Any) -> Report:
     """Log the figures as one line of JSON, and return them."""
     logger.info("%s %s", run, json.dumps(figures, default=str))
     return figures
+
+
+def as_table(spark: SparkSession, reports: Sequence[Report], schema: str) -> DataFrame:
+    """A few reports as rows. Unlike ``createDataFrame``, this starts no Python workers."""
+    text = F.lit(json.dumps(reports, default=str))
+    rows = F.from_json(text, ArrayType(StructType.fromDDL(schema)), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(rows))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from shopsignals.reporting import JobError
 from shopsignals.schemas import EVENT_COLUMNS, INPUT_TABLES
 from shopsignals.sources.formats import CSV_DIALECT, READ_OPTIONS
 
+LOG_FORMATS = ("parquet", "csv", "json")
+
 # Header names that some senders use, and the log columns that they stand for.
 HEADER_ALIASES = {"item_id": "product_id", "timestamp": "event_time"}
 
@@ -22,34 +25,26 @@ REQUIRED_COLUMNS = ("session_id", "user_id", "product_id", "event_type")
 
 
 def log_format(path: str) -> str:
-    """The format that a log's name suggests: 'csv' or 'parquet'."""
-    return "csv" if path.rstrip("/").endswith((".csv", ".csv.gz")) else "parquet"
+    """The format that a log's name suggests, Parquet if none."""
+    suffix = path.rstrip("/").removesuffix(".gz").rpartition(".")[2]
+    return {"csv": "csv", "json": "json", "jsonl": "json"}.get(suffix, "parquet")
 
 
 def read_log(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """An event log in headed CSV or Parquet; without a format, a ``.csv`` name means CSV.
+    """An event log in Parquet, headed CSV or JSON Lines; without a format, the name decides.
 
     CSV files must share one column order, which is taken from the header. Further columns are
     ignored, and time and category may be missing. Use ``jobs.ingest`` for files that need checks.
     """
     file_format = file_format or log_format(path)
+    if file_format not in LOG_FORMATS:
+        raise ValueError(f"a log's format is one of {LOG_FORMATS}, not {file_format!r}")
     if file_format == "parquet":
+        _require_columns(path, spark.read.parquet(path).columns)
         return spark.read.schema(INPUT_TABLES["shop_log"]).parquet(path)
-    if file_format != "csv":
-        raise ValueError(f"a log is 'csv' or 'parquet', not {file_format!r}")
-
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
-    aliases = {old: new for old, new in HEADER_ALIASES.items() if new not in header}
-    names = [aliases.get(name, name) for name in header]
-    missing = [name for name in REQUIRED_COLUMNS if name not in names]
-    if missing:
-        raise JobError(f"{path} lacks the columns {', '.join(missing)}")
 
-    schema = ", ".join(f"`{name}` string" for name in names)
-    rows = spark.read.schema(schema).options(**CSV_DIALECT).csv(path)
-    absent = {name: F.lit(None).cast("string") for name in EVENT_COLUMNS if name not in names}
-    events = rows.withColumns(absent).select(*EVENT_COLUMNS)
-    return events.withColumn("event_time", parse_log_time(F.col("event_time")))
+    rows = _read_csv_log(spark, path) if file_format == "csv" else _read_json_log(spark, path)
+    return rows.select(*EVENT_COLUMNS).withColumn("event_time", parse_log_time(F.col("event_time")))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -111,3 +106,30 @@ def read_pair_rows(spark: SparkSession, path: str, export_date: dt.date) -> Data
     return records.withColumnRenamed("count", "pair_count").withColumn(
         "export_date", F.lit(export_date)
     )
+
+
+def _read_csv_log(spark: SparkSession, path: str) -> DataFrame:
+    header = spark.read.options(**CSV_DIALECT).csv(path).columns
+    aliases = {old: new for old, new in HEADER_ALIASES.items() if new not in header}
+    names = [aliases.get(name, name) for name in header]
+    _require_columns(path, names)
+
+    rows = spark.read.schema(_as_text(names)).options(**CSV_DIALECT).csv(path)
+    absent = [name for name in EVENT_COLUMNS if name not in names]
+    return rows.withColumns({name: F.lit(None).cast("string") for name in absent})
+
+
+def _read_json_log(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.json(path, _as_text([*EVENT_COLUMNS, *HEADER_ALIASES]), mode="FAILFAST")
+    return rows.withColumns({new: F.coalesce(new, old) for old, new in HEADER_ALIASES.items()})
+
+
+def _as_text(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in names)
+
+
+def _require_columns(path: str, names: Sequence[str]) -> None:
+    """A declared schema would read a missing column as null, and every result would be empty."""
+    missing = [name for name in REQUIRED_COLUMNS if name not in names]
+    if missing:
+        raise JobError(f"{path} lacks the columns {', '.join(missing)}")

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "shopsignals-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

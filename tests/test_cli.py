@@ -99,6 +99,7 @@ def test_refused_input_gives_exit_code_one(run, log, tmp_path):
     assert "no 'profiles' table" in run(
         "campaign", "--log", log, "--store", nowhere, "--output", output, exit_code=1
     )
+    assert "load_date" in run("merge", "scores", "--log", log, "--store", output, exit_code=1)
     assert "--item" in run("lookup", "together", "--store", nowhere, exit_code=1)
     assert not output.exists()
 

@@ -78,6 +78,21 @@ def test_a_csv_log_without_a_needed_column_is_refused(spark, tmp_path):
         read_log(spark, str(tmp_path), "csv")
 
 
+def test_a_parquet_log_without_a_needed_column_is_refused(spark, small_shop):
+    with pytest.raises(JobError, match="session_id, event_type"):
+        read_log(spark, f"{small_shop}/campaign_sends.parquet")
+
+
+def test_a_json_log_may_use_either_name_of_a_column(spark, tmp_path):
+    common = {"session_id": "s", "user_id": "u", "event_type": "view"}
+    names = [("item_id", "timestamp"), ("product_id", "event_time")]
+    records = [{**common, product: "A", time: str(NOON)} for product, time in names]
+    path = tmp_path / "log.jsonl"
+    path.write_text("\n".join(map(json.dumps, records)))
+
+    assert_rows(read_log(spark, str(path)), [("s", "u", "A", "view", NOON, None)] * 2)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     lines = [str(number) if number % 7 else "" for number in range(1, 2000)]
     (tmp_path / "large.csv").write_text("\r\n".join(lines))

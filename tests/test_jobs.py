@@ -9,6 +9,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shopsignals.jobs import (
@@ -22,7 +23,7 @@ from shopsignals.jobs import (
     staging,
     weekly_history,
 )
-from shopsignals.queries import baskets, campaign, upkeep
+from shopsignals.queries import baskets, campaign, loading, upkeep
 from shopsignals.reporting import JobError
 from shopsignals.sources.store import Store
 from shopsignals.sources.tables import read_table, read_tables
@@ -214,6 +215,24 @@ def test_a_restart_neither_loses_nor_doubles_a_delivery(spark, odd_shop, store,
     assert_rows(store.read(table), run_sql(odd_shop, sql))
 
 
+def test_tasks_that_are_lost_halfway_double_nothing(spark, odd_shop, store):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost on purpose")
+
+    log, lines = (
+        table.mapInArrow(lose_first_attempt, table.schema)
+        for table in read_tables(spark, odd_shop, "shop_log", "log_lines")
+    )
+
+    incremental.merge_deliveries(log, store, incremental.add_scores, batches=2)
+    ingest.run(lines, store)
+
+    assert_rows(store.read(incremental.SCORES), run_sql(odd_shop, upkeep.DATED_SCORES_SQL))
+    assert_rows(store.read(ingest.EVENTS), run_sql(odd_shop, loading.LOADED_EVENTS_SQL))
+
+
 def test_a_late_row_rewrites_only_its_own_day(spark, store):
     on_time = [event("s", "u", "A", "view", loaded=day(0)), event("s", "u", "A", "cart")]
     log = log_of(spark, [*on_time, event("s", "u", "A", "view", loaded=day(9))]).withColumn(

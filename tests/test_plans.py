@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopsignals.operators import affinity, baskets
+from shopsignals.operators import affinity, baskets, lookups
 from shopsignals.plans import scratch
 from shopsignals.plans.actions import run_together
 from shopsignals.plans.components import connected_components
@@ -162,6 +162,13 @@ def test_profiles_push_filters_into_the_scan_and_cut_lists_before_the_shuffle(sp
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_a_single_lookup_reaches_the_scan_as_a_filter(spark, small_shop):
+    request = lookups.single_request(spark, "recommend", "u7")
+    profiles = read_table(spark, small_shop, "stored_profiles")
+
+    assert "EqualTo(user_id,u7)" in executed_plan(lookups.recommendations(request, profiles))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch.scratch_scope(spark):
         file = Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)
