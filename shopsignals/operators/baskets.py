@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopsignals.functions.events import PURCHASE, is_event, not_empty, not_null
 from shopsignals.functions.numbers import total
 from shopsignals.plans.joins import both_ways, lookup, stack
-from shopsignals.plans.pairs import Side, count_pairs, count_shared, with_totals
+from shopsignals.plans.pairs import Pairing, Side, count_pairs, with_totals
 from shopsignals.plans.ranking import in_rank_order, top_k, top_n
 from shopsignals.plans.scratch import materialize
 
@@ -148,9 +148,9 @@ def product_partners(log: DataFrame, k: int = 5) -> DataFrame:
     lines = materialize(basket_lines(log))
     others = lines.withColumnRenamed("product_id", "partner")
     differs = F.col("product_id") != F.col("partner")
-    counts, sat_out = count_shared(
+    counts, sat_out = Pairing(
         Side(lines, ["product_id"]), Side(others, ["partner"]), ["session_id"], differs
-    )
+    ).count_shared()
     counts = materialize(counts)
 
     wide_lines = lookup(others, sat_out.select("session_id").distinct(), ["session_id"])

@@ -19,7 +19,7 @@ from shopsignals.functions.events import (
 from shopsignals.functions.times import micros_of, week_of
 from shopsignals.plans.joins import both_ways, lookup, stack
 from shopsignals.plans.ordered import with_previous
-from shopsignals.plans.pairs import Side, count_pairs, count_shared, either_total, with_totals
+from shopsignals.plans.pairs import Pairing, Side, count_pairs, either_total, with_totals
 from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
 
@@ -93,12 +93,12 @@ def viewed_then_bought(log: DataFrame, k: int = 5) -> DataFrame:
     bought = spans.where(not_null("bought_at")).select(
         "session_id", F.col("product_id").alias("bought_product"), "bought_at"
     )
-    counts, sat_out = count_shared(
+    counts, sat_out = Pairing(
         Side(viewed, ["viewed_product"]),
         Side(bought, ["bought_product"]),
         ["session_id"],
         F.col("viewed_at") <= F.col("bought_at"),
-    )
+    ).count_shared()
     met_once = _first_ids_bought_later(sat_out, bought, k).withColumn("count", F.lit(1))
     leads = (
         stack(counts, met_once)

@@ -21,7 +21,7 @@ from shopsignals.operators.affinity import USER_PRODUCT
 from shopsignals.operators.baskets import basket_lines, basket_sizes, lines_of
 from shopsignals.plans.joins import stack
 from shopsignals.plans.ordered import as_of
-from shopsignals.plans.pairs import Side, count_shared, find_meetings
+from shopsignals.plans.pairs import Pairing, Side
 from shopsignals.plans.scratch import materialize
 
 
@@ -105,11 +105,12 @@ def _mine(
         patterns = occurrences.withColumn("pattern", F.array_append("prefix", F.col("product_id")))
         left = Side(patterns.drop("product_id", "last_bought_at"), ["pattern"])
         right = Side(occurrences.drop("completed_at"), ["product_id"])
-        counts = count_shared(left, right, group, may_follow).counts
+        pairing = Pairing(left, right, group, may_follow)
+        counts = pairing.count_shared().counts
         levels.append(materialize(counts.where(F.col("count") >= threshold)))
         if length == max_length or levels[-1].isEmpty():
             break
-        grown = find_meetings(left, right, group, may_follow, levels[-1])
+        grown = pairing.meetings(levels[-1])
         occurrences = materialize(
             complete(grown.drop("prefix").withColumnRenamed("pattern", "prefix"))
         )

@@ -21,7 +21,7 @@ from shopsignals.operators.baskets import basket_lines, basket_sizes, product_pa
 from shopsignals.operators.lookups import top_partners
 from shopsignals.operators.periods import is_held_out
 from shopsignals.plans.joins import both_ways, lookup, stack
-from shopsignals.plans.pairs import Side, count_shared
+from shopsignals.plans.pairs import Pairing, Side
 from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
 
@@ -177,8 +177,8 @@ def _overlaps(long_lists: DataFrame, lists: DataFrame) -> DataFrame:
     right = lists.select(
         F.col("user_id").alias("other_user"), F.explode("products").alias("product_id")
     )
-    counts, _ = count_shared(
+    counts, _ = Pairing(
         Side(left, ["user_id"]), Side(right, ["other_user"]), ["product_id"], F.lit(True)
-    )
+    ).count_shared()
     overlaps = counts.select("user_id", "other_user", F.col("count").cast("int").alias("shared"))
     return both_ways(overlaps, "user_id", "other_user")

@@ -34,7 +34,7 @@ class Side(NamedTuple):
 
 
 class SharedGroups(NamedTuple):
-    """What ``count_shared`` found.
+    """What ``Pairing.count_shared`` found.
 
     ``counts`` has both items and their exact ``count``. It lacks just the pairs whose only common
     group is the one that the left item sat out; ``met_in_sat_out`` marks those that also share it.
@@ -45,6 +45,72 @@ class SharedGroups(NamedTuple):
     sat_out: DataFrame
 
 
+class Pairing:
+    """The left and right items that meet in a ``group`` under a ``condition``.
+
+    Making one measures the groups, which then serves every question put to it.
+    """
+
+    def __init__(self, left: Side, right: Side, group: Sequence[str], condition: Column) -> None:
+        self._left, self._right, self._group, self._condition = left, right, group, condition
+        self._items = [*left.item, *right.item]
+        self._wide = _wide_groups(left.rows, right.rows, group)
+        self._all_narrow = self._wide.isEmpty()
+
+    def count_shared(self) -> SharedGroups:
+        """Count the groups in which each pair meets, at least for all that meet twice."""
+        left, right, group = self._left, self._right, self._group
+        sizes = self._wide.select(*group, F.col("_right_rows").alias("group_size"))
+        in_wide = lookup(left.rows, sizes, group)
+        if self._all_narrow:
+            counts = self._pair_up(left.rows, right.rows).groupBy(*self._items).count()
+            return SharedGroups(counts.withColumn("met_in_sat_out", F.lit(False)), in_wide.limit(0))
+
+        widest = top_k(in_wide, left.item, [F.desc("group_size"), *group], 1)
+        sat_out = materialize(widest.drop("rank"))
+        counts = lookup(self._count_without(sat_out), sat_out, left.item, "left")
+        members = lookup(right.rows, sizes, group, "left_semi").withColumn("_member", F.lit(True))
+        met = F.coalesce(F.col("_member") & self._condition, F.lit(False))
+        counts = lookup(counts, members, [*group, *right.item], "left").select(
+            *self._items,
+            (F.col("count") + met.cast("int")).alias("count"),
+            met.alias("met_in_sat_out"),
+        )
+        return SharedGroups(counts, sat_out)
+
+    def meetings(self, wanted: DataFrame) -> DataFrame:
+        """The joined rows in which one of the ``wanted`` pairs of items meets.
+
+        A narrow group forms its pairs and keeps the wanted ones. A wide group is instead asked,
+        for each of its left items, whether it holds that item's wanted partners.
+        """
+
+        def sides(how: str) -> list[DataFrame]:
+            return [lookup(s.rows, self._wide, self._group, how) for s in (self._left, self._right)]
+
+        wanted = wanted.select(*self._items)
+        narrow = [self._left.rows, self._right.rows] if self._all_narrow else sides("left_anti")
+        paired = lookup(self._pair_up(*narrow), wanted, self._items, "left_semi")
+        if self._all_narrow:
+            return paired
+
+        wide_left, wide_right = sides("left_semi")
+        asked = join_in_tiles(wide_left, wanted, self._left.item)
+        found = lookup(asked, wide_right, [*self._group, *self._right.item])
+        return stack(paired, found.where(self._condition))
+
+    def _pair_up(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        return _join_spread(left, right, self._group).where(self._condition)
+
+    def _count_without(self, sat_out: DataFrame) -> DataFrame:
+        group = self._group
+        playing = self._left.rows.join(sat_out, [*group, *self._left.item], "left_anti")
+        absences = sat_out.select(*group, F.lit(-1).alias("_left_rows"))
+        sizes = stack(self._wide, absences).groupBy(*group).agg(*sums("_left_rows", "_right_rows"))
+        pairs = _join_tiles(playing, self._right.rows, group, materialize(sizes))
+        return pairs.where(self._condition).groupBy(*self._items).count()
+
+
 def count_pairs(members: DataFrame, group: str, item: str, min_count: int = 1) -> DataFrame:
     """``first < second`` and the ``count`` of groups holding both, from distinct memberships."""
     left = members.select(group, F.col(item).alias("first"))
@@ -53,8 +119,9 @@ def count_pairs(members: DataFrame, group: str, item: str, min_count: int = 1) -
     if min_count <= 1:
         pairs = join_in_tiles(left, right, [group]).where(in_order)
         return pairs.groupBy("first", "second").count()
-    shared = count_shared(Side(left, ["first"]), Side(right, ["second"]), [group], in_order)
-    return shared.counts.where(F.col("count") >= min_count).select("first", "second", "count")
+    pairing = Pairing(Side(left, ["first"]), Side(right, ["second"]), [group], in_order)
+    counts = pairing.count_shared().counts
+    return counts.where(F.col("count") >= min_count).select("first", "second", "count")
 
 
 def with_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
@@ -69,64 +136,6 @@ def either_total() -> Column:
     return F.col("first_total") + F.col("second_total") - F.col("count")
 
 
-def count_shared(left: Side, right: Side, group: Sequence[str], condition: Column) -> SharedGroups:
-    """Count the groups in which a left and a right item meet under ``condition``.
-
-    Every pair that meets at least twice is in the result; see ``SharedGroups`` for the rest.
-    """
-    items = [*left.item, *right.item]
-    wide = _wide_groups(left.rows, right.rows, group)
-    sizes = wide.select(*group, F.col("_right_rows").alias("group_size"))
-    in_wide = lookup(left.rows, sizes, group)
-    if wide.isEmpty():
-        pairs = _join_spread(left.rows, right.rows, group).where(condition)
-        counts = pairs.groupBy(*items).count().withColumn("met_in_sat_out", F.lit(False))
-        return SharedGroups(counts, in_wide.limit(0))
-
-    sat_out = materialize(top_k(in_wide, left.item, [F.desc("group_size"), *group], 1).drop("rank"))
-    playing = left.rows.join(sat_out, [*group, *left.item], "left_anti")
-    absences = sat_out.select(*group, F.lit(-1).alias("_left_rows"))
-    narrowed = stack(wide, absences).groupBy(*group).agg(*sums("_left_rows", "_right_rows"))
-    pairs = _join_tiles(playing, right.rows, group, materialize(narrowed)).where(condition)
-    counts = pairs.groupBy(*items).count()
-
-    members = lookup(right.rows, sizes, group, "left_semi").withColumn("_member", F.lit(True))
-    probed = lookup(
-        lookup(counts, sat_out, left.item, "left"), members, [*group, *right.item], "left"
-    )
-    met = F.coalesce(F.col("_member") & condition, F.lit(False))
-    counts = probed.select(
-        *items, (F.col("count") + met.cast("int")).alias("count"), met.alias("met_in_sat_out")
-    )
-    return SharedGroups(counts, sat_out)
-
-
-def find_meetings(
-    left: Side, right: Side, group: Sequence[str], condition: Column, wanted: DataFrame
-) -> DataFrame:
-    """The joined rows in which one of the ``wanted`` pairs of items meets under ``condition``.
-
-    A narrow group forms its pairs and keeps the wanted ones. A wide group is instead asked, for
-    each of its left items, whether it holds that item's wanted partners.
-    """
-    items = [*left.item, *right.item]
-    wanted = wanted.select(*items)
-
-    def by_pairing(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
-        pairs = _join_spread(left_rows, right_rows, group).where(condition)
-        return lookup(pairs, wanted, items, "left_semi")
-
-    wide = _wide_groups(left.rows, right.rows, group)
-    if wide.isEmpty():
-        return by_pairing(left.rows, right.rows)
-
-    narrow_left, narrow_right = (lookup(s.rows, wide, group, "left_anti") for s in (left, right))
-    wide_left, wide_right = (lookup(s.rows, wide, group, "left_semi") for s in (left, right))
-    asked = join_in_tiles(wide_left, wanted, left.item)
-    found = lookup(asked, wide_right, [*group, *right.item]).where(condition)
-    return stack(by_pairing(narrow_left, narrow_right), found)
-
-
 def join_in_tiles(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
     """Inner join on ``group`` where a group may be large on both sides.
 
