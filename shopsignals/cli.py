@@ -15,6 +15,7 @@ from shopsignals.functions.events import WEIGHTS
 from shopsignals.jobs import (
     affinity_profiles,
     all_phases,
+    answers,
     cart_campaign,
     incremental,
     ingest,
@@ -55,16 +56,16 @@ _LOOKUPS = {
     "interested": (lookups.interested_users, serving.PROFILES, ["item"]),
 }
 
-# Each stream: the function that starts it, the tables it follows, the tables it takes as fixed.
+# Each stream: the function that starts it, the tables it follows, whether it needs profiles.
 _STREAMS = {
-    "clean-log": (clean_log.start, ["shop_log"], []),
-    "profiles": (leaders.start_profiles, ["shop_log"], []),
-    "trending": (leaders.start_trending, ["shop_log"], []),
-    "pairs": (pairs.start, ["shop_log"], []),
-    "visits": (visits.start, ["shop_log"], []),
-    "alerts": (carts.start_alerts, ["shop_log"], ["stored_profiles"]),
-    "recoveries": (recoveries.start, ["campaign_sends", "shop_log"], []),
-    "discounts": (discounts.start, ["lookup_requests"], ["stored_profiles"]),
+    "clean-log": (clean_log.start, ["shop_log"], False),
+    "profiles": (leaders.start_profiles, ["shop_log"], False),
+    "trending": (leaders.start_trending, ["shop_log"], False),
+    "pairs": (pairs.start, ["shop_log"], False),
+    "visits": (visits.start, ["shop_log"], False),
+    "alerts": (carts.start_alerts, ["shop_log"], True),
+    "recoveries": (recoveries.start, ["campaign_sends", "shop_log"], False),
+    "discounts": (discounts.start, ["lookup_requests"], True),
 }
 
 _PATH_HELP = {
@@ -73,6 +74,7 @@ _PATH_HELP = {
     "store": "the folder of the serving store",
     "data": "the folder that holds the input tables as <name>.parquet",
     "files": "the delivered CSV files",
+    "requests": "the Parquet table of lookup requests",
     "sends": "the Parquet table of messages sent so far",
     "profiles": "the export's JSON files",
     "pairs": "the export's pair CSV files",
@@ -107,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, "files", "output")
     command("campaign", _campaign, "log", "store", "output")
+    command("answer", _answer, "requests", "store", "output")
     command("send-list", _send_list, "log", "store", "sends", "output")
     command("upsert-profiles", _upsert_profiles, "log", "store")
     command("export-profiles", _export_profiles, "store", "output")
@@ -143,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("stream", _stream, "data", "output")
     options.add_argument("name", choices=_STREAMS)
+    options.add_argument("--store", help="take the profiles from this store, as they are now")
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     options = command("query", _query, "data")
@@ -229,6 +233,13 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     weekly_history.publish_campaign_changes(log, output)
 
 
+def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the answers to a whole table of requests."""
+    requests = spark.read.schema(INPUT_TABLES["lookup_requests"]).parquet(args.requests)
+    tables = [_served(spark, args, table) for table in (serving.PROFILES, serving.PAIRS)]
+    answers.run(requests, *tables, Store(spark, args.output))
+
+
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer one request from the serving store, as JSON lines."""
     answer, table, needed = _LOOKUPS[args.kind]
@@ -241,9 +252,12 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream; without --every it ends once it has caught up."""
-    start, followed, fixed = _STREAMS[args.name]
+    start, followed, needs_profiles = _STREAMS[args.name]
     inputs = [stream_table(spark, args.data, name) for name in followed]
-    inputs += [read_table(spark, args.data, name) for name in fixed]
+    if needs_profiles and args.store:
+        inputs.append(_served(spark, args, serving.PROFILES))
+    elif needs_profiles:
+        inputs.append(read_table(spark, args.data, "stored_profiles"))
     start(*inputs, args.output, args.every).awaitTermination()
 
 

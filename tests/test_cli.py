@@ -76,6 +76,9 @@ def test_all_phases_fill_a_store_that_other_commands_can_use(run, log, small_sho
     store, sends = tmp_path / "store", f"{small_shop}/campaign_sends.parquet"
     run("all-phases", "--log", log, "--output", tmp_path, "--run-id", "first")
     run("send-list", "--log", log, "--store", store, "--sends", sends, "--output", tmp_path / "out")
+    requests = f"{small_shop}/lookup_requests.parquet"
+    run("answer", "--requests", requests, "--store", store, "--output", tmp_path / "answers")
+    run("stream", "discounts", "--data", small_shop, "--store", store, "--output", tmp_path / "now")
     for _ in range(2):
         run("export-profiles", "--store", store, "--output", tmp_path / "export")
 

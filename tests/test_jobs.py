@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopsignals.jobs import (
     affinity_profiles,
     all_phases,
+    answers,
     cart_campaign,
     incremental,
     ingest,
@@ -23,7 +24,7 @@ from shopsignals.jobs import (
     staging,
     weekly_history,
 )
-from shopsignals.queries import baskets, campaign, loading, upkeep
+from shopsignals.queries import baskets, campaign, loading, lookups, upkeep
 from shopsignals.reporting import JobError
 from shopsignals.sources.store import Store
 from shopsignals.sources.tables import read_table, read_tables
@@ -123,6 +124,21 @@ def test_the_send_lists_together_are_all_messages(spark, odd_shop, store):
     assert_rows(discounts.union(reminders), run_sql(odd_shop, campaign.CAMPAIGN_SEND_LIST_SQL))
 
 
+def test_the_lookup_job_answers_every_kind_of_request(spark, odd_shop, store):
+    tables = read_tables(spark, odd_shop, "lookup_requests", "stored_profiles", "stored_pairs")
+
+    figures = answers.run(*tables, store)
+
+    assert 0 < figures["answered"] < figures["requests"] == 250
+    for table, sql in [
+        (answers.RECOMMENDATIONS, lookups.USER_RECOMMENDATIONS_SQL),
+        (answers.DISCOUNT_DECISIONS, lookups.DISCOUNT_DECISIONS_SQL),
+        (answers.BOUGHT_TOGETHER, lookups.BOUGHT_TOGETHER_SQL),
+        (answers.INTERESTED_USERS, lookups.INTERESTED_USERS_SQL),
+    ]:
+        assert_rows(store.read(table), run_sql(odd_shop, sql))
+
+
 def test_a_run_stopped_in_every_phase_ends_like_an_unbroken_one(spark, odd_shop, tmp_path):
     log, output = read_table(spark, odd_shop, "shop_log"), str(tmp_path)
     all_phases.run(log_of(spark, [event("s", "earlier", "A", "cart")]), output, "monday")
