@@ -11,8 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.jobs.incremental import Merge
 from shopsignals.plans.scratch import materialize
+from shopsignals.reporting import JobError
+from shopsignals.sources.filesystem import Folder
 from shopsignals.sources.store import Draft, Store
 
+_CHECKPOINT = "_checkpoint"
+
 
 def start(
     stream: DataFrame, output: str, merge: Merge, every: str | None, mode: str = "append"
@@ -23,6 +27,9 @@ def start(
     up. The batch number is committed with the changes, so a replayed batch is recognised.
     """
     spark = stream.sparkSession
+    if "batch" in Store(spark, output).notes and not Folder(spark, output).has(_CHECKPOINT):
+        # Batch numbers would start over, and new rows would pass for replays.
+        raise JobError(f"{output} has lost its {_CHECKPOINT} folder; start anew in another folder")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         store = Store(spark, output)
@@ -36,7 +43,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/_checkpoint")
+        .option("checkpointLocation", f"{output}/{_CHECKPOINT}")
         .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from shopsignals.jobs.serving import PAIRS
 from shopsignals.operators.affinity import profile_entries
 from shopsignals.queries import affinity, baskets, lookups, streams
+from shopsignals.reporting import JobError
 from shopsignals.sources.store import Store
 from shopsignals.sources.tables import read_table, stream_table
 from shopsignals.streaming import (
@@ -158,3 +159,10 @@ def test_merges_run_with_adaptive_execution_so_that_hot_keys_are_split(spark, od
     runner.start(log.distinct(), str(tmp_path / "state"), stateful, None).awaitTermination()
 
     assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True, True]
+
+
+def test_an_output_without_its_checkpoint_is_refused(spark, odd_shop, store):
+    store.note(batch=7)
+
+    with pytest.raises(JobError, match="_checkpoint"):
+        pairs.start(stream_table(spark, odd_shop, "shop_log"), store.root)
