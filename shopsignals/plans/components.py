@@ -2,12 +2,13 @@
 
 In each step every node takes the name of whichever of itself and its neighbours hashes lowest, and
 nodes with the same name become one. The graph shrinks by a constant factor per step, so even a
-long chain takes a logarithmic number of steps. Hubs only meet aggregates and lookups.
+long chain takes a logarithmic number of steps. Hubs only meet aggregates and lookups. The first
+step goes by the names themselves, which at once folds every star around its smallest node.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.plans.joins import both_ways, lookup
@@ -39,10 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
-    first, second = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
-        for end in ("first", "second")
-    )
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
+
+    first, second = ranked("first"), ranked("second")
     ends = both_ways(edges, "first", "second").groupBy(F.col("first").alias("node"))
     return ends.agg(F.min(F.least(first, second))["name"].alias("name"))
 

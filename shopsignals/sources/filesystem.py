@@ -33,11 +33,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Publish a small UTF-8 file."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole or not at all; fail if the name is taken."""
         draft = self._make_path(self._handle, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._make_path(self._handle, name)):
