@@ -88,7 +88,9 @@ def build_index(indexed: np.ndarray, rows: DataFrame, idf: np.ndarray, rank: int
     squares, rotation = np.linalg.eigh(basis.T.astype(float) @ product)
     kept = np.flatnonzero(squares > 1e-5 * squares[-1])[-rank:]
     # Dividing by the singular values keeps the few directions of the stop words from dominating.
-    term_vectors = weights * (basis @ (rotation[:, kept] / np.sqrt(squares[kept])).astype("f4"))
+    # Directions weaker than a single indexed passage are not blown up, or they would drown it.
+    singular_values = np.sqrt(squares[kept].clip(min=1 / max(len(indexed), 1)))
+    term_vectors = weights * (basis @ (rotation[:, kept] / singular_values).astype(np.float32))
     vectors = _sum_rows(term_vectors, row_of_bucket[indexed]) / norms(indexed, idf)[:, None]
     return LatentIndex(idf, row_of_bucket, term_vectors, vectors)
 
