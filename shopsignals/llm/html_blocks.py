@@ -203,7 +203,9 @@ def _resolve(elements: list[_Element]) -> None:
         if role is _Role.ARTICLE and parent.article:
             role = _Role.CHROME
         # What holds the title and most of the text wraps the page, whatever it is called.
-        wraps_page = element.has_title and element.blocks > 1 and 2 * element.chars > page.chars
+        holds_most = element.blocks > 1 and 2 * element.chars > page.chars
+        heads_article = role is _Role.HEADER and parent.article
+        wraps_page = element.has_title and holds_most and not heads_article
         element.ruled_out = parent.ruled_out
         if role in (_Role.CHROME, _Role.HEADER) and not wraps_page:
             element.ruled_out = _Role.CHROME if parent.ruled_out is _Role.CHROME else role

@@ -15,6 +15,7 @@ article only what nearly every page of the host has counts as template.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,16 +74,12 @@ def extract_main_text(
 
     # The three passes read one and the same shuffle of the parsed pages.
     shards = sharded.groupBy("host", "shard")
-    run_fields, text_fields = arrow_schema(_RUNS), arrow_schema(_TEXTS)
+    fields = arrow_schema(_RUNS)
     proposed = shards.applyInArrow(
-        lambda rows: to_table(_Shard(rows, template).propose(), run_fields), _RUNS
-    )
-    counted = shards.cogroup(_summed_for_all_shards(proposed)).applyInArrow(
-        lambda rows, runs: to_table(_Shard(rows, template).count(runs), run_fields), _RUNS
-    )
-    return shards.cogroup(_summed_for_all_shards(counted)).applyInArrow(
-        lambda rows, runs: to_table(_Shard(rows, template).extract(runs), text_fields), _TEXTS
+        lambda rows: to_table(_Shard(rows, template).propose(), fields), _RUNS
     )
+    counted = _with_runs_of_host(shards, proposed, template, _Shard.count, _RUNS)
+    return _with_runs_of_host(shards, counted, template, _Shard.extract, _TEXTS)
 
 
 def _large_hosts(located: DataFrame, shard_pages: int) -> DataFrame:
@@ -93,10 +90,24 @@ def _large_hosts(located: DataFrame, shard_pages: int) -> DataFrame:
     return settle(hosts.where(F.col("shards") > 1))
 
 
-def _summed_for_all_shards(runs: DataFrame) -> GroupedData:
+def _with_runs_of_host(
+    shards: GroupedData,
+    runs: DataFrame,
+    template: Template,
+    step: Callable[[_Shard, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Sum the ``runs`` over each host, and apply ``step`` to every shard and those sums."""
+    fields = arrow_schema(schema)
+
+    def apply(rows: pa.Table, sums: pa.Table) -> pa.Table:
+        if not len(rows):
+            return fields.empty_table()
+        return to_table(step(_Shard(rows, template), sums), fields)
+
     totals = runs.groupBy("host", "shards", "run").agg(F.sum("pages").alias("pages"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    return totals.withColumn("shard", every_shard).groupBy("host", "shard")
+    handed_out = totals.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    return shards.cogroup(handed_out.groupBy("host", "shard")).applyInArrow(apply, schema)
 
 
 def _parse(batch: pa.RecordBatch) -> Columns:
