@@ -14,10 +14,9 @@ from shopsignals.functions.numbers import total
 from shopsignals.functions.times import day_of
 from shopsignals.operators.baskets import basket_lines, basket_sizes, pair_counts, product_support
 from shopsignals.plans.joins import lookup
+from shopsignals.plans.ordered import rank_within
 from shopsignals.plans.pairs import join_in_tiles
-from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
-from shopsignals.session import tile_rows
 
 # Sketches hold 2 ** 12 entries, for a standard error of about 1.6%. Small sets are kept exactly.
 SKETCH_BITS = 12
@@ -82,15 +81,11 @@ def heavy_pairs(log: DataFrame, min_share: Fraction = Fraction(1, 2000)) -> Data
     return pair_counts(heavy_lines, min_count=threshold)
 
 
-def similar_audiences(
-    log: DataFrame, min_users: int = 5, min_similarity: float = 0.25, bands: int = 144
-) -> DataFrame:
-    """Pairs of products whose audiences overlap by about ``min_similarity`` (Jaccard) or more.
+def similar_audiences(log: DataFrame, min_users: int = 5, min_percent: int = 30) -> DataFrame:
+    """Pairs of products whose audiences overlap (Jaccard) by ``min_percent`` or more.
 
-    Each band hashes all users anew, and two products become candidates if they agree on both the
-    lowest and the highest hash, which takes two common users. With 144 bands, a pair at 0.3 is
-    missed at worst twice in a hundred, and mostly far less often. Candidates are then measured on
-    theta sketches of their whole audiences, which are exact up to 4,096 users.
+    The candidates include every such pair. They are measured on theta sketches of their whole
+    audiences, which are exact up to 4,096 users; larger ones are given the benefit of the error.
     """
     fans = log.where(is_shopping() & not_null("user_id") & not_empty("product_id"))
     fans = materialize(fans.select("product_id", F.xxhash64("user_id").alias("user")).distinct())
@@ -99,63 +94,51 @@ def similar_audiences(
         .agg(F.count("*").alias("users"), F.theta_sketch_agg("user", SKETCH_BITS).alias("sketch"))
         .where(F.col("users") >= min_users)
     )
-
-    sized = lookup(fans, audiences.drop("sketch"), ["product_id"])
-    telling = sized.join(_busiest_fans(fans, audiences), ["product_id", "user"], "left_anti")
-    buckets = materialize(_band_buckets(telling, bands))
-    left, right = (
-        buckets.withColumnsRenamed({"product_id": f"product_{side}", "users": f"users_{side}"})
-        for side in (1, 2)
-    )
-    sizes = ("users_1", "users_2")
-    candidates = (
-        join_in_tiles(left, right, ["bucket"])
-        .where(F.col("product_1") < F.col("product_2"))
-        .where(F.least(*sizes) >= F.greatest(*sizes) * min_similarity)
-        .select("product_1", "product_2")
-        .distinct()
-    )
+    pairs = audience_candidates(lookup(fans, audiences.drop("sketch"), ["product_id"]), min_percent)
     for side in (1, 2):
-        sketches = audiences.select(
-            F.col("product_id").alias(f"product_{side}"), F.col("sketch").alias(f"sketch_{side}")
-        )
-        candidates = lookup(candidates, sketches, [f"product_{side}"])
+        sketches = audiences.drop("users").toDF(f"product_{side}", f"sketch_{side}")
+        pairs = lookup(pairs, sketches, [f"product_{side}"])
 
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_1", "sketch_2"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_1", "sketch_2", SKETCH_BITS + 1))
-    similarity = F.least(both / either, F.lit(1.0))
-    return candidates.select("product_1", "product_2", similarity.alias("similarity")).where(
-        F.col("similarity") >= min_similarity
+    error = F.when(F.greatest("users_1", "users_2") > 2**SKETCH_BITS, 0.03).otherwise(0.0)
+    measured = pairs.withColumn("similarity", F.least(both / either, F.lit(1.0)))
+    ends = ("product_1", "product_2")
+    return measured.where(F.col("similarity") + error >= min_percent / 100).select(
+        F.least(*ends).alias("product_1"), F.greatest(*ends).alias("product_2"), "similarity"
     )
 
 
-def _busiest_fans(fans: DataFrame, audiences: DataFrame) -> DataFrame:
-    """The few members of each audience that are left out when looking for candidates.
+def audience_candidates(fans: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of products that may be so similar, the one with fewer ``users`` first.
 
-    Two accounts that touch everything would make all small products candidates of each other.
-    Leaving out the busiest one, and up to a tenth of a larger audience, still leaves a similar
-    pair most of its common users, because all audiences rank their members in the same way.
+    This is the prefix filter with length and position bounds (Xiao et al., WWW 2008), which loses
+    no pair. All audiences list their users rarest first. A pair must meet early enough in both
+    lists for the rest to make up its overlap, so accounts that touch everything, which come last,
+    bring no products together.
     """
-    busy = fans.groupBy("user").count().where(F.col("count") > tile_rows(fans.sparkSession))
-    busiest = top_k(lookup(fans, busy, ["user"]), ["product_id"], [F.desc("count"), "user"], 100)
-    spared = F.greatest(F.lit(1), F.col("users") / 10)
-    sized = lookup(busiest, audiences.drop("sketch"), ["product_id"])
-    return sized.where(F.col("rank") <= spared).select("product_id", "user")
-
-
-def _band_buckets(fans: DataFrame, bands: int) -> DataFrame:
-    """``product_id``, its number of ``users``, and one ``bucket`` per band."""
-    # Bands are aggregated in batches, which keeps each aggregate within Spark's code generation.
-    per_batch = 24
-    batches = F.sequence(F.lit(1), F.lit(math.ceil(bands / per_batch)))
-    hashes = [f"xxhash64(user ^ (batch * {per_batch} + {band}))" for band in range(per_batch)]
-    buckets = F.array(*(F.expr(f"xxhash64(min({h}), max({h}))") for h in hashes))
-    return (
-        fans.withColumn("batch", F.explode(batches))
-        .groupBy("product_id", "users", "batch")
-        .agg(buckets.alias("buckets"))
-        .select("product_id", "users", F.explode("buckets").alias("bucket"))
+    with_activity = materialize(lookup(fans, fans.groupBy("user").count(), ["user"]))
+    ranked = rank_within(with_activity, ["product_id"], ["count", "user"])
+    from_here_on = (F.col("users") - F.col("rank") + 1).alias("rest")
+    ranked = materialize(ranked.select("user", "product_id", "users", from_here_on))
+    smaller, larger = (
+        ranked.toDF("user", f"product_{side}", f"users_{side}", f"rest_{side}") for side in (1, 2)
+    )
+
+    def suffices(overlap: str, first: str, second: str) -> Column:
+        return F.expr(f"({overlap}) * {100 + min_percent} >= {min_percent} * ({first} + {second})")
+
+    meetings = join_in_tiles(
+        smaller.where(suffices("rest_1", "users_1", "users_1")),
+        larger.where(suffices("rest_2", "rest_2", "users_2")),
+        ["user"],
+    )
+    in_order = "users_1 < users_2 OR users_1 = users_2 AND product_1 < product_2"
+    pairs = meetings.where(in_order).where(suffices("users_1", "users_1", "users_2"))
+    bounds = pairs.groupBy("product_1", "product_2", "users_1", "users_2").agg(
+        (F.count("*") - 1 + F.min(F.least("rest_1", "rest_2"))).alias("at_most")
     )
+    return bounds.where(suffices("at_most", "users_1", "users_2")).drop("at_most")
 
 
 def _distinct_sketch(name: str) -> Column:

@@ -132,16 +132,21 @@ def test_similar_audiences_far_beyond_the_size_of_the_sketch(spark):
     assert (first, second, similarity) == ("A", "B", pytest.approx(0.35, abs=0.03))
 
 
-def test_two_accounts_that_touch_everything_make_no_candidates(spark):
+def test_accounts_that_touch_everything_count_but_make_no_candidates(spark):
     """Otherwise all 50 million pairs of these products would have to be measured."""
     own_users = [F.format_string("user%d-%d", F.lit(n), F.col("id") % 9_999) for n in range(4)]
+    everywhere = map(F.lit, ("guest", "crawler", "monitor"))
     log = spark.range(10_000).select(
         F.format_string("p%d", "id").alias("product_id"),
-        F.explode(F.array(F.lit("guest"), F.lit("crawler"), *own_users)).alias("user_id"),
+        F.explode(F.array(*everywhere, *own_users)).alias("user_id"),
         F.lit("view").alias("event_type"),
     )
+    fans = log.selectExpr("product_id", "user_id AS user", "7 AS users")
 
+    assert operators.audience_candidates(fans, 30).count() == 1
     assert_rows(operators.similar_audiences(log), [("p0", "p9999", 1.0)])
+    only_them = log.where("product_id IN ('p1', 'p2') AND user_id NOT LIKE 'user0%'")
+    assert_rows(operators.similar_audiences(only_them), [("p1", "p2", 1 / 3)])
 
 
 def test_the_holdout_marks_all_targets_and_a_tenth_of_the_users(spark, medium_shop):
