@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.events import not_null
@@ -20,14 +20,10 @@ from shopsignals.operators.affinity import (
 from shopsignals.operators.baskets import basket_lines, basket_sizes, product_partners
 from shopsignals.operators.lookups import top_partners
 from shopsignals.operators.periods import is_held_out
-from shopsignals.plans.joins import both_ways, lookup, stack
-from shopsignals.plans.pairs import Pairing, Side
+from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
 
-# Lists up to this long are indexed under all of their subsets.
-MAX_INDEXED_LENGTH = 8
-
 
 def cross_sell(profiles: DataFrame, pairs: DataFrame, log: DataFrame, k: int = 5) -> DataFrame:
     """Per user, ``k`` products bought together with their favourites, and new to them.
@@ -53,25 +49,31 @@ def similar_users(profiles: DataFrame, k: int = 5) -> DataFrame:
 
     Pairing up the fans of each product would be quadratic for a best seller. But a look-alike who
     shares the set S is among the first ``k + 1`` users who list all of S, or those would rank
-    higher. So it is exact to keep that many users per subset of each list and look them up.
+    higher. So each distinct list meets only that many users per subset of it. Subsets grow by one
+    product at a time, and stop as soon as those first users are all that there is to find.
     """
-    lists = profiles.select("user_id", F.sort_array(listed_products()).alias("products"))
-    subsets = lists.select("user_id", F.explode(_subsets(F.col("products"))).alias("subset"))
-    leaders = top_k(subsets.toDF("other_user", "subset"), ["subset"], ["other_user"], k + 1)
-    matches = lookup(subsets, leaders.drop("rank"), ["subset"]).select(
-        "user_id", "other_user", F.size("subset").alias("shared")
-    )
-
-    long_lists = lists.where(F.size("products") > MAX_INDEXED_LENGTH)
-    if not long_lists.isEmpty():
-        matches = stack(matches, _overlaps(long_lists, lists))
-
-    candidates = (
-        matches.where(F.col("user_id") != F.col("other_user"))
-        .groupBy("user_id", "other_user")
-        .agg(F.max("shared").alias("shared"))
-    )
-    best = top_k(candidates, ["user_id"], [F.desc("shared"), "other_user"], k)
+    users = profiles.select("user_id", F.sort_array(listed_products()).alias("products"))
+    first_users = top_k(users, ["products"], ["user_id"], k + 1).groupBy("products")
+    growing = first_users.agg(F.collect_list("user_id").alias("owners"))
+    growing = growing.withColumns({"subset": F.array().cast("array<string>"), "last": F.lit(-1)})
+
+    meetings = []
+    while not meetings or not growing.isEmpty():
+        subsets = materialize(_extended(growing))
+        owners = subsets.select("subset", "products", F.explode("owners"))
+        owners = owners.toDF("subset", "other_products", "other_user")
+        leaders = top_k(owners, ["subset"], ["other_user"], k + 1)
+        meetings.append(lookup(subsets, leaders, ["subset"]))
+        is_crowded = (F.sum(F.size("owners")) > k + 1) & (F.count("*") > 1)
+        crowded = subsets.groupBy("subset").agg(is_crowded.alias("crowded")).where("crowded")
+        growing = lookup(subsets, crowded, ["subset"], "left_semi")
+
+    shared = F.size(F.array_intersect("products", "other_products")).alias("shared")
+    candidates = stack(*meetings).select("products", "other_user", shared).distinct()
+    best_first = [F.desc("shared"), "other_user"]
+    of_list = top_k(candidates, ["products"], best_first, k + 1).drop("rank")
+    others = lookup(users, of_list, ["products"]).where(F.col("user_id") != F.col("other_user"))
+    best = top_k(others, ["user_id"], best_first, k)
     return best.select("user_id", "rank", "other_user", "shared")
 
 
@@ -159,26 +161,12 @@ def backtest_partners(log: DataFrame, max_k: int = 5) -> DataFrame:
     return counts.withColumn("hit_rate", F.try_divide("hits", "trials"))
 
 
-def _subsets(products: Column) -> Column:
-    """All non-empty subsets of a short sorted list; only the single products of a long one."""
-
-    def with_and_without(subsets: Column, product: Column) -> Column:
-        extended = F.transform(subsets, lambda subset: F.array_append(subset, product))
-        return F.concat(subsets, extended, F.array(F.array(product)))
-
-    every = F.aggregate(products, F.array().cast("array<array<string>>"), with_and_without)
-    singles = F.transform(products, lambda product: F.array(product))
-    return F.when(F.size(products) <= MAX_INDEXED_LENGTH, every).otherwise(singles)
-
-
-def _overlaps(long_lists: DataFrame, lists: DataFrame) -> DataFrame:
-    """Every overlap of two or more products that involves a list too long for the index."""
-    left = long_lists.select("user_id", F.explode("products").alias("product_id"))
-    right = lists.select(
-        F.col("user_id").alias("other_user"), F.explode("products").alias("product_id")
+def _extended(subsets: DataFrame) -> DataFrame:
+    """Each ``subset`` of a list with each product that comes after its ``last`` one added."""
+    later = subsets.select("*", F.posexplode("products").alias("position", "product_id"))
+    return later.where(F.col("position") > F.col("last")).select(
+        "products",
+        "owners",
+        F.array_append("subset", F.col("product_id")).alias("subset"),
+        F.col("position").alias("last"),
     )
-    counts, _ = Pairing(
-        Side(left, ["user_id"]), Side(right, ["other_user"]), ["product_id"], F.lit(True)
-    ).count_shared()
-    overlaps = counts.select("user_id", "other_user", F.col("count").cast("int").alias("shared"))
-    return both_ways(overlaps, "user_id", "other_user")
