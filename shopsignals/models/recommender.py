@@ -1,16 +1,23 @@
-"""An item-based nearest-neighbour recommender.
+"""A recommender by matrix factorisation of all users' affinity scores.
 
-The model learns, for each product, where the users who count it among their favourites spend their
-interest. Pairing each user's few favourites with all of their scores is linear in the scores, also
-for an account that has touched everything, and scoring never pairs all users with all products.
+Alternating least squares for implicit feedback (Hu, Koren and Volinsky, ICDM 2008) gives every user
+and product a short vector, to which each of their scores contributes. Scoring all users against all
+products would be quadratic. So users are clustered by the direction of their vectors, the products
+are ranked once per cluster, and each user's own vector reorders their cluster's shortlist.
 """
 
 from __future__ import annotations
 
+import json
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.operators.affinity import USER_PRODUCT, product_scores, scored_events, top_products
+from shopsignals.operators.affinity import USER_PRODUCT, product_scores, scored_events
 from shopsignals.operators.periods import is_held_out
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.ordered import rank_within
@@ -18,8 +25,7 @@ from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
 from shopsignals.reporting import Reported, report
 
-# A neighbour's pull is divided by its number of users to this power, to hold best sellers back.
-POPULARITY_DAMPING = 0.15
+FACTORS = 16
 
 # The popularity list is handed out in pages of this many products.
 PAGE_LENGTH = 16
@@ -46,22 +52,23 @@ def learn_recommendations(log: DataFrame, k: int = 5) -> Reported:
 
 
 def recommend(
-    scores: DataFrame, fallback: DataFrame, k: int = 5, favourites: int = 10, neighbours: int = 30
+    scores: DataFrame, fallback: DataFrame, k: int = 5, tastes: int = 64, per_taste: int = 100
 ) -> DataFrame:
     """Each user's ``k`` best untouched products, ranked by ``predicted`` interest.
 
-    Where the model knows too few, the user's ranked ``fallback`` products follow at 0.
+    There are so many clusters of ``tastes``, each with a shortlist of ``per_taste`` products. For a
+    user who has touched nearly all of theirs, the ranked ``fallback`` products follow at 0.
     """
-    interest = scores.withColumn("interest", F.log1p("score"))
-    seeds = materialize(
-        top_products(interest, favourites).select(
-            "user_id", F.col("product_id").alias("seed"), F.col("interest").alias("seed_interest")
-        )
-    )
+    if scores.isEmpty():
+        return fallback.select("user_id", "rank", "product_id", F.lit(0.0).alias("predicted"))
+    users, products = _factorise(scores)
+    users, centres = _cluster(users, tastes)
+    rated = products.select("*", F.posexplode(centres).alias("taste", "centre"))
+    rated = rated.select(*products.columns, "taste", _dot("centre", "product_vector").alias("fit"))
+    offered = top_k(rated, ["taste"], [F.desc("fit"), "product_id"], per_taste)
     predictions = (
-        lookup(seeds, _neighbours(seeds, interest, neighbours), ["seed"])
-        .groupBy(*USER_PRODUCT)
-        .agg(_repeatable_sum(F.col("seed_interest") * F.col("pull")).alias("predicted"))
+        lookup(users, offered, ["taste"])
+        .select(*USER_PRODUCT, _dot("user_vector", "product_vector").alias("predicted"))
         .join(scores, USER_PRODUCT, "left_anti")
     )
     shortlist = top_k(predictions, ["user_id"], [F.desc("predicted"), "product_id"], k).drop("rank")
@@ -97,29 +104,34 @@ def most_popular_untouched(scores: DataFrame, k: int = 5) -> DataFrame:
     return top_k(untouched, ["user_id"], ["place"], k).select(*USER_PRODUCT, "rank")
 
 
-def _neighbours(seeds: DataFrame, interest: DataFrame, count: int) -> DataFrame:
-    """The model: for each ``seed`` product, its ``count`` nearest products and their ``pull``."""
-    per_user = interest.groupBy("user_id").agg(F.sum("interest").alias("user_interest"))
-    votes = lookup(seeds, per_user, ["user_id"]).select(
-        "user_id", "seed", (F.col("seed_interest") / F.col("user_interest")).alias("vote")
-    )
-    audiences = interest.groupBy("product_id").agg(F.count("*").alias("users"))
-    damped = lookup(interest, audiences, ["product_id"]).withColumn(
-        "interest", F.col("interest") / F.pow("users", F.lit(POPULARITY_DAMPING))
+def _factorise(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's ``user_vector`` and each product's ``product_vector``."""
+    ratings, numbers = scores.withColumn("rating", F.log1p("score")), {}
+    for side in ("user", "product"):
+        ids = materialize(scores.select(f"{side}_id", F.lit(0).alias("list")).distinct())
+        numbered = rank_within(ids, ["list"], [f"{side}_id"]).select(f"{side}_id", "rank")
+        numbers[side] = materialize(numbered.toDF(f"{side}_id", side))
+        ratings = lookup(ratings, numbers[side], [f"{side}_id"])
+
+    als = ALS(rank=FACTORS, implicitPrefs=True, alpha=2.0, regParam=0.3, itemCol="product", seed=1)
+    model = als.setNumBlocks(scores.sparkSession.sparkContext.defaultParallelism).fit(ratings)
+    users, products = (
+        materialize(vectors.toDF(side, f"{side}_vector").join(numbers[side], side).drop(side))
+        for side, vectors in (("user", model.userFactors), ("product", model.itemFactors))
     )
-    affinities = (
-        lookup(damped, votes, ["user_id"])
-        .where(F.col("seed") != F.col("product_id"))
-        .groupBy("seed", "product_id")
-        .agg(_repeatable_sum(F.col("vote") * F.col("interest")).alias("affinity"))
-    )
-    nearest = top_k(affinities, ["seed"], [F.desc("affinity"), "product_id"], count)
-    per_seed = seeds.groupBy("seed").agg(F.sum("seed_interest").alias("all_interest"))
-    return lookup(nearest, per_seed, ["seed"]).select(
-        "seed", "product_id", (F.col("affinity") / F.col("all_interest")).alias("pull")
+    return users, products
+
+
+def _cluster(users: DataFrame, tastes: int) -> tuple[DataFrame, Column]:
+    """The users with their ``taste``, and the list of the tastes' centres as a constant."""
+    directions = Normalizer(inputCol="vector", outputCol="features").transform(
+        users.withColumn("vector", array_to_vector("user_vector"))
     )
+    model = KMeans(k=tastes, seed=1, solver="row", predictionCol="taste").fit(directions)
+    centres = json.dumps([centre.tolist() for centre in model.clusterCenters()])
+    assigned = model.transform(directions).select(*users.columns, "taste")
+    return assigned, F.from_json(F.lit(centres), "array<array<double>>")
 
 
-def _repeatable_sum(value: Column) -> Column:
-    """A sum without its last digits, which depend on row order and would decide ties by chance."""
-    return F.sum(value).cast("float").cast("double")
+def _dot(first: str, second: str) -> Column:
+    return F.expr(" + ".join(f"double({first}[{at}]) * {second}[{at}]" for at in range(FACTORS)))
