@@ -1,9 +1,10 @@
 """Spending discounts where they change the outcome.
 
 Past discounts weren't given at random: they went to keener shoppers, who buy more either way. So a
-first model learns who tended to get one, and each message is weighted by the inverse of that
-chance. A second model then learns the chance of a purchase under either flag, and the difference
-is the uplift. This corrects for what the log shows, not for anything marketing knew besides.
+first model learns who tended to get one, and each message is weighted by its chance of having got
+the other flag. These overlap weights (Li, Morgan and Zaslavsky, 2018) balance the two groups and
+never exceed 1. A second model then learns the chance of a purchase under either flag, and the
+difference is the uplift. This corrects for what the log shows, not for anything else.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from shopsignals.functions.events import WEIGHTS, counts_by_type, not_null
 from shopsignals.functions.times import day_of, slot_of
 from shopsignals.models.logistic import LogisticModel, fit_logistic
+from shopsignals.operators.abandonment import abandoned_pairs, timed_purchases
 from shopsignals.operators.affinity import USER_PRODUCT, scored_events
+from shopsignals.operators.audience import is_personal_account
 from shopsignals.operators.campaign import (
     FLAGS,
     HIGH_DISCOUNT,
     RESPONSE_WINDOW,
     campaign_flag,
-    campaign_targets,
     credited_sends,
 )
 from shopsignals.operators.periods import HOLDOUT_DAYS, latest_delivery
@@ -31,10 +33,7 @@ from shopsignals.reporting import Report, Reported, report
 
 # Earlier events of each type are counted for the user's product, and for the user as a whole.
 SCOPES = {"product": USER_PRODUCT, "user": ["user_id"]}
-FEATURES = [f"{scope}_{event_type}s" for scope in SCOPES for event_type in WEIGHTS]
-
-# No message counts for more than 1 / MIN_CHANCE others, however unlikely its flag was.
-MIN_CHANCE = 0.05
+FEATURES = [*(f"{scope}_{event_type}s" for scope in SCOPES for event_type in WEIGHTS), "cart_age"]
 
 # A message's features count the events up to the last full step before it. "Now" follows them all.
 STEP_SECONDS = 15 * 60
@@ -44,23 +43,26 @@ _NOW = 2**62
 def target_discounts(log: DataFrame, sends: DataFrame, budget: float | None = None) -> Reported:
     """Each abandoned user and product with its chances, ``uplift`` and advised ``campaign_flag``.
 
-    Discounts go to the ``budget`` share of targets with the highest positive uplift; by default
-    that is the share of past messages that had one. The report shows, for recent messages that a
-    trial model never saw, the measured uplift among those it would and wouldn't have discounted.
+    Shared accounts, and items that were bought since, are not ``eligible``. Discounts go to the
+    ``budget`` share of the others with the highest positive uplift; by default that is the share of
+    past messages that had one. The report shows, for recent messages that a trial model never saw,
+    the uplift among those it would and wouldn't have discounted, each with its standard error.
     """
     age = F.datediff(latest_delivery(log), day_of("sent_at"))
     settled = (
         credited_sends(sends, log)
         .where(F.col("campaign_flag").isin(*FLAGS) & (age >= RESPONSE_WINDOW.days))
+        .where(is_personal_account())
         .select(
             *USER_PRODUCT,
             F.col("sent_at").alias("at"),
             (F.col("campaign_flag") == HIGH_DISCOUNT).alias("discounted"),
             (F.col("purchases") > 0).alias("converted"),
             (age < RESPONSE_WINDOW.days + HOLDOUT_DAYS).alias("recent"),
+            F.lit(True).alias("eligible"),
         )
     )
-    moments = _with_history(materialize(stack(settled, campaign_targets(log))), log)
+    moments = _with_history(materialize(stack(settled, _targets(log))), log)
     messages = _with_weights(moments.where(not_null("discounted")))
     if budget is None:
         budget = messages.agg(F.avg(F.col("discounted").cast("double"))).first()[0] or 0.0
@@ -70,16 +72,26 @@ def target_discounts(log: DataFrame, sends: DataFrame, budget: float | None = No
         lambda: _advise(messages.where("recent"), _fit(messages.where(~F.col("recent"))), budget),
         lambda: _advise(moments.where(F.col("discounted").isNull()), _fit(messages), budget),
     )
+    chances = ("with_discount", "with_reminder", "uplift")
     return Reported(
-        advice.select(*USER_PRODUCT, "with_discount", "with_reminder", "uplift", "campaign_flag"),
+        advice.select(*USER_PRODUCT, *chances, "eligible", "campaign_flag"),
         report("discount_uplift", budget=budget, **_measured_uplift(trial)),
     )
 
 
+def _targets(log: DataFrame) -> DataFrame:
+    bought = timed_purchases(log).groupBy(*USER_PRODUCT).agg(F.max("purchased_at").alias("last"))
+    still_open = F.col("last").isNull() | (F.col("last") < F.col("abandoned_at")).eqNullSafe(True)
+    targets = abandoned_pairs(log).join(bought, USER_PRODUCT, "left")
+    return targets.select(*USER_PRODUCT, (is_personal_account() & still_open).alias("eligible"))
+
+
 def _with_history(moments: DataFrame, log: DataFrame) -> DataFrame:
     """Add the features as they stood at each moment's time ``at``; a null time means now.
 
     Events are added up per step first, so the calendar bounds each window, not a user's activity.
+    ``cart_age`` runs from 0 for a fresh cart to 1 for an old or unknown one, and levels off so that
+    carts older than any that was ever messaged aren't extrapolated to.
     """
     events = scored_events(log).where(not_null("event_time"))
     described = moments.withColumn("step", F.coalesce(slot_of("at", STEP_SECONDS), F.lit(_NOW)))
@@ -93,15 +105,25 @@ def _with_history(moments: DataFrame, log: DataFrame) -> DataFrame:
             f"{scope}_{name}s": F.log1p(F.sum(f"{name}s").over(in_time) - F.col(f"{name}s"))
             for name in WEIGHTS
         }
+        if scope == "product":
+            earlier["carted"] = F.max(F.when(F.col("carts") > 0, F.col("step"))).over(
+                in_time.rowsBetween(Window.unboundedPreceding, -1)
+            )
         history = steps.withColumns(earlier).where("asked").select(*keys, "step", *earlier)
         described = lookup(described, history, [*keys, "step"])
-    return materialize(described.drop("step"))
+
+    now = F.date_add(latest_delivery(log), 1).cast("timestamp_ntz")
+    described = described.withColumn("at", F.coalesce("at", now))
+    waited = (slot_of("at", STEP_SECONDS) - F.col("carted")) * STEP_SECONDS
+    freshness = F.exp(-F.greatest(waited, F.lit(0)) / RESPONSE_WINDOW.total_seconds())
+    cart_age = F.when(not_null("carted"), 1 - freshness).otherwise(1.0)
+    return materialize(described.withColumn("cart_age", cart_age).drop("step", "carted"))
 
 
 def _with_weights(messages: DataFrame) -> DataFrame:
     propensity = fit_logistic(messages, FEATURES, F.col("discounted")).probability()
-    chance = F.when(F.col("discounted"), propensity).otherwise(1 - propensity)
-    return messages.withColumn("weight", 1 / F.greatest(chance, F.lit(MIN_CHANCE)))
+    other_flag = F.when(F.col("discounted"), 1 - propensity).otherwise(propensity)
+    return messages.withColumn("weight", other_flag)
 
 
 def _treatment_terms(discounted: Column) -> dict[str, Column]:
@@ -124,22 +146,27 @@ def _advise(moments: DataFrame, model: LogisticModel, budget: float) -> DataFram
     scored = moments.withColumn("uplift", F.col("with_discount") - F.col("with_reminder"))
     bar = 0.0
     if budget < 1:
-        bar = max(bar, scored.agg(F.percentile_approx("uplift", 1.0 - budget)).first()[0] or 0.0)
-    return scored.withColumn("campaign_flag", campaign_flag(F.col("uplift") > bar))
+        quantile = F.percentile_approx("uplift", 1.0 - budget)
+        bar = max(bar, scored.where("eligible").agg(quantile).first()[0] or 0.0)
+    earns_discount = F.col("eligible") & (F.col("uplift") > bar)
+    return scored.withColumn("campaign_flag", campaign_flag(earns_discount))
 
 
 def _measured_uplift(advised: DataFrame) -> Report:
-    def conversion(among: Column) -> Column:
-        weight = F.when(among, F.col("weight"))
-        return F.try_divide(F.sum(weight * F.col("converted").cast("double")), F.sum(weight))
+    converted = F.col("converted").cast("double")
 
-    def uplift(among: Column) -> Column:
-        return conversion(among & F.col("discounted")) - conversion(among & ~F.col("discounted"))
-
-    chosen = F.col("campaign_flag") == HIGH_DISCOUNT
-    measured = advised.agg(
-        F.count("*").alias("held_out_messages"),
-        uplift(chosen).alias("uplift_where_advised"),
-        uplift(~chosen).alias("uplift_elsewhere"),
-    )
-    return measured.first().asDict()
+    def conversion(among: Column) -> tuple[Column, Column]:
+        """The weighted rate and its variance."""
+        weight = F.when(among, F.col("weight"))
+        rate = F.try_divide(F.sum(weight * converted), F.sum(weight))
+        squares = F.sum(weight**2 * converted) * (1 - 2 * rate) + F.sum(weight**2) * rate**2
+        return rate, F.try_divide(squares, F.sum(weight) ** 2)
+
+    chosen, figures = F.col("campaign_flag") == HIGH_DISCOUNT, []
+    for name, among in (("where_advised", chosen), ("elsewhere", ~chosen)):
+        (with_it, first), (without, second) = (
+            conversion(among & (F.col("discounted") == given)) for given in (True, False)
+        )
+        figures.append((with_it - without).alias(f"uplift_{name}"))
+        figures.append(F.sqrt(F.abs(first + second)).alias(f"std_error_{name}"))
+    return advised.agg(F.count("*").alias("held_out_messages"), *figures).first().asDict()

@@ -247,8 +247,9 @@ def test_discounts_go_to_the_hesitant_although_the_keen_got_them_and_bought_more
         sends.append((number, user, "A", flag, at(minute + 60)))
         if chance.random() < (0.6 if keen else 0.4 if discounted else 0.1):
             rows.append(event(f"back-{user}", user, "A", "purchase", at(minute + 120)))
-    for user, views in (("new keen", 6), ("new hesitant", 1)):
-        rows += [event(user, user, "A", kind) for kind in ["view"] * views + ["cart"]]
+    tonight = at(60 * 24 * 60 + 11 * 60)
+    for user, views in (("new keen", 6), ("new hesitant", 1), ("guest", 1)):
+        rows += [event(user, user, "A", kind, tonight) for kind in ["view"] * views + ["cart"]]
 
     advice, figures = uplift.target_discounts(
         log_of(spark, rows), frame(spark, "campaign_sends", sends), budget=0.6
@@ -260,3 +261,9 @@ def test_discounts_go_to_the_hesitant_although_the_keen_got_them_and_bought_more
     assert new["new hesitant"]["campaign_flag"] == "High_Discount"
     assert new["new keen"]["campaign_flag"] == "Standard_Reminder"
     assert figures["uplift_where_advised"] > figures["uplift_elsewhere"] + 0.15
+    assert 0.02 < figures["std_error_where_advised"] < 0.08
+    bought_since = {user for _, user, _, kind, *_ in rows if kind == "purchase"}
+    assert_rows(
+        advice.where("NOT eligible").select("user_id", "campaign_flag"),
+        [(user, "Standard_Reminder") for user in {"guest", *bought_since}],
+    )
