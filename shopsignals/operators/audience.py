@@ -92,7 +92,8 @@ def weekly_user_flow(log: DataFrame) -> DataFrame:
     """Where each week's users come from, and how many of the week before stayed away.
 
     An active user is ``new``, ``retained`` from the week before, or ``returned`` after a break.
-    Weeks after the latest delivery are left out, since everyone would seem ``lapsed`` in them.
+    Weeks after the latest delivery are left out. Until a week's last day is delivered, its
+    ``lapsed_users`` is null, since they may yet come.
     """
     in_time = Window.partitionBy("user_id").orderBy("week")
     weeks = _active_weeks(log).select(
@@ -108,13 +109,16 @@ def weekly_user_flow(log: DataFrame) -> DataFrame:
     departure = F.when(~F.col("days_until").eqNullSafe(7), "lapsed")
     moves = F.create_map("week", arrival, F.date_add("week", 7), departure)
     kinds = ("new", "retained", "returned", "lapsed")
-    return (
+    today = latest_delivery(log)
+    flow = (
         weeks.select(F.explode(moves).alias("week_start", "move"))
-        .where(F.col("week_start") <= latest_delivery(log))
+        .where(F.col("week_start") <= today)
         .where(not_null("move"))
         .groupBy("week_start")
         .agg(*(F.count_if(F.col("move") == kind).alias(f"{kind}_users") for kind in kinds))
     )
+    is_over = F.date_add("week_start", 6) <= today
+    return flow.withColumn("lapsed_users", F.when(is_over, F.col("lapsed_users")))
 
 
 def households(log: DataFrame, shared_accounts: Sequence[str] = SHARED_ACCOUNTS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,20 +44,22 @@ def campaign_flag(earns_discount: Column) -> Column:
     return F.when(earns_discount, HIGH_DISCOUNT).otherwise(STANDARD_REMINDER)
 
 
-def flag_targets(targets: DataFrame, profiles: DataFrame) -> DataFrame:
+def flag_targets(targets: DataFrame, profiles: DataFrame, unique: bool = False) -> DataFrame:
     """Add ``campaign_flag``: a discount if the user's profile lists the product, at any score.
 
-    Users without a profile or list get a reminder.
+    Users without a profile or list get a reminder. Targets that are ``unique`` per user and product
+    can't be skewed, and keep the partitioning that made them so.
     """
     listed = favourites(profiles).withColumn("listed", F.lit(True))
-    return lookup(targets, listed, USER_PRODUCT, "left").select(
+    join = targets.join if unique else partial(lookup, targets)
+    return join(listed, USER_PRODUCT, "left").select(
         *targets.columns, campaign_flag(F.col("listed")).alias("campaign_flag")
     )
 
 
 def build_campaign(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every user and abandoned product with its ``campaign_flag``."""
-    return flag_targets(campaign_targets(log), profiles)
+    return flag_targets(campaign_targets(log), profiles, unique=True)
 
 
 def segment_sizes(campaign: DataFrame) -> DataFrame:
@@ -86,7 +89,8 @@ def open_targets(log: DataFrame, profiles: DataFrame, sends: DataFrame) -> DataF
         .join(latest, USER_PRODUCT, "left")
         .where(F.coalesce(F.col("followed_up_at") < F.col("abandoned_at"), F.lit(True)))
     )
-    return flag_targets(still_open, profiles).select(*USER_PRODUCT, "campaign_flag", "abandoned_at")
+    flagged = flag_targets(still_open, profiles, unique=True)
+    return flagged.select(*USER_PRODUCT, "campaign_flag", "abandoned_at")
 
 
 def one_message_per(recipient: str, targets: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def left_behind(log: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(F.max("event_time").alias("carted_at"))
         .join(owned_products(log), USER_PRODUCT, "left_anti")
     )
-    return flag_targets(items, profiles)
+    return flag_targets(items, profiles, unique=True)
 
 
 def repurchase_dates(log: DataFrame, min_repeat_buyers: int = 3) -> DataFrame:
@@ -103,8 +103,10 @@ def recovery_curve(log: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Recent carts haven't had their chance yet, so a plain share would be too low. This is the
     Kaplan-Meier estimate: a cart counts as ``waiting`` only for the days that the log covers.
+    Shared accounts are left out, since one shopper's purchase doesn't recover another's cart.
     """
-    carts = flag_targets(cart_recovery(log).where(not_null("abandoned_at")), profiles)
+    watched = cart_recovery(log).where(is_personal_account() & not_null("abandoned_at"))
+    carts = flag_targets(watched, profiles)
     watched_until = F.coalesce(day_of("recovered_at"), latest_delivery(log))
     days = F.greatest(F.datediff(watched_until, day_of("abandoned_at")), F.lit(0))
     endings = carts.groupBy("campaign_flag", days.alias("days")).agg(

@@ -205,7 +205,8 @@ expected AS (SELECT user_id, week_start + 7 AS week_start, true AS is_expected F
 SELECT week_start, count(*) FILTER (is_first) AS new_users,
     count(*) FILTER (NOT is_first AND is_expected) AS retained_users,
     count(*) FILTER (NOT is_first AND is_expected IS NULL) AS returned_users,
-    count(*) FILTER (is_first IS NULL) AS lapsed_users
+    CASE WHEN week_start + 6 <= (SELECT max(load_date) FROM shop_log)
+        THEN count(*) FILTER (is_first IS NULL) END AS lapsed_users
 FROM active FULL JOIN expected USING (user_id, week_start)
 WHERE week_start <= (SELECT max(load_date) FROM shop_log) GROUP BY week_start
 """

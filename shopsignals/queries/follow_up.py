@@ -80,7 +80,7 @@ watched AS (
         coalesce(recovered_at::DATE, (SELECT max(load_date) FROM shop_log)) - abandoned_at::DATE
     )::INT AS days
     FROM ({CART_RECOVERY_SQL}) LEFT JOIN listed USING (user_id, product_id)
-    WHERE abandoned_at IS NOT NULL
+    WHERE abandoned_at IS NOT NULL AND user_id NOT IN ('', 'guest')
 ),
 steps AS (
     SELECT campaign_flag, days,
