@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 
 _LOG_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
+_FINE_LOG_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?)?\z"
 
 
 def day_of(name: str) -> Column:
@@ -18,6 +19,11 @@ def day_of(name: str) -> Column:
     return F.col(name).cast("date")
 
 
+def day_number(time: Column) -> Column:
+    """The day of a date or time, counted from 1970-01-01."""
+    return F.unix_date(time.cast("date"))
+
+
 def week_of(name: str) -> Column:
     """The Monday of the week that holds a date or time."""
     return F.trunc(day_of(name), "week")
@@ -51,6 +57,10 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("bigint")
 
 
-def parse_log_time(text: Column) -> Column:
-    """Read exactly ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``; anything else is null."""
-    return F.when(text.rlike(_LOG_TIME), text.try_cast("timestamp_ntz"))
+def parse_log_time(text: Column, fractions: bool = False) -> Column:
+    """Read exactly ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``; anything else is null.
+
+    With ``fractions``, the seconds may have decimals and a ``T`` may precede the time.
+    """
+    is_time = text.rlike(_FINE_LOG_TIME if fractions else _LOG_TIME)
+    return F.when(is_time, text.try_cast("timestamp_ntz"))

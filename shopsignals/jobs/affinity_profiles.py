@@ -15,7 +15,7 @@ from shopsignals.schemas import PROFILE, TOP_PRODUCTS
 from shopsignals.sources.store import Snapshot, Store, Table
 
 PROFILE_EXPORTS = {
-    "parquet": Table("profiles", PROFILE),
+    "parquet": Table("profiles", PROFILE, exported=True),
     "json": Table("profiles_json", PROFILE, "json"),
     "csv": Table("profiles_csv", "user_id string, top_products string", "csv"),
 }

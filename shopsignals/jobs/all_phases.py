@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 
 from shopsignals.jobs import affinity_profiles, cart_campaign, market_basket, serving
-from shopsignals.operators.exports import LOADED
-from shopsignals.reporting import JobError, Report
+from shopsignals.reporting import Report
 from shopsignals.sources.store import Store
 
 
@@ -36,15 +33,11 @@ def run(log: DataFrame, output: str, run_id: str) -> dict[str, Report | None]:
         # Once a phase has run, the output of all later ones is out of date.
         is_done = target.notes.get("run_id") == run_id and not any(reports.values())
         reports[phase] = None if is_done else run_phase(target)
+        target.hand_over()
     return reports
 
 
 def _refresh(baskets: Store, affinity: Store, store: Store, run_id: str) -> Report:
-    (profiles_path,) = affinity.locations()[affinity_profiles.PROFILE_EXPORTS["json"].name]
-    (pairs_path,) = baskets.locations()[market_basket.TOP_PAIRS_CSV.name]
-    figures = serving.refresh(store, profiles_path, pairs_path, dt.date.today())
-    if figures["status"] != LOADED:
-        raise JobError(f"the store refused this run's files: {figures['status']}")
-    # A stop just before this note only repeats the refresh, with the same result.
-    store.note(run_id=run_id)
-    return figures
+    profiles = affinity_profiles.read_export(affinity, "parquet")
+    pairs = baskets.read(market_basket.TOP_PAIRS_JSON).toDF("item_a", "item_b", "pair_count")
+    return serving.load_tables(store, profiles, pairs, run_id)

@@ -14,11 +14,11 @@ from shopsignals.sources.store import Store, Table
 TARGET = "user_id string, product_id string, campaign_flag string"
 _MESSAGE = f"{TARGET}, abandoned_at timestamp_ntz"
 
-CAMPAIGN = Table("campaign", TARGET)
+CAMPAIGN = Table("campaign", TARGET, exported=True)
 CAMPAIGN_CSV = Table("campaign_csv", TARGET, "csv")
 FLAG_LISTS = {flag: Table(f"{flag.lower()}_csv", TARGET, "csv") for flag in campaign.FLAGS}
 
-MESSAGES = Table("messages", _MESSAGE)
+MESSAGES = Table("messages", _MESSAGE, exported=True)
 MESSAGE_LISTS = {
     flag: Table(f"messages_{flag.lower()}_csv", _MESSAGE, "csv") for flag in campaign.FLAGS
 }
@@ -30,7 +30,7 @@ def run(log: DataFrame, profiles: DataFrame, output: Store, run_id: str | None =
         paid = materialize(abandonment.purchase_sessions(log))
         tallies = materialize(abandonment.cart_tallies(log, paid))
         targets = tallies.where(F.col("abandoned") > 0)
-        flagged = draft.replace(CAMPAIGN, campaign.flag_targets(targets, profiles))
+        flagged = draft.replace(CAMPAIGN, campaign.flag_targets(targets, profiles, unique=True))
         draft.replace_all({CAMPAIGN_CSV: flagged, **_by_flag(flagged, FLAG_LISTS)})
 
         stages, profiles_read, segments = run_together(

@@ -1,6 +1,7 @@
 """Tables that are kept current by merging in new deliveries instead of rereading the log.
 
-Each ``add_*`` function merges one batch of log rows into a draft and writes only what changes.
+Each ``add_*`` function merges one batch of log rows into a draft. It rewrites only the
+partitions that the batch touches, and shuffles only the stored rows that have the batch's keys.
 ``merge_deliveries`` feeds them by ``load_date``; a stream can feed them just as well.
 """
 
@@ -22,11 +23,10 @@ from shopsignals.operators.baskets import basket_lines
 from shopsignals.operators.estimates import daily_user_sketches
 from shopsignals.operators.exports import require_unique
 from shopsignals.operators.periods import distinct_dates
-from shopsignals.plans.joins import lookup, stack
+from shopsignals.plans.joins import stack
 from shopsignals.plans.pairs import join_in_tiles
 from shopsignals.plans.scratch import materialize
 from shopsignals.reporting import Report, report
-from shopsignals.session import shuffle_partitions
 from shopsignals.sources.store import Draft, Store, Table
 
 Merge = Callable[[DataFrame, Draft], None]
@@ -36,9 +36,9 @@ _COUNTS = "views bigint, carts bigint, purchases bigint"
 SCORES = Table(
     "scores",
     "user_id string, product_id string, score bigint, first_load_date date, last_load_date date",
-    key=("user_id", "product_id"),
+    bucket_by="user_id",
 )
-BASKET_LINES = Table("basket_lines", "session_id string, product_id string")
+BASKET_LINES = Table("basket_lines", "session_id string, product_id string", bucket_by="session_id")
 USER_DAYS = Table(
     "user_days",
     f"event_date date, category string, user_id string, {_COUNTS}",
@@ -47,13 +47,13 @@ USER_DAYS = Table(
 DAILY_FUNNEL = Table(
     "daily_funnel",
     f"event_date date, category string, {_COUNTS}, users bigint",
-    key=("event_date", "category"),
-    partition_by=("event_date",),
+    day_by="event_date",
 )
 USER_SKETCHES = Table(
     "user_sketches",
     "event_type string, event_date date, sketch binary",
     key=("event_type", "event_date"),
+    bucket_by="event_date",
 )
 
 
@@ -79,23 +79,17 @@ def merge_deliveries(log: DataFrame, store: Store, merge: Merge, batches: int =
 
 def add_scores(batch: DataFrame, draft: Draft) -> None:
     """Add a batch's weights to the users' product scores."""
-    gains = (
-        scored_events(batch)
-        .groupBy(*USER_PRODUCT)
-        .agg(
-            F.sum("weight").alias("gain"),
-            F.min("load_date").alias("first_gained"),
-            F.max("load_date").alias("last_gained"),
+
+    def added_up(scores: DataFrame) -> DataFrame:
+        return scores.groupBy(*USER_PRODUCT).agg(
+            F.sum("score").alias("score"),
+            F.min("first_load_date").alias("first_load_date"),
+            F.max("last_load_date").alias("last_load_date"),
         )
-    )
-    merged = gains.join(draft.read(SCORES), USER_PRODUCT, "left").withColumns(
-        {
-            "score": F.zeroifnull("score") + F.col("gain"),
-            "first_load_date": F.least("first_load_date", "first_gained"),
-            "last_load_date": F.greatest("last_load_date", "last_gained"),
-        }
-    )
-    draft.upsert(SCORES, merged)
+
+    events = scored_events(batch).select(*USER_PRODUCT, "weight", "load_date", "load_date")
+    gains = materialize(added_up(events.toDF(*SCORES.columns)))
+    draft.update(SCORES, gains.select(*USER_PRODUCT), lambda known: added_up(stack(known, gains)))
 
 
 def add_co_purchases(batch: DataFrame, draft: Draft) -> None:
@@ -104,27 +98,27 @@ def add_co_purchases(batch: DataFrame, draft: Draft) -> None:
     Only a product that is new to its session adds pairs: with the session's earlier products, and
     once with each other new one. So a session counts once however its purchases arrive.
     """
-    line = BASKET_LINES.columns
-    known = draft.read(BASKET_LINES)
-    new = draft.append(BASKET_LINES, basket_lines(batch).join(known, line, "left_anti"))
-    earlier = lookup(known, new.select("session_id").distinct(), ["session_id"], "left_semi")
-    partners = materialize(
-        stack(new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))
-    ).withColumnRenamed("product_id", "partner")
+    bought = materialize(basket_lines(batch))
+    earlier = draft.read(BASKET_LINES, only=bought.select("session_id"))
+    lines = stack(bought, earlier.withColumn("known", F.lit(True))).groupBy(*BASKET_LINES.columns)
+    lines = materialize(lines.agg((F.count("known") == 0).alias("is_new")))
+    new = draft.append(BASKET_LINES, lines.where("is_new"))
 
     ends = ("product_id", "partner")
-    gains = (
-        join_in_tiles(new, partners, ["session_id"])
+    gains = materialize(
+        join_in_tiles(new, lines.withColumnRenamed(*ends), ["session_id"])
         .where(~F.col("is_new") | (F.col("product_id") < F.col("partner")))
-        .select(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"))
-        .withColumns({"pair_count": F.lit(1), "added_count": F.lit(1), "gained": F.lit(1)})
+        .groupBy(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"))
+        .count()
     )
-    touched = partners.select("partner").distinct()
-    before = draft.read(PAIRS, only=touched.toDF("item_a"))
-    before = lookup(before, touched.toDF("item_b"), ["item_b"], "left_semi")
-    totals = sums("pair_count", "added_count", "gained")
-    changed = stack(before, gains).groupBy(*PAIRS.key).agg(*totals).where(F.col("gained") > 0)
-    require_unique(draft.upsert(PAIRS, changed), PAIRS.key)
+
+    def add_gains(known: DataFrame) -> DataFrame:
+        more = {name: F.zeroifnull(name) + F.col("count") for name in ("pair_count", "added_count")}
+        changed = materialize(gains.join(known, list(PAIRS.key), "left").withColumns(more))
+        require_unique(changed, PAIRS.key)
+        return changed
+
+    draft.update(PAIRS, gains.select(*PAIRS.key), add_gains)
 
 
 def add_funnel_days(batch: DataFrame, draft: Draft) -> None:
@@ -144,12 +138,15 @@ def add_funnel_days(batch: DataFrame, draft: Draft) -> None:
         .groupBy(*day)
         .agg(*sums("views", "carts", "purchases"), F.count_distinct("user_id").alias("users"))
     )
-    draft.upsert(DAILY_FUNNEL, recounted.repartition(shuffle_partitions(draft.spark), "event_date"))
+    draft.update(DAILY_FUNNEL, added.select("event_date").distinct(), lambda _: recounted)
 
 
 def add_user_sketches(batch: DataFrame, draft: Draft) -> None:
     """Merge a batch's users into the one stored sketch per event type and day."""
     gains = materialize(daily_user_sketches(batch))
-    before = draft.read(USER_SKETCHES, only=gains.select(*USER_SKETCHES.key))
-    days = stack(before, gains).groupBy(*USER_SKETCHES.key)
-    draft.upsert(USER_SKETCHES, days.agg(F.hll_union_agg("sketch").alias("sketch")))
+
+    def unite(known: DataFrame) -> DataFrame:
+        days = stack(known, gains).groupBy(*USER_SKETCHES.key)
+        return days.agg(F.hll_union_agg("sketch").alias("sketch"))
+
+    draft.update(USER_SKETCHES, gains.select(*USER_SKETCHES.key), unite)

@@ -45,8 +45,11 @@ def run(
         if require_baskets and not counts["multi_product_sessions"]:
             raise JobError("no session bought two different products")
 
-        best_products = top_n(support, "count", ["product_id"], products)
-        best_pairs = baskets.top_pairs(baskets.pairable_lines(items), support, pairs)
+        best_products, best_pairs = run_together(
+            output.spark,
+            lambda: materialize(top_n(support, "count", ["product_id"], products)),
+            lambda: baskets.top_pairs(baskets.pairable_lines(items), support, pairs),
+        )
         draft.replace_all(
             {
                 TOP_PRODUCTS_CSV: best_products,

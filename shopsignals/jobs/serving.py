@@ -15,10 +15,12 @@ from shopsignals.schemas import PROFILE, STORED_PAIR
 from shopsignals.sources.files import read_pair_rows, read_profile_texts
 from shopsignals.sources.store import Store, Table
 
-PROFILES = Table("profiles", PROFILE, key=("user_id",), sort_by=("user_id",))
+PROFILES = Table("profiles", PROFILE, key=("user_id",), bucket_by="user_id", sort_by=("user_id",))
 
 # ``added_count`` is the part of ``pair_count`` that was merged in since the last full load.
-PAIRS = Table("pairs", f"{STORED_PAIR}, added_count bigint", key=("item_a", "item_b"))
+PAIRS = Table(
+    "pairs", f"{STORED_PAIR}, added_count bigint", key=("item_a", "item_b"), bucket_by="item_a"
+)
 
 PARTNERS = Table(
     "partners",
@@ -29,13 +31,10 @@ PARTNERS = Table(
 
 def refresh(store: Store, profiles_path: str, pairs_path: str, export_date: dt.date) -> Report:
     """Replace both tables with one export on disk, or refuse it whole; ``status`` says which."""
-    attempts = load_exports(
-        store,
-        read_profile_texts(store.spark, profiles_path, export_date),
-        read_pair_rows(store.spark, pairs_path, export_date),
-        expected=export_date,
-    )
-    return attempts[0]
+    with scratch_scope(store.spark):
+        profile_files = read_profile_texts(store.spark, profiles_path, export_date)
+        pair_rows = read_pair_rows(store.spark, pairs_path, export_date)
+        return load_exports(store, profile_files, pair_rows, expected=export_date)[0]
 
 
 def load_exports(
@@ -69,14 +68,18 @@ def load_exports(
 
 
 def load_tables(
-    store: Store, profiles: DataFrame | None = None, pairs: DataFrame | None = None
-) -> None:
+    store: Store,
+    profiles: DataFrame | None = None,
+    pairs: DataFrame | None = None,
+    run_id: str | None = None,
+) -> Report:
     """Replace either table, or both, with rows that are already typed. Keys must be unique."""
-    with store.commit() as draft:
+    with store.commit(run_id=run_id) as draft:
         if profiles is not None:
             exports.require_unique(draft.replace(PROFILES, profiles), PROFILES.key)
         if pairs is not None:
             exports.require_unique(draft.replace(PAIRS, _as_loaded(pairs)), PAIRS.key)
+    return report("store_load", **_table_sizes(store))
 
 
 def upsert_profiles(store: Store, fresh: DataFrame) -> DataFrame:
@@ -85,10 +88,11 @@ def upsert_profiles(store: Store, fresh: DataFrame) -> DataFrame:
     Returns the new table with each user's ``action``: 'inserted', 'replaced' or 'kept'.
     """
     known = store.read(PROFILES).select("user_id", F.lit(True).alias("known"))
+    fresh = materialize(fresh)
+    exports.require_unique(fresh, PROFILES.key)
     with store.commit() as draft:
-        written = draft.upsert(PROFILES, fresh)
-        exports.require_unique(written, PROFILES.key)
-    actions = written.join(known, "user_id", "left").select(
+        draft.upsert(PROFILES, fresh)
+    actions = fresh.join(known, "user_id", "left").select(
         "user_id", F.when(F.col("known"), "replaced").otherwise("inserted").alias("action")
     )
     return store.read(PROFILES).join(actions, "user_id", "left").fillna({"action": "kept"})

@@ -1,43 +1,107 @@
-"""The weekly jobs that let marketing follow the campaign and explain past decisions."""
+"""The weekly job that lets marketing follow the campaign and explain past decisions.
+
+A run reads only the new deliveries. It keeps the scores, the paid sessions and the carts' periods,
+and renews just the users whom the deliveries concern, from the first week that they touch. Tables
+are partitioned by the week in which a row stopped changing, so finished weeks are never rewritten.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shopsignals.functions.events import CART, PURCHASE, is_event
+from shopsignals.functions.times import week_of
 from shopsignals.jobs.cart_campaign import TARGET
+from shopsignals.jobs.incremental import merge_deliveries
 from shopsignals.operators import history
 from shopsignals.operators.affinity import USER_PRODUCT
-from shopsignals.sources.store import Store, Table
+from shopsignals.plans.joins import stack
+from shopsignals.plans.scratch import materialize
+from shopsignals.reporting import JobError, Report
+from shopsignals.sources.store import Draft, Store, Table
 
 PROFILE_HISTORY = Table(
-    "profile_history", "user_id string, valid_from date, valid_to date, products array<string>"
+    "profile_history",
+    "user_id string, valid_from date, valid_to date, products array<string>",
+    day_by="valid_to",
 )
 CAMPAIGN_CHANGES = Table(
     "campaign_changes",
     "week_start date, user_id string, product_id string, change string, old_flag string, "
     "new_flag string",
-    partition_by=("week_start",),
+    day_by="week_start",
 )
-CURRENT_CAMPAIGN = Table("current_campaign", TARGET, key=("user_id", "product_id"))
-
+CURRENT_CAMPAIGN = Table("current_campaign", TARGET, bucket_by="user_id")
 
-def publish_profile_history(log: DataFrame, output: Store) -> None:
-    """Publish all profile versions. They follow from the log alone, so a repeat adds none."""
-    with output.commit() as draft:
-        draft.replace(PROFILE_HISTORY, history.profile_versions(log))
+_SCORES = Table(
+    "history_scores", "user_id string, product_id string, score bigint", bucket_by="user_id"
+)
+_PAID_SESSIONS = Table("paid_sessions", "session_id string, closed date", bucket_by="session_id")
+_CARTS = Table(
+    "cart_periods",
+    "session_id string, user_id string, product_id string, opened date, closed date",
+    day_by="closed",
+)
 
 
-def publish_campaign_changes(log: DataFrame, output: Store) -> None:
-    """Publish the changes by week, and apply their net effect to the campaign table.
+def run(log: DataFrame, output: Store, batches: int = 2) -> Report:
+    """Bring the profile history, the campaign changes and the campaign table up to date.
 
-    The effect is taken against the table as it stands. That stays right when an earlier run saw
-    only part of the last week, and a repeated run changes nothing.
+    A week that was seen in part is revised when the rest arrives, and a repeated run changes
+    nothing. A delivery dated before the latest week that was seen is refused.
     """
-    with output.commit() as draft:
-        changes = draft.replace(CAMPAIGN_CHANGES, history.campaign_changes(log))
-        wanted, current = history.replay_changes(changes), draft.read(CURRENT_CAMPAIGN)
-        draft.upsert(
-            CURRENT_CAMPAIGN,
-            wanted.join(current, CURRENT_CAMPAIGN.columns, "left_anti"),
-            delete=current.join(wanted, USER_PRODUCT, "left_anti"),
-        )
+    return merge_deliveries(log, output, add_weeks, batches)
+
+
+def add_weeks(batch: DataFrame, draft: Draft) -> None:
+    """Merge the deliveries of one or more weeks."""
+    weeks = batch.select(week_of("load_date").alias("week"))
+    since, latest = weeks.agg(*(F.unix_date(end("week")) for end in (F.min, F.max))).first()
+    if since < draft.notes.get("latest_week", since):
+        raise JobError("a delivery is dated before the last week of the history")
+    draft.notes["latest_week"] = latest
+
+    scorers = _add_profile_versions(batch, draft, since)
+    owners = _add_cart_periods(batch, draft, since)
+    users = materialize(stack(scorers, owners).distinct())
+
+    # Periods that ended earlier are left out, so the changes are whole only from that week on.
+    periods = (draft.read(table, users, since) for table in (_CARTS, PROFILE_HISTORY))
+    changes = materialize(history.campaign_changes(*periods))
+    recent = changes.where(F.unix_date("week_start") >= since)
+    draft.update(CAMPAIGN_CHANGES, users, lambda _: recent, since)
+    draft.update(CURRENT_CAMPAIGN, users, lambda _: history.replay_changes(changes))
+
+
+def _add_profile_versions(batch: DataFrame, draft: Draft, since: int) -> DataFrame:
+    """Renew the versions of the users who gained a score, and return those users."""
+    gains = materialize(history.weekly_gains(batch))
+    users, pairs = gains.select("user_id"), gains.select(*USER_PRODUCT)
+    first_week = F.date_from_unix_date(F.lit(since))
+
+    def renew(versions: DataFrame) -> DataFrame:
+        # Scores only grow, so only the listed products and those that gained can be listed next.
+        current = versions.where(F.col("valid_to").isNull())
+        listed = current.select("user_id", F.explode("products").alias("product_id"))
+        earlier = draft.read(_SCORES, only=stack(pairs, listed)).withColumn("week", first_week)
+        standing = versions.where(F.col("valid_from") < first_week)
+        lists = history.weekly_lists(stack(gains, earlier))
+        return history.profile_versions(stack(standing, lists))
+
+    def add_up(scores: DataFrame) -> DataFrame:
+        return stack(scores, gains).groupBy(*USER_PRODUCT).agg(F.sum("score").alias("score"))
+
+    draft.update(PROFILE_HISTORY, users, renew, since)
+    draft.update(_SCORES, pairs, add_up)
+    return users
+
+
+def _add_cart_periods(batch: DataFrame, draft: Draft, since: int) -> DataFrame:
+    """Open and close carts, and return the users who had one in a session of the batch."""
+    draft.append(_PAID_SESSIONS, history.paid_weeks(batch))
+    sessions = materialize(batch.where(is_event(CART, PURCHASE)).select("session_id").distinct())
+    paid = draft.read(_PAID_SESSIONS, only=sessions)
+    carts = materialize(stack(draft.read(_CARTS, sessions, since), history.cart_weeks(batch)))
+    draft.update(_CARTS, sessions, lambda _: history.cart_periods(carts, paid), since)
+    return carts.select("user_id")

@@ -1,6 +1,6 @@
 """Profiles and campaigns as they stood at the end of each delivery week.
 
-All weeks come from one pass over the log instead of one run per week. Every window here holds at
+Several weeks are worked out in one pass instead of one run per week. Every window here holds at
 most one row per week, so its size is set by the calendar and not by the data.
 """
 
@@ -19,20 +19,20 @@ from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.ranking import top_k
 
 
-def profile_versions(log: DataFrame, k: int = PROFILE_LENGTH) -> DataFrame:
-    """One row per version of a user's top ``products``, valid from one Monday up to another.
+def weekly_gains(log: DataFrame) -> DataFrame:
+    """The ``score`` that each user and product gained in each delivery ``week``."""
+    weeks = scored_events(log).groupBy(*USER_PRODUCT, week_of("load_date").alias("week"))
+    return weeks.agg(F.sum("weight").alias("score"))
+
+
+def weekly_lists(gains: DataFrame, k: int = PROFILE_LENGTH) -> DataFrame:
+    """A user's top ``products`` for each week, ``valid_from``, in which they have ``gains``.
 
     Scores only grow. So a product that ``k`` others beat in the week of its last change stays
     beaten, and each week's list can be picked from the weekly leaders so far.
     """
-    gains = (
-        scored_events(log)
-        .groupBy(*USER_PRODUCT, week_of("load_date").alias("week"))
-        .agg(F.sum("weight").alias("gain"))
-    )
-    scores = gains.withColumn(
-        "score", F.sum("gain").over(Window.partitionBy(*USER_PRODUCT).orderBy("week"))
-    )
+    so_far = F.sum("score").over(Window.partitionBy(*USER_PRODUCT).orderBy("week"))
+    scores = gains.withColumn("score", so_far).distinct()
     standing = F.struct((-F.col("score")).alias("descending"), "product_id")
     leaders = (
         top_k(scores, ["user_id", "week"], best_first(), k)
@@ -41,29 +41,51 @@ def profile_versions(log: DataFrame, k: int = PROFILE_LENGTH) -> DataFrame:
     )
 
     weeks = Window.partitionBy("user_id").orderBy("week")
-    so_far = F.sort_array(F.flatten(F.collect_list("leaders").over(weeks)))
-    lists = leaders.withColumn("products", F.slice(F.array_distinct(so_far["product_id"]), 1, k))
+    ranking = F.sort_array(F.flatten(F.collect_list("leaders").over(weeks)))
+    products = F.slice(F.array_distinct(ranking["product_id"]), 1, k)
+    return leaders.select("user_id", F.col("week").alias("valid_from"), products.alias("products"))
+
+
+def profile_versions(lists: DataFrame) -> DataFrame:
+    """The weekly lists that differ from the one before, each valid up to the next."""
+    weeks = Window.partitionBy("user_id").orderBy("valid_from")
     changed = lists.withColumn("before", F.lag("products").over(weeks)).where(
         ~F.col("products").eqNullSafe(F.col("before"))
     )
-    return changed.select(
-        "user_id",
-        F.col("week").alias("valid_from"),
-        F.lead("week").over(weeks).alias("valid_to"),
-        "products",
+    valid_to = F.lead("valid_from").over(weeks).alias("valid_to")
+    return changed.select("user_id", "valid_from", valid_to, "products")
+
+
+def cart_weeks(log: DataFrame) -> DataFrame:
+    """The cart additions, each with the week that ``opened`` it."""
+    return cart_rows(log).select("session_id", *USER_PRODUCT, week_of("load_date").alias("opened"))
+
+
+def paid_weeks(log: DataFrame) -> DataFrame:
+    """The sessions with a purchase, each with the first week that ``closed`` its carts."""
+    sessions = log.where(is_event(PURCHASE) & not_null("session_id")).groupBy("session_id")
+    return sessions.agg(F.min(week_of("load_date")).alias("closed"))
+
+
+def cart_periods(carts: DataFrame, paid: DataFrame) -> DataFrame:
+    """The carts that outlasted a week's end: the week ``opened``, and ``closed`` if they are."""
+    carts = carts.groupBy("session_id", *USER_PRODUCT).agg(F.min("opened").alias("opened"))
+    checkouts = paid.groupBy("session_id").agg(F.min("closed").alias("closed"))
+    return lookup(carts, checkouts, ["session_id"], "left").where(
+        F.col("closed").isNull() | (F.col("opened") < F.col("closed"))
     )
 
 
-def campaign_changes(log: DataFrame) -> DataFrame:
+def campaign_changes(carts: DataFrame, versions: DataFrame) -> DataFrame:
     """Each week's inserts, updates and deletes against the campaign of the week before.
 
     A cart is open from the week it arrives until the week its session's purchase does, and a
     product is listed for as long as a profile version holds it. A target's flag can only change
     where one of these periods starts or ends.
     """
-    listed = profile_versions(log).select("*", F.explode("products").alias("product_id"))
+    listed = versions.select("*", F.explode("products").alias("product_id"))
     steps = stack(
-        _open_carts(log).select(*USER_PRODUCT, _steps("opened", "closed", "carts")),
+        carts.select(*USER_PRODUCT, _steps("opened", "closed", "carts")),
         listed.select(*USER_PRODUCT, _steps("valid_from", "valid_to", "listings")),
     )
     weekly = (
@@ -94,19 +116,6 @@ def replay_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def _open_carts(log: DataFrame) -> DataFrame:
-    """Cart rows that outlasted a week's end: the week ``opened``, and ``closed`` if they are."""
-    checkouts = (
-        log.where(is_event(PURCHASE) & not_null("session_id"))
-        .groupBy("session_id")
-        .agg(F.min(week_of("load_date")).alias("closed"))
-    )
-    carts = cart_rows(log).select("session_id", *USER_PRODUCT, week_of("load_date").alias("opened"))
-    return lookup(carts, checkouts, ["session_id"], "left").where(
-        F.col("closed").isNull() | (F.col("opened") < F.col("closed"))
-    )
-
-
 def _steps(start: str, end: str, counter: str) -> Column:
     """A period as two rows: ``counter`` goes up in its first week and down in the week after."""
     return F.inline(

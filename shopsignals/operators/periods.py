@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignals.functions.times import day_number
+
 HOLDOUT_DAYS = 14
 
 
@@ -15,6 +17,11 @@ def distinct_dates(rows: DataFrame, column: str) -> list[dt.date]:
     return sorted(row[column] for row in rows.select(column).distinct().collect())
 
 
+def first_day(rows: DataFrame, time: Column) -> int | None:
+    """The number of the day of the earliest ``time``, if there is one."""
+    return rows.agg(day_number(F.min(time))).first()[0]
+
+
 def latest_delivery(log: DataFrame) -> Column:
     """The greatest ``load_date`` as a constant that can reach a scan; null for an empty log."""
     return F.lit(log.agg(F.max("load_date").cast("string")).first()[0]).cast("date")

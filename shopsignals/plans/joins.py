@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keys that take up to so many bytes are sent to the rows, rather than the rows shuffled to them.
+BROADCAST_KEY_BYTES = 128 << 20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -25,6 +28,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return joined.drop("_key_hash")
 
 
+def key_bytes(keys: DataFrame) -> Column:
+    """An aggregate of about how much memory all ``keys`` take in a hash table."""
+    texts = [F.col(name).cast("string") for name in keys.columns]
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts)) + 16 * len(texts) + 24) * 2)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that do, and don't, equal one of the ``keys`` in its columns; null equals null.
+
+    ``size`` is the keys' ``key_bytes``. Up to ``BROADCAST_KEY_BYTES`` the rows are not shuffled.
+    """
+    key = F.struct(*keys.columns).alias("_key")
+    keyed, wanted = rows.select("*", key), keys.select(key)
+
+    def join(how: str) -> DataFrame:
+        if size <= BROADCAST_KEY_BYTES:
+            return keyed.join(F.broadcast(wanted), "_key", how).drop("_key")
+        return lookup(keyed, wanted.distinct(), ["_key"], how).drop("_key")
+
+    return join("left_semi"), join("left_anti")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name; missing columns are null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)

@@ -17,7 +17,7 @@ def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log: every usable event once, however often it was delivered."""
     output = scratch_path(spark, "stream")
     clean_log.start(stream_table(spark, data_dir, "shop_log"), output).awaitTermination()
-    return Store(spark, output).read(clean_log.CLEAN_EVENTS).drop("event_date")
+    return Store(spark, output).read(clean_log.CLEAN_EVENTS)
 
 
 CLEAN_EVENTS_SQL = f"""

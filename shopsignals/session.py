@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 TILE_ROWS = "spark.shopsignals.tileRows"
 SLICE_ROWS = "spark.shopsignals.sliceRows"
+STORE_BUCKETS = "spark.shopsignals.storeBuckets"
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,6 +41,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
+def store_buckets(spark: SparkSession) -> int:
+    """Into how many partitions a new store hashes its keyed tables; one per core by default."""
+    return int(spark.conf.get(STORE_BUCKETS, str(spark.sparkContext.defaultParallelism)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for shuffles that adaptive execution must not narrow."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

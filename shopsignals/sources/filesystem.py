@@ -32,6 +32,12 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that isn't taken."""
+        old, new = (self._make_path(self._handle, entry) for entry in (name, new_name))
+        if self.has(new_name) or not self._files.rename(old, new):
+            raise OSError(f"can't move {self.path}/{name} to {new_name}")
+
     def publish_text(self, name: str, text: str) -> None:
         """Publish a small UTF-8 file."""
         self.publish_bytes(name, text.encode())

@@ -1,10 +1,13 @@
 """Output folders whose tables change together or not at all.
 
 Spark's overwrite deletes first and writes second, so a failure leaves nothing to read. Here every
-write goes to a new folder, ``<root>/<table>/version=<id>``, and counts only once a small manifest
-in ``<root>/_commits`` names it. The manifest also carries a job's notes, such as the deliveries it
-has merged, which makes restarts exact. One job writes a store at a time. Nothing is ever deleted,
-since a reader may still be using it; ``Store.superseded`` lists what can go.
+write goes to a new folder under ``<root>/_versions``, and counts only once a small manifest in
+``<root>/_commits`` names it. The manifest also carries a job's notes, such as the deliveries it has
+merged, which makes restarts exact. An update rewrites the partitions that it touches, so reading is
+a plain scan. Exports, which are for other programs, move to ``<root>/<name>`` after the commit.
+
+One job writes a store at a time. Nothing is ever deleted, since a reader may still be using it;
+``Store.superseded`` lists what can go.
 """
 
 from __future__ import annotations
@@ -13,41 +16,47 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopsignals.functions.times import day_number
 from shopsignals.plans.actions import run_together
-from shopsignals.plans.joins import lookup, stack
-from shopsignals.plans.ranking import top_k
+from shopsignals.plans.joins import key_bytes, split_by_keys
 from shopsignals.plans.scratch import scratch_path, scratch_scope
+from shopsignals.reporting import as_table
+from shopsignals.session import store_buckets
 from shopsignals.sources.filesystem import Folder
 from shopsignals.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
-# This many versions that hold equally many writes are rewritten as one. After n writes a table
-# then has O(log n) versions, and each row has been rewritten O(log n) times.
-MAX_VERSIONS = 8
+_COMMITS, _VERSIONS = "_commits", "_versions"
+# The partition of a null day, which counts as later than any other.
+_OPEN_END = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table or export in a store. Only Parquet tables with a ``key`` take upserts.
+    """A table in a store. CSV and JSON tables are exports, and Parquet ones if ``exported``.
 
-    Each file is sorted by ``sort_by``, so that a filter on those columns skips most of it.
+    A table that is to be updated is partitioned, by a hash of the column ``bucket_by`` or by the
+    day of the column ``day_by``. Each file is sorted by ``sort_by``, so that a filter on those
+    columns skips most of it.
     """
 
     name: str
     schema: str
     file_format: str = "parquet"
-    key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    exported: bool = False
+    key: Sequence[str] = ()
+    bucket_by: str | None = None
+    day_by: str | None = None
+    sort_by: Sequence[str] = ()
 
     @cached_property
     def fields(self) -> StructType:
@@ -57,6 +66,14 @@ class Table:
     def columns(self) -> list[str]:
         return self.fields.fieldNames()
 
+    @property
+    def is_export(self) -> bool:
+        return self.exported or self.file_format != "parquet"
+
+    @property
+    def partitioned_by(self) -> str | None:
+        return self.bucket_by or self.day_by
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns, in its order and with its types."""
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.fields))
@@ -69,56 +86,79 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self._manifest = manifest
+        self._folder = Folder(spark, root)
 
     @property
     def notes(self) -> dict[str, Any]:
         """What the writing job recorded along with the tables."""
         return self._manifest["notes"]
 
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that have been written."""
+        return [Table(**definition) for definition in self._manifest["tables"].values()]
+
     def locations(self) -> dict[str, list[str]]:
         """The folders that make up each table now."""
-        return {
-            name: [self._folder(name, version) for version in versions]
-            for name, versions in self._manifest["tables"].items()
-        }
+        return {table.name: self._paths(table, self._partitions(table)) for table in self.tables}
 
-    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: Table, only: DataFrame | None = None, since: int | None = None
+    ) -> DataFrame:
         """The table's rows, none if it was never written.
 
-        ``only`` holds distinct values of some key columns and limits the result to those.
+        ``only`` limits them to those that match one of its rows in its columns, null matching
+        null; it is read twice. ``since`` limits them to the day with that number and later ones.
         """
-        return self._read(table, list(self._versions(table)), only)
-
-    def _versions(self, table: Table) -> dict[str, int]:
-        """The table's versions, oldest first, each with the number of writes that it holds."""
-        return self._manifest["tables"].get(table.name, {})
-
-    def _folder(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/version={version}"
-
-    def _read(self, table: Table, versions: list[str], only: DataFrame | None = None) -> DataFrame:
-        rows = self._newest(table, versions, only)
-        if table.key:
-            rows = rows.where(F.col("_deleted").isNull())
-        return rows.select(*table.columns)
-
-    def _newest(self, table: Table, versions: list[str], only: DataFrame | None) -> DataFrame:
-        """The last word of these versions on each key, deletions included."""
-        rows = self._scan(table, versions)
-        if only is not None:
-            rows = lookup(rows, only, only.columns, "left_semi")
-        if table.key and len(versions) > 1:
-            rows = top_k(rows, table.key, [F.desc("version"), F.asc("_deleted")], 1).drop("rank")
-        return rows.drop("version")
-
-    def _scan(self, table: Table, versions: list[str]) -> DataFrame:
-        schema = f"{table.schema}, version string" + (", _deleted boolean" if table.key else "")
-        if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).options(
-            basePath=f"{self.root}/{table.name}", **READ_OPTIONS[table.file_format]
-        )
-        return reader.load([self._folder(table.name, v) for v in versions], table.file_format)
+        if only is None:
+            return self._scan(table, self._paths(table, self._partitions(table, since)))
+        return self._split(table, only, since)[1]
+
+    def _split(
+        self, table: Table, keys: DataFrame, since: int | None
+    ) -> tuple[set[int], DataFrame, DataFrame]:
+        """The partitions that may hold the ``keys``, and their rows that do and don't match."""
+        partitions, size = self._partitions(table, since), 0
+        if table.partitioned_by in keys.columns and partitions:
+            touched, size = keys.agg(F.collect_set(self._partition(table)), key_bytes(keys)).first()
+            partitions &= set(touched)
+        elif partitions:
+            size = keys.agg(key_bytes(keys)).first()[0]
+        rows = self._scan(table, self._paths(table, partitions))
+        return partitions, *split_by_keys(rows, keys, size)
+
+    def _versions(self, table: Table) -> dict[str, list[int]]:
+        """The table's versions, each with its partitions that are still current."""
+        return self._manifest["versions"].get(table.name, {})
+
+    def _partitions(self, table: Table, since: int | None = None) -> set[int]:
+        held = {number for numbers in self._versions(table).values() for number in numbers}
+        return {number for number in held if since is None or number >= since}
+
+    def _partition(self, table: Table) -> Column:
+        if table.day_by:
+            return F.coalesce(day_number(F.col(table.day_by)), F.lit(_OPEN_END))
+        return F.pmod(F.xxhash64(table.bucket_by), F.lit(self._manifest["buckets"]))
+
+    def _paths(self, table: Table, partitions: Collection[int]) -> list[str]:
+        return [
+            self._path(table, version, number)
+            for version, numbers in self._versions(table).items()
+            for number in numbers
+            if number in partitions
+        ]
+
+    def _path(self, table: Table, version: str, partition: int) -> str:
+        folder = _version_folder(table, version)
+        if table.is_export and not self._folder.has(folder):
+            folder = table.name
+        return f"{self.root}/{folder}" + (f"/part={partition}" if table.partitioned_by else "")
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return as_table(self.spark, [], table.schema).limit(0)
+        reader = self.spark.read.schema(table.schema).options(**READ_OPTIONS[table.file_format])
+        return reader.load(paths, table.file_format)
 
 
 class Draft(Snapshot):
@@ -126,58 +166,73 @@ class Draft(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written."""
-        return self._add_version(table, table.conform(rows))
+        if table.is_export and self._versions(table):
+            raise ValueError(f"the export {table.name} can only be replaced")
+        return self._write(table, self._new_version(), self._clustered(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as written."""
-        self._manifest["tables"].pop(table.name, None)
+        self._versions(table).clear()
         return self.append(table, rows)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables, writing them at the same time."""
-        version = self._new_version()
-        saves = [partial(self._save, t, version, t.conform(rows)) for t, rows in contents.items()]
-        run_together(self.spark, *saves)
-        self._manifest["tables"].update({table.name: {version: 1} for table in contents})
-
-    def upsert(self, table: Table, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
-        """Drop the keys in ``delete``, then insert or replace ``rows``; return those as written.
-
-        Only the changes are written. Reading picks the newest version of each key.
+        version, writes = self._new_version(), []
+        for table, rows in contents.items():
+            self._versions(table).clear()
+            writes.append(partial(self._write, table, version, self._clustered(table, rows)))
+        run_together(self.spark, *writes)
+
+    def update(
+        self,
+        table: Table,
+        only: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        since: int | None = None,
+    ) -> None:
+        """Replace the rows that ``read`` gives for these arguments by ``change`` of them.
+
+        The other rows of their partitions are copied without a shuffle, if ``only`` is small.
         """
-        changes = table.conform(rows)
-        if delete is not None:
-            changes = stack(changes, delete.select(*table.key, F.lit(True).alias("_deleted")))
-        return self._add_version(table, changes)
-
-    def _add_version(self, table: Table, rows: DataFrame, writes: int = 1) -> DataFrame:
-        version = self._new_version()
-        self._save(table, version, rows)
-        self._manifest["tables"].setdefault(table.name, {})[version] = writes
-        self._compact(table)
-        return self._read(table, [version])
-
-    def _compact(self, table: Table) -> None:
+        touched, matching, others = self._split(table, only, since)
+        rows = others.union(self._clustered(table, change(matching)))
         versions = self._versions(table)
-        newest = list(versions)[-MAX_VERSIONS:]
-        if len(newest) < MAX_VERSIONS or versions[newest[0]] != versions[newest[-1]]:
-            return
-        writes = sum(versions.pop(version) for version in newest)
-        # A deletion has to be kept for as long as an older version may hold its key.
-        rows = self._newest(table, newest, None) if versions else self._read(table, newest)
-        self._add_version(table, rows.hint("rebalance", *table.partition_by), writes)
+        for version in list(versions):
+            versions[version] = [number for number in versions[version] if number not in touched]
+            if not versions[version]:
+                del versions[version]
+        self._write(table, self._new_version(), rows)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Insert ``rows`` in place of any with the same key. They are read several times."""
+        self.update(table, rows.select(*table.key), lambda _: rows)
 
     def _new_version(self) -> str:
         self._manifest["writes"] += 1
         return f"{self._manifest['writes']:010d}-{uuid.uuid4().hex[:8]}"
 
-    def _save(self, table: Table, version: str, rows: DataFrame) -> None:
+    def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
+        rows = table.conform(rows)
+        if not table.partitioned_by:
+            return rows
+        placed = rows.withColumn("part", self._partition(table))
+        return placed.hint("rebalance", "part").drop("part")
+
+    def _write(self, table: Table, version: str, rows: DataFrame) -> DataFrame:
+        folder, by = f"{self.root}/{_version_folder(table, version)}", []
+        if table.partitioned_by:
+            rows, by = rows.withColumn("part", self._partition(table)), ["part"]
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        writer = rows.write.options(**WRITE_OPTIONS[table.file_format])
-        writer.partitionBy(*table.partition_by).save(
-            self._folder(table.name, version), table.file_format
-        )
+            rows = rows.sortWithinPartitions(*by, *table.sort_by)
+        writer = rows.write.options(**WRITE_OPTIONS[table.file_format]).partitionBy(*by)
+        writer.save(folder, table.file_format)
+
+        names = Folder(self.spark, folder).names() if by else ["part=0"]
+        written = [int(name.removeprefix("part=")) for name in names if name.startswith("part=")]
+        self._manifest["tables"][table.name] = asdict(table)
+        if written:
+            self._manifest["versions"].setdefault(table.name, {})[version] = written
+        return self._scan(table, [self._path(table, version, number) for number in written])
 
 
 class Store(Snapshot):
@@ -185,11 +240,13 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         root = str(root).rstrip("/")
-        self._commits = Folder(spark, f"{root}/_commits")
+        self._commits = Folder(spark, f"{root}/{_COMMITS}")
         self.commit_count = self._count_commits()
-        manifest = {"tables": {}, "notes": {}, "writes": 0}
         if self.commit_count:
             manifest = json.loads(self._commits.read_text(_manifest_name(self.commit_count)))
+        else:
+            manifest = {"tables": {}, "versions": {}, "notes": {}, "writes": 0}
+            manifest["buckets"] = store_buckets(spark)
         super().__init__(spark, root, manifest)
 
     @contextmanager
@@ -203,27 +260,50 @@ class Store(Snapshot):
         with scratch_scope(self.spark):
             yield Draft(self.spark, self.root, manifest)
         self._publish(manifest)
+        self.hand_over()
+
+    def hand_over(self) -> None:
+        """Put each committed export at its fixed path, if a stop kept it from getting there.
 
-    def note(self, **notes: Any) -> None:
-        """Publish notes without changing any table."""
-        self._publish({**self._manifest, "notes": {**self.notes, **notes}})
+        The files that were there are kept among the versions. Both steps rename a whole folder, so
+        a reader never finds two runs mixed.
+        """
+        for table in self.tables:
+            for version in self._versions(table) if table.is_export else ():
+                waiting = _version_folder(table, version)
+                if not self._folder.has(waiting):
+                    continue
+                if self._folder.has(table.name):
+                    self._folder.move(table.name, f"{waiting}-predecessor")
+                self._folder.move(waiting, table.name)
+
+    def compact(self) -> None:
+        """Rewrite every table but the exports, which joins the small files of many commits."""
+        with self.commit() as draft:
+            for table in self.tables:
+                if not table.is_export:
+                    draft.replace(table, self.read(table))
 
     def superseded(self) -> list[str]:
-        """The version folders that are no longer needed once earlier readers have finished.
+        """The folders that are no longer needed once earlier readers have finished.
 
         Folders numbered beyond this commit are left out: a running job may be writing them.
         """
-        unfinished = f"version={self._manifest['writes'] + 1:010d}"
-        return [
-            f"{self.root}/{name}/{entry}"
-            for name, versions in self._manifest["tables"].items()
-            for entry in Folder(self.spark, f"{self.root}/{name}").names()
-            if "version=" <= entry < unfinished and entry.removeprefix("version=") not in versions
-        ]
+        unfinished, found = f"{self._manifest['writes'] + 1:010d}", []
+        for table in self.tables:
+            current = self._versions(table)
+            for version in Folder(self.spark, f"{self.root}/{_VERSIONS}/{table.name}").names():
+                folder = f"{self.root}/{_version_folder(table, version)}"
+                if version in current:
+                    held = {f"part={number}" for number in current[version]}
+                    names = set(Folder(self.spark, folder).names()) - held
+                    found += [f"{folder}/{name}" for name in names if name.startswith("part=")]
+                elif version < unfinished:
+                    found.append(folder)
+        return sorted(found)
 
     def _publish(self, manifest: dict[str, Any]) -> None:
-        name = _manifest_name(self.commit_count + 1)
-        self._commits.publish_text(name, json.dumps(manifest, indent=1))
+        self._commits.publish_text(_manifest_name(self.commit_count + 1), json.dumps(manifest))
         self.commit_count += 1
         self._manifest = manifest
 
@@ -244,5 +324,9 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 
 
+def _version_folder(table: Table, version: str) -> str:
+    return f"{_VERSIONS}/{table.name}/{version}"
+
+
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shopsignals.functions.events import PURCHASE, is_event, not_null
 from shopsignals.functions.times import day_of, micros_of
 from shopsignals.operators.abandonment import cart_rows
 from shopsignals.operators.campaign import flag_targets
+from shopsignals.operators.periods import first_day
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.scratch import materialize
 from shopsignals.sources.store import Draft, Store, Table
@@ -19,13 +21,11 @@ from shopsignals.streaming import runner
 
 _CART = "session_id string, user_id string, product_id string, carted_at timestamp_ntz"
 
-ALERTS = Table(
-    "alerts",
-    f"{_CART}, campaign_flag string",
-    key=("session_id", "user_id", "product_id", "carted_at"),
-)
+ALERTS = Table("alerts", f"{_CART}, campaign_flag string", day_by="carted_at")
 WAITING_CARTS = Table("waiting_carts", _CART)
-CHECKOUTS = Table("checkouts", "session_id string, event_time timestamp_ntz")
+CHECKOUTS = Table(
+    "checkouts", "session_id string, event_time timestamp_ntz", bucket_by="session_id"
+)
 
 
 def start_alerts(
@@ -42,22 +42,26 @@ def start_alerts(
     """
     is_cancelled = F.col("event_time") <= F.col("carted_at") + F.lit(patience)
 
+    def unpaid(carts: DataFrame, checkouts: DataFrame) -> DataFrame:
+        joined = lookup(carts, _earliest(checkouts), ["session_id"], "left")
+        return joined.where(~is_cancelled.eqNullSafe(True)).drop("event_time")
+
     def merge(batch: DataFrame, draft: Draft) -> None:
         checkouts = draft.append(CHECKOUTS, _earliest(batch.where(is_event(PURCHASE))))
-        standing = draft.read(ALERTS, only=checkouts.select("session_id"))
-        withdrawn = lookup(standing, checkouts, ["session_id"]).where(is_cancelled)
-
         added = cart_rows(batch).withColumnRenamed("event_time", "carted_at")
-        carts = stack(draft.read(WAITING_CARTS), added.select(*WAITING_CARTS.columns)).distinct()
-        known = _earliest(draft.read(CHECKOUTS, only=carts.select("session_id").distinct()))
-        unpaid = materialize(
-            lookup(carts, known, ["session_id"], "left").where(~is_cancelled.eqNullSafe(True))
-        )
+        carts = stack(draft.read(WAITING_CARTS), added.select(*WAITING_CARTS.columns))
+        known = draft.read(CHECKOUTS, only=carts.select("session_id"))
+        carts = materialize(unpaid(carts.distinct(), known))
 
         deadline = micros_of("carted_at") + patience // dt.timedelta(microseconds=1)
         is_due = (deadline < F.lit(_advance_clock(batch, draft))).eqNullSafe(True)
-        draft.upsert(ALERTS, flag_targets(unpaid.where(is_due), profiles), delete=withdrawn)
-        draft.replace(WAITING_CARTS, unpaid.where(~is_due))
+        due = carts.where(is_due)
+        # A purchase can't withdraw the alert of a cart that had run out of patience before it.
+        reach = checkouts.withColumn("carted_at", F.col("event_time") - F.lit(patience))
+        _renew_alerts(
+            draft, stack(due, reach), lambda old: _with_due(unpaid(old, checkouts), due, profiles)
+        )
+        draft.replace(WAITING_CARTS, carts.where(~is_due))
 
     return runner.start(log.where(not_null("event_time")).drop("category"), output, merge, every)
 
@@ -66,10 +70,20 @@ def settle_alerts(output: Store, profiles: DataFrame) -> None:
     """Raise the alerts of all carts that are still waiting. The stream may be resumed later."""
     with output.commit() as draft:
         waiting = draft.read(WAITING_CARTS)
-        draft.upsert(ALERTS, flag_targets(waiting, profiles))
+        _renew_alerts(draft, waiting, lambda old: _with_due(old, waiting, profiles))
         draft.replace(WAITING_CARTS, waiting.limit(0))
 
 
+def _renew_alerts(draft: Draft, carts: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Change the alerts of the sessions of ``carts``, from the earliest one's day on."""
+    draft.update(ALERTS, carts.select("session_id"), change, first_day(carts, F.col("carted_at")))
+
+
+def _with_due(alerts: DataFrame, due: DataFrame, profiles: DataFrame) -> DataFrame:
+    new = due.join(alerts, WAITING_CARTS.columns, "left_anti")
+    return stack(alerts, flag_targets(new, profiles))
+
+
 def _earliest(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("session_id").agg(F.min("event_time").alias("event_time"))
 

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.events import is_shopping, not_null
-from shopsignals.functions.times import day_of, is_on
-from shopsignals.operators.periods import distinct_dates
 from shopsignals.schemas import EVENT, EVENT_COLUMNS, INPUT_TABLES
 from shopsignals.sources.store import Draft, Table
 from shopsignals.streaming import runner
 
-CLEAN_EVENTS = Table("clean_events", f"{EVENT}, event_date date", partition_by=("event_date",))
+CLEAN_EVENTS = Table("clean_events", EVENT, day_by="event_time", sort_by=("event_time",))
 UNUSABLE_ROWS = Table("unusable_rows", f"{INPUT_TABLES['shop_log']}, reason string")
 
 
@@ -21,7 +19,7 @@ def start(log: DataFrame, output: str, every: str | None = None) -> StreamingQue
     """Append the events not seen before, and quarantine rows without a known type or a time.
 
     The clean table is its own memory. A copy has the same event time as its original, so a batch
-    is compared only with the days it touches, and no state store has to hold the whole log.
+    reads only the days it touches, and picks its own events from them before anything is shuffled.
     """
     return runner.start(log, output, _add_new_events, every)
 
@@ -30,12 +28,9 @@ def _add_new_events(batch: DataFrame, draft: Draft) -> None:
     reason = F.when(F.col("event_type").isNull() | ~is_shopping(), "unknown_type").when(
         F.col("event_time").isNull(), "no_time"
     )
-    rows = batch.withColumns({"reason": reason, "event_date": day_of("event_time")})
+    rows = batch.withColumn("reason", reason)
     draft.append(UNUSABLE_ROWS, rows.where(not_null("reason")))
 
-    usable = rows.where(F.col("reason").isNull())
-    same_days = is_on("event_date", distinct_dates(usable, "event_date"))
-    seen = draft.read(CLEAN_EVENTS).where(same_days).select(*EVENT_COLUMNS)
-    new = usable.select(*EVENT_COLUMNS).distinct().subtract(seen)
-    by_day = new.withColumn("event_date", day_of("event_time")).hint("rebalance", "event_date")
-    draft.append(CLEAN_EVENTS, by_day)
+    usable = rows.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    seen = draft.read(CLEAN_EVENTS, only=usable.select("event_time", "session_id"))
+    draft.append(CLEAN_EVENTS, usable.distinct().subtract(seen))

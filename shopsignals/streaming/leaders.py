@@ -19,9 +19,9 @@ from shopsignals.schemas import PROFILE, TOP_PRODUCTS
 from shopsignals.sources.store import Draft, Table
 from shopsignals.streaming import runner
 
-LIVE_PROFILES = Table("live_profiles", PROFILE, key=("user_id",))
+LIVE_PROFILES = Table("live_profiles", PROFILE, bucket_by="user_id")
 TRENDING = Table(
-    "trending", f"window_start timestamp_ntz, top_products {TOP_PRODUCTS}", key=("window_start",)
+    "trending", f"window_start timestamp_ntz, top_products {TOP_PRODUCTS}", bucket_by="window_start"
 )
 
 
@@ -51,17 +51,20 @@ def start_trending(
 
 
 def _keep_best(table: Table, k: int) -> Merge:
+    owner = [table.bucket_by]
+
     def merge(changed: DataFrame, draft: Draft) -> None:
-        challengers = runner.computed_once(top_k(changed, table.key, best_first(), k), draft)
-        touched = challengers.where(F.col("rank") == 1).select(*table.key)
-        members = draft.read(table, only=touched).select(*table.key, F.inline("top_products"))
-        scores = (
-            stack(members, challengers)
-            .groupBy(*table.key, "product_id")
-            .agg(F.max("score").alias("score"))
-        )
-        lists = top_k(scores, table.key, best_first(), k).groupBy(*table.key)
-        entries = in_rank_order(F.struct("product_id", "score"))
-        draft.upsert(table, lists.agg(entries.alias("top_products")))
+        challengers = runner.computed_once(top_k(changed, owner, best_first(), k), draft)
+
+        def rerank(lists: DataFrame) -> DataFrame:
+            scores = (
+                stack(lists.select(*owner, F.inline("top_products")), challengers)
+                .groupBy(*owner, "product_id")
+                .agg(F.max("score").alias("score"))
+            )
+            entries = in_rank_order(F.struct("product_id", "score")).alias("top_products")
+            return top_k(scores, owner, best_first(), k).groupBy(*owner).agg(entries)
+
+        draft.update(table, challengers.where(F.col("rank") == 1).select(*owner), rerank)
 
     return merge

@@ -2,7 +2,8 @@
 
 Either side may arrive first, and any time later. A join of two streams would therefore keep both
 in its state for good, and could not split a hot key. Here both sides are kept as tables, filed
-under slots of time, and a batch is joined only to the slots that it touches.
+under slots of time, and a batch is joined only to the slots that it touches. A shared account and a
+best seller can be hot on both sides, so the join is made in tiles.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from shopsignals.functions.events import PURCHASE, is_event, not_null
 from shopsignals.functions.times import slot_of
 from shopsignals.operators.affinity import USER_PRODUCT
 from shopsignals.operators.campaign import RESPONSE_WINDOW
-from shopsignals.plans.joins import lookup, stack
+from shopsignals.plans.joins import stack
+from shopsignals.plans.pairs import join_in_tiles
 from shopsignals.schemas import INPUT_TABLES
 from shopsignals.sources.store import Draft, Table
 from shopsignals.streaming import runner
@@ -65,8 +67,8 @@ def _add_matches(batch: DataFrame, draft: Draft) -> None:
 
     key = [*USER_PRODUCT, "slot"]
     near = stack(
-        lookup(new_purchases, stack(old_messages, new_messages), key),
-        lookup(old_purchases, new_messages, key),
+        join_in_tiles(new_purchases, stack(old_messages, new_messages), key),
+        join_in_tiles(old_purchases, new_messages, key),
     )
     bought, sent = F.col("purchased_at"), F.col("sent_at")
     in_window = (bought > sent) & (bought <= sent + F.lit(RESPONSE_WINDOW))

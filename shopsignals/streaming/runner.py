@@ -1,7 +1,7 @@
 """Feeding a stream into a store exactly once.
 
 Rows can be days late and none may be dropped, so no stream sets a watermark. Results are corrected
-in place instead, and each micro-batch writes only the rows that it changes.
+in place instead, and each micro-batch rewrites only the partitions that it touches.
 """
 
 from __future__ import annotations

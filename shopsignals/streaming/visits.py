@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopsignals.functions.events import counts_by_type, is_shopping, not_null
 from shopsignals.functions.numbers import sums
 from shopsignals.functions.times import slot_of
+from shopsignals.operators.periods import first_day
 from shopsignals.plans.joins import stack
 from shopsignals.plans.scratch import materialize
 from shopsignals.sources.store import Draft, Table
@@ -20,7 +21,7 @@ VISITS = Table(
     "visits",
     "user_id string, started_at timestamp_ntz, ended_at timestamp_ntz, views bigint, "
     "carts bigint, purchases bigint",
-    key=("user_id", "started_at"),
+    day_by="ended_at",
 )
 
 
@@ -31,32 +32,31 @@ def start(
 
     A late row may extend a visit or join two into one. Spark's session windows would sort all of
     a shared account's events in one task. Here events are first added up in slots too short to
-    hold a pause, so a user has at most one row per slot however busy they are.
+    hold a pause, so a user has at most one row per slot however busy they are. A batch reads only
+    its own users' visits, and only those that hadn't ended long before its earliest event.
     """
+    idle = dt.timedelta(minutes=idle_minutes)
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         slots = batch.groupBy("user_id", slot_of("event_time", idle_minutes * 60).alias("slot"))
-        pieces = slots.agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            *counts_by_type(),
+        pieces = materialize(
+            slots.agg(
+                F.min("event_time").alias("started_at"),
+                F.max("event_time").alias("ended_at"),
+                *counts_by_type(),
+            )
         )
-        stored = draft.read(VISITS, only=batch.select("user_id").distinct())
-        is_stored = F.col("slot").isNull()
-        changed = materialize(
-            _number_visits(stack(pieces, stored), dt.timedelta(minutes=idle_minutes))
-            .groupBy("user_id", "visit")
-            .agg(
+
+        def join_up(stored: DataFrame) -> DataFrame:
+            visits = _number_visits(stack(pieces, stored), idle).groupBy("user_id", "visit")
+            return visits.agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
                 *sums("views", "carts", "purchases"),
-                F.bool_or(~is_stored).alias("changed"),
-                F.collect_list(F.when(is_stored, F.col("started_at"))).alias("absorbed"),
             )
-            .where("changed")
-        )
-        absorbed = changed.select("user_id", F.explode("absorbed").alias("started_at"))
-        draft.upsert(VISITS, changed, delete=absorbed)
+
+        since = first_day(pieces, F.col("started_at") - F.lit(idle))
+        draft.update(VISITS, pieces.select("user_id"), join_up, since)
 
     events = log.where(is_shopping() & not_null("user_id", "event_time"))
     return runner.start(events.select("user_id", "event_type", "event_time"), output, merge, every)

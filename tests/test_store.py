@@ -8,12 +8,14 @@ from unittest import mock
 import pytest
 from pyspark.errors import AnalysisException
 
-from shopsignals.sources.store import MAX_VERSIONS, Store, Table
+from shopsignals.sources.filesystem import Folder
+from shopsignals.sources.store import Store, Table
 from tests.helpers import assert_rows, frame
 
 SCHEMA = "key string, value bigint"
-FIRST = Table("first", SCHEMA, key=("key",))
+FIRST = Table("first", SCHEMA, key=("key",), bucket_by="key")
 SECOND = Table("second", SCHEMA)
+EXPORT = Table("export", SCHEMA, "json")
 
 
 def reopened(store: Store) -> Store:
@@ -46,41 +48,66 @@ def test_an_interrupted_commit_changes_nothing_and_can_be_repeated(spark, store)
     assert_rows(reopened(store).read(SECOND), [("a", 1), ("a", 2)])
 
 
-def test_upserts_and_deletes_survive_compaction(spark, store):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_updates_insert_replace_and_delete(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("shopsignals.plans.joins.BROADCAST_KEY_BYTES", broadcast_bytes)
     expected = {}
-    for step in range(MAX_VERSIONS + 3):
-        changes = {None: step, f"k{step}": step, f"k{step % 3}": -step}
-        deleted = [f"k{step - 2}", f"k{step % 3}"]
-        expected = {key: value for key, value in expected.items() if key not in deleted} | changes
+    for step in range(5):
+        changes, deleted = {None: step, f"k{step}": step, f"k{step % 3}": -step}, f"k{step - 2}"
+        expected = {key: value for key, value in expected.items() if key != deleted} | changes
         with store.commit() as draft:
-            draft.upsert(
-                FIRST,
-                frame(spark, SCHEMA, list(changes.items())),
-                delete=frame(spark, "key string", [(key,) for key in deleted]),
-            )
+            draft.update(FIRST, frame(spark, "key string", [(deleted,)]), lambda old: old.limit(0))
+            draft.upsert(FIRST, frame(spark, SCHEMA, list(changes.items())))
 
         assert_rows(reopened(store).read(FIRST), expected.items())
-        assert len(store.locations()["first"]) <= MAX_VERSIONS
 
 
-@mock.patch("shopsignals.sources.store.MAX_VERSIONS", 2)
-def test_small_writes_are_merged_with_each_other_and_leave_the_bulk_alone(spark, store):
-    def write(key: str, deleted: str) -> None:
-        rows = frame(spark, SCHEMA, [(key, 1)])
-        with store.commit() as draft:
-            draft.upsert(FIRST, rows, delete=frame(spark, "key string", [(deleted,)]))
-            draft.append(SECOND, rows)
+def test_an_update_rewrites_only_its_own_partition(spark, store):
+    with store.commit() as draft:
+        draft.replace(FIRST, frame(spark, SCHEMA, [(f"k{n}", 0) for n in range(100)]))
+    before = set(store.locations()["first"])
+
+    with store.commit() as draft:
+        draft.upsert(FIRST, frame(spark, SCHEMA, [("k7", 1)]))
+
+    after = set(store.locations()["first"])
+    assert len(after - before) == 1 and store.superseded() == list(before - after)
+    assert spark.read.parquet(*after).count() == 100
+
+
+def test_compaction_joins_the_folders_of_many_commits(spark, store):
+    for value in range(3):
+        with store.commit(value=value) as draft:
+            draft.append(SECOND, frame(spark, SCHEMA, [("a", value)]))
+
+    reopened(store).compact()
+
+    assert len(reopened(store).locations()["second"]) == 1 and reopened(store).notes == {"value": 2}
+    assert_rows(reopened(store).read(SECOND), [("a", value) for value in range(3)])
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_a_plain_reader_finds_only_the_last_export(spark, store, moves_before_the_stop):
+    def export(value: int) -> None:
+        with reopened(store).commit() as draft:
+            draft.replace(EXPORT, frame(spark, SCHEMA, [("a", value)]))
+
+    def move_or_stop(*arguments) -> None:
+        if not moves:
+            raise InterruptedError
+        moves.pop()(*arguments)
 
-    for key in "abcd":
-        write(key, deleted="nothing")
-    bulk = store.locations()
-    write("e", deleted="a")
-    write("f", deleted="b")
+    export(1)
+    export(2)
+    assert_rows(spark.read.json(f"{store.root}/export"), [("a", 2)])
+    moves = [Folder.move] * moves_before_the_stop
+    with mock.patch.object(Folder, "move", move_or_stop), pytest.raises(InterruptedError):
+        export(3)
 
-    for name, folders in store.locations().items():
-        assert len(folders) == 2 and folders[:1] == bulk[name]
-    assert_rows(reopened(store).read(FIRST), [(key, 1) for key in "cdef"])
-    assert_rows(reopened(store).read(SECOND), [(key, 1) for key in "abcdef"])
+    assert_rows(reopened(store).read(EXPORT), [("a", 3)])
+    reopened(store).hand_over()
+    assert_rows(spark.read.json(f"{store.root}/export"), [("a", 3)])
+    assert_rows(spark.read.json(reopened(store).superseded()), [("a", 1), ("a", 2)])
 
 
 def test_one_failed_write_keeps_all_tables_as_they_were(spark, store):
@@ -99,11 +126,11 @@ def test_only_replaced_versions_are_offered_for_deletion(spark, store):
     folders = []
     for _ in range(2):
         with store.commit() as draft:
-            draft.replace(FIRST, rows)
-        folders += store.locations()["first"]
+            draft.replace(SECOND, rows)
+        folders += store.locations()["second"]
 
     with store.commit() as draft:
-        draft.replace(FIRST, rows)
+        draft.replace(SECOND, rows)
         assert reopened(store).superseded() == folders[:1]
 
     assert store.superseded() == folders
@@ -112,8 +139,9 @@ def test_only_replaced_versions_are_offered_for_deletion(spark, store):
 
 def test_a_second_writer_is_refused_instead_of_undoing_the_first(store):
     rival = reopened(store)
-    store.note(writer="first")
+    with store.commit(writer="first"):
+        pass
 
-    with pytest.raises(FileExistsError):
-        rival.note(writer="second")
+    with pytest.raises(FileExistsError), rival.commit(writer="second"):
+        pass
     assert reopened(store).notes == {"writer": "first"}

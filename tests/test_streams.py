@@ -69,7 +69,7 @@ def bumpy_run(spark, tmp_path):
 def test_clean_log(bumpy_run, odd_shop):
     store = bumpy_run(clean_log.start, "shop_log")
 
-    clean = store.read(clean_log.CLEAN_EVENTS).drop("event_date")
+    clean = store.read(clean_log.CLEAN_EVENTS)
     assert_rows(clean, run_sql(odd_shop, streams.CLEAN_EVENTS_SQL))
     unusable = """
         FROM shop_log
@@ -162,7 +162,8 @@ def test_merges_run_with_adaptive_execution_so_that_hot_keys_are_split(spark, od
 
 
 def test_an_output_without_its_checkpoint_is_refused(spark, odd_shop, store):
-    store.note(batch=7)
+    with store.commit(batch=7):
+        pass
 
     with pytest.raises(JobError, match="_checkpoint"):
         pairs.start(stream_table(spark, odd_shop, "shop_log"), store.root)
