@@ -1,7 +1,9 @@
-"""The ingest job: delivered CSV lines into a typed log table and a quarantine table."""
+"""The ingest jobs: delivered files into a typed log table."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +11,28 @@ from shopsignals.functions.numbers import total
 from shopsignals.operators import deliveries
 from shopsignals.plans.joins import lookup, side_by_side
 from shopsignals.reporting import Report, report
-from shopsignals.schemas import EVENT
+from shopsignals.schemas import EVENT_COLUMNS, INPUT_TABLES
+from shopsignals.sources.logs import EVENTS, read_log
 from shopsignals.sources.store import Store, Table
 
-EVENTS = Table("events", f"file_name string, line_no bigint, {EVENT}")
+TYPED_LOG = Table("typed_log", INPUT_TABLES["shop_log"], exported=True)
 QUARANTINE = Table(
     "quarantine", "file_name string, line_no bigint, reason string, line_text string"
 )
 SEEN_FILES = Table("seen_files", "file_name string, lines bigint")
 
 
-def run(lines: DataFrame, output: Store) -> Report:
+def run(lines: DataFrame, output: Store, load_date: dt.date | None = None) -> Report:
     """Load the files that ``output`` hasn't seen. A repaired file needs a new name.
 
-    Events, rejects and file names are committed together, so no restart loads a file twice.
+    Events, rejects and file names are committed together, so no restart loads a file twice. The
+    events get the ``load_date``, today by default, and ``read_log`` finds them under ``output``.
     """
+    delivered = {"load_date": F.lit(load_date or dt.date.today())}
     with output.commit() as draft:
         new = lookup(lines, draft.read(SEEN_FILES), ["file_name"], "left_anti")
         checked = deliveries.check_lines(new)
-        events = draft.append(EVENTS, deliveries.typed_events(checked))
+        events = draft.append(EVENTS, deliveries.typed_events(checked).withColumns(delivered))
         rejects = draft.append(QUARANTINE, deliveries.rejected_lines(checked))
         files = draft.append(SEEN_FILES, new.groupBy("file_name").agg(F.count("*").alias("lines")))
     counts = side_by_side(
@@ -36,3 +41,14 @@ def run(lines: DataFrame, output: Store) -> Report:
         rejects.agg(F.count("*").alias("quarantined")),
     )
     return report("ingest", **counts.first().asDict())
+
+
+def load_mixed(path: str, output: Store) -> Report:
+    """Publish deliveries of any formats and layouts as one typed Parquet log.
+
+    Every file must have all six event columns, so that none is lost under an unknown name.
+    """
+    with output.commit() as draft:
+        log = draft.replace(TYPED_LOG, read_log(output.spark, path, required=EVENT_COLUMNS))
+        counts = log.agg(F.count("*"), F.count_distinct("load_date")).first()
+    return report("load_mixed", rows=counts[0], deliveries=counts[1])

@@ -1,50 +1,21 @@
-"""Readers for files as they are handed over: event logs, raw deliveries and store exports."""
+"""Readers for files as they are handed over: raw deliveries and store exports."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsignals.functions.times import parse_log_time
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.scratch import materialize
-from shopsignals.reporting import JobError
-from shopsignals.schemas import EVENT_COLUMNS, INPUT_TABLES
-from shopsignals.sources.formats import CSV_DIALECT, READ_OPTIONS
+from shopsignals.sources.formats import READ_OPTIONS
 
-LOG_FORMATS = ("parquet", "csv", "json")
 
-# Header names that some senders use, and the log columns that they stand for.
-HEADER_ALIASES = {"item_id": "product_id", "timestamp": "event_time"}
-
-# The columns that baskets, affinity and the campaign need.
-REQUIRED_COLUMNS = ("session_id", "user_id", "product_id", "event_type")
-
-
-def log_format(path: str) -> str:
-    """The format that a log's name suggests, Parquet if none."""
-    suffix = path.rstrip("/").removesuffix(".gz").rpartition(".")[2]
-    return {"csv": "csv", "json": "json", "jsonl": "json"}.get(suffix, "parquet")
-
-
-def read_log(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """An event log in Parquet, headed CSV or JSON Lines; without a format, the name decides.
-
-    CSV files must share one column order, which is taken from the header. Further columns are
-    ignored, and time and category may be missing. Use ``jobs.ingest`` for files that need checks.
-    """
-    file_format = file_format or log_format(path)
-    if file_format not in LOG_FORMATS:
-        raise ValueError(f"a log's format is one of {LOG_FORMATS}, not {file_format!r}")
-    if file_format == "parquet":
-        _require_columns(path, spark.read.parquet(path).columns)
-        return spark.read.schema(INPUT_TABLES["shop_log"]).parquet(path)
-
-    rows = _read_csv_log(spark, path) if file_format == "csv" else _read_json_log(spark, path)
-    return rows.select(*EVENT_COLUMNS).withColumn("event_time", parse_log_time(F.col("event_time")))
+def first_lines(text: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``first_line`` of each file behind a freshly read text source."""
+    beginnings = _placed_lines(text.where(F.col("_metadata.file_block_start") == 0))
+    return beginnings.groupBy("file_name").agg(F.min_by("value", "position").alias("first_line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -77,25 +48,17 @@ def read_profile_texts(spark: SparkSession, path: str, export_date: dt.date) ->
 
     A JSON array is one piece. A JSON Lines file gives one piece per line, so it may have any size.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        "value",
-    )
-    starts_array = F.min_by(F.col("value").startswith("["), "position")
-    forms = lines.groupBy("file_name").agg(starts_array.alias("is_array"))
-    # These are some of the file names that Spark has already listed in order to read the folder.
-    arrays = [row["file_name"] for row in forms.where("is_array").collect()]
+    text = spark.read.text(path)
+    arrays = first_lines(text).where(F.col("first_line").startswith("[")).select("file_name")
+    lines, arrays = _placed_lines(text), materialize(arrays)
 
     # The leading space keeps a stray array among the lines from passing for an array file.
-    pieces = lines.where(~F.col("file_name").isin(arrays)).select(
+    single = lookup(lines, arrays, ["file_name"], "left_anti").select(
         "file_name", F.concat(F.lit(" "), "value").alias("file_text")
     )
-    if arrays:
-        whole = spark.read.text(path, wholetext=True).select(
-            F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("file_text")
-        )
-        pieces = stack(pieces, whole.where(F.col("file_name").isin(arrays)))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
+    whole = lookup(lines, arrays, ["file_name"], "left_semi").groupBy("file_name")
+    pieces = stack(single, whole.agg(F.array_join(in_order, "\n").alias("file_text")))
     return pieces.withColumn("export_date", F.lit(export_date))
 
 
@@ -108,28 +71,9 @@ def read_pair_rows(spark: SparkSession, path: str, export_date: dt.date) -> Data
     )
 
 
-def _read_csv_log(spark: SparkSession, path: str) -> DataFrame:
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
-    aliases = {old: new for old, new in HEADER_ALIASES.items() if new not in header}
-    names = [aliases.get(name, name) for name in header]
-    _require_columns(path, names)
-
-    rows = spark.read.schema(_as_text(names)).options(**CSV_DIALECT).csv(path)
-    absent = [name for name in EVENT_COLUMNS if name not in names]
-    return rows.withColumns({name: F.lit(None).cast("string") for name in absent})
-
-
-def _read_json_log(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.json(path, _as_text([*EVENT_COLUMNS, *HEADER_ALIASES]), mode="FAILFAST")
-    return rows.withColumns({new: F.coalesce(new, old) for old, new in HEADER_ALIASES.items()})
-
-
-def _as_text(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in names)
-
-
-def _require_columns(path: str, names: Sequence[str]) -> None:
-    """A declared schema would read a missing column as null, and every result would be empty."""
-    missing = [name for name in REQUIRED_COLUMNS if name not in names]
-    if missing:
-        raise JobError(f"{path} lacks the columns {', '.join(missing)}")
+def _placed_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        "value",
+    )

@@ -6,12 +6,15 @@ import datetime as dt
 import itertools
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from shopsignals.jobs import affinity_profiles, serving
+from shopsignals.jobs import affinity_profiles, ingest, serving
 from shopsignals.operators import deliveries, exports
 from shopsignals.reporting import JobError
-from shopsignals.sources.files import read_lines, read_log
+from shopsignals.sources.files import read_lines
+from shopsignals.sources.logs import read_log
 from tests.helpers import MONDAY, NOON, assert_rows, day, frame, settings
 
 HEADER = "session_id,user_id,product_id,event_type,timestamp,category"
@@ -62,7 +65,7 @@ def test_a_csv_log_is_read_by_its_header(spark, tmp_path):
     )
 
     assert_rows(
-        read_log(spark, str(path)),
+        read_log(spark, str(path)).drop("load_date"),
         [
             ("s", " ann ", 'a,"b"\\', "view", NOON, None),
             ("s", "ann", None, "cart", dt.datetime(2025, 3, 3), None),
@@ -83,6 +86,46 @@ def test_a_parquet_log_without_a_needed_column_is_refused(spark, small_shop):
         read_log(spark, f"{small_shop}/campaign_sends.parquet")
 
 
+def test_each_file_is_read_by_its_own_names(spark, store, tmp_path):
+    def delivery(number: int, name: str):
+        folder = tmp_path / "deliveries" / f"load_date={day(number)}"
+        folder.mkdir(parents=True)
+        return folder / name
+
+    ids = {"session_id": ["s"], "user_id": ["u"], "event_type": ["view"], "category": ["toys"]}
+    usual = {**ids, "product_id": ["A"], "event_time": [NOON]}
+    renamed = {"timestamp": [NOON], "item_id": ["A"], **ids}
+    pq.write_table(pa.table(usual), delivery(0, "a.parquet"))
+    pq.write_table(pa.table(renamed), delivery(1, "b.parquet"))
+    delivery(2, "c.csv").write_text(f"\ufeff{HEADER}\ns,u,A,view,{NOON},toys\n")
+    reordered = "user_id,session_id,price,category,timestamp,event_type,item_id"
+    delivery(3, "d.csv").write_text(f"{reordered}\r\nu,s,9,toys,{NOON},view,A\r\n")
+
+    ingest.load_mixed(str(tmp_path / "deliveries"), store)
+
+    expected = [("s", "u", "A", "view", NOON, "toys", day(number)) for number in range(4)]
+    assert_rows(read_log(spark, f"{store.root}/typed_log"), expected)
+    pq.write_table(pa.table({**ids, "item_id": ["A"], "ts": [NOON]}), delivery(4, "odd.parquet"))
+    with pytest.raises(JobError, match=r"odd\.parquet lacks the columns event_time"):
+        ingest.load_mixed(str(tmp_path / "deliveries"), store)
+
+
+@pytest.mark.parametrize(
+    "name, header, reason",
+    [
+        ("z.csv", HEADER.replace("user_id", "customer"), "z.csv lacks the columns user_id"),
+        ("z.csv", f"{HEADER},user_id", "z.csv has the columns user_id more than once"),
+        ("z.txt", HEADER, "z.txt doesn't tell its format"),
+    ],
+)
+def test_one_unmatched_file_among_others_is_named(spark, tmp_path, name, header, reason):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\ns,u,A,view,,\n")
+    (tmp_path / name).write_text(f"{header}\n")
+
+    with pytest.raises(JobError, match=reason):
+        read_log(spark, str(tmp_path))
+
+
 def test_a_json_log_may_use_either_name_of_a_column(spark, tmp_path):
     common = {"session_id": "s", "user_id": "u", "event_type": "view"}
     names = [("item_id", "timestamp"), ("product_id", "event_time")]
@@ -90,7 +133,7 @@ def test_a_json_log_may_use_either_name_of_a_column(spark, tmp_path):
     path = tmp_path / "log.jsonl"
     path.write_text("\n".join(map(json.dumps, records)))
 
-    assert_rows(read_log(spark, str(path)), [("s", "u", "A", "view", NOON, None)] * 2)
+    assert_rows(read_log(spark, str(path)), [("s", "u", "A", "view", NOON, None, None)] * 2)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
