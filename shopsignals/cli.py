@@ -17,6 +17,8 @@ from shopsignals.jobs import (
     all_phases,
     answers,
     cart_campaign,
+    erasure,
+    handover,
     incremental,
     ingest,
     market_basket,
@@ -30,13 +32,8 @@ from shopsignals.queries.catalog import all_queries
 from shopsignals.reporting import JobError, logger
 from shopsignals.schemas import INPUT_TABLES
 from shopsignals.session import build_session
-from shopsignals.sources.files import (
-    LOG_FORMATS,
-    REQUIRED_COLUMNS,
-    log_format,
-    read_lines,
-    read_log,
-)
+from shopsignals.sources.files import read_lines
+from shopsignals.sources.logs import LOG_FORMATS, REQUIRED_COLUMNS, read_log
 from shopsignals.sources.store import Store, Table
 from shopsignals.sources.tables import read_table, stream_table
 from shopsignals.streaming import carts, clean_log, discounts, leaders, pairs, recoveries, visits
@@ -69,11 +66,12 @@ _STREAMS = {
 }
 
 _PATH_HELP = {
-    "log": "the event log: Parquet, headed CSV or JSON Lines, one file or a folder",
+    "log": "the event log: Parquet, headed CSV or JSON Lines files, or the output of 'ingest'",
     "output": "the folder to publish into",
     "store": "the folder of the serving store",
     "data": "the folder that holds the input tables as <name>.parquet",
     "files": "the delivered CSV files",
+    "deliveries": "the delivered files of any layout, in folders named load_date=<date>",
     "requests": "the Parquet table of lookup requests",
     "sends": "the Parquet table of messages sent so far",
     "profiles": "the export's JSON files",
@@ -82,7 +80,7 @@ _PATH_HELP = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a job refused its input."""
+    """Run one command. The exit code is 1 for refused input, or a lookup that found nothing."""
     args = _parser().parse_args(argv)
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
     logger.setLevel(logging.INFO)
@@ -107,7 +105,12 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--format", choices=LOG_FORMATS, help="format of the log")
         return options
 
-    command("ingest", _ingest, "files", "output")
+    for name, run in (("ingest", _ingest), ("handover", _handover)):
+        options = command(name, run, "files", "output")
+        options.add_argument("--load-date", type=dt.date.fromisoformat, help="default: today")
+
+    command("load", _load, "deliveries", "output")
+    command("compact", _compact, "output")
     command("campaign", _campaign, "log", "store", "output")
     command("answer", _answer, "requests", "store", "output")
     command("send-list", _send_list, "log", "store", "sends", "output")
@@ -127,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     for event_type, weight in WEIGHTS.items():
         options.add_argument(f"--{event_type}", type=int, default=weight, help="the event's weight")
 
+    options = command("erase", _erase, "data", "output")
+    options.add_argument("--retention-days", type=int, default=erasure.RETENTION_DAYS)
+
     options = command("locate", _locate, "output")
     options.add_argument("--superseded", action="store_true", help="list what may be deleted")
 
@@ -135,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("all-phases", _all_phases, "log", "output")
     options.add_argument("--run-id", required=True, help="repeat an id to resume that run")
+    options.add_argument("--parse-once", action="store_true", help="stage a text log as Parquet")
 
     options = command("merge", _merge, "log", "store")
     options.add_argument("table", choices=_MERGES)
@@ -148,6 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=_STREAMS)
     options.add_argument("--store", help="take the profiles from this store, as they are now")
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    options.add_argument(
+        "--settle", action="store_true", help="alerts: the log has ended, so decide waiting carts"
+    )
 
     options = command("query", _query, "data")
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
@@ -159,7 +169,28 @@ def _parser() -> argparse.ArgumentParser:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new CSV deliveries and quarantine their broken lines."""
-    ingest.run(read_lines(spark, args.files), Store(spark, args.output))
+    ingest.run(read_lines(spark, args.files), Store(spark, args.output), args.load_date)
+
+
+def _handover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest new CSV deliveries, then renew the files of all four phases."""
+    handover.run(read_lines(spark, args.files), args.output, args.load_date)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish deliveries of mixed formats and column layouts as one typed log."""
+    ingest.load_mixed(args.deliveries, Store(spark, args.output))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish copies of the personal tables without long-absent users, and a receipt."""
+    tables = [read_table(spark, args.data, copy.name) for copy in erasure.COPIES.values()]
+    erasure.run(*tables, Store(spark, args.output), args.retention_days)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Join the small files that many merges or micro-batches have left."""
+    Store(spark, args.output).compact()
 
 
 def _baskets(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -197,8 +228,7 @@ def _send_list(spark: SparkSession, args: argparse.Namespace) -> None:
 def _all_phases(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run baskets, affinity, store refresh and campaign in order."""
     log = _log(spark, args)
-    if (args.format or log_format(args.log)) != "parquet":
-        # Every phase reads the log, so its text is parsed once for all of them.
+    if args.parse_once:
         log = materialize(log.select(*REQUIRED_COLUMNS))
     all_phases.run(log, args.output, args.run_id)
 
@@ -221,16 +251,14 @@ def _upsert_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the new deliveries of a Parquet log into a table."""
+    """Merge the new deliveries of a log into a table."""
     log = _delivered_log(spark, args)
     incremental.merge_deliveries(log, Store(spark, args.store), _MERGES[args.table])
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the weekly profile versions and campaign changes of a Parquet log."""
-    log, output = _delivered_log(spark, args), Store(spark, args.output)
-    weekly_history.publish_profile_history(log, output)
-    weekly_history.publish_campaign_changes(log, output)
+    """Add a log's new deliveries to the weekly profile versions and campaign changes."""
+    weekly_history.run(_delivered_log(spark, args), Store(spark, args.output))
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -246,12 +274,18 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     if any(getattr(args, option) is None for option in needed):
         raise JobError(f"'{args.kind}' needs --{' and --'.join(needed)}")
     request = lookups.single_request(spark, args.kind, args.user, args.item)
-    for row in answer(request, _served(spark, args, table)).drop("request_id").collect():
+    rows = answer(request, _served(spark, args, table)).drop("request_id").collect()
+    stored = map(Store(spark, args.store).read, (serving.PROFILES, serving.PAIRS))
+    if lookups.replies(request, *stored).first()["status"] == lookups.NOT_FOUND:
+        raise JobError(f"{needed[0]} {getattr(args, needed[0])!r} not found")
+    for row in rows:
         print(json.dumps(row.asDict(), ensure_ascii=False))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream; without --every it ends once it has caught up."""
+    if args.settle and (args.name != "alerts" or args.every):
+        raise JobError("--settle is for the alerts stream, without --every")
     start, followed, needs_profiles = _STREAMS[args.name]
     inputs = [stream_table(spark, args.data, name) for name in followed]
     if needs_profiles and args.store:
@@ -259,6 +293,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif needs_profiles:
         inputs.append(read_table(spark, args.data, "stored_profiles"))
     start(*inputs, args.output, args.every).awaitTermination()
+    if args.settle:
+        carts.settle_alerts(Store(spark, args.output), profiles=inputs[-1])
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -283,7 +319,7 @@ def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _delivered_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """A log for the jobs that go by delivery, which would pass over rows without a date."""
     log = _log(spark, args)
-    if "load_date" not in log.columns or not log.where("load_date IS NULL").isEmpty():
+    if not log.where("load_date IS NULL").isEmpty():
         raise JobError(f"{args.log} needs a load_date on every row")
     return log
 

@@ -2,41 +2,53 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shopsignals.functions.numbers import total
 from shopsignals.operators import lookups
-from shopsignals.operators.monitoring import lookup_coverage
 from shopsignals.reporting import Report, report
 from shopsignals.sources.store import Store, Table
 
-RECOMMENDATIONS = Table(
+_export = partial(Table, exported=True)
+
+REPLIES = _export(
+    "replies", "request_id bigint, request_kind string, status string, answer array<string>"
+)
+RECOMMENDATIONS = _export(
     "recommendations",
     "request_id bigint, user_id string, rank int, product_id string, score bigint",
 )
-DISCOUNT_DECISIONS = Table(
+DISCOUNT_DECISIONS = _export(
     "discount_decisions", "request_id bigint, user_id string, item_id string, decision string"
 )
-BOUGHT_TOGETHER = Table(
+BOUGHT_TOGETHER = _export(
     "bought_together",
     "request_id bigint, item_id string, rank int, other_item string, count bigint",
 )
-INTERESTED_USERS = Table(
+INTERESTED_USERS = _export(
     "interested_users", "request_id bigint, item_id string, rank int, user_id string, score bigint"
 )
 
 
-def run(requests: DataFrame, profiles: DataFrame, pairs: DataFrame, output: Store) -> Report:
-    """Publish one table of answers per kind of request, and report how many requests got one."""
+def run(
+    requests: DataFrame, profiles: DataFrame, pairs: DataFrame, output: Store, details: bool = True
+) -> Report:
+    """Publish one reply per request, and report how many were answered.
+
+    With ``details`` there is also a table per kind of request that has the scores and counts.
+    """
+    contents = {REPLIES: lookups.replies(requests, profiles, pairs)}
+    if details:
+        contents |= {
+            RECOMMENDATIONS: lookups.recommendations(requests, profiles),
+            DISCOUNT_DECISIONS: lookups.discount_decisions(requests, profiles),
+            BOUGHT_TOGETHER: lookups.bought_together(requests, pairs),
+            INTERESTED_USERS: lookups.interested_users(requests, profiles),
+        }
     with output.commit() as draft:
-        draft.replace_all(
-            {
-                RECOMMENDATIONS: lookups.recommendations(requests, profiles),
-                DISCOUNT_DECISIONS: lookups.discount_decisions(requests, profiles),
-                BOUGHT_TOGETHER: lookups.bought_together(requests, pairs),
-                INTERESTED_USERS: lookups.interested_users(requests, profiles),
-            }
-        )
-    coverage = lookup_coverage(requests, profiles, pairs)
-    counts = coverage.agg(*(total(name).alias(name) for name in ("requests", "answered")))
+        draft.replace_all(contents)
+    answered = F.count_if(F.col("status") == lookups.FOUND).alias("answered")
+    counts = output.read(REPLIES).agg(F.count("*").alias("requests"), answered)
     return report("answers", **counts.first().asDict())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.operators.affinity import listed_products, popular_products, profile_entries
-from shopsignals.plans.joins import lookup
+from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.ranking import in_rank_order, top_k
 
 ANSWER_LENGTH = 5
@@ -19,6 +19,9 @@ ANSWER_LENGTH = 5
 GRANT_DISCOUNT = "HIGH_DISCOUNT"
 SEND_REMINDER = "STANDARD_REMINDER"
 
+REQUEST_KINDS = ("recommend", "discount", "together", "interested")
+FOUND, NOT_FOUND, UNKNOWN_KIND = "found", "not_found", "unknown_kind"
+
 
 def requests_of(requests: DataFrame, kind: str, *columns: str) -> DataFrame:
     """``request_id`` and ``columns`` of the requests of one kind, retries counted once."""
@@ -99,20 +102,58 @@ def bought_together(requests: DataFrame, pairs: DataFrame, k: int = ANSWER_LENGT
     )
 
 
-def interested_users(requests: DataFrame, profiles: DataFrame, k: int = ANSWER_LENGTH) -> DataFrame:
-    """For 'interested' requests: the ``k`` users who score the item highest.
-
-    If a profile lists the item twice, its first entry counts.
-    """
+def top_fans(profiles: DataFrame, k: int = ANSWER_LENGTH) -> DataFrame:
+    """The ``k`` users who score each item highest, ranked. A list's first entry of it counts."""
     entries = profile_entries(profiles.withColumn("listed", F.col("top_products.product_id")))
     mentions = entries.where(F.array_position("listed", F.col("product_id")) == F.col("rank"))
-    fans = top_k(
+    return top_k(
         mentions.select(F.col("product_id").alias("item_id"), "user_id", "score"),
         ["item_id"],
         [F.desc_nulls_last("score"), "user_id"],
         k,
     )
+
+
+def interested_users(requests: DataFrame, profiles: DataFrame, k: int = ANSWER_LENGTH) -> DataFrame:
+    """For 'interested' requests: the ``k`` users who score the item highest."""
     asked = requests_of(requests, "interested", "item_id")
-    return lookup(asked, fans, ["item_id"]).select(
+    return lookup(asked, top_fans(profiles, k), ["item_id"]).select(
         "request_id", "item_id", "rank", "user_id", "score"
     )
+
+
+def replies(requests: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Exactly one ``status`` and ``answer`` for each request of any kind.
+
+    The answer is a list of ids, or of one decision. It is null for an unknown kind, and for a user
+    or item that the stores don't know, whereas a known user without favourites gets an empty list.
+    """
+    kind = F.col("request_kind")
+
+    def by_item(name: str, ranked: DataFrame, answered: str) -> DataFrame:
+        items = ranked.groupBy(F.lit(name).alias("topic"), F.col("item_id").alias("subject"))
+        return items.agg(in_rank_order(F.col(answered)).alias("ids"))
+
+    own = F.coalesce("top_products.product_id", F.array()).alias("ids")
+    known = stack(
+        profiles.select(F.lit("user").alias("topic"), F.col("user_id").alias("subject"), own),
+        by_item("together", top_partners(pairs), "other_item"),
+        by_item("interested", top_fans(profiles), "user_id"),
+    )
+    about_user = kind.isin("recommend", "discount")
+    asked = requests.select("request_id", "request_kind", "user_id", "item_id").distinct()
+    asked = asked.withColumns(
+        {
+            "topic": F.when(about_user, "user").when(kind.isin(*REQUEST_KINDS), kind),
+            "subject": F.when(about_user, F.col("user_id")).otherwise(F.col("item_id")),
+        }
+    )
+    is_found = F.col("ids").isNotNull()
+    failure = F.when(F.col("topic").isNull(), UNKNOWN_KIND).otherwise(NOT_FOUND)
+    status = F.when(is_found, FOUND).otherwise(failure)
+    listed = F.array_contains("ids", F.col("item_id"))
+    decision = F.array(F.when(listed, GRANT_DISCOUNT).otherwise(SEND_REMINDER))
+    answer = F.when(is_found & (kind == "discount"), decision).otherwise(F.col("ids"))
+    return lookup(asked, known, ["topic", "subject"], "left").select(
+        "request_id", "request_kind", status.alias("status"), answer.alias("answer")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignals.jobs import all_phases, cart_campaign
-from shopsignals.operators import abandonment, baskets, campaign
+from shopsignals.operators import abandonment, baskets, campaign, trial
 from shopsignals.plans.joins import side_by_side
 from shopsignals.plans.scratch import scratch_path
 from shopsignals.queries.shared_sql import (
@@ -207,3 +207,34 @@ FROM settings LEFT JOIN compared USING (weights, top_k) GROUP BY ALL
 def campaign_holdout_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All abandoned users and products, a stable random tenth of the users marked as control."""
     return campaign.assign_arms(campaign.campaign_targets(read_table(spark, data_dir, "shop_log")))
+
+
+def discount_trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a discount raised orders in the randomised trial, on favourites and otherwise."""
+    return trial.read_out(*read_tables(spark, data_dir, "discount_trial", "stored_profiles"))
+
+
+TRIAL_UPLIFT_SQL = f"""
+WITH {STORED_ENTRIES},
+messages AS (
+    SELECT user_id, campaign_flag = 'High_Discount' AS discounted,
+        unnest(['all', CASE WHEN is_listed THEN 'favourite' ELSE 'other' END]) AS segment,
+        coalesce(sent_at < ordered_at AND ordered_at <= sent_at + INTERVAL 7 DAY, false)::INT AS won
+    FROM discount_trial LEFT JOIN listed USING (user_id, product_id)
+    WHERE sent_at IS NOT NULL AND campaign_flag IN ('High_Discount', 'Standard_Reminder')
+),
+terms AS (
+    SELECT *, (won - avg(won) OVER arm) / count(*) OVER arm * if(discounted, 1, -1) AS term
+    FROM messages WINDOW arm AS (PARTITION BY segment, discounted)
+),
+errors AS (
+    SELECT segment, sqrt(sum(total * total)) AS error
+    FROM (SELECT segment, sum(term) AS total FROM terms GROUP BY segment, user_id) GROUP BY segment
+)
+SELECT segment, count(*) FILTER (discounted) AS discounts,
+    count(*) FILTER (NOT discounted) AS reminders, avg(won) FILTER (discounted) AS discount_rate,
+    avg(won) FILTER (NOT discounted) AS reminder_rate, discount_rate - reminder_rate AS uplift,
+    CASE WHEN uplift IS NOT NULL THEN min(error) END AS std_error
+FROM (VALUES ('favourite'), ('other'), ('all')) AS segments (segment)
+LEFT JOIN messages USING (segment) LEFT JOIN errors USING (segment) GROUP BY segment
+"""

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignals.jobs import affinity_profiles, ingest, serving, staging
+from shopsignals.jobs import affinity_profiles, cart_campaign, handover, ingest, serving, staging
 from shopsignals.operators import exports, quality
 from shopsignals.plans.joins import stack
+from shopsignals.plans.scratch import scratch_path
+from shopsignals.queries.campaign import FRESH_PROFILE_CAMPAIGN_SQL
 from shopsignals.reporting import as_table
-from shopsignals.sources.store import scratch_store
+from shopsignals.sources.store import Store, scratch_store
 from shopsignals.sources.tables import read_table, read_tables
 
 _CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
@@ -61,7 +63,7 @@ def log_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log table that the ingest job makes of the delivered lines."""
     output = scratch_store(spark)
     ingest.run(read_table(spark, data_dir, "log_lines"), output)
-    return output.read(ingest.EVENTS)
+    return output.read(ingest.EVENTS).drop("load_date")
 
 
 LOADED_EVENTS_SQL = rf"""
@@ -80,6 +82,19 @@ FROM records
 """
 
 
+def delivery_handover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign file that is handed over once the deliveries have gone through in batches."""
+    lines, output = read_table(spark, data_dir, "log_lines"), scratch_path(spark, "handover")
+    for batch in range(2):
+        handover.run(lines.where(F.crc32("file_name") % 2 == batch), output)
+    return Store(spark, f"{output}/campaign").read(cart_campaign.CAMPAIGN_CSV)
+
+
+DELIVERED_CAMPAIGN_SQL = f"""
+WITH shop_log AS ({LOADED_EVENTS_SQL}) FROM ({FRESH_PROFILE_CAMPAIGN_SQL})
+"""
+
+
 def log_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest job's quarantine table: each line that can't load, with the reason."""
     output = scratch_store(spark)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopsignals.jobs import answers
 from shopsignals.operators import lookups, recommend
 from shopsignals.queries.shared_sql import STORED_ENTRIES, STORED_PARTNERS, WEIGHTED
+from shopsignals.sources.store import scratch_store
 from shopsignals.sources.tables import read_table, read_tables
 
 
@@ -74,6 +76,31 @@ FROM lookup_requests JOIN fans ON product_id = item_id WHERE request_kind = 'int
 """
 
 
+def lookup_replies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reply to every request, which tells an unknown user or item from an empty answer."""
+    output = scratch_store(spark)
+    tables = read_tables(spark, data_dir, "lookup_requests", "stored_profiles", "stored_pairs")
+    answers.run(*tables, output, details=False)
+    return output.read(answers.REPLIES)
+
+
+REPLIES_SQL = f"""
+WITH found AS (
+    SELECT request_id, coalesce(list_transform(top_products, lambda p: p.product_id), []) AS answer
+    FROM lookup_requests JOIN stored_profiles USING (user_id) WHERE request_kind = 'recommend'
+    UNION SELECT request_id, [decision] FROM ({DISCOUNT_DECISIONS_SQL}) WHERE decision IS NOT NULL
+    UNION SELECT request_id, list(other_item ORDER BY rank) FROM ({BOUGHT_TOGETHER_SQL}) GROUP BY 1
+    UNION SELECT request_id, list(user_id ORDER BY rank) FROM ({INTERESTED_USERS_SQL}) GROUP BY 1
+)
+SELECT DISTINCT request_id, request_kind,
+    CASE WHEN answer IS NOT NULL THEN 'found'
+        WHEN request_kind IN ('recommend', 'discount', 'together', 'interested') THEN 'not_found'
+        ELSE 'unknown_kind' END AS status,
+    answer
+FROM lookup_requests LEFT JOIN found USING (request_id)
+"""
+
+
 def recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for every recommendation request, popular ones filling a short profile."""
     requests, profiles = read_tables(spark, data_dir, "lookup_requests", "stored_profiles")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsignals.jobs import incremental, serving, weekly_history
+from shopsignals.jobs import erasure, incremental, serving, weekly_history
 from shopsignals.operators import affinity
 from shopsignals.queries.shared_sql import ABANDONED, BASKETS, FLAG, SCORES, WEIGHTED
 from shopsignals.sources.store import scratch_store
@@ -93,7 +93,7 @@ FROM weighted WHERE event_time IS NOT NULL GROUP BY ALL
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated versions of every user's top five, one possible change per delivery week."""
     output = scratch_store(spark)
-    weekly_history.publish_profile_history(read_table(spark, data_dir, "shop_log"), output)
+    weekly_history.run(read_table(spark, data_dir, "shop_log"), output)
     return output.read(weekly_history.PROFILE_HISTORY)
 
 
@@ -116,7 +116,7 @@ FROM versions
 def campaign_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's new targets, changed flags, and targets withdrawn by a late purchase."""
     output = scratch_store(spark)
-    weekly_history.publish_campaign_changes(read_table(spark, data_dir, "shop_log"), output)
+    weekly_history.run(read_table(spark, data_dir, "shop_log"), output)
     return output.read(weekly_history.CAMPAIGN_CHANGES)
 
 
@@ -138,3 +138,25 @@ FULL JOIN (SELECT next_week AS week_start, user_id, product_id, flag AS old_flag
     WHERE next_week IS NOT NULL) USING (week_start, user_id, product_id)
 WHERE old_flag IS DISTINCT FROM new_flag
 """
+
+
+def inactive_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt for erasing the users unseen for four weeks from copies of the four tables."""
+    output = scratch_store(spark)
+    names = [table.name for table in erasure.COPIES.values()]
+    erasure.run(*read_tables(spark, data_dir, *names), output)
+    return output.read(erasure.RECEIPT)
+
+
+ERASURE_RECEIPT_SQL = """
+SELECT user_id, max(load_date) AS last_load_date, count(load_date) AS log_rows,
+    count(profile) AS profiles, count(send_id) AS messages, count(request_id) AS requests
+FROM (
+    SELECT user_id, load_date FROM shop_log
+    UNION ALL BY NAME SELECT user_id, 1 AS profile FROM stored_profiles
+    UNION ALL BY NAME SELECT user_id, send_id FROM campaign_sends
+    UNION ALL BY NAME SELECT user_id, request_id FROM lookup_requests
+)
+WHERE user_id IS NOT NULL GROUP BY user_id
+HAVING coalesce(max(load_date), DATE '-infinity') <= (SELECT max(load_date) - 28 FROM shop_log)
+"""

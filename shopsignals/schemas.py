@@ -25,4 +25,8 @@ INPUT_TABLES = {
         "send_id bigint, user_id string, product_id string, campaign_flag string, "
         "sent_at timestamp_ntz"
     ),
+    "discount_trial": (
+        "message_id bigint, user_id string, product_id string, campaign_flag string, "
+        "sent_at timestamp_ntz, ordered_at timestamp_ntz"
+    ),
 }

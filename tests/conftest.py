@@ -34,13 +34,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_shop(sample_data) -> str:
+    return str(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_shop(sample_data) -> str:
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import itertools
 import json
 import random
 
@@ -46,6 +47,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "pair_rows": _pair_rows(chance),
         "lookup_requests": _requests(chance),
         "campaign_sends": _sends(chance, log),
+        "discount_trial": _trial(chance, log),
     }
 
 
@@ -71,6 +73,9 @@ def _log(chance: random.Random) -> list[tuple]:
     for number in range(70):
         time = BEFORE_CLOCK_CHANGE + dt.timedelta(seconds=number // 2 * 5)
         rows.append(("crawler", "u1", chance.choice(PRODUCTS), "view", time, "toys", day(6)))
+    for number, days in itertools.product(range(3), (0, 7)):
+        time = BEFORE_CLOCK_CHANGE + dt.timedelta(days=days)
+        rows.append((f"again{number}-{days}", f"u{number}", "p9", "purchase", time, "toys", day(6)))
     for time in UNSET_CLOCKS:
         rows += [("hot", "u2", "p1", kind, time, "toys", day(0)) for kind in ("view", "purchase")]
     chance.shuffle(rows)
@@ -166,3 +171,12 @@ def _sends(chance: random.Random, log: list[tuple]) -> list[tuple]:
         )
         for number, (_, user, product, _, time, *_) in enumerate(chance.choices(events, k=200))
     ]
+
+
+def _trial(chance: random.Random, log: list[tuple]) -> list[tuple]:
+    def ordered(sent_at: dt.datetime | None) -> dt.datetime | None:
+        delay = dt.timedelta(seconds=chance.choice(RESPONSE_TIMES))
+        return _or_null(chance, (sent_at or BEFORE_CLOCK_CHANGE) + delay)
+
+    dated = [row for row in log if row[4] not in UNSET_CLOCKS]
+    return [(*message, ordered(message[-1])) for message in _sends(chance, dated)]

@@ -10,6 +10,9 @@ import pytest
 
 from shopsignals.cli import main
 from shopsignals.queries.catalog import all_queries
+from shopsignals.sources.store import Store
+from shopsignals.streaming.carts import ALERTS
+from tests.helpers import event, write_shop
 
 LOG = """\
 session_id,user_id,item_id,event_type,timestamp,category
@@ -61,6 +64,8 @@ def test_the_phases_one_by_one_and_all_lookups(run, log, tmp_path):
     assert answers("discount", "--user", "bo", "--item", "mug") == [
         ["bo", "mug", "STANDARD_REMINDER"]
     ]
+    for kind, option in [("recommend", "--user"), ("together", "--item")]:
+        assert "not found" in run("lookup", kind, "--store", store, option, "eve", exit_code=1)
     assert answers("together", "--item", "mug") == [["mug", 1, "kettle", 1]]
     assert answers("interested", "--item", "kettle") == [
         ["kettle", 1, "ann", 5],
@@ -74,7 +79,7 @@ def test_all_phases_fill_a_store_that_other_commands_can_use(run, log, small_sho
         return "".join(file.read_text() for file in Path(folder).glob("part-*"))
 
     store, sends = tmp_path / "store", f"{small_shop}/campaign_sends.parquet"
-    run("all-phases", "--log", log, "--output", tmp_path, "--run-id", "first")
+    run("all-phases", "--log", log, "--output", tmp_path, "--run-id", "first", "--parse-once")
     run("send-list", "--log", log, "--store", store, "--sends", sends, "--output", tmp_path / "out")
     requests = f"{small_shop}/lookup_requests.parquet"
     run("answer", "--requests", requests, "--store", store, "--output", tmp_path / "answers")
@@ -111,6 +116,8 @@ def test_refused_input_gives_exit_code_one(run, log, tmp_path):
     "arguments, table",
     [
         ("ingest --files {csv} --output {out}", "events"),
+        ("load --deliveries {csv} --output {out}", "typed_log"),
+        ("erase --data {shop} --output {out} --retention-days 14", "receipt"),
         ("upsert-profiles --log {csv} --store {out}", "profiles"),
         ("partners --log {csv} --store {out}", "partners"),
         ("merge scores --log {shop}/shop_log.parquet --store {out}", "scores"),
@@ -126,6 +133,25 @@ def test_a_command_publishes_its_table(run, log, small_shop, tmp_path, arguments
     assert table in json.loads(run("locate", "--output", paths["out"]))
 
 
+def test_a_handover_puts_the_campaign_at_a_fixed_path(spark, run, log, tmp_path):
+    run("handover", "--files", log, "--output", tmp_path / "out", "--load-date", "2025-03-04")
+    run("compact", "--output", tmp_path / "out" / "log")
+
+    published = spark.read.csv(str(tmp_path / "out" / "campaign" / "campaign_csv"), header=True)
+    assert published.collect() == [("bo", "kettle", "High_Discount")]
+
+
+def test_the_last_waiting_cart_is_decided_on_request(spark, run, tmp_path):
+    shop, output = write_shop(tmp_path, shop_log=[event("s", "ann", "A", "cart")]), tmp_path / "out"
+
+    alerts = []
+    for options in ([], ["--settle"]):
+        run("stream", "alerts", "--data", shop, "--output", output, *options)
+        alerts.append(Store(spark, output).read(ALERTS).count())
+
+    assert alerts == [0, 1]
+
+
 def test_a_query_is_found_by_name_and_written_whole(spark, run, small_shop, tmp_path):
     run("query", "campaign_summary", "--data", small_shop, "--output", tmp_path / "result")
 

@@ -17,6 +17,8 @@ from shopsignals.jobs import (
     all_phases,
     answers,
     cart_campaign,
+    erasure,
+    handover,
     incremental,
     ingest,
     market_basket,
@@ -26,6 +28,7 @@ from shopsignals.jobs import (
 )
 from shopsignals.queries import baskets, campaign, loading, lookups, upkeep
 from shopsignals.reporting import JobError
+from shopsignals.sources.logs import read_log
 from shopsignals.sources.store import Store
 from shopsignals.sources.tables import read_table, read_tables
 from tests.helpers import assert_rows, basket, day, event, frame, log_of, run_sql
@@ -33,8 +36,7 @@ from tests.helpers import assert_rows, basket, day, event, frame, log_of, run_sq
 
 def csv_lines(store: Store, name: str) -> list[list[str]]:
     """A published CSV table as another program would read it: the header, then all records."""
-    (folder,) = store.locations()[name]
-    paths = sorted(Path(folder).glob("*.csv"))
+    paths = sorted(Path(store.root, name).rglob("*.csv"))
     files = [list(csv.reader(path.read_text().splitlines())) for path in paths]
     return [files[0][0], *(record for lines in files for record in lines[1:])]
 
@@ -131,6 +133,7 @@ def test_the_lookup_job_answers_every_kind_of_request(spark, odd_shop, store):
 
     assert 0 < figures["answered"] < figures["requests"] == 250
     for table, sql in [
+        (answers.REPLIES, lookups.REPLIES_SQL),
         (answers.RECOMMENDATIONS, lookups.USER_RECOMMENDATIONS_SQL),
         (answers.DISCOUNT_DECISIONS, lookups.DISCOUNT_DECISIONS_SQL),
         (answers.BOUGHT_TOGETHER, lookups.BOUGHT_TOGETHER_SQL),
@@ -143,7 +146,7 @@ def test_a_run_stopped_in_every_phase_ends_like_an_unbroken_one(spark, odd_shop,
     log, output = read_table(spark, odd_shop, "shop_log"), str(tmp_path)
     all_phases.run(log_of(spark, [event("s", "earlier", "A", "cart")]), output, "monday")
 
-    for commit in (1, 2, 2, 2, 3):
+    for commit in (1, 2, 2, 2):
         with stopped_at_commit(commit):
             all_phases.run(log, output, "tuesday")
     reports = all_phases.run(log, output, "tuesday")
@@ -246,7 +249,8 @@ def test_tasks_that_are_lost_halfway_double_nothing(spark, odd_shop, store):
     ingest.run(lines, store)
 
     assert_rows(store.read(incremental.SCORES), run_sql(odd_shop, upkeep.DATED_SCORES_SQL))
-    assert_rows(store.read(ingest.EVENTS), run_sql(odd_shop, loading.LOADED_EVENTS_SQL))
+    events = store.read(ingest.EVENTS).drop("load_date")
+    assert_rows(events, run_sql(odd_shop, loading.LOADED_EVENTS_SQL))
 
 
 def test_a_late_row_rewrites_only_its_own_day(spark, store):
@@ -255,31 +259,85 @@ def test_a_late_row_rewrites_only_its_own_day(spark, store):
         "event_time", F.expr("event_time + make_dt_interval(int(event_type = 'cart'))")
     )
 
+    first_delivery = log.where(F.col("load_date") == day(0))
+    incremental.merge_deliveries(first_delivery, store, incremental.add_funnel_days)
+    monday, tuesday = store.locations()["daily_funnel"]
     incremental.merge_deliveries(log, store, incremental.add_funnel_days)
 
-    written = [
-        sorted(days.name for days in Path(folder).glob("event_date=*"))
-        for folder in store.locations()["daily_funnel"]
-    ]
-    monday, tuesday = "event_date=2025-03-03", "event_date=2025-03-04"
-    assert written == [[monday, tuesday], [monday]]
+    assert store.superseded() == [monday] and tuesday in store.locations()["daily_funnel"]
     assert_rows(
         store.read(incremental.DAILY_FUNNEL),
         [(day(0), "toys", 2, 0, 0, 1), (day(1), "toys", 0, 1, 0, 1)],
     )
 
 
-def test_weekly_jobs_can_follow_a_partial_week_and_be_repeated(spark, odd_shop, store):
+def test_the_weekly_job_follows_partial_weeks_from_new_deliveries_alone(spark, odd_shop, store):
     log = read_table(spark, odd_shop, "shop_log")
 
-    for so_far in (log.where(F.col("load_date") <= day(7)), log, log):
-        weekly_history.publish_campaign_changes(so_far, store)
-        weekly_history.publish_profile_history(so_far, store)
+    first_weeks = []
+    for first, last in itertools.pairwise([-9, 6, 8, 14, 23, 24, 30, 99]):
+        new = log.where(F.col("load_date").between(day(first), day(last - 1)))
+        weekly_history.run(new, store, batches=1)
+        first_weeks.append(store.locations()["campaign_changes"][0])
 
-    assert_rows(
-        store.read(weekly_history.CURRENT_CAMPAIGN),
-        run_sql(odd_shop, campaign.FRESH_PROFILE_CAMPAIGN_SQL),
-    )
-    assert_rows(
-        store.read(weekly_history.PROFILE_HISTORY), run_sql(odd_shop, upkeep.PROFILE_HISTORY_SQL)
-    )
+    assert weekly_history.run(log, store)["new_deliveries"] == 0
+    assert len(set(first_weeks[1:])) == 1
+    for table, sql in [
+        (weekly_history.CURRENT_CAMPAIGN, campaign.FRESH_PROFILE_CAMPAIGN_SQL),
+        (weekly_history.PROFILE_HISTORY, upkeep.PROFILE_HISTORY_SQL),
+        (weekly_history.CAMPAIGN_CHANGES, upkeep.CAMPAIGN_CHANGES_SQL),
+    ]:
+        assert_rows(store.read(table), run_sql(odd_shop, sql))
+    with pytest.raises(JobError, match="before the last week"):
+        weekly_history.run(log_of(spark, [event("s", "u", "A", "cart", loaded=day(-30))]), store)
+
+
+def test_many_ingests_feed_the_other_jobs_with_exact_counts(spark, store, tmp_path):
+    def deliver(number: int) -> None:
+        header = "session_id,user_id,item_id,event_type,timestamp,category"
+        lines = [(f"file-{number}", 1, header), (f"file-{number}", 2, "s,ann,A,view,,")]
+        ingest.run(frame(spark, "log_lines", lines), store, day(number))
+
+    with stopped_at_commit(1):
+        deliver(0)
+    for number in range(9):
+        deliver(number)
+    scores = Store(spark, str(tmp_path / "scores"))
+    incremental.merge_deliveries(read_log(spark, store.root), scores, incremental.add_scores)
+
+    assert read_log(spark, f"{store.root}/events").count() == 9
+    assert_rows(scores.read(incremental.SCORES), [("ann", "A", 9, day(0), day(8))])
+
+
+def test_a_stopped_handover_ends_with_only_the_latest_files(spark, odd_shop, tmp_path):
+    lines, output = read_table(spark, odd_shop, "log_lines"), str(tmp_path)
+    handover.run(lines.where("file_name = 'file-0'"), output)
+
+    for commit in (1, 3):
+        with stopped_at_commit(commit):
+            handover.run(lines, output)
+    reports = handover.run(lines, output)
+
+    assert reports["ingest"]["files"] == 0 and reports["baskets"] is None
+    _, *records = csv_lines(Store(spark, f"{output}/campaign"), "campaign_csv")
+    assert_rows(records, run_sql(odd_shop, loading.DELIVERED_CAMPAIGN_SQL))
+
+
+def test_erasure_keeps_the_events_but_not_their_user(spark, store, tmp_path):
+    rows = [*basket("s1", "AB", "gone"), event("s2", "edge", "A", "wish", loaded=day(1))]
+    log = log_of(spark, [*rows, event("s3", None, "A", "view", loaded=day(28))])
+    profiles = frame(spark, "stored_profiles", [("gone", None), ("edge", None), ("never", None)])
+    sends = frame(spark, "campaign_sends", [(1, "gone", "A", "High_Discount", None)])
+    requests = frame(spark, "lookup_requests", [(1, "x", "never"), (1, "x", "never"), (2, "x")])
+
+    with stopped_at_commit(1):
+        erasure.run(log, profiles, sends, requests, store)
+    erasure.run(log, profiles, sends, requests, store)
+
+    receipt = [("gone", day(0), 2, 1, 1, 0), ("never", None, 0, 1, 0, 2)]
+    assert_rows(spark.read.parquet(f"{store.root}/receipt"), receipt)
+    copies = [store.read(table) for table in erasure.COPIES.values()]
+    users = [sorted((row.user_id for row in copy.collect()), key=str) for copy in copies]
+    assert users == [[None, None, None, "edge"], ["edge"], [], [None]]
+    assert_rows(copies[0].drop("user_id"), log.drop("user_id"))
+    assert erasure.run(*copies, Store(spark, str(tmp_path / "again")))["users"] == 0

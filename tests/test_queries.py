@@ -106,6 +106,10 @@ PLAIN_SQL = {
     networks.product_groups: networks.PRODUCT_GROUPS_SQL,
     networks.linked_users: networks.HOUSEHOLDS_SQL,
     estimates.approx_frequent_pairs: estimates.HEAVY_PAIRS_SQL,
+    loading.delivery_handover_job: loading.DELIVERED_CAMPAIGN_SQL,
+    lookups.lookup_replies_job: lookups.REPLIES_SQL,
+    upkeep.inactive_user_erasure: upkeep.ERASURE_RECEIPT_SQL,
+    campaign.discount_trial_readout: campaign.TRIAL_UPLIFT_SQL,
     streams.stream_log_dedup: streams.CLEAN_EVENTS_SQL,
     streams.stream_affinity_profiles: affinity.USER_PROFILES_SQL,
     streams.stream_pair_counts: baskets.PAIR_COUNTS_SQL,
@@ -144,3 +148,10 @@ def test_query_agrees_with_plain_sql(answered_shop, query):
     assert_rows(rows, expected)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plan]
+
+
+def test_no_comparison_is_of_nothing_with_nothing(small_shop, odd_shop):
+    def is_empty(sql: str) -> bool:
+        return not any(len(run_sql(shop, sql)) for shop in (odd_shop, small_shop))
+
+    assert [query.__name__ for query, sql in PLAIN_SQL.items() if is_empty(sql)] == []
