@@ -56,11 +56,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it gives benchmark items away, which, and how much of one."""
     docs = read_table(spark, data_dir, "documents")
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    found = leaks.groupBy("doc_id").agg(
+    found = leaks.groupBy(F.col("doc_id").alias("leaking")).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("lcs_share").alias("lcs_share"),
     )
-    joined = docs.select("doc_id").join(found, "doc_id", "left")
+    joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("leaking")), "left")
     return joined.select(
         "doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),

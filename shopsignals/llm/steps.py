@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.plans.joins import lookup
-from shopsignals.plans.scratch import materialize
+from shopsignals.plans.scratch import scratch_path, scratch_scope
 
 # Narrow rows up to which a table is sent to every executor: some 50 MB once it is hashed.
 BROADCAST_ROWS = 500_000
@@ -16,18 +16,26 @@ BROADCAST_ROWS = 500_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and have Spark free the shuffle files behind them.
 
     Later steps restart from the written table, so the disk holds one step's shuffles at a time.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    path, before = path or scratch_path(spark, "table"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        rows.write.parquet(path)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def settle_and_tidy(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the rows that ``build`` returns, and free the tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return settle(build(), path)
 
 
 def join_narrow(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
