@@ -10,6 +10,7 @@ return a subset of their rows, with every column as it was. Run it with
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from shopsignals.llm.jaccard_join import jaccard_classes, keep_one_per_class
 from shopsignals.llm.mixing import mix_sources, temperature_weights
 from shopsignals.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from shopsignals.llm.queries import BLOCK_CHARACTERS, TOXIC_FROM
-from shopsignals.llm.steps import settle
+from shopsignals.llm.steps import settle_and_tidy
 from shopsignals.llm.tables import read_labels, read_table
 from shopsignals.llm.toxicity import fit_toxicity, score_toxicity
 from shopsignals.session import build_session
@@ -39,7 +40,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar or repeated rows, one with the smallest id. Wordless texts stay."""
-    return keep_one_per_class(docs, jaccard_classes(docs))
+    return keep_one_per_class(docs, settle_and_tidy(spark, partial(jaccard_classes, docs)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the ``documents`` table, each written as Parquet before the next begins."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle_and_tidy(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
