@@ -44,9 +44,10 @@ def target_discounts(log: DataFrame, sends: DataFrame, budget: float | None = No
     """Each abandoned user and product with its chances, ``uplift`` and advised ``campaign_flag``.
 
     Shared accounts, and items that were bought since, are not ``eligible``. Discounts go to the
-    ``budget`` share of the others with the highest positive uplift; by default that is the share of
-    past messages that had one. The report shows, for recent messages that a trial model never saw,
-    the uplift among those it would and wouldn't have discounted, each with its standard error.
+    others with the highest positive uplift, up to a ``budget`` share of all targets; by default
+    that is the share of past messages that had one. The report shows, for recent messages that a
+    trial model never saw, the uplift among those it would and wouldn't have discounted, each with
+    its standard error.
     """
     age = F.datediff(latest_delivery(log), day_of("sent_at"))
     settled = (
@@ -146,8 +147,8 @@ def _advise(moments: DataFrame, model: LogisticModel, budget: float) -> DataFram
     scored = moments.withColumn("uplift", F.col("with_discount") - F.col("with_reminder"))
     bar = 0.0
     if budget < 1:
-        quantile = F.percentile_approx("uplift", 1.0 - budget)
-        bar = max(bar, scored.where("eligible").agg(quantile).first()[0] or 0.0)
+        gain = F.when(F.col("eligible"), F.col("uplift")).otherwise(0.0)
+        bar = max(bar, scored.agg(F.percentile_approx(gain, 1.0 - budget)).first()[0] or 0.0)
     earns_discount = F.col("eligible") & (F.col("uplift") > bar)
     return scored.withColumn("campaign_flag", campaign_flag(earns_discount))
 
