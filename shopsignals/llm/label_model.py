@@ -13,6 +13,9 @@ import numpy as np
 
 from shopsignals.llm.training import sigmoid
 
+# Rows added to every cell. Where no label holds the model, each iteration drifts by about so many.
+_SMOOTHING = 0.01
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -45,10 +48,16 @@ def fit_label_model(
     first_guess: np.ndarray,
     iterations: int = 20,
 ) -> LabelModel:
-    """Learn from rows of ``votes`` that occur ``counts`` times; an unknown label is NaN."""
-    beliefs = first_guess
+    """Learn from rows of ``votes`` that occur ``counts`` times; an unknown label is NaN.
+
+    However few they are, the labelled rows together weigh four times the others. Otherwise the
+    model would give up the meaning of its classes to fit the rarest combinations of votes.
+    """
+    known = ~np.isnan(labels)
+    boost = max(1.0, 4 * counts[~known].sum() / max(counts[known].sum(), 1))
+    counts, beliefs = np.where(known, boost * counts, counts), first_guess
     for _ in range(iterations):
-        model = _maximise(votes, counts, np.where(np.isnan(labels), beliefs, labels))
+        model = _maximise(votes, counts, np.where(known, labels, beliefs))
         beliefs = model.posterior(votes)
     return model
 
@@ -61,7 +70,7 @@ def _maximise(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray) -> Lab
     # in proportion to the classes keeps a voter that hardly ever votes from favouring either.
     joint = np.array(
         [
-            (outcomes.T * (counts * belief)) @ outcomes + share / 4
+            (outcomes.T * (counts * belief)) @ outcomes + _SMOOTHING * share
             for belief, share in ((1 - beliefs, 1 - prior), (beliefs, prior))
         ]
     ).reshape(2, 2, len(voters), 2, len(voters))
