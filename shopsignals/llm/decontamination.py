@@ -43,7 +43,7 @@ class Evidence:
     ``answer_words`` of an item stand in for an answer that it lacks, as in a completion task.
     """
 
-    min_cosine: float = 0.3
+    min_cosine: float = 0.25
     copy_share: float = 0.6
     paraphrase_share: float = 0.45
     min_words: int = 8
