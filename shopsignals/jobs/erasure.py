@@ -1,7 +1,8 @@
 """The retention job: copies of the personal tables without the users who have long been away.
 
 An erased user's events stay in the log without the user, so baskets and product figures hold.
-The job writes copies and deletes nothing; retiring the originals is up to whoever owns them.
+The job writes copies and deletes nothing. The originals, and the superseded copies of earlier runs,
+still name those users until their owner removes them.
 """
 
 from __future__ import annotations

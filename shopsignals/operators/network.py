@@ -12,7 +12,7 @@ from shopsignals.operators.baskets import basket_lines, basket_sizes
 from shopsignals.plans.components import connected_components
 from shopsignals.plans.joins import both_ways, lookup, stack
 from shopsignals.plans.pairs import count_pairs, either_total, with_totals
-from shopsignals.plans.scratch import materialize
+from shopsignals.plans.scratch import Relay, materialize
 from shopsignals.session import tile_rows
 
 
@@ -49,7 +49,7 @@ def product_pagerank(log: DataFrame, damping: float = 0.85, tolerance: float = 0
     guess = teleport + damping * F.col("strength") / F.lit(mean_strength)
     state = walk.strengths.select("product_id", guess.alias("value"), guess.alias("previous"))
     stepped = teleport + damping * F.col("inflow")
-    boosts = _chebyshev_weights(damping)
+    boosts, relay = _chebyshev_weights(damping), Relay()
     while True:
         for _ in range(walk.steps_per_table):
             state = walk.step(state).select(
@@ -58,7 +58,7 @@ def product_pagerank(log: DataFrame, damping: float = 0.85, tolerance: float = 0
                 F.col("value").alias("previous"),
                 stepped.alias("stepped"),
             )
-        state = materialize(state)
+        state = relay(state)
         residual = F.abs(F.col("stepped") - F.col("previous"))
         # The second term is the precision of a double, which only a vast hub can reach.
         if state.where(residual > tolerance * teleport + F.abs("stepped") * 1e-14).isEmpty():

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.plans.joins import both_ways, lookup
-from shopsignals.plans.scratch import materialize
+from shopsignals.plans.scratch import Relay, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,11 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its smallest node.
     """
-    edges = materialize(edges.select("first", "second"))
+    relay = Relay()
+    edges = relay(edges.select("first", "second"))
     renamings: list[DataFrame] = []
     while not renamings or not edges.isEmpty():
         renamings.append(materialize(_choose_names(edges, seed=len(renamings))))
-        edges = materialize(_contract(edges, renamings[-1]))
+        edges = relay(_contract(edges, renamings[-1]))
 
     # Later renamings are smaller, so composing from the last one touches each row once.
     names = renamings.pop()

@@ -29,6 +29,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Relay:
+    """Materializes the successive states of a loop, and frees each once the next is written."""
+
+    def __init__(self) -> None:
+        self._current: TemporaryFolder | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, _scope.get() or _application_folder(spark))
+        rows.write.parquet(f"{folder.path}/table")
+        if self._current:
+            self._current.remove()
+        self._current = folder
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/table")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the open ``scratch_scope``, or else the application."""
     return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -177,6 +177,16 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     assert not file.exists()
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    relay = scratch.Relay()
+    first = relay(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+
+    second = relay(first.where("id > 0"))
+
+    assert not file.exists() and second.count() == 2
+
+
 def test_actions_run_together_keep_their_order_and_the_scratch_scope(spark):
     def first_file() -> Path:
         return Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)
