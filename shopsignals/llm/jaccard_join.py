@@ -139,8 +139,8 @@ class _Cutter:
 def _suspects(texts: DataFrame, sets: DataFrame, cutter: _Cutter) -> DataFrame:
     """The sets that may have a partner ``at_home`` or in the band ``below``, with a text each."""
     owners = cutter.all_subsets(texts).groupBy("signature")
-    owners = owners.agg(F.count("*").alias("count"), F.max("owner").alias("owner"))
-    unshared = settle(owners.where(F.col("count") == 1).groupBy("owner").count())
+    owners = owners.agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
+    unshared = settle(owners.where("owner = last_owner").groupBy("owner").count())
 
     placed = sets.select("*", F.posexplode("exposures").alias("visiting", "exposure"))
     placed = placed.withColumn("owner", F.col("fingerprint").bitwiseXOR(F.col("visiting")))
