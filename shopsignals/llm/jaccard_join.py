@@ -5,10 +5,9 @@
    than a partner could differ by has none, which leaves a small part of the corpus.
 3. Every remaining set allocates its probes to the segments with the shortest lists of other sets.
    If that still leaves long lists, it allocates again with one-deletion neighbourhoods.
-4. Sets are gathered with the lists they probe, and compared exactly in tiles of bounded size.
+4. Sets are gathered with the lists they probe, and compared exactly (see ``links``).
 
-A tile reports only each set's number of links and a spanning star, so no step emits the pairs of a
-group of near copies, however large it is.
+No step emits the pairs of a group of copies, however large it is.
 """
 
 from __future__ import annotations
@@ -18,18 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsignals.llm.links import LinkFinder
 from shopsignals.llm.segments import SizeBands, signatures
 from shopsignals.llm.shingles import ShingleSets
 from shopsignals.llm.steps import join_narrow, select_documents, settle
-from shopsignals.llm.tasks import Columns, arrow_schema, map_texts, to_table
+from shopsignals.llm.tasks import Columns, map_texts
 from shopsignals.plans.components import connected_components
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.session import shuffle_partitions
 
 # A set that gets by with lists up to this long has no need of deletions.
 _SHORT_LIST = 8
-# For the size of a block a set counts as no smaller than this, which bounds the sets in it.
-_LEAST_WEIGHT = 512
 
 _SET = ["size", "fingerprint", "fingerprint_rest"]
 _LIST = ["signature", "deleted"]
@@ -59,7 +57,7 @@ def jaccard_classes(
 
     suspects = _suspects(texts, sets, cutter)
     gathered = _gather(*_probes(suspects, cutter))
-    stars = settle(_compare(gathered, suspects, width, percent, block_shingles))
+    stars = settle(LinkFinder(suspects, width, percent, block_shingles).stars(gathered))
 
     edges = stars.where("set_id != root").selectExpr("set_id AS first", "root AS second")
     components = connected_components(edges).selectExpr("node AS set_id", "component")
@@ -219,7 +217,7 @@ def _allocate(options: DataFrame, steps: int) -> DataFrame:
 
 
 def _gather(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Groups of sets in which every set that ``probes`` meets all that are ``listed`` for it.
+    """Groups of sets in which every set that ``probes`` meets all that are on its lists.
 
     A set probes in one group only, named after the first set on any of its lists. Near copies
     nearly all choose the same, so a long list is handed to few groups rather than to each prober.
@@ -227,69 +225,8 @@ def _gather(probes: DataFrame, index: DataFrame) -> DataFrame:
     probes = settle(probes.withColumn("group", F.min("first").over(Window.partitionBy("set_id"))))
     listed = lookup(index, probes.select("group", *_LIST).distinct(), _LIST)
     member = ["group", "set_id", "size"]
-    roles = stack(
-        probes.select(*member, F.lit(True).alias("probing")),
-        listed.select(*member, F.lit(False).alias("probing")),
-    )
-    flags = F.max("probing").alias("probes"), (~F.min("probing")).alias("listed")
-    return settle(roles.groupBy(member).agg(*flags))
-
-
-def _compare(
-    members: DataFrame, suspects: DataFrame, width: int, percent: int, block_shingles: int
-) -> DataFrame:
-    """Per tile and linked set: the rows that it ``links`` to there, and its star's ``root``."""
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    blocks = F.least(F.ceil(weight / block_shingles), F.count("*"))
-    placed = lookup(members, members.groupBy("group").agg(blocks.alias("blocks")), ["group"])
-    placed = lookup(placed, suspects.select("set_id", "copies", "text"), ["set_id"])
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-    tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = tiled.withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    )
-
-    schema = "set_id bigint, root bigint, links bigint"
-    fields, tile = arrow_schema(schema), ["group", "low", "high"]
-    spread = tiled.repartition(shuffle_partitions(members.sparkSession), *tile).groupBy(tile)
-    return spread.applyInArrow(lambda rows: to_table(_stars(rows, width, percent), fields), schema)
-
-
-def _stars(tile: pa.Table, width: int, percent: int) -> Columns:
-    tile = tile.sort_by("set_id")
-    sets = ShingleSets(tile["text"].combine_chunks(), width)
-    ids, copies, blocks, probes, listed, low, high = (
-        tile[name].to_numpy()
-        for name in ("set_id", "copies", "block", "probes", "listed", "low", "high")
-    )
-    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    common = sets.overlaps(rows, columns)
-    union = sets.sizes[rows, None] + sets.sizes[columns] - common
-    once = (rows[:, None] < columns) | (low[0] != high[0])
-    first, second = np.nonzero((100 * common >= percent * union) & once)
-    first, second = rows[first], columns[second]
-
-    # A pair counts only in the group where its larger set probes, and so exactly once.
-    order = sets.sizes * len(ids) + np.arange(len(ids))
-    smaller, larger = np.where(order[first] < order[second], (first, second), (second, first))
-    counts_here = probes[larger] & listed[smaller]
-    smaller, larger = smaller[counts_here], larger[counts_here]
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, smaller, copies[larger])
-    np.add.at(links, larger, copies[smaller])
-    roots, linked = _roots(len(ids), smaller, larger), links > 0
-    return {"set_id": ids[linked], "root": ids[roots[linked]], "links": links[linked]}
-
-
-def _roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The smallest node that each of ``size`` nodes is connected to by the edges."""
-    roots = np.arange(size)
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
+    roles = stack(probes.select(*member, F.lit(True).alias("probes")), listed.select(member))
+    return settle(roles.groupBy(member).agg((F.count("probes") > 0).alias("probes")))
 
 
 def _name_components(rows: DataFrame, linked_sets: DataFrame) -> DataFrame:

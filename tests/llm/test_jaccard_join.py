@@ -6,9 +6,10 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from shopsignals.llm import jaccard_join
 from shopsignals.llm.jaccard_join import jaccard_classes, keep_one_per_class
+from shopsignals.llm.links import LinkFinder
 from shopsignals.llm.segments import SizeBands
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import ODD_TEXTS, column, documents, edited, prose, with_clashing_columns
@@ -66,24 +67,36 @@ def test_classes_and_links_equal_the_comparison_of_all_pairs(spark, width, perce
     assert_rows(result, all_pairs(texts, width, percent))
 
 
-def test_a_passage_that_all_share_makes_few_candidates(spark, monkeypatch):
-    compared, compare = [], jaccard_join._compare
-    monkeypatch.setattr(
-        jaccard_join, "_compare", lambda *args: compared.append(args[0].count()) or compare(*args)
-    )
-    docs = documents(spark, (f"{prose('notice', 120)} {prose(n, 80)}" for n in range(1000)))
+def test_a_shared_passage_and_a_crowd_of_variants_need_few_comparisons(spark, monkeypatch):
+    handed_out, with_texts = [], LinkFinder._with_texts
 
-    assert set(column(jaccard_classes(docs), "n_links")) == {0}
-    assert compared[0] < 50
+    def counting(finder, rows, *rest):
+        handed_out.append(rows.count())
+        return with_texts(finder, rows, *rest)
 
+    monkeypatch.setattr(LinkFinder, "_with_texts", counting)
+    texts = [f"{prose('notice', 120)} {prose(n, 80)}" for n in range(1000)]
+    texts += [edited(prose("crowd", 200), n, 1) for n in range(1000)]
+
+    result = jaccard_classes(documents(spark, texts), block_shingles=20_000)
+
+    assert column(result, "n_links") == [0] * 1000 + [999] * 1000
+    assert sum(handed_out) < 1100
+
+
+def test_one_row_of_each_class_stays_although_tasks_are_lost(spark, as_if_huge, monkeypatch):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost on purpose")
 
-def test_one_row_of_each_class_stays(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr("shopsignals.llm.steps.BROADCAST_ROWS", 0)
     rows = [(5, prose(1)), (3, edited(prose(1), 0, 1)), (None, prose(1)), (7, prose(2))]
     rows += [(7, prose(2)), (8, prose(3)), (9, None), (10, None)]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows))
 
-    kept = keep_one_per_class(docs, jaccard_classes(docs))
+    classes = jaccard_classes(docs.mapInArrow(lose_first_attempt, docs.schema))
+    kept = keep_one_per_class(docs, classes)
 
     assert kept.columns == docs.columns
     assert column(kept, "doc_id") == [3, 7, 8, 9, 10]
