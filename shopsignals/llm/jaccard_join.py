@@ -219,10 +219,17 @@ def _allocate(options: DataFrame, steps: int) -> DataFrame:
 def _gather(probes: DataFrame, index: DataFrame) -> DataFrame:
     """Groups of sets in which every set that ``probes`` meets all that are on its lists.
 
-    A set probes in one group only, named after the first set on any of its lists. Near copies
-    nearly all choose the same, so a long list is handed to few groups rather than to each prober.
+    A set probes in one group only. It proposes the first set on any of its lists as the name, and
+    joins the smallest name proposed by anyone who probes one of those lists. A crowd of near copies
+    thus agrees on a group, and a long list is handed to few groups rather than to each prober.
     """
-    probes = settle(probes.withColumn("group", F.min("first").over(Window.partitionBy("set_id"))))
+
+    def with_group(name: str, rows: DataFrame) -> DataFrame:
+        return settle(rows.withColumn("group", F.min(name).over(Window.partitionBy("set_id"))))
+
+    probes = with_group("first", probes.select("set_id", "size", "first", *_LIST))
+    proposals = probes.groupBy(_LIST).agg(F.min("group").alias("proposed"))
+    probes = with_group("proposed", lookup(probes, proposals, _LIST))
     listed = lookup(index, probes.select("group", *_LIST).distinct(), _LIST)
     member = ["group", "set_id", "size"]
     roles = stack(probes.select(*member, F.lit(True).alias("probes")), listed.select(member))
