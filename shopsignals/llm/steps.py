@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,8 @@ from shopsignals.plans.scratch import scratch_path, scratch_scope
 BROADCAST_ROWS = 500_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
 
 
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -22,12 +27,9 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     Later steps restart from the written table, so the disk holds one step's shuffles at a time.
     """
     spark = rows.sparkSession
-    path, before = path or scratch_path(spark, "table"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    path = path or scratch_path(spark, "table")
+    with _freeing_shuffles(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -59,3 +61,19 @@ def select_documents(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 to just under 1 that looks random but is fixed by ``columns``."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch the cleanup on, unless the session has it anyway, until the last writer is done."""
+    with _writers_lock:
+        switched = bool(_writers[spark]) or spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        _writers[spark] += switched
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            _writers[spark] -= switched
+            if switched and not _writers[spark]:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -25,6 +26,7 @@ Columns = Mapping[str, Any]
 PIECE_BYTES = 1 << 20
 
 _served_applications: set[str] = set()
+_serving_lock = threading.Lock()
 
 
 def clean_text(column: str = "text") -> Column:
@@ -114,14 +116,19 @@ def ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application."""
     context = spark.sparkContext
     package = Path(__file__).parents[1]
-    # A package that is no folder came in an archive, which Spark hands out by itself.
-    if context.applicationId in _served_applications or not package.is_dir():
-        return
+    with _serving_lock:
+        # A package that is no folder came in an archive, which Spark hands out by itself.
+        if context.applicationId in _served_applications or not package.is_dir():
+            return
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        folder.publish_bytes(f"{package.name}.zip", _zipped(package))
+        context.addPyFile(f"{folder.path}/{package.name}.zip")
+        _served_applications.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for file in package.rglob("*.py"):
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    folder.publish_bytes(f"{package.name}.zip", content.getvalue())
-    context.addPyFile(f"{folder.path}/{package.name}.zip")
-    _served_applications.add(context.applicationId)
+    return content.getvalue()

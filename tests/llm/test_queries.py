@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -32,9 +35,21 @@ PLAIN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, odd_corpus, empty_corpus):
+    """Each query's result on the odd and the empty corpus. They run side by side to save time."""
+
+    def answer(query, corpus: str) -> pa.Table:
+        return query(spark, corpus).toArrow()
+
+    cases = itertools.product([*ROW_PER_INPUT_ROW, queries.source_mix], (odd_corpus, empty_corpus))
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(answer, *case) for case in cases}
+
+
 @pytest.mark.parametrize("query", ROW_PER_INPUT_ROW)
-def test_every_odd_row_gets_a_whole_result(spark, odd_corpus, query):
-    result = query(spark, odd_corpus).toArrow()
+def test_every_odd_row_gets_a_whole_result(outcomes, odd_corpus, query):
+    result = outcomes[query, odd_corpus].result()
 
     assert_rows(result.select([0]), [row[:1] for row in ROW_PER_INPUT_ROW[query]])
     may_be_null = {"doc_id", "page_id", "url", "rule", "component_id"}
@@ -42,8 +57,12 @@ def test_every_odd_row_gets_a_whole_result(spark, odd_corpus, query):
 
 
 @pytest.mark.parametrize("query", [*ROW_PER_INPUT_ROW, queries.source_mix])
-def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, query):
-    assert query(spark, empty_corpus).collect() == []
+def test_an_empty_corpus_gives_no_rows(outcomes, empty_corpus, query):
+    assert len(outcomes[query, empty_corpus].result()) == 0
+
+
+def test_the_session_settings_are_left_as_they_were(spark, outcomes):
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
 
 
 @pytest.mark.parametrize("query", PLAIN_SQL)
