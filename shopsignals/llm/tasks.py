@@ -121,8 +121,9 @@ def ship_package(spark: SparkSession) -> None:
         if context.applicationId in _served_applications or not package.is_dir():
             return
         folder = TemporaryFolder(spark, shared_folder(spark))
-        folder.publish_bytes(f"{package.name}.zip", _zipped(package))
-        context.addPyFile(f"{folder.path}/{package.name}.zip")
+        name = f"{package.name}-{context.applicationId}.zip"
+        folder.publish_bytes(name, _zipped(package))
+        context.addPyFile(f"{folder.path}/{name}")
         _served_applications.add(context.applicationId)
 
 
