@@ -32,12 +32,17 @@ _BREAKING = _CHROME_TAGS | _CONTAINERS | _names(
 _ENDED_BY_SIBLING = _names("dd dt li td th tr")
 
 # Words in a class, id or role that name something other than the main text.
-_ADVERT_WORDS = _names("ad ads adsbygoogle advert adverts advertisement promo sponsor sponsored")
+_ADVERT_WORDS = _names(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored"
+)
 _CHROME_WORDS = _ADVERT_WORDS | _names(
     "aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup related replies reply share sidebar social subscribe toolbar widget"
+    "cookies copyright dialog footer gdpr masthead menu menubar modal nav navbar navigation "
+    "newsletter notice pager pagination popup related replies reply share sidebar sidenav signup "
+    "social subscribe toolbar topbar topnav widget"
 )
+# Names such as has-sidebar describe an element's surroundings, not the element.
+_STATE_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MENU_LINK_SHARE = 0.7
@@ -65,7 +70,7 @@ def split_blocks(html: str) -> list[Block]:
 
     content = [text for text in parser.texts if not text.is_chrome]
     if article := _marked([text.element.article for text in content], content):
-        regions = {text: 1 for text in content if text.element.article is article}
+        regions = {text: 1 for text in content if text.belongs_to(article)}
     else:
         main = _marked([text.element.main for text in content], content)
         regions = {
@@ -116,6 +121,12 @@ class _Text:
         is_headline = at.ruled_out is _Role.HEADER and at.tag == "h1" and (at.article or at.main)
         return at.ruled_out is not None and not is_headline
 
+    def belongs_to(self, article: _Element) -> bool:
+        """Whether it lies in the article, or is its missing headline in the same main part."""
+        at = self.element
+        heads_it = at.tag == "h1" and not article.has_title and at.main is article.main is not None
+        return at.article is article or heads_it
+
     @property
     def is_menu(self) -> bool:
         return self.link_chars > _MENU_LINK_SHARE * len(self.text) and self.element.tag != "h1"
@@ -175,7 +186,7 @@ class _Parser(HTMLParser):
 
 def _role_of(tag: str, attributes: dict[str, str | None]) -> _Role | None:
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
     hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "")
     if tag in _UNSEEN or hidden:
         return _Role.UNSEEN

@@ -24,7 +24,8 @@ MARKUP = {
     "<p>x</p><article><header><h1>T</h1><p>by</header><p>a</article>": ["T", "a"],
     "<article><p>a<article>reply</article><section id=comments>c</section></article>": ["a"],
     "<article><h1>T</h1></article><article>a longer teaser</article>": ["T"],
-    "<form class=has-sidebar><h1>T</h1><p>a</p><nav>n</nav></form>": ["T", "a"],
+    "<h1>Site</h1><main><h1>T</h1><article class=has-comments>a</article></main>": ["T", "a"],
+    "<form class=left-sidebar><h1>T</h1><p>a</p><nav>n</nav></form>": ["T", "a"],
     "<div>x</div><main><ul><li>a<li>b</ul><p><a href=/>menu</a></main>": ["a", "b"],
     "</div><p><b>a<p>b</i><![odd]><table><tr><td>c<td>d": ["a", "b", "c", "d"],
     "<div>" * 20_000 + "a": ["a"],
