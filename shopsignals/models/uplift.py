@@ -65,13 +65,17 @@ def target_discounts(log: DataFrame, sends: DataFrame, budget: float | None = No
     )
     moments = _with_history(materialize(stack(settled, _targets(log))), log)
     messages = _with_weights(moments.where(not_null("discounted")))
+    usual_share, oldest = messages.agg(F.expr("avg(int(discounted))"), F.max("cart_age")).first()
     if budget is None:
-        budget = messages.agg(F.avg(F.col("discounted").cast("double"))).first()[0] or 0.0
+        budget = usual_share or 0.0
+    # The messages say nothing about carts older than theirs, so the model isn't extrapolated.
+    targets = moments.where(F.col("discounted").isNull())
+    targets = targets.withColumn("cart_age", F.least("cart_age", F.lit(oldest)))
 
     trial, advice = run_together(
         log.sparkSession,
         lambda: _advise(messages.where("recent"), _fit(messages.where(~F.col("recent"))), budget),
-        lambda: _advise(moments.where(F.col("discounted").isNull()), _fit(messages), budget),
+        lambda: _advise(targets, _fit(messages), budget),
     )
     chances = ("with_discount", "with_reminder", "uplift")
     return Reported(
@@ -91,8 +95,7 @@ def _with_history(moments: DataFrame, log: DataFrame) -> DataFrame:
     """Add the features as they stood at each moment's time ``at``; a null time means now.
 
     Events are added up per step first, so the calendar bounds each window, not a user's activity.
-    ``cart_age`` runs from 0 for a fresh cart to 1 for an old or unknown one, and levels off so that
-    carts older than any that was ever messaged aren't extrapolated to.
+    ``cart_age`` runs from 0 for a fresh cart to 1 for an old or unknown one.
     """
     events = scored_events(log).where(not_null("event_time"))
     described = moments.withColumn("step", F.coalesce(slot_of("at", STEP_SECONDS), F.lit(_NOW)))
