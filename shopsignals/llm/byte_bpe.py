@@ -4,27 +4,37 @@ Such a tokenizer first splits a text into pre-tokens with a pattern, from left t
 encodes each pre-token on its own. The pattern never looks back, and looks ahead by at most two
 characters or one special token. Two facts follow:
 
-* A space after a visible character always begins a pre-token.
+* A space or line feed after a visible character, and a full stop or comma after a letter, always
+  begin a pre-token.
 * If two stretches of a text both have a pre-token beginning at some place, they agree from there
   on, up to ``guard`` characters before the earlier one ends.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shopsignals.llm.tasks import pieces, to_lists
+from shopsignals.llm.tasks import to_lists
 from shopsignals.llm.words import buffers, cut_at, ranges, run_starts
 
-# The library needs about a hundred bytes of memory for each byte that it encodes in one call.
-_BYTES_PER_CALL = 1 << 16
+# A Latin or Cyrillic word, which is a single pre-token.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+# The byte-level alphabet writes the bytes that aren't visible in Latin-1 as U+0100 and following.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_ALPHABET = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 
 
 class ByteBpe:
@@ -40,7 +50,7 @@ class ByteBpe:
             or splitter["add_prefix_space"]
             or not splitter.get("use_regex", True)
             or any(s["lstrip"] or s["rstrip"] or s["single_word"] for s in specials)
-            or any(" " in special["content"] for special in specials)
+            or not all(re.fullmatch(r"<[^\s.,]*>", special["content"]) for special in specials)
         ):
             raise ValueError(f"{path} is no plain byte-level tokenizer; no cut is known to be safe")
         self.guard = 2 + max((len(special["content"]) for special in specials), default=1)
@@ -62,25 +72,36 @@ class ByteBpe:
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A word that recurs among the texts is encoded once."""
         data, offsets = buffers(texts)
+        before, at = data[1:-1], data[2:]
         # No character of two bytes from U+00C0 on is white space.
-        after_visible = (data[1:-1] - 0x21 < 0x5E) | (data[:-2] - 0xC3 < 0x1D)
+        after_visible = (before - 0x21 < 0x5E) | (data[:-2] - 0xC3 < 0x1D)
+        after_letter = (before | 0x20) - ord("a") < 26
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[2 : len(data)] = (data[2:] == 0x20) & after_visible
+        is_cut[2:-1] = after_visible & ((at == ord(" ")) | (at == ord("\n")))
+        is_cut[2:-1] |= after_letter & ((at == ord(".")) | (at == ord(",")))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_at(data, cuts).dictionary_encode()
 
-        ids, bounds = self._encode_each(words.dictionary.cast(pa.string()))
+        ids, bounds = self._encode_words(words.dictionary)
         which = words.indices.to_numpy()
         sizes = np.diff(bounds)[which]
         tokens_before = np.append(0, np.cumsum(sizes))[np.searchsorted(cuts, offsets)]
         return to_lists(ids[ranges(bounds[which], sizes)], tokens_before)
 
-    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for part in pieces(words, _BYTES_PER_CALL):
-            encodings = encode(words[part].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        ids = pa.concat_arrays(parts)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and the bounds between them.
+
+        Plain words go straight to the BPE model, which spares the library's dearer steps.
+        """
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)
+        ids, bounds = [], [0]
+        for word, plain in zip(np.asarray(words), np.asarray(is_plain).tolist()):
+            if plain:
+                spelling, _ = codecs.charmap_decode(word, "strict", _ALPHABET)
+                ids += [token.id for token in merge(spelling)]
+            else:
+                ids += encode(word.decode(), add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return np.array(ids, np.int32), np.array(bounds)

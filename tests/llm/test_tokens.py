@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, column, documents, prose, with_clashing_
 TRAPS = [
     *("<|endoftext|>", "<|endof", "'ll", "'", "s", "re", " ", " ", "   ", "\n", "\n\n", "\t"),
     *("\u00a0", "\u0085", "\u2003", "é", "e\u0301", "漢字", "😀", "123", "!!", "word", "aaaaaaa"),
+    *(".", ",", "×", "í", "жук"),
 ]
 
 
