@@ -48,12 +48,12 @@ def load_exports(
     attempts = []
     with scratch_scope(store.spark):
         parsed = materialize(exports.parse_files(profile_files))
-        verdicts = {expected: (exports.LOADED, 0)} if expected else {}
+        verdicts = {expected: (exports.LOADED, 0, 0, 0)} if expected else {}
         for export_date, *verdict in exports.audit_exports(parsed, pair_rows).collect():
             verdicts[export_date] = verdict
 
         sizes = _table_sizes(store)
-        for export_date, (status, rows_read) in sorted(verdicts.items()):
+        for export_date, (status, rows_read, *counts) in sorted(verdicts.items()):
             if status == exports.LOADED:
                 in_export = F.col("export_date") == export_date
                 profiles = exports.readable_profiles(parsed.where(in_export))
@@ -61,7 +61,7 @@ def load_exports(
                 pairs = _as_loaded(pairs.withColumnRenamed("count", "pair_count"))
                 with store.commit(export_date=export_date.isoformat()) as draft:
                     draft.replace_all({PROFILES: profiles, PAIRS: pairs})
-                sizes = _table_sizes(store)
+                sizes = dict(zip(sizes, counts))
             figures = {"export_date": export_date, "status": status, "pair_rows_read": rows_read}
             attempts.append(report("store_refresh", **figures, **sizes))
     return attempts
@@ -109,5 +109,6 @@ def _as_loaded(pairs: DataFrame) -> DataFrame:
 
 
 def _table_sizes(store: Store) -> Report:
-    profiles, pairs = run_together(store.spark, store.read(PROFILES).count, store.read(PAIRS).count)
+    counts = (store.read(table).count for table in (PROFILES, PAIRS))
+    profiles, pairs = run_together(store.spark, *counts) if store.tables else (0, 0)
     return {"profiles_in_store": profiles, "pairs_in_store": pairs}

@@ -91,7 +91,7 @@ def key_violations(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def audit_exports(parsed: DataFrame, pair_rows: DataFrame) -> DataFrame:
-    """Each export's ``status`` and ``pair_rows_read``, for any number of exports in one pass.
+    """Each export's ``status``, ``pair_rows_read``, ``profiles`` and ``pairs``, in one pass.
 
     The status is the first of 'bad_json', 'bad_count' and 'duplicate_key' that applies, and
     'loaded' if none does.
@@ -109,11 +109,16 @@ def audit_exports(parsed: DataFrame, pair_rows: DataFrame) -> DataFrame:
         )
         for precedence, (status, rows) in enumerate(faults.items())
     ]
+    profile_counts = parsed.groupBy("export_date").agg(F.count("doc_no").alias("profiles"))
+    pair_counts = pair_rows.groupBy("export_date").agg(
+        F.count("*").alias("pair_rows_read"),
+        F.count_if(not_empty("product_1", "product_2")).alias("pairs"),
+    )
     return (
-        stack(pair_rows_read(pair_rows), parsed.select("export_date").distinct(), *findings)
+        stack(pair_counts, profile_counts, *findings)
         .groupBy("export_date")
         .agg(
             F.coalesce(F.min("fault")["status"], F.lit(LOADED)).alias("status"),
-            total("pair_rows_read").alias("pair_rows_read"),
+            *(total(name).alias(name) for name in ("pair_rows_read", "profiles", "pairs")),
         )
     )
