@@ -1,58 +1,30 @@
-"""Interleaving sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources to target weights by proportionate-fair scheduling.
 
-Each source's documents are shuffled, laid end to end and cut into blocks of equal size. Block ``j``
-of a source with weight ``w`` is released at slot ``floor(j / w)`` and has its deadline at
-``ceil((j + 1) / w)``. Every slot goes to the released block with the earliest deadline. After any
-number of slots, each source is then less than one block away from what its weight asks for.
-
-The weights are whole multiples of one unit, so the schedule repeats. Only one period is worked
-out; every document finds its slots from that and its own offset.
+Each source's documents are shuffled, laid end to end and cut into blocks of equal size. The blocks
+get their slots by release times and deadlines (see ``pfair``), so that at any point of the mix,
+however long it is, each source is less than one block away from what its weight asks for.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignals.llm.steps import settle, uniform
+from shopsignals.llm.pfair import FairOrder
+from shopsignals.llm.steps import join_narrow, settle, uniform
 from shopsignals.llm.tasks import arrow_schema
 
 Weights = Mapping[str | None, float]
 
-# Weights are rounded to multiples of one over this, which keeps percentages and thirds exact.
-RESOLUTION = 50_400
 MAX_SOURCES = 10_000
 
 # Rows that one task lays end to end at a time.
 _STRETCH_ROWS = 256
 
 
-def pfair_period(quotas: Sequence[int]) -> list[tuple[int, int]]:
-    """The (source, block) of each slot in a period in which source ``i`` gets ``quotas[i]``.
-
-    Equal deadlines go to the earlier source.
-    """
-    period = sum(quotas)
-    waiting = [(0, source, 0) for source, quota in enumerate(quotas) if quota]
-    released: list[tuple[int, int, int]] = []
-    schedule = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * period // quotas[source])
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        schedule.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * period // quotas[source], source, block + 1))
-    return schedule
-
-
 def source_sizes(docs: DataFrame, size: Column) -> dict[str | None, tuple[int, int]]:
     """The rows and total ``size`` of each source. Over ``MAX_SOURCES`` raise ``ValueError``."""
     totals = docs.groupBy("source").agg(F.count("*"), F.sum(_units(size)))
@@ -78,14 +50,22 @@ def temperature_weights(
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, size: Column, block_size: int, slots: int | None = None
+    docs: DataFrame,
+    weights: Weights,
+    size: Column,
+    block_size: int,
+    slots: int | None = None,
+    cut_column: str | None = None,
+    task_slots: int = 1 << 18,
 ) -> DataFrame:
     """The rows of ``docs``, once for each block that they have a part in.
 
     ``size`` measures a row: 1 to mix by documents, or its characters or tokens. The units
     ``span_start`` to ``span_end`` of the row lie at ``slot_offset`` in the block of ``slot``. The
     mix has so many ``slots``, by default enough for all rows once. A source that runs out starts
-    its next ``epoch``, and ``weight`` is its share after rounding.
+    its next ``epoch``, and ``weight`` is its share. If the units are the characters of a column,
+    name it as ``cut_column`` to get only each span's piece, which keeps long texts from being
+    shuffled once per block. ``task_slots`` bounds the work of a task and doesn't change the result.
 
     A row that the mix doesn't need is returned once, with a null slot: so are rows of null or no
     size, and those of a source without weight. A null source is one more source, and the weight of
@@ -97,33 +77,32 @@ def mix_sources(
     sizes = source_sizes(docs, size)
     if slots is None:
         slots = -(-sum(total for _, total in sizes.values()) // block_size)
-    quotas = _quotas([weights.get(source, 0) * (total > 0) for source, (_, total) in sizes.items()])
-    schedule, period = pfair_period(quotas), max(sum(quotas), 1)
-    in_last_period = Counter(source for source, _ in schedule[: slots % period])
+    order = FairOrder([weights.get(name, 0) * (total > 0) for name, (_, total) in sizes.items()])
+    turns = settle(order.table(docs.sparkSession, slots, task_slots))
+    blocks = dict(turns.groupBy("number").count().collect())
     sources = _broadcast_rows(
         docs,
-        "name string, number bigint, rows bigint, total bigint, quota bigint, blocks bigint",
+        "name string, number bigint, rows bigint, total bigint, weight double, blocks bigint",
         [
-            (name, number, *sizes[name], quota, slots // period * quota + in_last_period[number])
-            for number, (name, quota) in enumerate(zip(sizes, quotas))
+            (name, number, *sizes[name], order.share(number), blocks.get(number, 0))
+            for number, name in enumerate(sizes)
         ],
     )
-    turns = _broadcast_rows(
-        docs,
-        "number bigint, turn bigint, phase bigint",
-        [(source, block, slot) for slot, (source, block) in enumerate(schedule)],
-    )
 
     rows = docs.select(F.struct("*").alias("row"), _units(size).alias("size"))
     rows = rows.join(sources, F.col("row.source").eqNullSafe(F.col("name")))
-    spans = _spans(_with_offsets(rows), block_size).withColumn("turn", F.try_mod("block", "quota"))
-    spans = spans.join(turns, ["number", "turn"], "left")
+    row, start = F.col("row"), F.col("first") - F.col("position")
+    if cut_column:
+        piece = F.substring(row[cut_column], start + 1, F.col("end") - F.col("first"))
+        row = row.withField(f"`{cut_column}`", piece)
+    spans = _spans(_with_offsets(rows), block_size).withColumn("row", row)
+    spans = join_narrow(spans, turns, ["number", "block"], "left")
     added = {
-        "weight": F.col("quota") / period,
+        "weight": F.col("weight"),
         "epoch": F.col("epoch"),
-        "slot": F.expr("block div nullif(quota, 0)") * period + F.col("phase"),
+        "slot": F.col("slot"),
         "slot_offset": F.col("first") % block_size,
-        "span_start": F.col("first") - F.col("position"),
+        "span_start": start,
         "span_end": F.col("end") - F.col("position"),
     }
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
@@ -134,13 +113,6 @@ def _units(size: Column) -> Column:
     return F.greatest(size.cast("bigint"), F.lit(0))
 
 
-def _quotas(weights: Sequence[float]) -> list[int]:
-    total = sum(weights) or 1
-    quotas = [round(RESOLUTION * weight / total) for weight in weights]
-    divisor = math.gcd(*quotas) or 1
-    return [quota // divisor for quota in quotas]
-
-
 def _broadcast_rows(beside: DataFrame, schema: str, rows: Sequence[tuple]) -> DataFrame:
     fields = arrow_schema(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -9,7 +10,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignals.llm.mixing import mix_sources, pfair_period, temperature_weights
+from shopsignals.llm import steps
+from shopsignals.llm.mixing import mix_sources, temperature_weights
+from shopsignals.llm.pfair import FairOrder
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import with_clashing_columns
 
@@ -42,7 +45,46 @@ def test_no_source_is_ever_a_block_ahead_or_behind(seed):
     quotas = [chance.choice([0, 1, 2, 7, 40, 151]) for _ in range(8)] + [1]
     weights = {source: Fraction(quota, sum(quotas)) for source, quota in enumerate(quotas)}
 
-    assert greatest_lag([source for source, _ in pfair_period(quotas)] * 2, weights) < 1
+    turns = FairOrder(quotas).turns(0, 2 * sum(quotas))
+
+    assert greatest_lag([source for _, source, _ in turns], weights) < 1
+
+
+def test_each_slot_goes_to_the_released_block_with_the_earliest_deadline():
+    weights = [Fraction(percent, 100) for percent in (1, 3, 3, 17, 31, 45)]
+    had, expected = [0] * len(weights), []
+    for slot in range(250):
+        released = [n for n, weight in enumerate(weights) if had[n] // weight <= slot]
+        source = min(released, key=lambda n: math.ceil((had[n] + 1) / weights[n]))
+        expected.append((slot, source, had[source]))
+        had[source] += 1
+
+    assert list(FairOrder(weights).turns(0, 250)) == expected
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_any_stretch_of_the_order_can_be_worked_out_alone(seed):
+    chance = random.Random(seed)
+    order = FairOrder([10 ** chance.uniform(-seed - 1, 0) for _ in range(2 + 3 * seed)])
+    whole = list(order.turns(0, 150_000))
+
+    for first in [*range(30), *chance.sample(range(149_000), 100)]:
+        assert list(order.turns(first, first + 1000)) == whole[first : first + 1000]
+
+
+def test_the_order_has_not_drifted_after_ten_billion_slots():
+    weights = [314_159_265_359, 271_828_182_846, 141_421_356_237, 100_000_007]
+    shares = [Fraction(weight, sum(weights)) for weight in weights]
+
+    for slot, source, block in FairOrder(weights).turns(10**10, 10**10 + 20_000):
+        assert -1 < block - shares[source] * slot
+        assert block + 1 - shares[source] * (slot + 1) < 1
+
+
+def test_a_tiny_weight_gets_its_blocks():
+    turns = FairOrder([0.999996, 0.000004]).turns(0, 500_000)
+
+    assert Counter(source for _, source, _ in turns) == {0: 499_998, 1: 2}
 
 
 def test_the_slots_follow_the_weights(spans):
@@ -78,6 +120,26 @@ def test_the_mix_does_not_depend_on_partitioning(spark, spans, as_if_huge):
     assert rows_of(mixed(spark, ROWS[::-1], partitions=7)) == rows_of(spans)
 
 
+def test_the_mix_is_the_same_from_many_tasks_and_without_a_broadcast(spark, spans, monkeypatch):
+    monkeypatch.setattr(steps, "BROADCAST_ROWS", 0)
+
+    assert rows_of(mixed(spark, ROWS, task_slots=333)) == rows_of(spans)
+
+
+def test_a_text_is_cut_to_its_spans(spark):
+    rows = [(1, "web", "abcdé"), (2, "web", None)]
+    docs = frame(spark, "doc_id bigint, source string, text string", rows)
+
+    result = mix_sources(docs, WEIGHTS, F.length("text"), 2, cut_column="text")
+
+    pieces = [(0, "ab"), (1, "cd"), (2, "é"), (2, "a"), (None, None)]
+    assert_rows(result.select("slot", "text"), pieces)
+
+
+def test_without_any_weight_nothing_is_placed(spark):
+    assert_rows(mixed(spark, ROWS[:2], {}).select("doc_id", "slot"), [(0, None), (1, None)])
+
+
 def test_odd_rows(spark):
     rows = [(1, "web", 2), (1, "web", 2), (2, "web", None), (3, "books", 0), (None, "other", 5)]
 
