@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.llm.latent_index import LatentIndex, build_index, passage_table
 from shopsignals.llm.passages import PASSAGE_TERMS, Passages, cosines, inverse_frequencies
-from shopsignals.llm.steps import select_documents, settle
+from shopsignals.llm.steps import select_documents, settle, text_hash
 from shopsignals.llm.tasks import Columns, clean_text, map_texts
 from shopsignals.llm.training import bounded_sample
 from shopsignals.llm.words import Spans, split_terms
@@ -28,7 +28,7 @@ from shopsignals.plans.joins import stack
 
 _LEAK = (
     "doc_id bigint, item_id bigint, near_word bigint, cosine double, lcs_share double, "
-    "answer_found boolean"
+    "answer_found boolean, text_hash bigint"
 )
 _COMPARED_AT_ONCE = 4096
 
@@ -62,7 +62,8 @@ def find_leaks(
     """A row for each document and each item (``item_id``, ``text``) that it gives away.
 
     Besides the two ids it has the best match's position ``near_word``, its TF-IDF ``cosine``, its
-    ``lcs_share`` of the item's words and ``answer_found``; the earliest match wins a tie.
+    ``lcs_share`` of the item's words and ``answer_found``; the earliest match wins a tie. The
+    ``text_hash`` says which text is meant where an id is null or has several.
 
     Term weights are counted over the whole corpus. The latent space has ``rank`` dimensions and is
     fitted on the items and at most ``fit_documents`` documents. A benchmark of more than
@@ -93,7 +94,7 @@ def find_leaks(
 
 
 def decontaminate(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not among the ``leaks``."""
+    """The rows of ``docs`` less the ``leaks``. A clean text stays even if a leak has its id."""
     return select_documents(docs, leaks, keep=False)
 
 
@@ -111,7 +112,8 @@ def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
 
 def _search(docs: DataFrame, detector: _Detector) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(detector)
-    return map_texts(docs, lambda batch: shared.value.leaks(batch), _LEAK)
+    hashed = docs.select("*", text_hash())
+    return map_texts(hashed, lambda batch: shared.value.leaks(batch), _LEAK)
 
 
 class _Detector:
@@ -137,6 +139,7 @@ class _Detector:
         found = ("lcs_share", "answer_found", "near_word", "cosine")
         return {
             "doc_id": [batch["doc_id"][text].as_py() for text, _ in best],
+            "text_hash": [batch["text_hash"][text].as_py() for text, _ in best],
             "item_id": [self._item_ids[item] for _, item in best],
             **{name: [row[place] for row in best.values()] for place, name in enumerate(found)},
         }

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopsignals.llm.links import LinkFinder
 from shopsignals.llm.segments import SizeBands, signatures
 from shopsignals.llm.shingles import ShingleSets
-from shopsignals.llm.steps import join_narrow, select_documents, settle
+from shopsignals.llm.steps import join_narrow, select_documents, settle, text_hash
 from shopsignals.llm.tasks import Columns, map_texts
 from shopsignals.plans.components import connected_components
 from shopsignals.plans.joins import lookup, stack
@@ -41,7 +41,9 @@ def jaccard_classes(
 
     Two rows are linked if ``percent`` in a hundred, or more, of their ``width``-word shingles are
     common to both; shingles are compared by 64-bit hashes. ``n_links`` counts the rows linked to
-    this one, and ``component_id`` is the smallest id that links lead to, its own included.
+    this one, and ``component_id`` is the smallest id that links lead to, its own included. Since
+    ids may be null or repeated, ``text_hash`` tells their texts apart, and ``leads`` marks the one
+    id and text that stands for each class.
 
     A null or wordless text is linked with nothing. Repeated rows are documents of their own, and so
     link with each other. A null id names a component only if it has no other. Other columns are
@@ -49,7 +51,7 @@ def jaccard_classes(
     """
     cutter = _Cutter(width, SizeBands(percent))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    texts = texts.withColumn("origin", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    texts = texts.withColumn("origin", F.struct("doc_id", text_hash()))
     rows = settle(cutter.describe(texts))
     sets = rows.where(F.col("size") > 0).groupBy(*_SET, "exposures")
     sets = sets.agg(F.count("*").alias("copies"), F.min("origin").alias("origin"))
@@ -68,13 +70,14 @@ def jaccard_classes(
         F.coalesce("component", "set_id").alias("class"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    return _name_components(rows.select("doc_id", *_SET), classes.where(F.col("n_links") > 0))
+    members = rows.select("doc_id", "origin.text_hash", *_SET)
+    return _name_components(members, classes.where(F.col("n_links") > 0))
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Of each of the ``jaccard_classes``, one row of ``docs`` with its smallest id, all columns."""
     linked = settle(classes.where(F.col("n_links") > 0))
-    leaders = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    leaders = linked.where("leads")
     kept = select_documents(docs, leaders, keep=True).dropDuplicates(["doc_id", "text"])
     return select_documents(docs, linked, keep=False).union(kept)
 
@@ -97,7 +100,7 @@ class _Cutter:
             return {**given, **identity, "exposures": exposures.tolist()}
 
         identity = ", ".join(f"{name} bigint" for name in _SET)
-        origin = "origin struct<doc_id:bigint,hash:bigint>"
+        origin = "origin struct<doc_id:bigint,text_hash:bigint>"
         schema = f"doc_id bigint, {origin}, {identity}, exposures array<int>"
         return map_texts(texts, convert, schema)
 
@@ -238,11 +241,19 @@ def _gather(probes: DataFrame, index: DataFrame) -> DataFrame:
 
 def _name_components(rows: DataFrame, linked_sets: DataFrame) -> DataFrame:
     rows = lookup(rows, linked_sets, _SET, "left")
-    rows = settle(rows.select("doc_id", "size", "class", "n_links"))
+    rows = settle(rows.select("doc_id", "text_hash", "size", "class", "n_links"))
     linked, alone = rows.where("class IS NOT NULL"), rows.where("class IS NULL")
-    names = linked.groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
+    leaders = linked.groupBy("class").agg(F.min(precedence).alias("leader"))
     named = stack(
-        lookup(linked, names, ["class"]),
-        alone.withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)}),
+        lookup(linked, leaders, ["class"]),
+        alone.withColumns({"leader": precedence, "n_links": F.lit(0)}),
+    )
+    return named.select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.col("leader.doc_id").alias("component_id"),
+        "n_links",
+        "text_hash",
+        (F.col("leader") == precedence).alias("leads"),
     )
-    return named.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")

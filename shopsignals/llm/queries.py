@@ -111,7 +111,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents it is directly similar to."""
-    return jaccard_classes(read_table(spark, data_dir, "documents"))
+    return jaccard_classes(read_table(spark, data_dir, "documents")).drop("text_hash", "leads")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

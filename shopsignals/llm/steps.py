@@ -51,10 +51,16 @@ def join_narrow(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     return lookup(rows, table, on, how)
 
 
+def text_hash() -> Column:
+    """Tells apart the different texts that have one ``doc_id``, or none."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def select_documents(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is, or is not, among ``ids``. Null equals null."""
-    ids = settle(ids.select(F.struct("doc_id").alias("id")))
-    packed = docs.select(F.struct("doc_id").alias("id"), F.struct("*").alias("row"))
+    """The rows whose ``doc_id`` and ``text_hash`` are, or are not, in ``ids``. Null equals null."""
+    ids = settle(ids.select(F.struct("doc_id", "text_hash").alias("id")))
+    identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash())
+    packed = docs.select(identity.alias("id"), F.struct("*").alias("row"))
     return join_narrow(packed, ids, ["id"], "left_semi" if keep else "left_anti").select("row.*")
 
 

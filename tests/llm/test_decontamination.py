@@ -106,3 +106,12 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark):
 
     assert kept.columns == docs.columns
     assert column(kept, "doc_id") == [1, 2, 4, 4]
+
+
+def test_a_clean_text_stays_although_a_leak_has_its_id_or_both_have_none(spark):
+    clean = [(1, CLEAN[0]), (None, CLEAN[1]), (None, None)]
+    docs = frame(spark, "doc_id bigint, text string", [(1, ITEMS[0]), (None, ITEMS[1]), *clean])
+
+    kept = decontaminate(docs, find_leaks(docs, benchmark(spark, ITEMS[:2])))
+
+    assert rows_of(kept) == rows_of(clean)

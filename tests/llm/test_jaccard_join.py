@@ -64,7 +64,8 @@ def test_classes_and_links_equal_the_comparison_of_all_pairs(spark, width, perce
 
     result = jaccard_classes(with_clashing_columns(documents(spark, texts)), width, percent, block)
 
-    assert_rows(result, all_pairs(texts, width, percent))
+    expected = [(*row, row[0] == row[2]) for row in all_pairs(texts, width, percent)]
+    assert_rows(result.drop("text_hash"), expected)
 
 
 def test_a_shared_passage_and_a_crowd_of_variants_need_few_comparisons(spark, monkeypatch):
@@ -100,3 +101,15 @@ def test_one_row_of_each_class_stays_although_tasks_are_lost(spark, as_if_huge,
 
     assert kept.columns == docs.columns
     assert column(kept, "doc_id") == [3, 7, 8, 9, 10]
+
+
+def test_texts_that_share_an_id_or_have_none_are_judged_one_by_one(spark):
+    copies = [(1, prose(1)), (2, prose(1)), (None, prose(1))]
+    namesakes = [(2, prose(2)), (None, prose(3)), (None, prose(4)), (1, None), (1, None)]
+    variants = [(5, prose(5)), (5, edited(prose(5), 0, 1))]
+    docs = frame(spark, "doc_id int, text string", copies + namesakes + variants)
+
+    kept = keep_one_per_class(docs, jaccard_classes(docs))
+
+    assert_rows(kept.where("doc_id IS DISTINCT FROM 5"), [copies[0], *namesakes])
+    assert kept.where("doc_id = 5").count() == 1
