@@ -55,10 +55,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     empty texts have no part in it, and a null source is one more source.
     """
     size = F.length("text")
-    spans = mix_sources(docs, temperature_weights(docs, size), size, BLOCK_CHARACTERS)
+    weights = temperature_weights(docs, size)
+    spans = mix_sources(docs, weights, size, BLOCK_CHARACTERS, cut_column="text")
     length = F.col("span_end") - F.col("span_start")
-    piece = F.substring("text", F.col("span_start") + 1, length)
-    pieces = spans.where(F.col("slot").isNotNull()).withColumns({"text": piece, "n_chars": length})
+    pieces = spans.where(F.col("slot").isNotNull()).withColumn("n_chars", length)
     return pieces.orderBy("slot", "slot_offset")
 
 
