@@ -31,10 +31,10 @@ def run(log: DataFrame, profiles: DataFrame, output: Store, run_id: str | None =
         tallies = materialize(abandonment.cart_tallies(log, paid))
         targets = tallies.where(F.col("abandoned") > 0)
         flagged = draft.replace(CAMPAIGN, campaign.flag_targets(targets, profiles, unique=True))
-        draft.replace_all({CAMPAIGN_CSV: flagged, **_by_flag(flagged, FLAG_LISTS)})
 
-        stages, profiles_read, segments = run_together(
+        _, stages, profiles_read, segments = run_together(
             output.spark,
+            lambda: draft.replace_all({CAMPAIGN_CSV: flagged, **_by_flag(flagged, FLAG_LISTS)}),
             abandonment.abandonment_counts(paid, tallies).first,
             profiles.count,
             campaign.segment_sizes(flagged).collect,
