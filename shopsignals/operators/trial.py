@@ -9,39 +9,40 @@ from pyspark.sql import functions as F
 
 from shopsignals.functions.events import not_null
 from shopsignals.functions.numbers import total
-from shopsignals.operators.affinity import USER_PRODUCT, favourites
+from shopsignals.operators.affinity import USER_PRODUCT
 from shopsignals.operators.campaign import FLAGS, RESPONSE_WINDOW
 from shopsignals.plans.joins import lookup
 from shopsignals.plans.scratch import materialize
 
-# Each segment, and whether its products are among their users' stored favourites.
-SEGMENTS = {"favourite": [True], "other": [False], "all": [True, False]}
-
 
 def read_out(
-    trial: DataFrame, profiles: DataFrame, window: dt.timedelta = RESPONSE_WINDOW
+    trial: DataFrame, chosen: DataFrame, name: str, window: dt.timedelta = RESPONSE_WINDOW
 ) -> DataFrame:
     """Per segment: each flag's messages and order rate, the ``uplift`` and its ``std_error``.
 
+    ``chosen`` lists, once each, the users and products that some rule would give a discount. Their
+    messages are the segment ``name``; the two further segments are 'other' and 'all'.
+
     An order counts if it came within the ``window`` after a message that went out. One user's
     messages aren't independent, so the error is clustered by user. Without messages of both flags,
     uplift and error are null.
     """
     sent = trial.where(not_null("sent_at"))
-    listed = favourites(profiles).withColumn("listed", F.lit(True))
+    segments = {name: [True], "other": [False], "all": [True, False]}
+    listed = chosen.select(*USER_PRODUCT, F.lit(True).alias("listed"))
     messages = lookup(sent, listed, USER_PRODUCT, "left").fillna({"listed": False})
     delay = F.col("ordered_at") - F.col("sent_at")
     ordered = (delay > F.lit(dt.timedelta(0))) & (delay <= F.lit(window))
 
     counts = {}
-    for segment, listings in SEGMENTS.items():
+    for segment, listings in segments.items():
         for flag in FLAGS:
             in_arm = F.col("listed").isin(listings) & (F.col("campaign_flag") == flag)
             counts[f"{segment}_{flag}_sent"] = F.count_if(in_arm)
             counts[f"{segment}_{flag}_ordered"] = F.count_if(in_arm & ordered)
     users = materialize(messages.groupBy("user_id").agg(*(c.alias(n) for n, c in counts.items())))
     totals = users.agg(*(total(name).alias(name) for name in counts)).first().asDict()
-    rows = [_segment_row(segment, totals) for segment in SEGMENTS]
+    rows = [_segment_row(segment, totals) for segment in segments]
     return users.groupBy().agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignals.jobs import all_phases, cart_campaign
-from shopsignals.operators import abandonment, baskets, campaign, trial
+from shopsignals.operators import abandonment, affinity, baskets, campaign, trial
 from shopsignals.plans.joins import side_by_side
 from shopsignals.plans.scratch import scratch_path
 from shopsignals.queries.shared_sql import (
@@ -211,7 +211,8 @@ def campaign_holdout_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a discount raised orders in the randomised trial, on favourites and otherwise."""
-    return trial.read_out(*read_tables(spark, data_dir, "discount_trial", "stored_profiles"))
+    messages, profiles = read_tables(spark, data_dir, "discount_trial", "stored_profiles")
+    return trial.read_out(messages, affinity.favourites(profiles), "favourite")
 
 
 TRIAL_UPLIFT_SQL = f"""

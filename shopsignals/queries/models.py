@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignals.models import embeddings, event_weights, lapse, recommender, risk, tastes, uplift
+from shopsignals.operators import trial
+from shopsignals.operators.campaign import HIGH_DISCOUNT
 from shopsignals.sources.tables import read_table, read_tables
 
 
@@ -38,6 +40,13 @@ def discount_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift.target_discounts(*read_tables(spark, data_dir, "shop_log", "campaign_sends")).rows
 
 
+def discount_advice_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a discount added in the randomised trial, where the model advises one and elsewhere."""
+    advice = discount_uplift_model(spark, data_dir)
+    advised = advice.where(advice["campaign_flag"] == HIGH_DISCOUNT)
+    return trial.read_out(read_table(spark, data_dir, "discount_trial"), advised, "advised")
+
+
 def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's predicted risk of staying away for the next two weeks."""
     return lapse.predict_lapses(read_table(spark, data_dir, "shop_log")).rows

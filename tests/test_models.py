@@ -233,6 +233,25 @@ def test_every_target_gets_advice(spark, any_shop):
     assert advice.where("campaign_flag = 'High_Discount' AND uplift <= 0").isEmpty()
 
 
+def test_the_trial_is_read_out_by_the_models_advice(spark, small_shop):
+    advice = models.discount_uplift_model(spark, small_shop).collect()
+    advised = {(a.user_id, a.product_id) for a in advice if a.campaign_flag == "High_Discount"}
+    outcomes = defaultdict(list)
+    for m in read_table(spark, small_shop, "discount_trial").dropna(subset="sent_at").collect():
+        delay = (m.ordered_at - m.sent_at).total_seconds() if m.ordered_at else 0
+        for segment in ("all", "advised" if (m.user_id, m.product_id) in advised else "other"):
+            outcomes[segment, m.campaign_flag].append(0 < delay <= 7 * 24 * 3600)
+
+    readout = models.discount_advice_trial(spark, small_shop).collect()
+
+    assert [row.segment for row in readout] == ["advised", "other", "all"]
+    for row in readout:
+        discounts = outcomes[row.segment, "High_Discount"]
+        reminders = outcomes[row.segment, "Standard_Reminder"]
+        assert (row.discounts, row.reminders) == (len(discounts), len(reminders))
+        assert row.uplift == pytest.approx(np.mean(discounts) - np.mean(reminders))
+
+
 def test_discounts_go_to_the_hesitant_although_the_keen_got_them_and_bought_more(spark):
     """Keen shoppers buy six times in ten either way; a discount takes others from one to four."""
     chance = random.Random(3)
