@@ -22,6 +22,7 @@ from shopsignals.plans.ordered import with_previous
 from shopsignals.plans.pairs import Pairing, Side, count_pairs, either_total, with_totals
 from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
+from shopsignals.plans.sizing import in_small_tasks
 
 SESSION_PRODUCT = ["session_id", "product_id"]
 
@@ -86,33 +87,7 @@ def viewed_together(log: DataFrame, k: int = 5, min_sessions: int = 2) -> DataFr
 
 def viewed_then_bought(log: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products most often bought at or after a view of each product, in one session."""
-    spans = materialize(_first_view_last_purchase(log))
-    viewed = spans.where(not_null("viewed_at")).select(
-        "session_id", F.col("product_id").alias("viewed_product"), "viewed_at"
-    )
-    bought = spans.where(not_null("bought_at")).select(
-        "session_id", F.col("product_id").alias("bought_product"), "bought_at"
-    )
-    counts, sat_out = Pairing(
-        Side(viewed, ["viewed_product"]),
-        Side(bought, ["bought_product"]),
-        ["session_id"],
-        F.col("viewed_at") <= F.col("bought_at"),
-    ).count_shared()
-    met_once = _first_ids_bought_later(sat_out, bought, k).withColumn("count", F.lit(1))
-    leads = (
-        stack(counts, met_once)
-        .groupBy("viewed_product", "bought_product")
-        .agg(F.max("count").alias("sessions"))
-    )
-    best = top_k(leads, ["viewed_product"], [F.desc("sessions"), "bought_product"], k)
-    return lookup(best, viewed.groupBy("viewed_product").count(), ["viewed_product"]).select(
-        "viewed_product",
-        "rank",
-        "bought_product",
-        "sessions",
-        (F.col("sessions") / F.col("count")).alias("share"),
-    )
+    return in_small_tasks(lambda rows: _best_leads(rows, k), log)
 
 
 def page_transitions(log: DataFrame) -> DataFrame:
@@ -178,6 +153,36 @@ def trending_products(log: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def _best_leads(log: DataFrame, k: int) -> DataFrame:
+    spans = materialize(_first_view_last_purchase(log))
+    viewed = spans.where(not_null("viewed_at")).select(
+        "session_id", F.col("product_id").alias("viewed_product"), "viewed_at"
+    )
+    bought = spans.where(not_null("bought_at")).select(
+        "session_id", F.col("product_id").alias("bought_product"), "bought_at"
+    )
+    counts, sat_out = Pairing(
+        Side(viewed, ["viewed_product"]),
+        Side(bought, ["bought_product"]),
+        ["session_id"],
+        F.col("viewed_at") <= F.col("bought_at"),
+    ).count_shared()
+    met_once = _first_ids_bought_later(sat_out, bought, k).withColumn("count", F.lit(1))
+    leads = (
+        stack(counts, met_once)
+        .groupBy("viewed_product", "bought_product")
+        .agg(F.max("count").alias("sessions"))
+    )
+    best = top_k(leads, ["viewed_product"], [F.desc("sessions"), "bought_product"], k)
+    return lookup(best, viewed.groupBy("viewed_product").count(), ["viewed_product"]).select(
+        "viewed_product",
+        "rank",
+        "bought_product",
+        "sessions",
+        (F.col("sessions") / F.col("count")).alias("share"),
+    )
+
+
 def _first_view_last_purchase(log: DataFrame) -> DataFrame:
     time = F.col("event_time")
     return (
@@ -216,4 +221,5 @@ def _first_ids_bought_later(viewed: DataFrame, bought: DataFrame, k: int) -> Dat
     filed = top_k(
         relevant.select("*", prefixes(micros_of("bought_at"), 1)), key, ["bought_product"], k
     )
-    return lookup(asked, filed, key).select("viewed_product", "bought_product")
+    # Both sides have some thirty rows for each one that Spark expects, so neither is broadcast.
+    return lookup(asked, filed.hint("merge"), key).select("viewed_product", "bought_product")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from pathlib import Path
 
@@ -14,6 +13,7 @@ from shopsignals.session import TILE_ROWS
 from shopsignals.sources.store import Store
 from shopsignals.sources.tables import read_table, read_tables, stream_table
 from shopsignals.streaming import carts, clean_log, leaders, pairs, recoveries, visits
+from tests.event_log import logged_events, shuffled
 from tests.helpers import at, day, deliver, event, executed_plan, frame, rows_of, settings
 from tests.test_rules import profile
 
@@ -26,27 +26,7 @@ def without_automatic_broadcasts(spark):
 
 def shuffled_rows(spark, folder: Path, action: Callable[[], object]) -> int:
     """The rows that ``action`` writes to shuffles, according to an event log kept meanwhile."""
-    folder.mkdir()
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    options = context.getConf().set("spark.eventLog.compress", "false")
-    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events",
-        jvm.scala.Option.empty(),
-        jvm.java.net.URI(folder.as_uri()),
-        options.set("spark.eventLog.rolling.enabled", "false"),
-    )
-    listener.start()
-    context.listenerBus().waitUntilEmpty()
-    context.addSparkListener(listener)
-    try:
-        action()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(listener)
-        listener.stop()
-    events = map(json.loads, (folder / "events").read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return shuffled(logged_events(spark, folder, action), "Records")
 
 
 def merging(merge):
