@@ -1,49 +1,127 @@
 """Product vectors learned by averaging over sessions (after Rychalska et al., "Cleora", 2021).
 
 Every product starts at a random point. A session then takes the mean of its products and a product
-the mean of its sessions, which draws products that are shopped together towards each other. Each
-step is two joins and two aggregates, linear in the log: no pairs are formed, no session is held as
-a list, and no table of all products sits on one machine, as it would with Word2Vec.
+the mean of its sessions, which draws products that are shopped together towards each other. No
+pairs are formed, and no table of all products sits on one machine, as it would with Word2Vec.
+
+Sessions are dealt into blocks of bounded size. In each step a block receives one vector for each of
+its products and returns one sum, so the sessions' own vectors never leave their task. A session too
+long to be held as a list is averaged by joins instead.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.events import is_shopping, not_empty, not_null
-from shopsignals.plans.joins import lookup
+from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.scratch import materialize
+from shopsignals.session import slice_rows
 
 # The share of the overall mean that is taken out after each step, so that all vectors don't drift
 # to one point. Leaving a little keeps a direction for products that all share the same sessions.
 CENTERING = 0.99
 
+# A block holds the sessions of about so many events at most.
+BLOCK_EVENTS = 4_000_000
+
 
 def learn_embeddings(
     log: DataFrame, dimensions: int = 32, min_sessions: int = 5, steps: int = 3
 ) -> DataFrame:
     """A unit-length ``embedding`` for each product that occurs in ``min_sessions`` sessions."""
     events = log.where(is_shopping() & not_null("session_id") & not_empty("product_id"))
-    # With a session's rows stored together, its vectors are added up before they are shuffled.
-    members = events.select("session_id", "product_id").distinct().hint("rebalance", "session_id")
-    members = materialize(members)
-    products = members.groupBy("product_id").count().where(F.col("count") >= min_sessions)
+    sessions = _Sessions(events.select("session_id", "product_id"))
+    products = sessions.per_product().where(F.col("count") >= min_sessions)
 
     axes = [f"axis_{index}" for index in range(dimensions)]
     start = [f"xxhash64('{axis}', product_id) / pow(2, 63) AS {axis}" for axis in axes]
     vectors = materialize(products.selectExpr("product_id", *start))
     for _ in range(steps):
-        sessions = _mean_per("session_id", lookup(members, vectors, ["product_id"]), axes)
-        moved = _mean_per("product_id", lookup(members, sessions, ["session_id"]), axes)
+        moved = _mean_per("product_id", sessions.sums(vectors, axes), axes)
         vectors = _center_and_scale(materialize(moved.where(F.col("rows") >= min_sessions)), axes)
     return vectors.select("product_id", F.array(*axes).cast("array<float>").alias("embedding"))
 
 
-def _mean_per(key: str, vectors: DataFrame, axes: list[str]) -> DataFrame:
+class _Sessions:
+    """The distinct products of each session: as lists in blocks, or as rows if it is very long."""
+
+    def __init__(self, events: DataFrame) -> None:
+        spark = events.sparkSession
+        lengths = events.groupBy("session_id").count()
+        long = materialize(lengths.where(F.col("count") > slice_rows(spark)).select("session_id"))
+        self._long = None
+        if not long.isEmpty():
+            self._long = materialize(lookup(events, long, ["session_id"], "left_semi").distinct())
+            events = lookup(events, long, ["session_id"], "left_anti")
+
+        needed = math.ceil(events.count() / BLOCK_EVENTS)
+        self._blocks = max(spark.sparkContext.defaultParallelism, needed)
+        block = F.pmod(F.xxhash64("session_id"), F.lit(self._blocks)).cast("int")
+        dealt = self._by_block(events.withColumn("block", block)).groupBy("block", "session_id")
+        lists = dealt.agg(F.collect_set("product_id").alias("products"))
+        self._lists = materialize(lists.drop("session_id"))
+        members = self._lists.select("block", F.explode("products").alias("product_id"))
+        self._routes = materialize(members.groupBy("block", "product_id").count())
+
+    def per_product(self) -> DataFrame:
+        """The ``count`` of each product's sessions."""
+        counts = self._routes
+        if self._long is not None:
+            counts = stack(counts, self._long.withColumn("count", F.lit(1)))
+        return counts.groupBy("product_id").agg(F.sum("count").alias("count"))
+
+    def sums(self, vectors: DataFrame, axes: list[str]) -> DataFrame:
+        """Partial sums of the means of each product's sessions, each over so many ``rows``."""
+        sums = self._block_sums(vectors, axes)
+        if self._long is None:
+            return sums
+        members = self._long.withColumn("rows", F.lit(1))
+        means = _mean_per("session_id", lookup(members, vectors, ["product_id"]), axes)
+        return stack(sums, lookup(members, means.drop("rows"), ["session_id"]))
+
+    def _block_sums(self, vectors: DataFrame, axes: list[str]) -> DataFrame:
+        # Nested, so that it travels whole and executors need not import this package.
+        def add_up(lists: pa.Table, known: pa.Table) -> pa.Table:
+            products, ids = lists["products"].combine_chunks(), known["product_id"].combine_chunks()
+            slots = pc.index_in(products.flatten(), ids)
+            session = pc.list_parent_indices(products).filter(slots.is_valid()).to_numpy()
+            product = slots.drop_null().to_numpy().astype(np.intp)
+            sizes = np.maximum(np.bincount(session), 1)
+            points = known["vector"].combine_chunks().flatten().to_numpy().reshape(-1, len(axes))
+            sums = {"product_id": ids, "rows": np.bincount(product, minlength=len(ids))}
+            for axis, values in zip(axes, points.T):
+                means = np.bincount(session, values.astype(float)[product]) / sizes
+                sums[axis] = np.bincount(product, means[session], len(ids)).astype(np.float32)
+            return pa.table(sums)
+
+        # In a shuffle an array of floats takes half the room of as many columns.
+        vector = F.array(*axes).cast("array<float>").alias("vector")
+        packed = vectors.select("product_id", vector).hint("merge")
+        routed = self._routes.join(packed, "product_id")
+        routed = routed.select(F.col("block").alias("block"), "product_id", "vector")
+        lists, known = (self._by_block(rows).groupBy("block") for rows in (self._lists, routed))
+        schema = ", ".join(["product_id string", "rows bigint", *(f"{a} float" for a in axes)])
+        sums = lists.cogroup(known).applyInArrow(add_up, schema)
+        gathered = sums.select("product_id", "rows", vector).repartition(self._blocks, "product_id")
+        return gathered.selectExpr(
+            "product_id", "rows", *(f"vector[{at}] AS {axis}" for at, axis in enumerate(axes))
+        )
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._blocks, "block")
+
+
+def _mean_per(key: str, sums: DataFrame, axes: list[str]) -> DataFrame:
     """The mean vector of each key, and the number of ``rows`` that it is taken over."""
-    means = [F.expr(f"float(sum({axis}) / count(*)) AS {axis}") for axis in axes]
-    return vectors.groupBy(key).agg(F.count("*").alias("rows"), *means)
+    means = [F.expr(f"float(sum({axis}) / sum(rows)) AS {axis}") for axis in axes]
+    return sums.groupBy(key).agg(F.sum("rows").alias("rows"), *means)
 
 
 def _center_and_scale(vectors: DataFrame, axes: list[str]) -> DataFrame:
