@@ -23,6 +23,10 @@ from shopsignals.operators.periods import is_held_out
 from shopsignals.plans.joins import lookup, stack
 from shopsignals.plans.ranking import top_k
 from shopsignals.plans.scratch import materialize
+from shopsignals.plans.sizing import in_small_tasks
+
+# About how many rows the search for look-alikes makes of one profile in a step.
+_SUBSETS_PER_LIST = 20
 
 
 def cross_sell(profiles: DataFrame, pairs: DataFrame, log: DataFrame, k: int = 5) -> DataFrame:
@@ -53,28 +57,7 @@ def similar_users(profiles: DataFrame, k: int = 5) -> DataFrame:
     product at a time, and stop as soon as those first users are all that there is to find.
     """
     users = profiles.select("user_id", F.sort_array(listed_products()).alias("products"))
-    first_users = top_k(users, ["products"], ["user_id"], k + 1).groupBy("products")
-    growing = first_users.agg(F.collect_list("user_id").alias("owners"))
-    growing = growing.withColumns({"subset": F.array().cast("array<string>"), "last": F.lit(-1)})
-
-    meetings = []
-    while not meetings or not growing.isEmpty():
-        subsets = materialize(_extended(growing))
-        owners = subsets.select("subset", "products", F.explode("owners"))
-        owners = owners.toDF("subset", "other_products", "other_user")
-        leaders = top_k(owners, ["subset"], ["other_user"], k + 1)
-        meetings.append(lookup(subsets, leaders, ["subset"]))
-        is_crowded = (F.sum(F.size("owners")) > k + 1) & (F.count("*") > 1)
-        crowded = subsets.groupBy("subset").agg(is_crowded.alias("crowded")).where("crowded")
-        growing = lookup(subsets, crowded, ["subset"], "left_semi")
-
-    shared = F.size(F.array_intersect("products", "other_products")).alias("shared")
-    candidates = stack(*meetings).select("products", "other_user", shared).distinct()
-    best_first = [F.desc("shared"), "other_user"]
-    of_list = top_k(candidates, ["products"], best_first, k + 1).drop("rank")
-    others = lookup(users, of_list, ["products"]).where(F.col("user_id") != F.col("other_user"))
-    best = top_k(others, ["user_id"], best_first, k)
-    return best.select("user_id", "rank", "other_user", "shared")
+    return in_small_tasks(lambda rows: _look_alikes(rows, k), users, _SUBSETS_PER_LIST)
 
 
 def related_by_hops(pairs: DataFrame, max_hops: int = 3) -> DataFrame:
@@ -161,6 +144,41 @@ def backtest_partners(log: DataFrame, max_k: int = 5) -> DataFrame:
     return counts.withColumn("hit_rate", F.try_divide("hits", "trials"))
 
 
+def _look_alikes(users: DataFrame, k: int) -> DataFrame:
+    first_users = top_k(users, ["products"], ["user_id"], k + 1).groupBy("products")
+    growing = first_users.agg(F.collect_list("user_id").alias("owners"))
+    growing = growing.withColumns({"subset": F.array().cast("array<string>"), "last": F.lit(-1)})
+
+    # A pair counts under one subset: all that it shares, or the start of that where growing stops.
+    common = F.array_intersect("products", "other_products")
+    stops_here = ~F.col("crowded") & (F.slice("common", 1, F.size("subset")) == F.col("subset"))
+    counts_here = (F.size("common") == F.size("subset")) | stops_here
+
+    candidates = []
+    while not candidates or not growing.isEmpty():
+        subsets = materialize(_extended(growing))
+        met = materialize(lookup(subsets, _leaders(subsets, k + 1), ["subset"]))
+        meetings = met.select("products", "subset", "crowded", F.inline("leaders"))
+        counted = meetings.withColumn("common", common).where(counts_here)
+        candidates.append(counted.selectExpr("products", "other_user", "size(common) AS shared"))
+        growing = met.where("crowded").drop("leaders", "crowded")
+
+    best_first = [F.desc("shared"), "other_user"]
+    of_list = top_k(stack(*candidates), ["products"], best_first, k + 1).drop("rank")
+    others = lookup(users, of_list, ["products"]).where(F.col("user_id") != F.col("other_user"))
+    best = top_k(others, ["user_id"], best_first, k)
+    return best.select("user_id", "rank", "other_user", "shared")
+
+
+def _leaders(subsets: DataFrame, n: int) -> DataFrame:
+    """One row per subset: its first ``n`` users with their lists, and whether it has more."""
+    owners = subsets.select("subset", "products", F.explode("owners"))
+    owners = owners.toDF("subset", "other_products", "other_user")
+    leader = F.when(F.col("rank") <= n, F.struct("other_user", "other_products"))
+    first = top_k(owners, ["subset"], ["other_user"], n + 1).groupBy("subset")
+    return first.agg(F.collect_list(leader).alias("leaders"), (F.count("*") > n).alias("crowded"))
+
+
 def _extended(subsets: DataFrame) -> DataFrame:
     """Each ``subset`` of a list with each product that comes after its ``last`` one added."""
     later = subsets.select("*", F.posexplode("products").alias("position", "product_id"))
