@@ -10,9 +10,15 @@ from shopsignals.functions.times import MICROS_PER_SECOND, day_of, micros_of, sl
 from shopsignals.plans.joins import lookup
 from shopsignals.plans.ordered import as_of
 from shopsignals.plans.scratch import materialize
+from shopsignals.plans.sizing import group_in_small_tasks
 from shopsignals.schemas import EVENT_COLUMNS
 
 
+def first_arrivals(log: DataFrame) -> DataFrame:
+    """Each distinct event once, with the earliest ``load_date`` of its copies."""
+    return group_in_small_tasks(log, EVENT_COLUMNS, F.min("load_date").alias("load_date"))
+
+
 def delivery_report(log: DataFrame) -> DataFrame:
     """Per ``load_date``: the rows, and how many are incomplete, unknown, late, early or repeats.
 
@@ -31,12 +37,7 @@ def delivery_report(log: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()),
     )
-    originals = (
-        log.groupBy(*EVENT_COLUMNS)
-        .agg(F.min("load_date").alias("load_date"))
-        .groupBy("load_date")
-        .agg(F.count("*").alias("originals"))
-    )
+    originals = first_arrivals(log).groupBy("load_date").agg(F.count("*").alias("originals"))
     repeats = F.col("row_count") - F.coalesce("originals", F.lit(0))
     return deliveries.join(originals, "load_date", "left").select(
         *deliveries.columns, repeats.alias("repeated_rows")
