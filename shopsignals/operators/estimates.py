@@ -115,7 +115,8 @@ def audience_candidates(fans: DataFrame, min_percent: int) -> DataFrame:
     This is the prefix filter with length and position bounds (Xiao et al., WWW 2008), which loses
     no pair. All audiences list their users rarest first. A pair must meet early enough in both
     lists for the rest to make up its overlap, so accounts that touch everything, which come last,
-    bring no products together.
+    bring no products together. A common user who made no meeting lies beyond whichever prefix
+    ends first, so the meetings and the longer of the two tails must make up the overlap as well.
     """
     with_activity = materialize(lookup(fans, fans.groupBy("user").count(), ["user"]))
     ranked = rank_within(with_activity, ["product_id"], ["count", "user"])
@@ -135,8 +136,13 @@ def audience_candidates(fans: DataFrame, min_percent: int) -> DataFrame:
     )
     in_order = "users_1 < users_2 OR users_1 = users_2 AND product_1 < product_2"
     pairs = meetings.where(in_order).where(suffices("users_1", "users_1", "users_2"))
+    longer_tail = F.greatest(
+        F.expr(f"({2 * min_percent} * users_1 - 1) DIV {100 + min_percent}"),
+        F.expr(f"({min_percent} * users_2 - 1) DIV 100"),
+    )
+    after_last_meeting = F.min(F.least("rest_1", "rest_2")) - 1
     bounds = pairs.groupBy("product_1", "product_2", "users_1", "users_2").agg(
-        (F.count("*") - 1 + F.min(F.least("rest_1", "rest_2"))).alias("at_most")
+        (F.count("*") + F.least(after_last_meeting, longer_tail)).alias("at_most")
     )
     return bounds.where(suffices("at_most", "users_1", "users_2")).drop("at_most")
 
