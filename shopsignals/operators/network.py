@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,10 @@ from shopsignals.plans.components import connected_components
 from shopsignals.plans.joins import both_ways, lookup, stack
 from shopsignals.plans.pairs import count_pairs, either_total, with_totals
 from shopsignals.plans.scratch import Relay, materialize
-from shopsignals.session import tile_rows
+from shopsignals.plans.sizing import width_for
+from shopsignals.session import slice_rows, tile_rows
+
+_SLICE = ["product_id", "slice"]
 
 
 def product_groups(
@@ -41,19 +45,26 @@ def product_pagerank(log: DataFrame, damping: float = 0.85, tolerance: float = 0
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be in [0, 1) and the tolerance positive")
-    walk = _RandomWalk(materialize(basket_lines(log)))
+    with closing(_RandomWalk(materialize(basket_lines(log)))) as walk:
+        return _settle(walk, damping, tolerance)
+
+
+def _settle(walk: _RandomWalk, damping: float, tolerance: float) -> DataFrame:
     products, mean_strength = walk.strengths.agg(F.count("*"), F.avg("strength")).first()
 
     # Values are scaled to a mean of 1 while iterating.
     teleport = 1 - damping
     guess = teleport + damping * F.col("strength") / F.lit(mean_strength)
-    state = walk.strengths.select("product_id", guess.alias("value"), guess.alias("previous"))
+    state = walk.strengths.select(
+        "product_id", "slices", guess.alias("value"), guess.alias("previous")
+    )
     stepped = teleport + damping * F.col("inflow")
     boosts, relay = _chebyshev_weights(damping), Relay()
     while True:
         for _ in range(walk.steps_per_table):
             state = walk.step(state).select(
                 "product_id",
+                "slices",
                 (F.col("previous") + next(boosts) * (stepped - F.col("previous"))).alias("value"),
                 F.col("value").alias("previous"),
                 stepped.alias("stepped"),
@@ -70,14 +81,20 @@ class _RandomWalk:
 
     Narrow baskets are added up into weighted edges once. A wide basket never becomes edges: it
     pools what its products give and hands the pool to each, less that product's own part.
+
+    The edges are partitioned once and cached until ``close``, so a step shuffles only values. A
+    best seller's edges are cut into ``slices``, each of which gets a copy of its value.
     """
 
     def __init__(self, lines: DataFrame) -> None:
         sized = materialize(lookup(lines, basket_sizes(lines), ["session_id"]))
         is_wide = F.col("size") > tile_rows(lines.sparkSession)
+        strength = F.sum(F.col("size") - 1)
         self.strengths = materialize(
             sized.groupBy("product_id").agg(
-                F.sum(F.col("size") - 1).alias("strength"), F.count_if(is_wide).alias("pools")
+                strength.alias("strength"),
+                F.count_if(is_wide).alias("pools"),
+                F.ceil(strength / slice_rows(lines.sparkSession)).alias("slices"),
             )
         )
         edges = both_ways(
@@ -88,9 +105,12 @@ class _RandomWalk:
         loops = self.strengths.select(
             "product_id", F.col("product_id").alias("target"), (-F.col("pools")).alias("count")
         )
-        self._edges = materialize(
+        parts = materialize(
             lookup(stack(edges, loops), self.strengths, ["product_id"]).select(
-                "product_id", "target", (F.col("count") / F.col("strength")).alias("part")
+                "product_id",
+                F.pmod(F.xxhash64("target"), "slices").alias("slice"),
+                "target",
+                (F.col("count") / F.col("strength")).alias("part"),
             )
         )
         self._pooled = None
@@ -98,14 +118,22 @@ class _RandomWalk:
             self._pooled = materialize(lookup(sized.where(is_wide), self.strengths, ["product_id"]))
         # With pools a step reads its input twice, so fewer steps fit into one plan.
         self.steps_per_table = 6 if self._pooled is None else 2
+        placed = parts.repartition(width_for(parts.sparkSession, parts.count()), *_SLICE)
+        self._edges = placed.sortWithinPartitions(*_SLICE).persist()
+
+    def close(self) -> None:
+        """Free the cached edges."""
+        self._edges.unpersist()
 
     def step(self, state: DataFrame) -> DataFrame:
-        """Each product's ``value`` and ``previous`` as given, and the ``inflow`` it receives."""
+        """Each product's state as given, and the ``inflow`` it receives."""
+        carried = ("slices", "value", "previous")
         is_loop = F.col("target") == F.col("product_id")
-        flows = lookup(self._edges, state, ["product_id"]).select(
+        copies = state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        flows = self._edges.join(copies.hint("merge"), _SLICE).select(
             "target",
             (F.col("value") * F.col("part")).alias("inflow"),
-            *(F.when(is_loop, F.col(name)).alias(name) for name in ("value", "previous")),
+            *(F.when(is_loop, F.col(name)).alias(name) for name in carried),
         )
         if self._pooled is not None:
             pools = (
@@ -116,7 +144,7 @@ class _RandomWalk:
             paid = lookup(self._pooled, pools, ["session_id"])
             flows = stack(flows, paid.select(F.col("product_id").alias("target"), "inflow"))
         return flows.groupBy(F.col("target").alias("product_id")).agg(
-            *(F.sum(name).alias(name) for name in ("inflow", "value", "previous"))
+            *(F.sum(name).alias(name) for name in ("inflow", *carried))
         )
 
 
