@@ -11,8 +11,8 @@ from shopsignals.operators.affinity import favourites, list_drift
 from shopsignals.operators.baskets import product_partners
 from shopsignals.operators.lookups import top_partners
 from shopsignals.operators.periods import latest_delivery
+from shopsignals.operators.quality import first_arrivals
 from shopsignals.plans.joins import lookup, stack
-from shopsignals.schemas import EVENT_COLUMNS
 
 
 def delivery_delays(log: DataFrame) -> DataFrame:
@@ -21,11 +21,9 @@ def delivery_delays(log: DataFrame) -> DataFrame:
     It tells how long to wait before a cart without a purchase may be called abandoned. An event
     whose clock runs ahead of its delivery counts as on time.
     """
-    delay = F.greatest(F.datediff("arrived", day_of("event_time")), F.lit(0))
+    delay = F.greatest(F.datediff("load_date", day_of("event_time")), F.lit(0))
     delays = (
-        log.where(is_shopping() & not_null("event_time"))
-        .groupBy(*EVENT_COLUMNS)
-        .agg(F.min("load_date").alias("arrived"))
+        first_arrivals(log.where(is_shopping() & not_null("event_time")))
         .groupBy("event_type", delay.alias("days_late"))
         .agg(F.count("*").alias("events"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopsignals.operators import quality
+from shopsignals.operators import monitoring, quality
 from shopsignals.session import TASK_ROWS
 from tests.event_log import logged_events, per_task
 from tests.helpers import assert_rows, at, day, event, log_of, settings
@@ -31,3 +31,11 @@ def test_repeats_are_counted_in_small_tasks(spark, tmp_path, log):
         assert_rows(found, [(day(0), 8000, 0), (day(1), 1600, 1599), (day(2), 1500, 1500)])
 
     assert most_rows_received(spark, tmp_path, check) <= 1000
+
+
+def test_delays_are_counted_in_small_tasks(spark, tmp_path, log):
+    def check() -> None:
+        expected = [("view", 0, 8000, 8000 / 8001), ("view", 1, 1, 1.0)]
+        assert_rows(monitoring.delivery_delays(log), expected)
+
+    assert most_rows_received(spark, tmp_path, check) <= 1000
