@@ -435,7 +435,8 @@ example(
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
     """The result of each selected example. They run side by side to save time."""
-    tests = [test for test in request.session.items if "outcomes" in test.fixturenames]
+    own = [test for test in request.session.items if test.path == request.path]
+    tests = [test for test in own if "outcomes" in test.fixturenames]
     queries = all_queries()
     shops = {
         name: write_shop(tmp_path_factory.mktemp(name), **EXAMPLES[name][0])
