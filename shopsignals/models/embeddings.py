@@ -16,7 +16,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.functions.events import is_shopping, not_empty, not_null
@@ -41,10 +41,9 @@ def learn_embeddings(
     products = sessions.per_product().where(F.col("count") >= min_sessions)
 
     axes = [f"axis_{index}" for index in range(dimensions)]
-    start = [f"xxhash64('{axis}', product_id) / pow(2, 63) AS {axis}" for axis in axes]
-    vectors = materialize(products.selectExpr("product_id", *start))
-    for _ in range(steps):
-        moved = _mean_per("product_id", sessions.sums(vectors, axes), axes)
+    vectors = materialize(products.select("product_id")).select("product_id", *_start(axes))
+    for step in range(steps):
+        moved = _mean_per("product_id", sessions.sums(vectors, axes, at_start=step == 0), axes)
         vectors = _center_and_scale(materialize(moved.where(F.col("rows") >= min_sessions)), axes)
     return vectors.select("product_id", F.array(*axes).cast("array<float>").alias("embedding"))
 
@@ -77,16 +76,16 @@ class _Sessions:
             counts = stack(counts, self._long.withColumn("count", F.lit(1)))
         return counts.groupBy("product_id").agg(F.sum("count").alias("count"))
 
-    def sums(self, vectors: DataFrame, axes: list[str]) -> DataFrame:
+    def sums(self, vectors: DataFrame, axes: list[str], at_start: bool) -> DataFrame:
         """Partial sums of the means of each product's sessions, each over so many ``rows``."""
-        sums = self._block_sums(vectors, axes)
+        sums = self._block_sums(vectors, axes, at_start)
         if self._long is None:
             return sums
         members = self._long.withColumn("rows", F.lit(1))
         means = _mean_per("session_id", lookup(members, vectors, ["product_id"]), axes)
         return stack(sums, lookup(members, means.drop("rows"), ["session_id"]))
 
-    def _block_sums(self, vectors: DataFrame, axes: list[str]) -> DataFrame:
+    def _block_sums(self, vectors: DataFrame, axes: list[str], at_start: bool) -> DataFrame:
         # Nested, so that it travels whole and executors need not import this package.
         def add_up(lists: pa.Table, known: pa.Table) -> pa.Table:
             products, ids = lists["products"].combine_chunks(), known["product_id"].combine_chunks()
@@ -98,26 +97,38 @@ class _Sessions:
             sums = {"product_id": ids, "rows": np.bincount(product, minlength=len(ids))}
             for axis, values in zip(axes, points.T):
                 means = np.bincount(session, values.astype(float)[product]) / sizes
-                sums[axis] = np.bincount(product, means[session], len(ids)).astype(np.float32)
-            return pa.table(sums)
+                sums[axis] = np.bincount(product, means.astype(np.float32)[session], len(ids))
+            types = [ids.type, pa.int64(), *[pa.float64()] * len(axes)]
+            return pa.table(sums, schema=pa.schema(zip(sums, types)))
 
-        # In a shuffle an array of floats takes half the room of as many columns.
-        vector = F.array(*axes).cast("array<float>").alias("vector")
-        packed = vectors.select("product_id", vector).hint("merge")
+        packed = vectors.select("product_id", F.array(*axes).alias("vector")).hint("merge")
         routed = self._routes.join(packed, "product_id")
-        routed = routed.select(F.col("block").alias("block"), "product_id", "vector")
-        lists, known = (self._by_block(rows).groupBy("block") for rows in (self._lists, routed))
-        schema = ", ".join(["product_id string", "rows bigint", *(f"{a} float" for a in axes)])
-        sums = lists.cogroup(known).applyInArrow(add_up, schema)
-        gathered = sums.select("product_id", "rows", vector).repartition(self._blocks, "product_id")
-        return gathered.selectExpr(
-            "product_id", "rows", *(f"vector[{at}] AS {axis}" for at, axis in enumerate(axes))
+        known = self._by_block(routed.select(F.col("block").alias("block"), "product_id", "vector"))
+        if at_start:
+            # Starting points follow from the ids, so they are worked out after the shuffle.
+            known = known.withColumn("vector", F.array(*_start(axes)))
+        blocks = self._by_block(self._lists).groupBy("block").cogroup(known.groupBy("block"))
+        schema = ", ".join(["product_id string", "rows bigint", *(f"{a} double" for a in axes)])
+
+        # A sum travels as a float and its rounding error, which is often zero and compresses well.
+        errors = [F.col(axis) - F.col(axis).cast("float") for axis in axes]
+        sums = blocks.applyInArrow(add_up, schema).select(
+            "product_id",
+            "rows",
+            F.array(*axes).cast("array<float>").alias("rounded"),
+            F.array(*errors).cast("array<float>").alias("error"),
         )
+        whole = [f"double(rounded[{at}]) + error[{at}] AS {axis}" for at, axis in enumerate(axes)]
+        return sums.repartition(self._blocks, "product_id").selectExpr("product_id", "rows", *whole)
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._blocks, "block")
 
 
+def _start(axes: list[str]) -> list[Column]:
+    return [F.expr(f"xxhash64('{axis}', product_id) / pow(2, 63) AS {axis}") for axis in axes]
+
+
 def _mean_per(key: str, sums: DataFrame, axes: list[str]) -> DataFrame:
     """The mean vector of each key, and the number of ``rows`` that it is taken over."""
     means = [F.expr(f"float(sum({axis}) / sum(rows)) AS {axis}") for axis in axes]
