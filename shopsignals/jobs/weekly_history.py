@@ -16,6 +16,7 @@ from shopsignals.jobs.cart_campaign import TARGET
 from shopsignals.jobs.incremental import merge_deliveries
 from shopsignals.operators import history
 from shopsignals.operators.affinity import USER_PRODUCT
+from shopsignals.plans.actions import run_together
 from shopsignals.plans.joins import stack
 from shopsignals.plans.scratch import materialize
 from shopsignals.reporting import JobError, Report
@@ -62,8 +63,11 @@ def add_weeks(batch: DataFrame, draft: Draft) -> None:
         raise JobError("a delivery is dated before the last week of the history")
     draft.notes["latest_week"] = latest
 
-    scorers = _add_profile_versions(batch, draft, since)
-    owners = _add_cart_periods(batch, draft, since)
+    scorers, owners = run_together(
+        draft.spark,
+        lambda: _add_profile_versions(batch, draft, since),
+        lambda: _add_cart_periods(batch, draft, since),
+    )
     users = materialize(stack(scorers, owners).distinct())
 
     # Periods that ended earlier are left out, so the changes are whole only from that week on.
@@ -77,23 +81,25 @@ def add_weeks(batch: DataFrame, draft: Draft) -> None:
 def _add_profile_versions(batch: DataFrame, draft: Draft, since: int) -> DataFrame:
     """Renew the versions of the users who gained a score, and return those users."""
     gains = materialize(history.weekly_gains(batch))
-    users, pairs = gains.select("user_id"), gains.select(*USER_PRODUCT)
+    users = materialize(gains.select("user_id").distinct())
     first_week = F.date_from_unix_date(F.lit(since))
 
+    # Scores only grow, so only the listed products and those that gained can be listed next.
+    current = draft.read(PROFILE_HISTORY, users, since).where(F.col("valid_to").isNull())
+    listed = current.select("user_id", F.explode("products").alias("product_id"))
+    known = materialize(draft.read(_SCORES, only=stack(gains.select(*USER_PRODUCT), listed)))
+
     def renew(versions: DataFrame) -> DataFrame:
-        # Scores only grow, so only the listed products and those that gained can be listed next.
-        current = versions.where(F.col("valid_to").isNull())
-        listed = current.select("user_id", F.explode("products").alias("product_id"))
-        earlier = draft.read(_SCORES, only=stack(pairs, listed)).withColumn("week", first_week)
         standing = versions.where(F.col("valid_from") < first_week)
-        lists = history.weekly_lists(stack(gains, earlier))
+        lists = history.weekly_lists(stack(gains, known.withColumn("week", first_week)))
         return history.profile_versions(stack(standing, lists))
 
-    def add_up(scores: DataFrame) -> DataFrame:
-        return stack(scores, gains).groupBy(*USER_PRODUCT).agg(F.sum("score").alias("score"))
-
-    draft.update(PROFILE_HISTORY, users, renew, since)
-    draft.update(_SCORES, pairs, add_up)
+    totals = stack(known, gains).groupBy(*USER_PRODUCT).agg(F.sum("score").alias("score"))
+    run_together(
+        draft.spark,
+        lambda: draft.update(PROFILE_HISTORY, users, renew, since),
+        lambda: draft.update(_SCORES, known.select(*USER_PRODUCT), lambda _: totals),
+    )
     return users
 
 

@@ -31,8 +31,9 @@ def weekly_lists(gains: DataFrame, k: int = PROFILE_LENGTH) -> DataFrame:
     Scores only grow. So a product that ``k`` others beat in the week of its last change stays
     beaten, and each week's list can be picked from the weekly leaders so far.
     """
-    so_far = F.sum("score").over(Window.partitionBy(*USER_PRODUCT).orderBy("week"))
-    scores = gains.withColumn("score", so_far).distinct()
+    in_time = Window.partitionBy(*USER_PRODUCT).orderBy("week")
+    so_far = {"score": F.sum("score").over(in_time), "next": F.lead("week").over(in_time)}
+    scores = gains.withColumns(so_far).where(~F.col("next").eqNullSafe(F.col("week")))
     standing = F.struct((-F.col("score")).alias("descending"), "product_id")
     leaders = (
         top_k(scores, ["user_id", "week"], best_first(), k)

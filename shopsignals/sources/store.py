@@ -20,6 +20,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -162,7 +163,12 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """Changes that nobody else sees yet. Reading a draft shows its own writes."""
+    """Changes that nobody else sees yet. Reading a draft shows its own writes.
+
+    Different tables may be written at the same time.
+    """
+
+    _numbering = Lock()
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written."""
@@ -208,8 +214,9 @@ class Draft(Snapshot):
         self.update(table, rows.select(*table.key), lambda _: rows)
 
     def _new_version(self) -> str:
-        self._manifest["writes"] += 1
-        return f"{self._manifest['writes']:010d}-{uuid.uuid4().hex[:8]}"
+        with self._numbering:
+            self._manifest["writes"] += 1
+            return f"{self._manifest['writes']:010d}-{uuid.uuid4().hex[:8]}"
 
     def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
         rows = table.conform(rows)
