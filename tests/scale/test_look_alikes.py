@@ -31,4 +31,5 @@ def test_a_task_holds_about_as_many_rows_for_five_times_the_users(spark, tmp_pat
         return most_rows_held(logged_events(spark, folder / "events", check))
 
     with settings(spark, SMALL_TASKS):
-        assert held(1500) <= 2.5 * held(300)
+        # 800 users are the fewest that fill the session's four partitions.
+        assert held(4000) <= 2 * held(800)
